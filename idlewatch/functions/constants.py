@@ -1,0 +1,34 @@
+"""Short lists of settings as rows, built inside the plan."""
+
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Grid:
+    """A few rows of settings, such as thresholds to try, with a schema like ``"a int, b int"``."""
+
+    schema: str
+    rows: Sequence[tuple]
+
+    @classmethod
+    def of(cls, schema: str, values: Iterable) -> "Grid":
+        """A grid with a single column."""
+        return cls(schema, [(value,) for value in values])
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(",")]
+
+    def each(self) -> Column:
+        """A generator that repeats a row once per setting."""
+        records = json.dumps([dict(zip(self.columns, row, strict=True)) for row in self.rows])
+        return F.inline(F.from_json(F.lit(records), f"array<struct<{self.schema}>>"))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The settings on their own, so that a report can list those that matched nothing."""
+        return spark.range(0, 1, 1, 1).select(self.each())
