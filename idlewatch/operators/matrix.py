@@ -1,0 +1,91 @@
+"""The complete numeric matrices that models are fitted on, applied to and evaluated with."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from idlewatch.functions import signs
+from idlewatch.models.training_set import TrainingSet
+from idlewatch.operators import quality
+from idlewatch.operators.features import derive_features
+from idlewatch.operators.fleet import Fleet
+from idlewatch.operators.joins import join_logs, sized_join
+from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES, NUMERIC_SENSORS
+from idlewatch.session import materialize
+
+
+@dataclass(frozen=True)
+class ModelInput:
+    """A fleet's ``assessed`` logs and the unfilled ``features`` of some, both computed once."""
+
+    assessed: DataFrame
+    features: DataFrame
+
+    @classmethod
+    def of(cls, fleet: Fleet, wanted: Column | None = None) -> "ModelInput":
+        """Derive features for the ``wanted`` logs, by default for all accepted ones."""
+        assessed = materialize(quality.assess(fleet))
+        roles = {
+            "is_training": quality.is_training_log(),
+            "is_evaluation": quality.is_evaluation_log(),
+            "log_label": quality.is_fault_log().cast("int"),
+        }
+        logs = assessed.where(quality.is_accepted() if wanted is None else wanted)
+        logs = logs.withColumns(roles).select("log_id", "sensors", *roles)
+        features = derive_features(fleet.received, logs, columns=NUMERIC_SENSORS)
+        return cls(assessed, materialize(features.select(*FRAME_KEY, *roles, *MODEL_FEATURES)))
+
+    @cached_property
+    def training(self) -> TrainingSet:
+        """The frames of the training logs, with gaps filled by the means over all of them."""
+        return TrainingSet.of(self.features.where("is_training"))
+
+    def scoring(self) -> DataFrame:
+        """Every frame with gaps filled by its own log's means, else by the training means."""
+        return fill_per_log(self.features, MODEL_FEATURES, self.training.means)
+
+    def all_frames(self) -> DataFrame:
+        """The training frames as they were fitted and all others as in ``scoring``."""
+        others = self.features.where("NOT is_training")
+        filled = fill_per_log(others, MODEL_FEATURES, self.training.means)
+        return self.training.rows.withColumn("is_training", F.lit(True)).unionByName(
+            filled.withColumn("is_training", F.lit(False))
+        )
+
+    def labelled(self) -> DataFrame:
+        """The evaluation logs' frames with gaps as 0, their own ``label`` and their log's."""
+        return zero_filled(self.features.where("is_evaluation"), MODEL_FEATURES)
+
+
+def log_means(frames: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each log's mean of each column, as ``<column>_mean``."""
+    return frames.groupBy("log_id").agg(*(F.expr(f"avg({c}) AS {c}_mean") for c in columns))
+
+
+def fill_gaps(frames: DataFrame, means: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The frames of the logs in ``means``, with each null replaced by its log's mean."""
+    filled = (f"coalesce({name}, {name}_mean) AS {name}" for name in columns)
+    return join_logs(frames, means, sized_join).selectExpr(*FRAME_KEY, *filled)
+
+
+def fill_per_log(frames: DataFrame, columns: Sequence[str], defaults: Sequence[float]) -> DataFrame:
+    """``fill_gaps`` for all logs; a column that a log has no value of takes its default."""
+    fallback = {f"{name}_mean": default for name, default in zip(columns, defaults)}
+    return fill_gaps(frames, log_means(frames, columns).fillna(fallback), columns)
+
+
+def zero_filled(frames: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Label each frame by its own signs, and only then turn nulls into 0."""
+    return frames.withColumn("label", signs.frame_label()).selectExpr(
+        *FRAME_KEY, "label", "log_label", *(f"coalesce({name}, 0D) AS {name}" for name in columns)
+    )
+
+
+def labelled_readings(fleet: Fleet) -> DataFrame:
+    """``ModelInput.labelled`` with the sensors only, which spares deriving the features."""
+    logs = quality.assess(fleet).where(quality.is_evaluation_log())
+    labels = logs.select("log_id", quality.is_fault_log().cast("int").alias("log_label"))
+    return zero_filled(join_logs(fleet.frames, labels), NUMERIC_SENSORS)
