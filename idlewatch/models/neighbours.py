@@ -35,7 +35,7 @@ RESULT = f"log_id bigint, frame_idx bigint, {_FOUND}"
 
 _SAMPLE_PER_CELL = 48
 _KMEANS_STEPS = 6
-_VISITORS_PER_TASK = 16_384
+VISITORS_PER_TASK = 16_384
 
 
 @dataclass(frozen=True)
@@ -186,7 +186,7 @@ def _meet(
     """
     shifts = materialize(
         visitors.groupBy("cell")
-        .agg(F.expr(f"ceil(count(*) / {_VISITORS_PER_TASK}) AS shifts"))
+        .agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS shifts"))
         .join(residents.select("cell").distinct(), "cell")
     )
     own_number = F.xxhash64(*FRAME_KEY)

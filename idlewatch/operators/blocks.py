@@ -75,11 +75,6 @@ def block_window() -> WindowSpec:
     return Window.partitionBy(*BLOCK_KEY).orderBy("frame_idx")
 
 
-def is_own_frame() -> Column:
-    """False for the frames that a block has borrowed from earlier blocks."""
-    return block_number() == F.col("block")
-
-
 def block_span(frames: DataFrame) -> int:
     """An upper bound on the number of blocks in any log. Runs a job over one column."""
     low, high = frames.selectExpr("min(frame_idx)", "max(frame_idx)").first()
@@ -110,7 +105,8 @@ def carry(
     are added; a ``before`` among them summarises frames that precede all of ``packed``.
     """
     totals = packed.selectExpr(*BLOCK_KEY, f"{summary.of_block} AS total")
-    return packed.join(_prefixes(totals, summary, span, logs).hint("shuffle_hash"), BLOCK_KEY)
+    prefixes = _prefixes(totals, summary, span, logs).hint("shuffle_hash")
+    return packed.withColumn("first_idx", F.expr("rows[0].frame_idx")).join(prefixes, BLOCK_KEY)
 
 
 def with_position(
@@ -121,7 +117,7 @@ def with_position(
         carry(pack(frames, columns), frame_count(), block_span(frames), logs)
         .selectExpr("*", "posexplode(rows) AS (offset, frame)")
         .selectExpr("*", "before + offset AS frame_pos", "frame.*")
-        .drop("block", "rows", "before", "after", "offset", "frame")
+        .drop("block", "rows", "first_idx", "before", "after", "offset", "frame")
     )
 
 
@@ -137,13 +133,17 @@ def with_history(
     These are window functions over ``block_window`` that look back at most ``depth`` frames.
     """
     packed = pack(frames, columns)
+    carried = carry(packed, last_rows(packed, depth), block_span(frames), logs)
+    return derive_own(carried.selectExpr("*", "inline(concat(before, rows))"), derived)
+
+
+def derive_own(unpacked: DataFrame, derived: dict[str, Column]) -> DataFrame:
+    """Add window functions to unpacked frames, then drop the frames that a block only borrowed."""
     return (
-        carry(packed, last_rows(packed, depth), block_span(frames), logs)
-        .selectExpr("*", "inline(concat(before, rows))")
-        .drop("rows", "before", "after")
+        unpacked.drop("rows", "before", "after")
         .withColumns(derived)
-        .where(is_own_frame())
-        .drop("block")
+        .where("frame_idx >= first_idx")
+        .drop("block", "first_idx")
     )
 
 

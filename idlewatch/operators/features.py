@@ -86,7 +86,6 @@ def carry_history(
 def unpack_features(carried: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """The frames of the blocks from ``carry_history``, with their features."""
     columns = carried.schema["rows"].dataType.elementType.names
-    passed_on = carried.drop("log_id", "block", "rows", "before", "after", "listed").columns
     entries = F.arrays_zip(
         F.concat("rows", "before.recent").alias("frame"),
         F.expr(settings.trim_average.values("before.average")).alias("stft_ema"),
@@ -97,14 +96,11 @@ def unpack_features(carried: DataFrame, settings: FeatureSettings = DEFAULTS) ->
         **{name: F.expr(f"if(listed.{sensor}, {name}, null)") for name, sensor in sources.items()},
         **{name: F.expr(f"if(listed.{s}, {s}, null)") for name, s in _COPIES.items()},
     }
-    return (
-        carried.select(*blocks.BLOCK_KEY, *passed_on, "listed", F.inline(entries))
-        .select(*blocks.BLOCK_KEY, *passed_on, "listed", "frame.*", "stft_ema")
-        .withColumns({**_rolling(settings.window), **_differences()})
-        .where(blocks.is_own_frame())
-        .withColumns({**listed_only, **_flags()})
-        .selectExpr("log_id", *columns, *FEATURES, *passed_on)
-    )
+    unpacked = carried.select("*", F.inline(entries)).select("*", "frame.*").drop("frame")
+    derived = blocks.derive_own(unpacked, {**_rolling(settings.window), **_differences()})
+    ordered = ["log_id", *columns, *FEATURES]
+    passed_on = [name for name in derived.columns if name not in (*ordered, "listed")]
+    return derived.withColumns({**listed_only, **_flags()}).selectExpr(*ordered, *passed_on)
 
 
 def threshold_flags(

@@ -1,24 +1,23 @@
 -- uses: sampling_rates, signed_frames, log_figures
 WITH shapes AS (
-    SELECT log_id, rates.frames, rate_hz, window_sec, overlap_pct,
+    SELECT log_id, frames, rate_hz, window_sec, overlap_pct,
         if(rate_source = 'length', floor(window_sec * rate_hz)::BIGINT,
             window_sec * 2000000 // round(median_step_sec * 2e6)::BIGINT) AS width,
         width * (100 - overlap_pct) // 100 AS step
     FROM (
         SELECT *, unnest([10, 10, 30, 30]) AS window_sec, unnest([0, 50, 0, 50]) AS overlap_pct
-        FROM sampling_rates
-    ) rates JOIN log_figures USING (log_id)
-    WHERE has_signs
+        FROM sampling_rates SEMI JOIN (FROM log_figures WHERE has_signs) USING (log_id)
+    )
 ), bounds AS (
     SELECT *, start_pos // step AS window_no, least(start_pos + width, frames) AS end_pos
     FROM (SELECT *, unnest(range(0, frames, step)) AS start_pos FROM shapes WHERE step > 0)
     WHERE start_pos = 0 OR start_pos - step + width < frames
 ), judged AS (
-    SELECT bounds.log_id, window_sec, overlap_pct, window_no, start_pos, end_pos,
+    SELECT log_id, window_sec, overlap_pct, window_no, start_pos, end_pos,
         (end_pos - start_pos) / rate_hz AS duration_sec,
         avg(rich::INT) AS rich_ratio, min(voltage) AS voltage_min
-    FROM bounds JOIN signed_frames f
-        ON f.log_id = bounds.log_id AND frame_pos >= start_pos AND frame_pos < end_pos
+    FROM (SELECT DISTINCT *, unnest(range(start_pos, end_pos)) AS frame_pos FROM bounds)
+    JOIN signed_frames USING (log_id, frame_pos)
     GROUP BY ALL
 )
 SELECT *,

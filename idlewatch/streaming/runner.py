@@ -1,5 +1,6 @@
 """Start streaming jobs, and replay a stored table through one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def into_store(
     stream: DataFrame, folder: str, changes: Callable[[DataFrame, Store], Changes]
@@ -55,7 +58,7 @@ def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None)
     """
     parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings(spark, {**STATE_SETTINGS, **parts}):
+    with _STARTING, _settings(spark, {**STATE_SETTINGS, **parts}):
         return job.trigger(**trigger).start()
 
 

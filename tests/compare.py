@@ -1,5 +1,6 @@
 """Compare results as sets of rows, with a tolerance for floating point."""
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -23,12 +24,18 @@ def run_sql(source: str, name: str) -> pd.DataFrame:
         return as_frame(database.sql(sql.statement(name)).to_arrow_table())
 
 
+def json_records(folder: Path) -> list[dict]:
+    """The records of a JSON dataset."""
+    lines = (line for part in folder.glob("*.json") for line in part.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
 def as_frame(rows: DataFrame | pa.Table | pd.DataFrame | list[dict]) -> pd.DataFrame:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         return rows.to_pandas(timestamp_as_object=True)
-    return pd.DataFrame(rows)
+    return pd.DataFrame(rows).reset_index(drop=True)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
@@ -49,7 +56,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
 
 
 def _ordered(frame: pd.DataFrame, exact: list[str], inexact: list[str]) -> pd.DataFrame:
-    plain = frame[exact].map(_text).join(frame[inexact].astype(float)).reset_index(drop=True)
+    plain = frame[exact].map(_text).join(frame[inexact].astype(float))
     order = plain.round(6).sort_values(exact + inexact).index
     return plain.loc[order].reset_index(drop=True)
 
