@@ -34,7 +34,7 @@ class LocalOutlierFactor:
         index = NeighbourIndex.build(training, neighbours, sizes)
         graph = materialize(index.search(training.rows, reach, skip_self=True))
         radii = graph.selectExpr(*FRAME_KEY, "element_at(neighbours, -1).distance AS radius")
-        densities = _over_neighbours(graph, radii)
+        densities = materialize(_over_neighbours(graph, materialize(radii)))
         return cls(index, reach, materialize(_over_neighbours(graph, densities)))
 
     @classmethod
@@ -53,10 +53,10 @@ class LocalOutlierFactor:
         key = list(FRAME_KEY)
 
         def with_score(part: DataFrame, scores: DataFrame) -> DataFrame:
-            return part.join(scores.select(*key, "score").hint("shuffle_hash"), key)
+            return part.join(scores.select(*key, "score").hint("merge"), key)
 
         marked = F.col("is_training") if "is_training" in rows.columns else F.lit(False)
-        added_since = rows.where(marked).join(self.profile.hint("shuffle_hash"), key, "left_anti")
+        added_since = rows.where(marked).join(self.profile.hint("merge"), key, "left_anti")
         new = rows.where(~marked).unionByName(added_since)
         scores = _over_neighbours(materialize(self.index.search(new, self.reach)), self.profile)
         return with_score(new, scores).unionByName(with_score(rows.where(marked), self.profile))

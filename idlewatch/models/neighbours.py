@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions.lots import lot
-from idlewatch.models import vectors
+from idlewatch.models import cells, vectors
 from idlewatch.models.training_set import Scaler, TrainingSet
 from idlewatch.operators.joins import sized_join
 from idlewatch.operators.ranking import top_k
@@ -28,14 +28,13 @@ from idlewatch.session import materialize
 
 NEIGHBOURS = 20
 REACH = 0.4
+VISITORS_PER_TASK = 8192
 
-_VISIT = "cell bigint, log_id bigint, frame_idx bigint, vector binary, bound double, is_home boolean"
+_VISIT = "log_id long, frame_idx long, vector binary, bound double, is_home boolean, cell long"
 _FOUND = "neighbours array<struct<distance: double, log_id: bigint, frame_idx: bigint>>"
 RESULT = f"log_id bigint, frame_idx bigint, {_FOUND}"
 
 _SAMPLE_PER_CELL = 48
-_KMEANS_STEPS = 6
-VISITORS_PER_TASK = 16_384
 
 
 @dataclass(frozen=True)
@@ -72,15 +71,15 @@ class NeighbourIndex:
         scaler = training.scaler
         top_cells = min(-(-training.size // sizes.typical), sizes.fan)
         sample = scaler.apply(training.sample(top_cells * _SAMPLE_PER_CELL, seed))
-        centres = _cluster(sample, top_cells, seed)
+        centres = cells.cluster(sample, top_cells, seed)
+        entered = _enter(_as_queries(training.rows, scaler), centres, 0, scaler)
         # Of any number of identical frames, only the first few can be anybody's neighbour.
-        entered = _enter(training.vectors.withColumn("bound", F.lit(np.inf)), centres, 0, scaler)
         points = materialize(top_k(entered, ["vector"], FRAME_KEY, count + 1).drop("place"))
         tiers = []
         while (tier := _divide_large_cells(points, sizes, seed + len(tiers))) is not None:
             tiers.append(tier)
             points = materialize(_descend(points, tier, reach=0))
-        return cls(scaler, count, centres.tolist(), tiers, points.drop("bound"))
+        return cls(scaler, count, centres.tolist(), tiers, points.drop("bound", "is_home"))
 
     def search(self, rows: DataFrame, reach: float = REACH, skip_self: bool = False) -> DataFrame:
         """Each row's key and its ``neighbours``, nearest first, with their true distances.
@@ -91,15 +90,14 @@ class NeighbourIndex:
         count = self.count + skip_self
 
         def search_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return visitors.append_column("neighbours", _nearest(visitors, residents, count))
+            return visitors.append_column("neighbours", cells.nearest(visitors, residents, count))
 
         def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            found = _nearest(visitors, residents, count)
+            found = cells.nearest(visitors, residents, count)
             results = visitors.select(FRAME_KEY).append_column("neighbours", found)
             return results.filter(found.value_lengths().to_numpy() > 0)
 
-        queries = rows.select(*FRAME_KEY, vectors.vector(self.scaler.features))
-        at_home = self._route(queries.withColumn("bound", F.lit(np.inf)), 0, self.scaler)
+        at_home = self._route(_as_queries(rows, self.scaler), 0, self.scaler)
         first = materialize(_meet(at_home, self.points, search_home, f"{_VISIT}, {_FOUND}"))
 
         bound = F.expr(f"coalesce(get(neighbours, {count - 1}).distance, bound)")
@@ -126,47 +124,54 @@ class NeighbourIndex:
         return materialize(visits if keep_home else visits.where("NOT is_home"))
 
 
-def _enter(queries: DataFrame, centres: np.ndarray, reach: float, scaler: Scaler | None) -> DataFrame:
+def _as_queries(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Rows that have yet to find their home cell, with no bound on their neighbours' distance."""
+    unbounded, is_home = F.lit(np.inf).alias("bound"), F.lit(True).alias("is_home")
+    return rows.select(*FRAME_KEY, vectors.vector(scaler.features), unbounded, is_home)
+
+
+def _enter(queries: DataFrame, centres: np.ndarray, reach: float, scaler: Scaler | None):
     """Send the queries to the top cells, scaling them first if a ``scaler`` is given."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = vectors.to_matrix(batch["vector"])
-            scaled = matrix if scaler is None else scaler.apply(matrix)
-            yield from _visits(batch, scaled, centres, np.arange(len(centres)), reach).to_batches()
+        for table in map(pa.table, filter(len, batches)):
+            if scaler is not None:
+                scaled = vectors.to_bytes(scaler.apply(vectors.to_matrix(table["vector"])))
+                table = table.drop_columns("vector").append_column("vector", scaled)
+            yield from cells.route(table, centres, np.arange(len(centres)), reach).to_batches()
 
-    entering = queries.select(*FRAME_KEY, "vector", "bound", F.lit(True).alias("is_home"))
-    return entering.mapInArrow(send, _VISIT)
+    return queries.select(*FRAME_KEY, "vector", "bound", "is_home").mapInArrow(send, _VISIT)
 
 
 def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
     """Send the visitors of divided cells on to the parts of those cells."""
 
     def send(visitors: pa.Table, parts: pa.Table) -> pa.Table:
+        if not len(parts):
+            return visitors
         parts = parts.sort_by("part")
-        matrix, centres = (vectors.to_matrix(table["vector"]) for table in (visitors, parts))
-        return _visits(visitors, matrix, centres, parts["part"].to_numpy(), reach)
+        centres = vectors.to_matrix(parts["vector"])
+        return cells.route(visitors, centres, parts["part"].to_numpy(), reach)
 
-    undivided = visits.select("cell").distinct().join(tier, "cell", "left_anti")
-    staying = sized_join(visits, undivided, ["cell"], F.xxhash64(*FRAME_KEY))
-    return staying.unionByName(_meet(visits, tier, send, _VISIT))
+    return _meet(visits, tier, send, _VISIT)
 
 
 def _divide_large_cells(points: DataFrame, sizes: CellSizes, seed: int) -> DataFrame | None:
     """The centres of the parts of every cell that is too large, or None if no cell is."""
-    large = (
+    large = materialize(
         points.groupBy("cell")
         .agg(F.count("*").alias("size"))
         .where(F.col("size") > sizes.largest)
         .withColumn("parts", F.expr(f"least(ceil(size / {sizes.typical}), {sizes.fan})"))
     )
-    if large.isEmpty():
+    if not large.count():
         return None
 
     def divide(sample: pa.Table) -> pa.Table:
-        centres = _cluster(vectors.to_matrix(sample["vector"]), sample["parts"][0].as_py(), seed)
-        cells = sample["cell"].slice(0, len(centres))
-        return pa.table({"cell": cells, "vector": vectors.to_bytes(centres)})
+        parts = sample["parts"][0].as_py()
+        centres = cells.cluster(vectors.to_matrix(sample["vector"]), parts, seed)
+        cell = sample["cell"].slice(0, len(centres))
+        return pa.table({"cell": cell, "vector": vectors.to_bytes(centres)})
 
     drawn = lot("cell sample", seed, *FRAME_KEY) < F.expr(f"{_SAMPLE_PER_CELL} * parts / size")
     samples = sized_join(points, large, ["cell"], F.xxhash64(*FRAME_KEY)).where(drawn)
@@ -180,92 +185,23 @@ def _meet(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply ``function`` to each cell's visitors and residents.
+    """Apply ``function`` to the visitors and the residents of each cell that has visitors.
 
     A crowded cell's visitors are split into shifts, each of which gets a copy of the residents.
     """
     shifts = materialize(
-        visitors.groupBy("cell")
-        .agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS shifts"))
-        .join(residents.select("cell").distinct(), "cell")
+        visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS shifts"))
     )
-    own_number = F.xxhash64(*FRAME_KEY)
-    left = sized_join(visitors, shifts, ["cell"], own_number).select(
-        *visitors.columns, F.pmod(own_number, "shifts").alias("shift")
+    ticket = F.xxhash64(*FRAME_KEY)
+    guests = sized_join(visitors, shifts, ["cell"], ticket).select(
+        *visitors.columns, F.pmod(ticket, "shifts").alias("shift")
     )
-    right = residents.join(shifts.hint("shuffle_hash"), "cell").selectExpr(
+    hosts = residents.join(shifts.hint("shuffle_hash"), "cell").selectExpr(
         "cell AS host", *residents.drop("cell").columns, "explode(sequence(0, shifts - 1)) AS copy"
     )
 
-    def apply(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        return function(guests.drop_columns("shift"), hosts) if len(guests) else pa.table({})
-
-    return (
-        left.groupBy("cell", "shift").cogroup(right.groupBy("host", "copy")).applyInArrow(apply, schema)
-    )
-
+    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+        return function(left.drop_columns("shift"), right) if len(left) else pa.table({})
 
-def _cluster(sample: np.ndarray, parts: int, seed: int) -> np.ndarray:
-    """Up to ``parts`` distinct k-means centres, which do not depend on the order of the sample."""
-    points = np.unique(sample, axis=0)
-    origin = np.median(points, axis=0)
-    points = points - origin
-    centres = np.random.default_rng(seed).permutation(points)[:parts]
-    for _ in range(_KMEANS_STEPS):
-        nearest = vectors.squared_distances(points, centres).argmin(axis=1)
-        members = np.bincount(nearest)
-        sums = np.column_stack([np.bincount(nearest, column) for column in points.T])
-        centres = sums[members > 0] / members[members > 0, None]
-    return np.unique(centres + origin, axis=0)
-
-
-def _visits(queries, matrix: np.ndarray, centres: np.ndarray, cells: np.ndarray, reach: float):
-    """Each query once for its nearest cell and once for each cell whose border is within reach."""
-    origin = np.median(centres, axis=0)
-    distances = vectors.squared_distances(matrix - origin, centres - origin)
-    nearest = distances.argmin(axis=1)
-    wanted = nearest[:, None] == np.arange(len(centres))
-    bounds = queries["bound"].to_numpy()
-    if reach > 0:
-        apart = vectors.squared_distances(centres - origin, centres - origin).clip(min=1e-300)
-        to_border = (distances - distances.min(axis=1)[:, None]) / (2 * np.sqrt(apart)[nearest])
-        wanted |= to_border <= reach * bounds[:, None]
-    row, column = np.nonzero(wanted)
-    return pa.table(
-        {
-            "cell": cells[column],
-            **{name: queries[name].take(row) for name in FRAME_KEY},
-            "vector": vectors.to_bytes(matrix[row]),
-            "bound": bounds[row],
-            "is_home": np.array(queries["is_home"])[row] & (column == nearest[row]),
-        }
-    )
-
-
-def _nearest(visitors: pa.Table, residents: pa.Table, count: int) -> pa.ListArray:
-    """For each visitor, the nearest ``count`` residents that lie within its ``bound``."""
-    residents = residents.sort_by([(name, "ascending") for name in FRAME_KEY])
-    queries, points = (vectors.to_matrix(table["vector"]) for table in (visitors, residents))
-    origin, bounds = np.median(points, axis=0), visitors["bound"].to_numpy()
-    centred, found = points - origin, []
-    for first in range(0, len(queries), 128):
-        chunk = queries[first : first + 128]
-        # The fast distances are slightly off, so they only shortlist; the true ones decide.
-        rough = vectors.squared_distances(chunk - origin, centred)
-        slack = 1e-12 * ((chunk - origin) ** 2).sum(axis=1, keepdims=True)
-        close = rough <= bounds[first : first + 128, None] ** 2 * (1 + 1e-9) + slack
-        crowded = np.count_nonzero(close, axis=1) > count
-        cutoff = np.partition(rough[crowded], min(count, len(points)) - 1, axis=1)
-        close[crowded] = rough[crowded] <= (
-            cutoff[:, min(count, len(points)) - 1, None].clip(min=0) * (1 + 1e-9) + slack[crowded]
-        )
-        row, column = np.divmod(np.flatnonzero(close), len(points))
-        distance = np.linalg.norm(chunk[row] - points[column], axis=1)
-        order = np.lexsort((distance, row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
-        found.append((first + row[best], column[best], distance[best]))
-    row, column, distance = map(np.concatenate, zip(*found))
-    keys = (residents[name].to_numpy()[column] for name in FRAME_KEY)
-    entries = pa.StructArray.from_arrays([distance, *keys], ["distance", *FRAME_KEY])
-    offsets = np.searchsorted(row, np.arange(len(queries) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, entries)
+    meetings = guests.groupBy("cell", "shift").cogroup(hosts.groupBy("host", "copy"))
+    return meetings.applyInArrow(apply, schema)

@@ -83,10 +83,14 @@ def sum_batches(vectors: DataFrame, function: MatrixFunction) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each of ``points`` to each of ``others``."""
-    ones, other_ones = np.ones(len(points)), np.ones(len(others))
-    left = np.column_stack([points, (points**2).sum(1), ones])
-    right = np.column_stack([-2 * others, other_ones, (others**2).sum(1)])
-    return left @ right.T
+    return np.matmul(*distance_factors(points, others))
+
+
+def distance_factors(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product is the ``squared_distances``."""
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.column_stack([-2 * others, np.ones(len(others)), (others**2).sum(axis=1)])
+    return left, right.T
 
 
 def in_chunks(function: MatrixFunction, matrix: np.ndarray, rows: int) -> np.ndarray:

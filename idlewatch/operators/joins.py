@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.blocks import block_number
-from idlewatch.session import materialize, shuffle_width
+from idlewatch.session import shuffle_width
 
 # The most values, rows times columns, that a lookup table may have to be broadcast.
 BROADCAST_VALUES = 2_000_000
+# With just one salt per task, hash collisions would give some tasks several shares of a hot key.
+_SALTS_PER_TASK = 16
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Column) -> DataFrame:
@@ -16,7 +18,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Colu
     A key's rows are spread over tasks by the value of ``spread``. Its lookup row is copied only
     to the tasks that get some of them, so small keys are not multiplied.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), shuffle_width(rows.sparkSession)))
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), salts))
     copies = salted.select(*key, "salt").distinct().join(lookup.hint("shuffle_hash"), key)
     return salted.join(copies.hint("shuffle_hash"), [*key, "salt"]).drop("salt")
 
@@ -25,9 +28,8 @@ def sized_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Colum
     """Like ``salted_join``, but count ``lookup`` first and broadcast it if it proves small.
 
     This pays where ``rows`` are materialised and would be shuffled for this join alone.
-    The columns of ``lookup`` must be scalars.
+    ``lookup`` should be materialised too, and its columns must be scalars.
     """
-    lookup = materialize(lookup)
     if lookup.count() * len(lookup.columns) <= BROADCAST_VALUES:
         return rows.join(F.broadcast(lookup), key)
     return salted_join(rows, lookup, key, spread)

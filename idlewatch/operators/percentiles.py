@@ -1,11 +1,17 @@
 """Summary statistics with exact percentiles, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.ranking import running_totals
+from idlewatch.session import materialize
+
+# The most distinct values that are left to Spark's ``percentile``, which ranks them in one task.
+IN_MEMORY_VALUES = 1_000_000
+_SKETCH_ERROR = 0.0005
 
 
 def describe(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -59,7 +65,19 @@ def describe(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
 
 
 def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[float]) -> list[float]:
-    """The given quantiles of a whole column."""
+    """The given quantiles of a non-empty column without nulls, without sorting all of it.
+
+    A sketch first finds a narrow bracket around each quantile. Moving every other value to the
+    edge of a bracket keeps the order, and so the result, but leaves few distinct values to rank.
+    """
+    values = materialize(rows.select(F.col(column).alias("value")))
+    size = values.count()
+    margin = 2 * _SKETCH_ERROR + 2 / size
+    levels = [min(max(q + side, 0.0), 1.0) for q in sorted(quantiles) for side in (-margin, margin)]
+    edges, value = values.approxQuantile("value", levels, _SKETCH_ERROR), F.col("value")
+    brackets = (F.when(value <= top, F.greatest(value, F.lit(low))) for low, top in batched(edges, 2))
+    squeezed = values.select(F.coalesce(*brackets, F.lit(edges[-1])).alias("value"))
+    if 3 * margin * size * len(quantiles) <= IN_MEMORY_VALUES:
+        return squeezed.agg(F.percentile("value", list(quantiles))).first()[0]
     named = {f"q{number}": quantile for number, quantile in enumerate(quantiles)}
-    summary = describe(rows.select(F.col(column).alias("value")), [], named)
-    return list(summary.select(*named).first())
+    return list(describe(squeezed, [], named).select(*named).first())

@@ -40,9 +40,8 @@ def explain_ensemble_decisions(
     if not found:
         fallback = attribution.zscore_importance(prepared.features, count=count)
         return fallback if models else fallback.where("false")
-    decided = prepared.assessed.where(quality.is_scorable())
     weighed = attribution.shapley_importance(prepared.all_frames(), found[0].model, count)
-    return weighed.join(decided, "log_id", "left_semi")
+    return weighed.join(prepared.decided_logs(), "log_id", "left_semi")
 
 
 def shapley_worst_frames(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from idlewatch.sources.logs import read_deliveries
 from idlewatch.sources.store import Store
 from idlewatch.sources.tables import read_table
 from idlewatch.streaming import features, incremental, intake, monitors, windows
-from idlewatch.streaming.runner import arrivals, replay
+from idlewatch.streaming.runner import Job, arrivals, replay
 
 BATCHES = 3
 
@@ -119,6 +119,8 @@ def incremental_features(
     return store.read(incremental.FEATURE_ROWS)
 
 
-def _replay_frames(spark: SparkSession, source: str, output: str | None, job, batches: int) -> Store:
+def _replay_frames(
+    spark: SparkSession, source: str, output: str | None, job: Job, batches: int
+) -> Store:
     frames = read_table(spark, source, "sensor_frames")
     return replay(frames, output_folder(spark, output), job, batches)

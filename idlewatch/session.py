@@ -54,8 +54,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Into how many tasks to divide work whose cost is out of proportion to its bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many tasks to divide work whose cost is out of proportion to its bytes.
+
+    That is one per core, or more if the number of shuffle partitions has been set higher.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

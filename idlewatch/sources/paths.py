@@ -1,5 +1,6 @@
 """Small questions to whichever file system Spark itself would use for a path."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all. Fails if it exists already."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    """Create a small file that appears complete or not at all."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
     write_text(spark, draft, text)
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
     system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(path)
+        raise OSError(f"cannot rename {draft} to {path}")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,4 +1,9 @@
-"""Write results as datasets, or as one named file per log."""
+"""Write results as datasets, or as one named file per log.
+
+Each run writes a dataset to a new folder ``<output>/<name>/<UTC time>`` and then marks it complete.
+The newest complete folder is the dataset. So a rerun replaces it in one step, a failed run leaves
+it as it was, and no job ever deletes anything.
+"""
 
 import hashlib
 import itertools
@@ -6,17 +11,19 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.session import run_together, shuffle_width
 from idlewatch.sources import paths
 
+_COMPLETE = "_COMPLETE"
 _MAX_NAME_BYTES = 255
 
 
@@ -25,10 +32,19 @@ def run_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def dataset_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the current version of a dataset lies."""
+    for version in reversed(paths.children(spark, f"{folder}/{name}")):
+        if paths.exists(spark, f"{folder}/{name}/{version}/{_COMPLETE}"):
+            return f"{folder}/{name}/{version}"
+    raise FileNotFoundError(f"no complete dataset {name!r} in {folder}")
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the Parquet dataset ``<folder>/<name>`` and return it as it was stored."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    """Replace the named Parquet dataset, and return it as it was stored."""
+    with _new_version(rows.sparkSession, folder, name) as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(folder: str, /, **datasets: DataFrame) -> list[DataFrame]:
@@ -38,8 +54,9 @@ def write_tables(folder: str, /, **datasets: DataFrame) -> list[DataFrame]:
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace the dataset ``<folder>/<name>`` with one JSON record per row."""
-    rows.write.mode("overwrite").json(f"{folder}/{name}", ignoreNullFields=False)
+    """Replace the named dataset with one JSON record per row."""
+    with _new_version(rows.sparkSession, folder, name) as path:
+        rows.write.json(path, ignoreNullFields=False)
 
 
 def write_named_files(lines: DataFrame, folder: str, header: str | None = None) -> None:
@@ -73,6 +90,13 @@ def write_named_files(lines: DataFrame, folder: str, header: str | None = None)
     written.write.format("noop").mode("append").save()
 
 
+@contextmanager
+def _new_version(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    path = f"{folder}/{name}/{run_stamp()}"
+    yield path
+    paths.write_text(spark, f"{path}/{_COMPLETE}", "")
+
+
 def _safe_segment(segment: str) -> str:
     """Names come from the data: none may leave the folder, collide or upset the file system."""
     if segment in ("", ".", ".."):

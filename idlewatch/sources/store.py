@@ -1,7 +1,7 @@
 """Parquet tables that a job updates run by run, all of them or none.
 
-A run writes only its changes, to ``<root>/<table>/<version>``, and then publishes a marker in
-``<root>/_runs``. Readers ignore versions without a marker, so a run that stops halfway leaves the
+A run writes only its changes, to ``<root>/<table>/<attempt>``, and then publishes a marker in
+``<root>/_runs``. Readers ignore attempts without a marker, so a run that stops halfway leaves the
 tables as they were and can simply be repeated. One job writes to a store at a time.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from idlewatch.operators.ranking import top_k
 from idlewatch.session import run_together
 from idlewatch.sources import paths
-from idlewatch.sources.sinks import write_table
+from idlewatch.sources.sinks import run_stamp
 
 # Every so many runs a keyed table is written out whole, which bounds what a reader has to merge.
 SNAPSHOT_EVERY = 32
@@ -37,11 +37,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        markers = [name for name in paths.children(spark, f"{root}/_runs") if name.isdigit()]
-        self.version = len(markers) - 1
+        self._runs = [name for name in paths.children(spark, f"{root}/_runs") if name[0].isdigit()]
         self._marker = {"run": None, "notes": {}, "schemas": {}}
-        if markers:
-            self._marker = json.loads(paths.read_text(spark, f"{root}/_runs/{markers[-1]}"))
+        if self._runs:
+            self._marker = json.loads(paths.read_text(spark, f"{root}/_runs/{self._runs[-1]}"))
 
     @property
     def last_run(self) -> str | None:
@@ -54,34 +53,36 @@ class Store:
     @property
     def is_new(self) -> bool:
         """No run has finished yet, so there is nothing to read."""
-        return self.version < 0
+        return not self._runs
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with ``among``, only those that match it in its key columns."""
-        first = self.version - self.version % SNAPSHOT_EVERY if table.key else 0
-        versions = range(self.version if table.replaces else first, self.version + 1)
+        latest = len(self._runs) - 1
+        snapshot = latest - latest % SNAPSHOT_EVERY if table.key else 0
+        runs = self._runs[latest if table.replaces else snapshot :]
         schema = StructType.fromJson(self._marker["schemas"][table.name])
         rows = self.spark.read.schema(schema).parquet(
-            *(f"{self.root}/{table.name}/{version:09}" for version in versions)
+            *(f"{self.root}/{table.name}/{run}" for run in runs)
         )
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
-        return (_newest(rows, table) if len(versions) > 1 else rows).drop("_version")
+        return (_newest(rows, table) if len(runs) > 1 else rows).drop("_version")
 
     def commit(self, run: str, changes: Mapping[Table, DataFrame], **notes: object) -> None:
         """Store a run's changes to every table of the job. Keys must be unique within a run."""
-        version, schemas, writes = self.version + 1, {}, []
+        version, schemas, writes = len(self._runs), {}, []
+        attempt = f"{version:09}-{run_stamp()}"
         for table, changed in changes.items():
             rows = changed.withColumn("_version", F.lit(version))
             if table.key and version and version % SNAPSHOT_EVERY == 0:
-                earlier = self.read(table).withColumn("_version", F.lit(self.version))
+                earlier = self.read(table).withColumn("_version", F.lit(version - 1))
                 rows = _newest(rows.unionByName(earlier), table)
             schemas[table.name] = rows.schema.jsonValue()
-            writes.append(partial(write_table, rows, self.root, f"{table.name}/{version:09}"))
+            writes.append(partial(rows.write.parquet, f"{self.root}/{table.name}/{attempt}"))
         run_together(self.spark, *writes)
         marker = {"run": run, "notes": notes, "schemas": schemas}
-        paths.publish_text(self.spark, f"{self.root}/_runs/{version:09}", json.dumps(marker))
-        self.version, self._marker = version, marker
+        paths.publish_text(self.spark, f"{self.root}/_runs/{attempt}", json.dumps(marker))
+        self._runs, self._marker = [*self._runs, attempt], marker
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:

@@ -11,6 +11,7 @@ from idlewatch.operators import health, quality, rules
 from idlewatch.operators.fleet import distinct_frames, finite_readings
 from idlewatch.sensors import FRAME_KEY, MANDATORY_SENSORS, NUMERIC_SENSORS, RULE_SENSORS
 from idlewatch.sources.store import Store, Table
+from idlewatch.streaming.repeats import first_sightings
 from idlewatch.streaming.runner import Changes, into_store
 
 DECISIONS = Table("decisions", key=("log_id",))
@@ -22,7 +23,7 @@ HOURS = Table("hours", key=("instance_id", "hour_start"))
 def track_decisions(frames: DataFrame, folder: str, logs: DataFrame) -> DataStreamWriter:
     """After each batch, upsert the status and decision of the logs that got frames."""
     needed = dict.fromkeys((*FRAME_KEY, *MANDATORY_SENSORS, *RULE_SENSORS, "dtc_count"))
-    tallies = quality.tally_frames(distinct_frames(finite_readings(frames.select(*needed))))
+    tallies = quality.tally_frames(first_sightings(finite_readings(frames.select(*needed))))
 
     def decide(touched: DataFrame, _: Store) -> Changes:
         return {DECISIONS: rules.decide(quality.gate(logs, touched).where("frames > 0"), "log_id")}

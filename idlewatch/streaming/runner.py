@@ -5,17 +5,18 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idlewatch.functions import clock
 from idlewatch.session import materialize
 from idlewatch.sources import paths
-from idlewatch.sources.sinks import write_table
+from idlewatch.sources.sinks import run_stamp
 from idlewatch.sources.store import Store, Table
 
 Changes = Mapping[Table, DataFrame]
+Job = Callable[[DataFrame, str], DataStreamWriter]
 
 _STATE = "spark.sql.streaming.stateStore"
 # RocksDB keeps state off the heap, which matters because every id ever seen is remembered.
@@ -62,31 +63,40 @@ def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None)
         return job.trigger(**trigger).start()
 
 
-def arrivals(table: DataFrame, count: int) -> list[DataFrame]:
-    """The table cut into ``count`` equal periods of ``received_at``, earliest first."""
+def arrival_periods(table: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut a table into ``count`` equal periods of ``received_at``, in order."""
     first, last = table.select(
         *(F.coalesce(clock.to_micros(end("received_at")), F.lit(0)) for end in (F.min, F.max))
     ).first()
     cuts = (first + (last + 1 - first) * number // count for number in range(count + 1))
-    times = [clock.from_micros(F.lit(cut)) for cut in cuts]
-    received = F.col("received_at")
-    return [table.where((received >= begin) & (received < end)) for begin, end in pairwise(times)]
+    times, received = [clock.from_micros(F.lit(cut)) for cut in cuts], F.col("received_at")
+    return [(received >= begin) & (received < end) for begin, end in pairwise(times)]
+
+
+def arrivals(table: DataFrame, count: int) -> list[DataFrame]:
+    """The table's rows in each of its ``arrival_periods``."""
+    return [table.where(period) for period in arrival_periods(table, count)]
 
 
-def replay(
-    table: DataFrame, folder: str, job: Callable[[DataFrame, str], DataStreamWriter], batches: int
-) -> Store:
+def replay(table: DataFrame, folder: str, job: Job, batches: int) -> Store:
     """Backfill: deliver a table to a job's inbox in order of arrival, one batch at a time.
 
     The job is stopped and resumed after every batch, as a scheduler would do. A replay that was
     interrupted goes on where it stopped.
     """
-    spark, inbox = table.sparkSession, f"{folder}/inbox"
+    spark, inbox, staging = table.sparkSession, f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
+    period = F.array_position(F.array(*arrival_periods(table, batches)), True)
+    table.withColumn("batch", period).write.partitionBy("batch").parquet(staging)
+    staged = [name for name in paths.children(spark, staging) if name.startswith("batch=")]
+    if not staged:
+        staged = ["batch=0"]
+        table.write.parquet(f"{staging}/{staged[0]}")
     writer = None
-    for number, batch in enumerate(arrivals(table, batches)):
-        if not paths.exists(spark, f"{inbox}/{number}/_SUCCESS"):
-            write_table(batch, inbox, str(number))
-        writer = writer or job(spark.readStream.schema(table.schema).parquet(f"{inbox}/*"), folder)
+    for number in sorted(int(name.removeprefix("batch=")) for name in staged):
+        if not paths.exists(spark, f"{inbox}/{number}"):
+            paths.publish(spark, f"{staging}/batch={number}", f"{inbox}/{number}")
+        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        writer = writer or job(stream.parquet(inbox), folder)
         start(spark, writer).awaitTermination()
     return Store(spark, folder)
 

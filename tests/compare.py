@@ -24,10 +24,15 @@ def run_sql(source: str, name: str) -> pd.DataFrame:
         return as_frame(database.sql(sql.statement(name)).to_arrow_table())
 
 
-def json_records(folder: Path) -> list[dict]:
-    """The records of a JSON dataset."""
-    lines = (line for part in folder.glob("*.json") for line in part.read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
+def json_records(dataset: Path) -> list[dict]:
+    """The records in the newest version of a JSON dataset."""
+    parts = max(dataset.iterdir()).glob("*.json")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
+def stored_table(dataset: Path) -> pd.DataFrame:
+    """The newest version of a Parquet dataset."""
+    return pd.read_parquet(max(dataset.iterdir()))
 
 
 def as_frame(rows: DataFrame | pa.Table | pd.DataFrame | list[dict]) -> pd.DataFrame:

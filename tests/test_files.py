@@ -10,7 +10,7 @@ import pytest
 from idlewatch.plans import files, replays, thresholds
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, NUMERIC_SENSORS
 from tests import brute_force, samples
-from tests.compare import as_frame, assert_same_rows, json_records
+from tests.compare import as_frame, assert_same_rows, json_records, stored_table
 
 
 @pytest.fixture(scope="module", params=["medium_tables", "odd_tables"])
@@ -70,7 +70,7 @@ def test_validation_explains_and_quarantines_rejects(spark, source, current, tmp
         for file in current
     ]
     assert_same_rows(files.validate_log_files(spark, source, str(tmp_path)), expected)
-    held = pd.read_parquet(tmp_path / "quarantine")
+    held = stored_table(tmp_path / "quarantine")
     assert set(zip(held.path, held.reason, held.content)) == {
         (file.path, file.status, file.content) for file in current if file.status != "ok"
     }
@@ -79,7 +79,7 @@ def test_validation_explains_and_quarantines_rejects(spark, source, current, tmp
 def test_load_gives_the_frames_of_accepted_files(spark, source, accepted, tmp_path):
     loaded = files.load_log_files(spark, source, str(tmp_path))
     assert_same_rows(loaded, pd.concat(map(frames_of, accepted)))
-    logs = pd.read_parquet(tmp_path / "logs")
+    logs = stored_table(tmp_path / "logs")
     assert dict(zip(logs.path, map(list, logs.sensors))) == {f.path: f.sensors for f in accepted}
 
 
@@ -181,7 +181,7 @@ def test_outcomes_count_the_overlap_in_fault_files(spark, source, current):
 
 def test_a_rerun_replaces_the_load_and_keeps_unknown_columns(spark, odd_tables, tmp_path):
     counts = {files.load_log_files(spark, odd_tables, str(tmp_path)).count() for _ in range(2)}
-    stored = pd.read_parquet(tmp_path / "frames")
+    stored = stored_table(tmp_path / "frames")
     assert counts == {len(stored)}
     extras = stored[stored.path == "uploads/remarks.csv"].extras.iloc[0]
     assert [extra["header"] for extra in extras] == ["remark", HEADERS["voltage"], ""]
@@ -224,7 +224,7 @@ def test_jobs_take_a_folder_of_csv_files(spark, csv_folder, tmp_path):
     }
     outcomes = files.run_verification(spark, str(csv_folder), str(tmp_path / "out")).collect()
     assert sorted(outcomes) == [("faults", "YES", 1), ("references", "ERROR", 1), ("references", "NO", 1)]
-    assert len(pd.read_parquet(tmp_path / "out/reference_report")) == 2
+    assert len(stored_table(tmp_path / "out/reference_report")) == 2
 
 
 def test_typed_log_jobs_take_a_folder_too(spark, csv_folder, tmp_path):

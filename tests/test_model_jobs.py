@@ -11,7 +11,7 @@ from idlewatch.plans import dashboard, deployed, detectors, evaluation, explanat
 from idlewatch.plans import training as training_jobs
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES, NUMERIC_SENSORS
 from tests import brute_force
-from tests.compare import as_frame, assert_same_rows, json_records, run_sql
+from tests.compare import as_frame, assert_same_rows, json_records, run_sql, stored_table
 
 KEY = list(FRAME_KEY)
 
@@ -101,7 +101,7 @@ def test_default_reach_finds_nearly_the_true_neighbours(spark, medium_tables, sc
         [true.min(axis=1), true.mean(axis=1), true.max(axis=1)]
     )
     assert excess.min(axis=None) > 1 - 1e-6 and excess.max(axis=1).lt(1.1).mean() > 0.98
-    assert set(pd.read_parquet(tmp_path / "neighbours").neighbours.map(len)) == {20}
+    assert set(stored_table(tmp_path / "neighbours").neighbours.map(len)) == {20}
 
 
 def test_ensemble_is_the_weighted_vote_of_its_members(
@@ -213,7 +213,7 @@ def test_samples_and_folds_draw_from_the_evaluation_set(spark, odd_tables):
 
 def test_log_label_metrics_agree_with_the_written_curves(spark, small_tables, models, tmp_path):
     report = as_frame(evaluation.evaluate_on_log_labels(spark, small_tables, str(tmp_path), models))
-    curves = pd.read_parquet(tmp_path / "curves").sort_values("point_no").groupby("model")
+    curves = stored_table(tmp_path / "curves").sort_values("point_no").groupby("model")
     assert sorted(report.model) == ["isolation_forest", "lof", "ocsvm"]
     assert set(report.positives) == {run_sql(small_tables, "frame_labels").log_label.sum()}
     for row in report.itertuples():
@@ -259,4 +259,4 @@ def test_dashboard_datasets_cover_every_judged_file(spark, odd_tables, models, t
     assert set(judged.top_features.map(len)) == {5} and judged.reasons.map(len).all()
     assert set(judged.lof_ratio.notna()) == {has_models}
     for dataset in ("top_features", "timeline", "histograms", "sensor_previews", "feature_previews"):
-        assert set(pd.read_parquet(tmp_path / dataset).path) == set(judged.path)
+        assert set(stored_table(tmp_path / dataset).path) == set(judged.path)
