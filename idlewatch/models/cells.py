@@ -12,8 +12,12 @@ _QUERIES_AT_ONCE = 128
 _ROUGH_ERROR = 5e-5
 
 
-def cluster(sample: np.ndarray, parts: int, seed: int) -> np.ndarray:
-    """Up to ``parts`` distinct k-means centres, which do not depend on the order of the sample."""
+def cluster(sample: np.ndarray, parts: int, least: int, seed: int) -> np.ndarray:
+    """Up to ``parts`` distinct k-means centres, which do not depend on the order of the sample.
+
+    Centres with fewer than ``least`` members are dropped, as long as two remain. A cell that
+    small would give its visitors no bound, and they would have to search everywhere.
+    """
     points = np.unique(sample, axis=0)
     origin = np.median(points, axis=0)
     points = points - origin
@@ -23,7 +27,9 @@ def cluster(sample: np.ndarray, parts: int, seed: int) -> np.ndarray:
         members = np.bincount(nearest_centre)
         sums = np.column_stack([np.bincount(nearest_centre, column) for column in points.T])
         centres = sums[members > 0] / members[members > 0, None]
-    return np.unique(centres + origin, axis=0)
+    members = np.bincount(vectors.squared_distances(points, centres).argmin(axis=1))
+    kept = np.argsort(-members, kind="stable")[: max(2, (members >= least).sum())]
+    return np.unique(centres[kept] + origin, axis=0)
 
 
 def route(queries: pa.Table, centres: np.ndarray, cells: np.ndarray, reach: float) -> pa.Table:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions.arrays import array_of
 from idlewatch.functions.constants import Grid
+from idlewatch.models import matrix
 from idlewatch.models.forest import Forest
-from idlewatch.operators import matrix
 from idlewatch.operators.fleet import distinct_frames
 from idlewatch.sensors import FRAME_KEY, NUMERIC_SENSORS
 from idlewatch.session import materialize
@@ -41,7 +41,7 @@ class Deployment:
         return cls(forest if forest and forest.trees else None, sorted(map(tuple, settings)))
 
     def grid(self, only: str | None = None) -> Grid:
-        """The settings, or ``only`` the named one, as ``model``, ``contamination``, ``threshold``."""
+        """All settings, or ``only`` the named one if it exists."""
         chosen = [setting for setting in self.settings if only in (None, setting[0])]
         return Grid("model string, contamination double, threshold double", chosen)
 

@@ -1,7 +1,8 @@
 """Detectors: a fitted model with the threshold above which it calls a frame anomalous."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,29 +97,35 @@ def fit_detectors(training: TrainingSet, recipes: Sequence[Recipe]) -> list[Dete
     return [found for group in run_together(training.rows.sparkSession, *fits) for found in group]
 
 
+def unscored(rows: DataFrame) -> DataFrame:
+    """What stands in for the scores of a missing detector: no rows, but the same columns."""
+    return rows.where("false").selectExpr("*", "0D AS score", "0D AS threshold", "true is_anomaly")
+
+
 def apply_all(detectors: Mapping[str, Detector], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per row and detector: ``keep``, its name as ``model``, ``score`` and ``is_anomaly``."""
-    return _judge(detectors, lambda model: model.score(rows), rows.select(*keep))
+    judged = unscored(rows).select(*keep, "score", F.lit("").alias("model"), "threshold")
+    for model, thresholds in _by_model(detectors):
+        judged = judged.unionByName(model.score(rows).select(*keep, "score", thresholds.each()))
+    return judged.selectExpr(*keep, "model", "score", "score > threshold AS is_anomaly")
 
 
 def training_report(detectors: Mapping[str, Detector], training: TrainingSet) -> DataFrame:
     """Per ``model``, the ``mean_score`` and ``flagged_share`` of the frames it was fitted on."""
-    judged = _judge(detectors, lambda model: _training_scores(model, training), training.rows.select())
-    return judged.groupBy("model").agg(
-        F.expr("avg(score) AS mean_score"), F.expr("avg(int(is_anomaly)) AS flagged_share")
+    parts = (
+        _training_scores(model, training).select("score", thresholds.each())
+        for model, thresholds in _by_model(detectors)
     )
+    flagged_share = F.expr("avg(int(score > threshold)) AS flagged_share")
+    judged = reduce(DataFrame.unionByName, parts)
+    return judged.groupBy("model").agg(F.avg("score").alias("mean_score"), flagged_share)
 
 
-def _judge(
-    detectors: Mapping[str, Detector], scores: Callable[[Model], DataFrame], kept: DataFrame
-) -> DataFrame:
-    """Compare scores with every threshold. Detectors that share a model share its scores."""
-    judged = kept.where("false").selectExpr("*", "0D AS score", "'' AS model", "0D AS threshold")
+def _by_model(detectors: Mapping[str, Detector]) -> Iterator[tuple[Model, Grid]]:
+    """Each model once, with the detectors that share it and can therefore share its scores."""
     for model in {id(detector.model): detector.model for detector in detectors.values()}.values():
         users = [(name, d.threshold) for name, d in detectors.items() if d.model is model]
-        each_user = Grid("model string, threshold double", users).each()
-        judged = judged.unionByName(scores(model).select(*kept.columns, "score", each_user))
-    return judged.selectExpr(*kept.columns, "model", "score", "score > threshold AS is_anomaly")
+        yield model, Grid("model string, threshold double", users)
 
 
 def _training_scores(model: Model, training: TrainingSet) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions import signs
 from idlewatch.models.training_set import TrainingSet
-from idlewatch.operators import blocks, quality, rules
-from idlewatch.operators.features import carry_history, unpack_features
+from idlewatch.operators import quality
+from idlewatch.operators.features import derive_features
 from idlewatch.operators.fleet import Fleet
 from idlewatch.operators.joins import join_logs, sized_join
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES, NUMERIC_SENSORS
@@ -19,40 +19,28 @@ from idlewatch.session import materialize
 
 @dataclass(frozen=True)
 class ModelInput:
-    """A fleet's ``logs``, and the unfilled ``features`` of some of them, computed once."""
+    """A fleet's ``assessed`` logs, and the unfilled ``features`` of some of them, computed once."""
 
-    logs: DataFrame
+    assessed: DataFrame
     features: DataFrame
 
     @classmethod
     def of(cls, fleet: Fleet, wanted: Column | None = None) -> "ModelInput":
-        """Derive features for the ``wanted`` logs, by default for all accepted ones.
-
-        The quality gate and the features share one scan and one shuffle of the frames.
-        """
-        packed = blocks.pack(fleet.received, NUMERIC_SENSORS)
-        tallies = quality.tally_frames(packed.select("log_id", F.inline_outer("rows")))
+        """Derive features for the ``wanted`` logs, by default for all accepted ones."""
+        assessed = quality.assess(fleet)
         roles = {
             "is_training": quality.is_training_log(),
             "is_evaluation": quality.is_evaluation_log(),
             "log_label": quality.is_fault_log().cast("int"),
         }
-        logs = (
-            quality.gate(fleet.logs, tallies)
-            .where(quality.is_accepted() if wanted is None else wanted)
-            .withColumns(roles)
-            .select("log_id", "sensors", *roles)
-        )
-        features = unpack_features(carry_history(packed, logs, blocks.block_span(fleet.received)))
-        return cls(fleet.logs, materialize(features.selectExpr(*FRAME_KEY, *roles, *MODEL_FEATURES)))
+        chosen = assessed.where(quality.is_accepted() if wanted is None else wanted)
+        logs = chosen.withColumns(roles).select("log_id", "sensors", *roles)
+        features = derive_features(fleet.received, logs, columns=NUMERIC_SENSORS)
+        return cls(assessed, materialize(features.selectExpr(*FRAME_KEY, *roles, *MODEL_FEATURES)))
 
     def where(self, condition: Column | str) -> "ModelInput":
         """The part whose features meet a condition."""
-        return ModelInput(self.logs, self.features.where(condition))
-
-    def decided_logs(self) -> DataFrame:
-        """The logs with features that the rule can judge, with its metrics."""
-        return rules.decided_logs(quality.gate(self.logs, quality.tally_frames(self.features)))
+        return ModelInput(self.assessed, self.features.where(condition))
 
     @cached_property
     def training(self) -> TrainingSet:

@@ -34,14 +34,14 @@ _VISIT = "log_id long, frame_idx long, vector binary, bound double, is_home bool
 _FOUND = "neighbours array<struct<distance: double, log_id: bigint, frame_idx: bigint>>"
 RESULT = f"log_id bigint, frame_idx bigint, {_FOUND}"
 
-_SAMPLE_PER_CELL = 48
+_SAMPLE_PER_CELL = 96
 
 
 @dataclass(frozen=True)
 class CellSizes:
     """Cells aim at ``typical`` frames, and one above ``largest`` is cut in up to ``fan`` parts."""
 
-    typical: int = 2048
+    typical: int = 1536
     largest: int = 8192
     fan: int = 512
 
@@ -71,12 +71,12 @@ class NeighbourIndex:
         scaler = training.scaler
         top_cells = min(-(-training.size // sizes.typical), sizes.fan)
         sample = scaler.apply(training.sample(top_cells * _SAMPLE_PER_CELL, seed))
-        centres = cells.cluster(sample, top_cells, seed)
+        centres = cells.cluster(sample, top_cells, count + 1, seed)
         entered = _enter(_as_queries(training.rows, scaler), centres, 0, scaler)
         # Of any number of identical frames, only the first few can be anybody's neighbour.
         points = materialize(top_k(entered, ["vector"], FRAME_KEY, count + 1).drop("place"))
         tiers = []
-        while (tier := _divide_large_cells(points, sizes, seed + len(tiers))) is not None:
+        while tier := _divide_large_cells(points, sizes, count + 1, seed + len(tiers)):
             tiers.append(tier)
             points = materialize(_descend(points, tier, reach=0))
         return cls(scaler, count, centres.tolist(), tiers, points.drop("bound", "is_home"))
@@ -130,7 +130,9 @@ def _as_queries(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.select(*FRAME_KEY, vectors.vector(scaler.features), unbounded, is_home)
 
 
-def _enter(queries: DataFrame, centres: np.ndarray, reach: float, scaler: Scaler | None):
+def _enter(
+    queries: DataFrame, centres: np.ndarray, reach: float, scaler: Scaler | None
+) -> DataFrame:
     """Send the queries to the top cells, scaling them first if a ``scaler`` is given."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,9 @@ def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
     return _meet(visits, tier, send, _VISIT)
 
 
-def _divide_large_cells(points: DataFrame, sizes: CellSizes, seed: int) -> DataFrame | None:
+def _divide_large_cells(
+    points: DataFrame, sizes: CellSizes, least: int, seed: int
+) -> DataFrame | None:
     """The centres of the parts of every cell that is too large, or None if no cell is."""
     large = materialize(
         points.groupBy("cell")
@@ -169,7 +173,7 @@ def _divide_large_cells(points: DataFrame, sizes: CellSizes, seed: int) -> DataF
 
     def divide(sample: pa.Table) -> pa.Table:
         parts = sample["parts"][0].as_py()
-        centres = cells.cluster(vectors.to_matrix(sample["vector"]), parts, seed)
+        centres = cells.cluster(vectors.to_matrix(sample["vector"]), parts, least, seed)
         cell = sample["cell"].slice(0, len(centres))
         return pa.table({"cell": cell, "vector": vectors.to_bytes(centres)})
 

@@ -67,12 +67,11 @@ class OneClassSvm:
             def of_batch(matrix: np.ndarray) -> np.ndarray:
                 return measure(_kernel(scaler.apply(matrix), landmarks, gamma))
 
-            return vectors.sum_batches(all_rows, of_batch) / size
+            return vectors.sum_batches(training.vectors, of_batch) / training.size
 
-        all_rows, size = training.vectors, training.size
         return [
-            cls(scaler, gamma, landmarks.tolist(), (basis @ fit.at[:-1]).tolist(), float(fit.at[-1]))
-            for fit in _minimise(fits, mean_over_all)
+            cls(scaler, gamma, landmarks.tolist(), (basis @ w).tolist(), float(rho))
+            for *w, rho in (fit.at for fit in _minimise(fits, mean_over_all))
         ]
 
     @classmethod

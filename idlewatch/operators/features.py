@@ -149,7 +149,7 @@ def _with_listed(logs: DataFrame) -> DataFrame:
 
 def _rolling(window: int) -> dict[str, Column]:
     trailing = blocks.block_window().rowsBetween(1 - window, 0)
-    return {name: statistic(sensor).over(trailing) for name, (statistic, sensor) in _ROLLING.items()}
+    return {name: measure(sensor).over(trailing) for name, (measure, sensor) in _ROLLING.items()}
 
 
 def _differences() -> dict[str, Column]:

@@ -1,8 +1,10 @@
 """A set of typed logs with their frames: the input of most jobs."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from idlewatch.functions.cleaning import finite
 from idlewatch.sensors import FRAME_KEY, NUMERIC_SENSORS
@@ -28,7 +30,8 @@ class Fleet:
 
     def only(self, log_condition: Column) -> "Fleet":
         """The part of the fleet that meets a condition on ``log_id``."""
-        return Fleet(*(rows.where(log_condition) for rows in (self.logs, self.received, self.frames)))
+        parts = self.logs, self.received, self.frames
+        return Fleet(*(rows.where(log_condition) for rows in parts))
 
 
 def finite_readings(frames: DataFrame) -> DataFrame:
@@ -44,3 +47,26 @@ def finite_readings(frames: DataFrame) -> DataFrame:
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """Each frame once. Only the columns that are used later are read and shuffled."""
     return frames.dropDuplicates(list(FRAME_KEY))
+
+
+def count_frames(
+    received: DataFrame, conditions: Mapping[str, Column], minima: Sequence[str] = ()
+) -> DataFrame:
+    """Per log, how many distinct frames meet each condition, and ``<column>_min`` of ``minima``.
+
+    Removing repeats first would shuffle every frame. Instead a frame sets its own bit in a word
+    per condition, which its repeats set again to no effect, and one row stands for 64 frames.
+    """
+    bit = "shiftleft(1L, int(frame_idx & 63))"
+    words = (
+        received.withColumns(dict(conditions))
+        .groupBy("log_id", F.shiftright("frame_idx", 6))
+        .agg(
+            *(F.expr(f"bit_or(if({name}, {bit}, 0)) AS {name}") for name in conditions),
+            *(F.expr(f"min({name}) AS {name}") for name in minima),
+        )
+    )
+    return words.groupBy("log_id").agg(
+        *(F.expr(f"sum(bit_count({name})) AS {name}") for name in conditions),
+        *(F.expr(f"min({name}) AS {name}_min") for name in minima),
+    )

@@ -75,7 +75,9 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[float]) ->
     margin = 2 * _SKETCH_ERROR + 2 / size
     levels = [min(max(q + side, 0.0), 1.0) for q in sorted(quantiles) for side in (-margin, margin)]
     edges, value = values.approxQuantile("value", levels, _SKETCH_ERROR), F.col("value")
-    brackets = (F.when(value <= top, F.greatest(value, F.lit(low))) for low, top in batched(edges, 2))
+    brackets = [
+        F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in batched(edges, 2)
+    ]
     squeezed = values.select(F.coalesce(*brackets, F.lit(edges[-1])).alias("value"))
     if 3 * margin * size * len(quantiles) <= IN_MEMORY_VALUES:
         return squeezed.agg(F.percentile("value", list(quantiles))).first()[0]

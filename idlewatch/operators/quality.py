@@ -5,44 +5,39 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions import signs
-from idlewatch.operators.fleet import Fleet
+from idlewatch.operators.fleet import Fleet, count_frames
 from idlewatch.sensors import MANDATORY_SENSORS, RICH_SENSORS, SENSORS
 
 
-def tally_frames(frames: DataFrame, *extra: Column) -> DataFrame:
-    """Per log, everything that the gate and the rule need to know, from one aggregation.
+def tally_frames(received: DataFrame, **conditions: Column) -> DataFrame:
+    """Per log, all that the gate and the rule need to know, and a count per further condition.
 
-    Works on streams too. In a batch, Spark prunes whatever a job leaves unused.
+    Frames may repeat. Spark prunes whatever a job leaves unused, down to the scan.
     """
-    score = signs.rich_idle_score()
-    return frames.groupBy("log_id").agg(
-        F.count("*").alias("frames"),
-        *(F.expr(f"count({sensor}) / count(*) AS {sensor}_share") for sensor in MANDATORY_SENSORS),
-        F.expr("count_if(dtc_count != 0) / count(*) AS trouble_fraction"),
-        F.count_if(score > 0).alias("any_sign_count"),
-        F.count_if(score >= limits.RICH_SIGNS_NEEDED).alias("rich_idle_count"),
-        F.count_if(signs.is_low_voltage()).alias("low_voltage_count"),
-        F.expr("min(voltage) AS voltage_min"),
-        F.expr("avg(voltage) AS voltage_mean"),
-        *extra,
-    )
+    return count_frames(received, {**_tallied(), **conditions}, minima=["voltage"])
+
+
+def tally_stream(frames: DataFrame) -> DataFrame:
+    """``tally_frames`` for frames without repeats, in the one aggregation that a stream allows."""
+    counts = (F.count_if(condition).alias(name) for name, condition in _tallied().items())
+    return frames.groupBy("log_id").agg(*counts, F.min("voltage").alias("voltage_min"))
 
 
 def gate(
     logs: DataFrame, tallies: DataFrame, min_coverage: float = limits.MIN_COVERAGE
 ) -> DataFrame:
-    """Each log with its tallies, ``status``, ``bad_sensors`` and ``min_coverage``.
+    """Each log with its tallies, ``status``, ``bad_sensors``, coverage and share of trouble.
 
     The status is the first that applies of the ``defect`` of a log that came from a file,
     ``missing_columns``, ``no_frames``, ``low_coverage`` and ``ok``.
     """
     names = ", ".join(f"'{sensor}'" for sensor in MANDATORY_SENSORS)
     thin = ", ".join(
-        f"if({sensor}_share < {float(min_coverage)!r}D, '{sensor}', null)"
+        f"if({sensor}_count / frames < {float(min_coverage)!r}D, '{sensor}', null)"
         for sensor in MANDATORY_SENSORS
     )
     unlisted = F.expr(f"array_except(array({names}), sensors)")
-    coverage = F.least(*(f"{sensor}_share" for sensor in MANDATORY_SENSORS))
+    coverage = F.least(*(f"{sensor}_count" for sensor in MANDATORY_SENSORS)) / F.col("frames")
     status = (
         F.when(~signs.lists(*MANDATORY_SENSORS), "missing_columns")
         .when(F.col("frames").isNull(), "no_frames")
@@ -60,13 +55,14 @@ def gate(
             "status": status,
             "bad_sensors": bad_sensors,
             "min_coverage": coverage,
+            "trouble_fraction": F.expr("trouble_count / frames"),
         }
     )
 
 
-def assess(fleet: Fleet, *extra: Column, min_coverage: float = limits.MIN_COVERAGE) -> DataFrame:
-    """Put a whole fleet through the gate; ``extra`` aggregates are taken in the same pass."""
-    return gate(fleet.logs, tally_frames(fleet.frames, *extra), min_coverage)
+def assess(fleet: Fleet, min_coverage: float = limits.MIN_COVERAGE, **counted: Column) -> DataFrame:
+    """Put a whole fleet through the gate; further conditions are ``counted`` in the same pass."""
+    return gate(fleet.logs, tally_frames(fleet.received, **counted), min_coverage)
 
 
 def is_accepted() -> Column:
@@ -100,9 +96,11 @@ def collection_name() -> Column:
     return F.coalesce("collection", F.lit("unknown")).alias("collection")
 
 
-def baseline_figures(assessed: DataFrame, trouble_free_only: bool = False) -> DataFrame:
+def baseline_figures(fleet: Fleet, trouble_free_only: bool = False) -> DataFrame:
     """The training logs, each with its share of frames showing any rich sign and its voltages."""
-    return assessed.where(is_training_log(trouble_free_only)).select(
+    voltages = fleet.frames.groupBy("log_id").agg(F.avg("voltage").alias("voltage_mean"))
+    sound = assess(fleet).where(is_training_log(trouble_free_only))
+    return sound.join(voltages.hint("shuffle_hash"), "log_id").select(
         "log_id",
         "frames",
         F.expr("trouble_fraction = 0 AS trouble_free"),
@@ -120,10 +118,9 @@ def skipped_references(assessed: DataFrame) -> DataFrame:
     )
 
 
-def has_any_reading() -> Column:
-    """The aggregate ``has_reading``, which ``input_problem`` needs."""
-    present = " OR ".join(f"{sensor} IS NOT NULL" for sensor in SENSORS)
-    return F.expr(f"bool_or({present}) AS has_reading")
+def has_reading() -> Column:
+    """The frame has some reading. ``input_problem`` needs their count as ``filled_frames``."""
+    return F.expr(" OR ".join(f"{sensor} IS NOT NULL" for sensor in SENSORS))
 
 
 def input_problem() -> Column:
@@ -131,11 +128,23 @@ def input_problem() -> Column:
     return (
         F.when(F.col("frames") == 0, "empty")
         .when(F.col("frames") < limits.MIN_DETECTION_FRAMES, "too_short")
-        .when(~F.col("has_reading"), "all_missing")
+        .when(F.col("filled_frames") == 0, "all_missing")
         .when(~signs.lists(*RICH_SENSORS), "not_scorable")
     )
 
 
+def _tallied() -> dict[str, Column]:
+    score = signs.rich_idle_score()
+    return {
+        "frames": F.lit(True),
+        **{f"{sensor}_count": F.isnotnull(sensor) for sensor in MANDATORY_SENSORS},
+        "trouble_count": F.expr("dtc_count != 0"),
+        "any_sign_count": score > 0,
+        "rich_idle_count": score >= limits.RICH_SIGNS_NEEDED,
+        "low_voltage_count": signs.is_low_voltage(),
+    }
+
+
 def _is_long_reference() -> Column:
     long_enough = F.col("frames") >= limits.MIN_TRAINING_FRAMES
     return F.col("collection").eqNullSafe("reference") & long_enough

@@ -42,6 +42,9 @@ def running_totals(
     ``order`` must be unique within a group. Each slice is summed on its own and then offset by
     the slices before it, so the only window over a whole group sees one row per slice.
     """
+    if not keys:
+        one_group = rows.withColumn("everything", F.lit(True))
+        return running_totals(one_group, ["everything"], order, **amounts).drop("everything")
     sliced = sorted_slices(rows, keys, order)
     sums = sliced.groupBy(*keys, "slice").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())

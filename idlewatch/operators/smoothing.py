@@ -71,7 +71,8 @@ class MovingAverage:
     def _join(self, a: str, b: str) -> str:
         decay = f"{a}.close.trail * {b}.lead"
         kept = f"{b}.close.slope * {self._kept(decay)}"
-        waited = _close(f"{a}.close.level", f"{a}.close.slope", f"{a}.close.trail * {b}.close.trail")
+        trail = f"{a}.close.trail * {b}.close.trail"
+        waited = _close(f"{a}.close.level", f"{a}.close.slope", trail)
         moved = _close(
             f"{b}.close.level + {kept} * ({a}.close.level - {b}.opening)",
             f"{kept} * {a}.close.slope",

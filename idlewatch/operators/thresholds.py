@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions import signs
+from idlewatch.functions.arrays import array_of
 from idlewatch.functions.constants import Grid
 from idlewatch.operators import quality
 from idlewatch.operators.evaluation import confusion_by_setting
@@ -14,6 +15,7 @@ from idlewatch.operators.fleet import Fleet
 from idlewatch.operators.joins import join_logs
 from idlewatch.operators.percentiles import describe
 from idlewatch.sensors import FRAME_KEY
+from idlewatch.session import materialize
 
 RICH_PERCENTS = (3, 5, 8, 10, 12, 15)
 VOLTAGE_LIMITS = (11.5, 12.0, 12.2)
@@ -30,16 +32,17 @@ STUDY = {
 _STUDY_QUANTILES = {"p5": 0.05, "p10": 0.10, "p90": 0.90, "p95": 0.95, "p99": 0.99}
 
 
-def baseline_study(baseline: DataFrame, frames: DataFrame) -> DataFrame:
+def baseline_study(fleet: Fleet) -> DataFrame:
     """How sound vehicles behave, as rows of ``measure``, ``statistic`` and ``value``.
 
-    ``baseline`` holds the ``baseline_figures``. Its measures weigh each log the same; fuel trim and
-    probe voltage are pooled over those logs' frames. What cannot be measured is 0.
+    Rich share and voltages weigh each training log the same; fuel trim and probe voltage are pooled
+    over those logs' frames. What cannot be measured is 0.
     """
+    baseline = materialize(quality.baseline_figures(fleet))
     per_log = baseline.withColumn("logs", F.lit(1.0)).unpivot(
         [], ["logs", "rich_share", "voltage_min", "voltage_mean"], "measure", "value"
     )
-    readings = frames.selectExpr(*FRAME_KEY, "stft_b1 AS stft", "lambda_b1s1 AS lambda")
+    readings = fleet.frames.selectExpr(*FRAME_KEY, "stft_b1 AS stft", "lambda_b1s1 AS lambda")
     pooled = join_logs(readings, baseline.select("log_id")).unpivot(
         [], ["stft", "lambda"], "measure", "value"
     )
@@ -52,7 +55,7 @@ def baseline_study(baseline: DataFrame, frames: DataFrame) -> DataFrame:
         "measure string, statistic string",
         [(measure, statistic) for measure, names in STUDY.items() for statistic in names],
     )
-    return wanted.table(frames.sparkSession).join(statistics, wanted.columns, "left").fillna(0.0)
+    return wanted.table(baseline.sparkSession).join(statistics, wanted.columns, "left").fillna(0.0)
 
 
 def study_document(study: DataFrame) -> DataFrame:
@@ -115,18 +118,16 @@ def decision_grid(
     voltage_limits: Sequence[float] = VOLTAGE_LIMITS,
 ) -> DataFrame:
     """The rule's decision on each log with a voltage sensor, under every pair of thresholds."""
-    low_shares = [
-        F.struct(
-            F.lit(float(limit)).alias("voltage_limit"),
-            (F.count_if(F.col("voltage") <= limit) / F.count("*")).alias("low_voltage_ratio"),
-        )
-        for limit in voltage_limits
-    ]
+    named = {f"low_{number}": float(limit) for number, limit in enumerate(voltage_limits)}
+    low_shares = array_of(
+        f"struct({limit!r}D AS voltage_limit, {name} / frames AS low_voltage_ratio)"
+        for name, limit in named.items()
+    )
     fault = _is_rich_enough() & signs.holds(F.col("voltage_min") <= F.col("voltage_limit"))
     return (
-        quality.assess(fleet, F.array(*low_shares).alias("low_shares"))
+        quality.assess(fleet, **{name: F.col("voltage") <= limit for name, limit in named.items()})
         .where(quality.is_scorable() & signs.lists("voltage"))
-        .select("*", F.inline("low_shares"))
+        .selectExpr("*", f"inline({low_shares})")
         .select("*", Grid.of("threshold_pct int", percents).each())
         .select(
             "log_id",

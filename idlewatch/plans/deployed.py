@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch import limits
+from idlewatch.models import matrix, voting
 from idlewatch.models.deployed import Deployment, numeric_frames, scorable_frames, unscorable_logs
-from idlewatch.operators import evaluation, matrix, quality, voting
+from idlewatch.operators import evaluation, quality
 from idlewatch.session import materialize, output_folder
 from idlewatch.sources.logs import read_fleet, read_received_frames
 from idlewatch.sources.sinks import write_json
@@ -56,9 +57,8 @@ def approx_score_cutoffs(
 ) -> DataFrame:
     """Estimate the cutoffs at which the forest flags the intended share of today's sound frames."""
     deployment, fleet = Deployment.load(spark, models or source), read_fleet(spark, source)
-    frames = numeric_frames(fleet.received)
-    sound = quality.gate(fleet.logs, quality.tally_frames(frames)).where(quality.is_training_log())
-    scored = deployment.score(scorable_frames(frames, among=sound))
+    sound = quality.assess(fleet).where(quality.is_training_log())
+    scored = deployment.score(scorable_frames(numeric_frames(fleet.received), among=sound))
     return deployment.recalibrate(scored, rank_error)
 
 

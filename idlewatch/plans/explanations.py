@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.functions import signs
+from idlewatch.models import attribution, voting
 from idlewatch.models.deployed import Deployment, numeric_frames, scorable_frames
 from idlewatch.models.forest import Forest
-from idlewatch.operators import attribution, quality, voting
-from idlewatch.operators.matrix import ModelInput
+from idlewatch.models.matrix import ModelInput
+from idlewatch.operators import quality
 from idlewatch.plans.training import saved_detectors
 from idlewatch.sources.logs import read_fleet, read_received_frames
 
@@ -41,7 +42,7 @@ def explain_ensemble_decisions(
         fallback = attribution.zscore_importance(prepared.features, count=count)
         return fallback if models else fallback.where("false")
     weighed = attribution.shapley_importance(prepared.all_frames(), found[0].model, count)
-    return weighed.join(prepared.decided_logs(), "log_id", "left_semi")
+    return weighed.join(prepared.assessed.where(quality.is_scorable()), "log_id", "left_semi")
 
 
 def shapley_worst_frames(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:

@@ -23,7 +23,9 @@ def rolling_statistics(
     return features.rolling_features(read_received_frames(spark, source), FeatureSettings(window))
 
 
-def fuel_trim_ema(spark: SparkSession, source: str, span: float = FeatureSettings.span) -> DataFrame:
+def fuel_trim_ema(
+    spark: SparkSession, source: str, span: float = FeatureSettings.span
+) -> DataFrame:
     """Smooth the short-term fuel trim exponentially; old readings fade during gaps too."""
     return features.smoothed_trim(read_received_frames(spark, source), FeatureSettings(span=span))
 

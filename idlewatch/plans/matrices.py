@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch import limits
 from idlewatch.functions.constants import Grid
-from idlewatch.operators import matrix, quality, sampling
-from idlewatch.operators.matrix import ModelInput
+from idlewatch.models import matrix
+from idlewatch.models.matrix import ModelInput
+from idlewatch.operators import quality, sampling
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES
 from idlewatch.session import output_folder
 from idlewatch.sources.logs import read_fleet
@@ -53,7 +54,9 @@ def stratified_folds(
     return sampling.assign_folds(frames.select(*FRAME_KEY, "label"), folds, seed)
 
 
-def log_folds(spark: SparkSession, source: str, folds: int = 5, seed: int = limits.SEED) -> DataFrame:
+def log_folds(
+    spark: SparkSession, source: str, folds: int = 5, seed: int = limits.SEED
+) -> DataFrame:
     """Split the evaluation logs into folds as wholes, with equal shares of induced faults.
 
     Neighbouring frames are nearly equal, so folds of single frames flatter a model.

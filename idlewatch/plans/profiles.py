@@ -25,7 +25,7 @@ def select_training_logs(
     spark: SparkSession, source: str, trouble_free_only: bool = False
 ) -> DataFrame:
     """Choose the accepted reference logs of ten frames or more as the baseline for training."""
-    return quality.baseline_figures(quality.assess(read_fleet(spark, source)), trouble_free_only)
+    return quality.baseline_figures(read_fleet(spark, source), trouble_free_only)
 
 
 def first_reference_logs(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
@@ -37,8 +37,9 @@ def first_reference_logs(spark: SparkSession, source: str, count: int = 5) -> Da
     references = fleet.logs.where("collection = 'reference'")
     first = references.orderBy(F.asc_nulls_last("file_name"), "log_id").limit(count)
     ids = [row.log_id for row in first.select("log_id").collect()]
+    place = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("log_id"))
     return quality.assess(fleet.only(F.col("log_id").isin(ids))).select(
-        F.array_position(F.lit(ids).cast("array<bigint>"), F.col("log_id")).cast("int").alias("place"),
+        place.cast("int").alias("place"),
         "log_id",
         "file_name",
         "frames",

@@ -11,7 +11,8 @@ WITH RECURSIVE filled AS MATERIALIZED (
     SELECT *, unnest((SELECT list(tree_id) FROM forest_trees)) AS tree_id, 0 AS pos, 0 AS depth
     FROM (SELECT log_id, frame_idx, filling FROM filled GROUP BY ALL HAVING count(value) = 19)
     UNION ALL
-    SELECT log_id, frame_idx, filling, tree_id, if(value <= threshold, left_pos, right_pos), depth + 1
+    SELECT log_id, frame_idx, filling, tree_id,
+        if(value <= threshold, left_pos, right_pos), depth + 1
     FROM walk JOIN tree_nodes USING (tree_id, pos)
     JOIN filled USING (log_id, frame_idx, filling, sensor)
 ), depths AS (

@@ -4,7 +4,8 @@ WITH listed AS (
 )
 SELECT log_id, frame_idx,
     if('stft_b1' IN sensors, coalesce(stft_b1 <= -8, false), NULL)::INT AS stft_low_flag,
-    if('lambda_b1s1' IN sensors, coalesce(lambda_b1s1 >= 0.8, false), NULL)::INT AS lambda_rich_flag,
+    if('lambda_b1s1' IN sensors, coalesce(lambda_b1s1 >= 0.8, false), NULL)::INT
+        AS lambda_rich_flag,
     if('rpm_raw' IN sensors, coalesce(rpm_raw <= 1000, false), NULL)::INT AS is_idle,
     if('voltage' IN sensors, coalesce(voltage < 12.2, false), NULL)::INT AS voltage_low_flag,
     stft_low_flag + lambda_rich_flag + is_idle AS rich_idle_score,

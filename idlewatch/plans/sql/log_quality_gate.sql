@@ -3,7 +3,9 @@ WITH checked AS (
     SELECT *,
         list_filter(mandatory, lambda s: NOT list_contains(sensors, s)) AS unlisted,
         list_filter(mandatory, lambda s, i: 100 * mandatory_counts[i] < 99 * frames) AS thin
-    FROM (SELECT *, ['altitude', 'calc_load', 'coolant_temp', 'rpm_raw'] AS mandatory FROM log_figures)
+    FROM (
+        SELECT *, ['altitude', 'calc_load', 'coolant_temp', 'rpm_raw'] AS mandatory FROM log_figures
+    )
 )
 SELECT log_id, frames,
     CASE WHEN len(unlisted) > 0 THEN 'missing_columns' WHEN frames = 0 THEN 'no_frames'

@@ -1,7 +1,5 @@
 """Jobs that study the rule's thresholds on reference and induced-fault logs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.operators import quality, thresholds
@@ -16,21 +14,19 @@ def threshold_study(spark: SparkSession, source: str, output: str | None = None)
     Writes ``study`` as one JSON document, and the reference logs that were ``skipped``.
     """
     output, fleet = output_folder(spark, output), read_fleet(spark, source)
-    assessed = materialize(quality.assess(fleet))
-    study = materialize(thresholds.baseline_study(quality.baseline_figures(assessed), fleet.frames))
-    run_together(
+    skipped = quality.skipped_references(quality.assess(fleet))
+    study, _ = run_together(
         spark,
-        partial(write_json, thresholds.study_document(study), output, "study"),
-        partial(write_json, quality.skipped_references(assessed), output, "skipped"),
+        lambda: materialize(thresholds.baseline_study(fleet)),
+        lambda: write_json(skipped, output, "skipped"),
     )
+    write_json(thresholds.study_document(study), output, "study")
     return study
 
 
 def threshold_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Recommend thresholds from the baseline study, and judge the ones in use."""
-    fleet = read_fleet(spark, source)
-    baseline = materialize(quality.baseline_figures(quality.assess(fleet)))
-    return thresholds.recommend(thresholds.baseline_study(baseline, fleet.frames))
+    return thresholds.recommend(thresholds.baseline_study(read_fleet(spark, source)))
 
 
 def tune_rich_threshold(

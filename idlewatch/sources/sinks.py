@@ -85,9 +85,9 @@ def write_named_files(lines: DataFrame, folder: str, header: str | None = None)
             system.move(draft, target)
         yield from ()
 
-    ordered = lines.repartition(shuffle_width(spark), "name").sortWithinPartitions("name", "line_no")
-    written = ordered.select("name", "line").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    by_file = lines.repartition(shuffle_width(spark), "name")
+    ordered = by_file.sortWithinPartitions("name", "line_no").select("name", "line")
+    ordered.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 @contextmanager

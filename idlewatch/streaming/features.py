@@ -41,8 +41,9 @@ def derive_live(
         marked = materialize(_mark_late(batch, reached, span))
         on_time = blocks.pack(marked.where("NOT is_late"), SOURCE_SENSORS)
         carried = materialize(features.carry_history(on_time, resumed, span, settings))
+        derived = features.unpack_features(carried, settings)
         return {
-            LIVE_FEATURES: features.unpack_features(carried, settings).select(*FRAME_KEY, *FEATURES),
+            LIVE_FEATURES: derived.selectExpr(*FRAME_KEY, *FEATURES),
             LATE_FRAMES: marked.where("is_late").drop("is_late"),
             _LOG_STATES: carried.groupBy("log_id").agg(F.expr("max_by(after, block) AS before")),
         }

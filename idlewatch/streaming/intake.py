@@ -31,7 +31,7 @@ def clean_feed(messages: DataFrame, folder: str, horizon: str | None = None) ->
         unique.withColumn("ts", clock.parse_clock(F.col("ts_text"))),
         keep=["message_id", *feed.SESSION_FRAME, "received_at", "ts"],
     )
-    return checkpointed(typed, folder).format("parquet").option("path", f"{folder}/{TYPED_MESSAGES}")
+    return checkpointed(typed, folder).format("parquet").options(path=f"{folder}/{TYPED_MESSAGES}")
 
 
 def answer_uploads(deliveries: DataFrame, folder: str) -> DataStreamWriter:

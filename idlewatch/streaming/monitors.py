@@ -23,7 +23,7 @@ HOURS = Table("hours", key=("instance_id", "hour_start"))
 def track_decisions(frames: DataFrame, folder: str, logs: DataFrame) -> DataStreamWriter:
     """After each batch, upsert the status and decision of the logs that got frames."""
     needed = dict.fromkeys((*FRAME_KEY, *MANDATORY_SENSORS, *RULE_SENSORS, "dtc_count"))
-    tallies = quality.tally_frames(first_sightings(finite_readings(frames.select(*needed))))
+    tallies = quality.tally_stream(first_sightings(finite_readings(frames.select(*needed))))
 
     def decide(touched: DataFrame, _: Store) -> Changes:
         return {DECISIONS: rules.decide(quality.gate(logs, touched).where("frames > 0"), "log_id")}
@@ -48,10 +48,8 @@ def flag_anomalies(frames: DataFrame, folder: str, deployment: Deployment) -> Da
     skipped = readings.where(f"NOT ({complete})").select(*FRAME_KEY, "received_at")
 
     def split(batch: DataFrame, _: Store) -> Changes:
-        return {
-            ANOMALIES: batch.where("score IS NOT NULL"),
-            SKIPPED: batch.selectExpr("count_if(score IS NULL) AS frames", "max(received_at) until"),
-        }
+        count = batch.selectExpr("count_if(score IS NULL) AS frames", "max(received_at) AS until")
+        return {ANOMALIES: batch.where("score IS NOT NULL"), SKIPPED: count}
 
     noteworthy = anomalous.unionByName(skipped, allowMissingColumns=True)
     return into_store(distinct_frames(noteworthy), folder, split)

@@ -35,7 +35,7 @@ _STARTING = threading.Lock()
 def into_store(
     stream: DataFrame, folder: str, changes: Callable[[DataFrame, Store], Changes]
 ) -> DataStreamWriter:
-    """A writer that commits the ``changes`` of each batch to the store in ``folder`` exactly once."""
+    """A writer that commits each batch's ``changes`` to the store in ``folder`` exactly once."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed, or the stream's state falls behind.
@@ -84,7 +84,8 @@ def replay(table: DataFrame, folder: str, job: Job, batches: int) -> Store:
     The job is stopped and resumed after every batch, as a scheduler would do. A replay that was
     interrupted goes on where it stopped.
     """
-    spark, inbox, staging = table.sparkSession, f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
+    spark = table.sparkSession
+    inbox, staging = f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
     period = F.array_position(F.array(*arrival_periods(table, batches)), True)
     table.withColumn("batch", period).write.partitionBy("batch").parquet(staging)
     staged = [name for name in paths.children(spark, staging) if name.startswith("batch=")]

@@ -70,7 +70,8 @@ class LogFile:
         self.frames = pd.DataFrame([self._typed(r) for r in self.records[1:]], columns=SENSORS)
         self.frames = self.frames.astype(dict.fromkeys(NUMERIC_SENSORS, float))
         absent = [sensor for sensor in MANDATORY_SENSORS if sensor not in self.sensors]
-        thin = [s for s in MANDATORY_SENSORS if 100 * self.frames[s].count() < 99 * len(self.frames)]
+        is_thin = 100 * self.frames.count() < 99 * len(self.frames)
+        thin = [sensor for sensor in MANDATORY_SENSORS if is_thin[sensor]]
         verdicts = [
             (malformed, "malformed", []),
             (not self.records, "empty", []),
@@ -85,7 +86,7 @@ class LogFile:
 
     def _typed(self, record: list) -> dict:
         cells = {sensor: record[self.header.index(HEADERS[sensor])] for sensor in self.sensors}
-        return {sensor: clean_cell(cell, sensor in NUMERIC_SENSORS) for sensor, cell in cells.items()}
+        return {name: clean_cell(cell, name in NUMERIC_SENSORS) for name, cell in cells.items()}
 
     def decision(self) -> dict:
         if self.status != "ok":
@@ -166,9 +167,10 @@ def features(frames: pd.DataFrame, sensors, window: int = 5, span: float = 15) -
         }
         row = {k: value for name in sensors for k, value in by_sensor.get(name, {}).items()}
         if "stft_b1s1" in sensors and "stft_b1" not in sensors:
-            row.update(stft_sensor_pct=now["stft_b1s1"], stft_sensor_low_flag=now["stft_b1s1"] <= -8)
-        signs = (row.get(flag, math.nan) for flag in ("stft_low_flag", "lambda_rich_flag", "is_idle"))
-        rows.append({**row, "rich_idle_score": sum(signs)})
+            trim = now["stft_b1s1"]
+            row.update(stft_sensor_pct=trim, stft_sensor_low_flag=trim <= -8)
+        flags = ("stft_low_flag", "lambda_rich_flag", "is_idle")
+        rows.append({**row, "rich_idle_score": sum(row.get(flag, math.nan) for flag in flags)})
     return pd.DataFrame(rows, index=frames.index, columns=FEATURES).astype(float)
 
 

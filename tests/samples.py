@@ -89,7 +89,8 @@ def frames(log_id: int, count: int, seconds: float | None = 1.0, **columns) -> l
             voltage=round(noise.gauss(14, 0.2), 2),
             dtc_count=0.0,
         )
-        row.update({k: value(position) if callable(value) else value for k, value in columns.items()})
+        for name, value in columns.items():
+            row[name] = value(position) if callable(value) else value
         rows.append(row)
     return rows
 

@@ -19,7 +19,8 @@ def results(request, spark):
     def run(name: str, source: str):
         return by_name[name](spark, source).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -9,6 +9,7 @@ import pytest
 
 from idlewatch.plans import files, replays, thresholds
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, NUMERIC_SENSORS
+from idlewatch.sources.sinks import dataset_path
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, json_records, stored_table
 
@@ -111,8 +112,8 @@ def test_every_upload_is_answered_on_its_own(spark, source):
     expected = []
     for file in brute_force.all_files(source):
         answer = file.decision() if file.path.endswith(".csv") else {"status": "not_csv"}
-        code = {"ok": 200, "not_csv": 400}.get(answer["status"], 500)
-        expected.append({"file_id": file.file_id, "path": file.path, "response_code": code} | answer)
+        answer["response_code"] = {"ok": 200, "not_csv": 400}.get(answer["status"], 500)
+        expected.append({"file_id": file.file_id, "path": file.path} | answer)
     assert_same_rows(replays.stream_detect_uploads(spark, source), expected)
 
 
@@ -174,14 +175,17 @@ def test_outcomes_count_the_overlap_in_fault_files(spark, source, current):
         if file.path.startswith("faults/"):
             scores = brute_force.features(file.frames, file.sensors)
             rich, weak = scores.rich_idle_score >= 2, scores.low_battery_score >= 1
-            row.update(rich_frames=sum(rich), battery_frames=sum(weak), overlap_frames=sum(rich & weak))
+            row.update(
+                rich_frames=sum(rich), battery_frames=sum(weak), overlap_frames=sum(rich & weak)
+            )
         expected.append(row)
     assert_same_rows(files.verify_detection_outcomes(spark, source), expected)
 
 
 def test_a_rerun_replaces_the_load_and_keeps_unknown_columns(spark, odd_tables, tmp_path):
     counts = {files.load_log_files(spark, odd_tables, str(tmp_path)).count() for _ in range(2)}
-    stored = stored_table(tmp_path / "frames")
+    (tmp_path / "frames" / "99999999 left by a run that failed").mkdir()
+    stored = as_frame(spark.read.parquet(dataset_path(spark, str(tmp_path), "frames")))
     assert counts == {len(stored)}
     extras = stored[stored.path == "uploads/remarks.csv"].extras.iloc[0]
     assert [extra["header"] for extra in extras] == ["remark", HEADERS["voltage"], ""]
@@ -202,10 +206,11 @@ def test_feature_files_read_back_in_frame_order(spark, odd_tables, tmp_path):
 
 @pytest.fixture
 def csv_folder(tmp_path) -> Path:
+    sound, faulty = samples.frames(1, 30), samples.frames(2, 20, stft_b1=-9.0, voltage=11.0)
     contents = {
-        "references/um dia é 50%+.csv": samples.csv_bytes(samples.frames(1, 30), encoding="latin-1"),
+        "references/um dia é 50%+.csv": samples.csv_bytes(sound, encoding="latin-1"),
         "references/vazio é 1+1.csv": b"",
-        "faults/induced.csv": samples.csv_bytes(samples.frames(2, 20, stft_b1=-9.0, voltage=11.0)),
+        "faults/induced.csv": samples.csv_bytes(faulty),
         "notes.txt": b"not a log",
     }
     for name, content in contents.items():
@@ -223,7 +228,11 @@ def test_jobs_take_a_folder_of_csv_files(spark, csv_folder, tmp_path):
         "faults/induced.csv": "ok",
     }
     outcomes = files.run_verification(spark, str(csv_folder), str(tmp_path / "out")).collect()
-    assert sorted(outcomes) == [("faults", "YES", 1), ("references", "ERROR", 1), ("references", "NO", 1)]
+    assert sorted(outcomes) == [
+        ("faults", "YES", 1),
+        ("references", "ERROR", 1),
+        ("references", "NO", 1),
+    ]
     assert len(stored_table(tmp_path / "out/reference_report")) == 2
 
 
@@ -236,8 +245,8 @@ def test_typed_log_jobs_take_a_folder_too(spark, csv_folder, tmp_path):
 
 def test_profiles_of_a_single_file_accumulate(spark, csv_folder, tmp_path):
     for _ in range(2):
-        files.profile_log_files(spark, str(csv_folder / "faults/induced.csv"), str(tmp_path / "out"))
-    first, second = sorted((tmp_path / "out/profiles").iterdir())
+        files.profile_log_files(spark, str(csv_folder / "faults/induced.csv"), str(tmp_path))
+    first, second = sorted((tmp_path / "profiles").iterdir())
     profile = json.loads(second.read_text(encoding="utf-8"))
     assert second.name == f"{profile['stem']}_{profile['run_at']}.json" != first.name
     assert profile["coverage"]["coverage_pct"] == dict.fromkeys(MANDATORY_SENSORS, 100.0)

@@ -73,7 +73,8 @@ def test_thresholds_are_the_95th_percentile_of_the_training_scores(member_scores
     expected = run_sql(small_tables, "scaled_features")[[*KEY, "is_training"]]
     for scores in member_scores.values():
         assert_same_rows(scores[expected.columns], expected)
-        np.testing.assert_allclose(scores.threshold, scores.score[scores.is_training].quantile(0.95))
+        percentile = scores.score[scores.is_training].quantile(0.95)
+        np.testing.assert_allclose(scores.threshold, percentile)
         assert scores.is_anomaly.equals(scores.score > scores.threshold)
 
 
@@ -92,9 +93,8 @@ def test_svm_scores_agree_with_the_exact_machine(spark, small_tables, models):
 
 def test_default_reach_finds_nearly_the_true_neighbours(spark, medium_tables, scaled, tmp_path):
     found = by_frame(training_jobs.nearest_training_frames(spark, medium_tables, str(tmp_path)))
-    own, others = (
-        scaled[scaled.is_training == flag][list(MODEL_FEATURES)].to_numpy() for flag in (True, False)
-    )
+    points = scaled[list(MODEL_FEATURES)].to_numpy()
+    own, others = points[scaled.is_training], points[~scaled.is_training]
     assert len(found) == len(others)
     _, true = brute_force.nearest(others[::20], own, 20)
     excess = found[::20][["nearest_distance", "mean_distance", "farthest_distance"]] / np.transpose(
@@ -110,12 +110,13 @@ def test_ensemble_is_the_weighted_vote_of_its_members(
     expected = run_sql(small_tables, "decided_logs")[["log_id", "frames", "rule_fault"]]
     for name, scores in member_scores.items():
         expected[f"{name}_ratio"] = expected.log_id.map(scores.groupby("log_id").is_anomaly.mean())
-    expected = expected.eval("ensemble_ratio = .5*forest_ratio + .3*lof_ratio + .2*mahalanobis_ratio")
+    expected["ensemble_ratio"] = expected.filter(like="_ratio") @ [0.5, 0.3, 0.2]
     flagged = expected.ensemble_ratio.round(9) > 0.1
     levels = np.array(["none", "low", "medium", "high"])
     expected["confidence"] = levels[2 * expected.rule_fault + flagged]
     expected["fault_detected"] = expected.rule_fault | flagged
-    assert_same_rows(detectors.detect_ensemble(spark, small_tables, str(tmp_path), models), expected)
+    decisions = detectors.detect_ensemble(spark, small_tables, str(tmp_path), models)
+    assert_same_rows(decisions, expected)
     assert all(record["reasons"] for record in json_records(tmp_path / "decisions"))
 
 
@@ -135,13 +136,17 @@ def test_weights_are_those_of_the_models_that_scored_a_log(spark, odd_tables):
     forest = run_sql(odd_tables, "hybrid_verdicts").set_index("log_id").loc[votes.index]
     np.testing.assert_allclose(votes.forest_ratio, forest.ml_anomaly_ratio.where(forest.is_scored))
     both = (0.5 * votes.forest_ratio + 0.2 * votes.mahalanobis_ratio) / 0.7
-    np.testing.assert_allclose(votes.ensemble_ratio, both.fillna(votes.mahalanobis_ratio), atol=1e-12)
+    expected = both.fillna(votes.mahalanobis_ratio)
+    np.testing.assert_allclose(votes.ensemble_ratio, expected, atol=1e-12)
     assert list(votes.models_voting) == list(1 + forest.is_scored) and not forest.is_scored.all()
 
 
 def test_any_saved_model_can_join_the_rule(spark, small_tables, models, member_scores, tmp_path):
-    decisions = detectors.detect_with_model(spark, small_tables, str(tmp_path), models, "Mahalanobis")
-    others = member_scores["mahalanobis"].query("not is_training").groupby("log_id").is_anomaly.mean()
+    decisions = detectors.detect_with_model(
+        spark, small_tables, str(tmp_path), models, algorithm="Mahalanobis"
+    )
+    scores = member_scores["mahalanobis"].query("not is_training")
+    others = scores.groupby("log_id").is_anomaly.mean()
     ratios = as_frame(decisions).set_index("log_id").ml_anomaly_ratio.filter(others.index)
     np.testing.assert_allclose(ratios, others[ratios.index])
     assert {r["model_type"] for r in json_records(tmp_path / "decisions")} == {"Mahalanobis"}
@@ -153,14 +158,16 @@ def test_without_a_deployed_forest_the_rule_decides_alone(spark, odd_tables, tmp
     answers = as_frame(detectors.detect_with_fallback(spark, odd_tables, *[str(tmp_path)] * 2))
     assert set(answers.confidence[answers.problem.isna()]) == {"degraded"}
     (counts,) = json_records(tmp_path / "counts")
-    assert (counts["predictions"], counts["fallbacks"]) == (len(answers), answers.fallback_used.sum())
+    assert counts["predictions"] == len(answers)
+    assert counts["fallbacks"] == answers.fallback_used.sum()
 
 
 def test_ensemble_explanations_fall_back_to_zscores(spark, small_tables, models, tmp_path):
     weights = as_frame(explanations.explain_ensemble_decisions(spark, small_tables, models=models))
     per_log = weights.sort_values("place").groupby("log_id")
     assert set(weights.log_id) == set(run_sql(small_tables, "decided_logs").log_id)
-    assert per_log.feature.nunique().eq(5).all() and per_log.importance.is_monotonic_decreasing.all()
+    assert per_log.feature.nunique().eq(5).all()
+    assert per_log.importance.is_monotonic_decreasing.all()
     fallback = explanations.explain_ensemble_decisions(spark, small_tables, models=str(tmp_path))
     assert_same_rows(fallback, run_sql(small_tables, "zscore_top_features"))
 
@@ -175,7 +182,7 @@ def test_contributions_add_up_to_the_worst_frames_path_length(spark, small_table
 
 
 def test_fleet_importance_is_estimated_within_its_error(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr("idlewatch.operators.attribution.PILOT_FRAMES", 500)
+    monkeypatch.setattr("idlewatch.models.attribution.PILOT_FRAMES", 500)
     per_log = as_frame(explanations.shapley_log_features(spark, medium_tables, count=19))
     frames = per_log.log_id.map(brute_force.typed_frames(medium_tables).groupby("log_id").size())
     exact = (per_log.importance * frames).groupby(per_log.sensor).sum() / (frames.sum() / 19)
@@ -236,27 +243,30 @@ def test_forest_ranks_held_out_fault_frames_high(spark, small_tables, tmp_path):
     report = as_frame(rows).set_index("fold")
     folds, labels = report.loc[list("01234")], run_sql(small_tables, "frame_labels").label
     assert (folds.positives.sum(), folds.negatives.sum()) == (labels.sum(), (1 - labels).sum())
-    assert report.roc_auc["mean"] == pytest.approx(folds.roc_auc.mean()) and folds.roc_auc.min() > 0.7
+    assert report.roc_auc["mean"] == pytest.approx(folds.roc_auc.mean())
+    assert folds.roc_auc.min() > 0.7
     assert report.f1["std"] == pytest.approx(folds.f1.std(ddof=0))
     assert {record["statistic"] for record in json_records(tmp_path / "summary")} == {"mean", "std"}
 
 
 def test_models_are_ranked_by_their_validation_score(spark, small_tables):
     ranking = as_frame(evaluation.select_best_model(spark, small_tables)).sort_values("place")
-    assert list(ranking.place) == list(range(1, 11)) and list(ranking.is_best) == [True] + [False] * 9
+    assert list(ranking.place) == list(range(1, 11))
+    assert list(ranking.is_best) == [True] + [False] * 9
     assert ranking.cv_score_mean.is_monotonic_decreasing and 0 < ranking.cv_score_mean.max() <= 1
     assert not ranking.duplicated(["algorithm", "contamination_pct"]).any()
 
 
 @pytest.mark.parametrize("has_models", [True, False])
-def test_dashboard_datasets_cover_every_judged_file(spark, odd_tables, models, tmp_path, has_models):
+def test_dashboard_covers_every_judged_file(spark, odd_tables, models, tmp_path, has_models):
     folder = models if has_models else str(tmp_path / "none")
     decisions = as_frame(dashboard.analyse_uploaded_logs(spark, odd_tables, str(tmp_path), folder))
     by_rule = {file.path: file.decision() for file in brute_force.current_files(odd_tables)}
-    assert dict(zip(decisions.path, decisions.status)) == {p: d["status"] for p, d in by_rule.items()}
+    assert sorted(decisions.path) == sorted(by_rule)
+    assert list(decisions.status) == [by_rule[path]["status"] for path in decisions.path]
     judged = decisions[decisions.status == "ok"]
     assert list(judged.rule_fault) == [by_rule[path]["fault_detected"] for path in judged.path]
     assert set(judged.top_features.map(len)) == {5} and judged.reasons.map(len).all()
     assert set(judged.lof_ratio.notna()) == {has_models}
-    for dataset in ("top_features", "timeline", "histograms", "sensor_previews", "feature_previews"):
-        assert set(stored_table(tmp_path / dataset).path) == set(judged.path)
+    for name in ("top_features", "timeline", "histograms", "sensor_previews", "feature_previews"):
+        assert set(stored_table(tmp_path / name).path) == set(judged.path)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from idlewatch.models import detectors, neighbours, vectors
+from idlewatch.models.catalog import load_detectors, save_detectors
 from idlewatch.models.detectors import Recipe
 from idlewatch.models.forest import Forest, Node
 from idlewatch.models.lof import LocalOutlierFactor
@@ -14,7 +15,6 @@ from idlewatch.models.mahalanobis import Mahalanobis
 from idlewatch.models.neighbours import CellSizes, NeighbourIndex
 from idlewatch.models.shapley import Explainer
 from idlewatch.models.training_set import TrainingSet
-from idlewatch.sources.model_folder import load_detectors, save_detectors
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows
 
@@ -85,7 +85,8 @@ def test_forest_is_well_formed_and_ignores_row_order(training, points):
 
 def test_shapley_values_equal_their_definition():
     chance = random.Random(5)
-    trees = [samples.random_tree(chance, FEATURES[:5]) for _ in range(6)] + [[{"sample_count": 256}]]
+    trees = [samples.random_tree(chance, FEATURES[:5]) for _ in range(6)]
+    trees.append([{"sample_count": 256}])
     nodes = [[Node(*map(node.get, Node._fields)) for node in tree] for tree in trees]
     forest = Forest(FEATURES, nodes)
     frames = np.random.default_rng(5).normal(50, 5, (8, len(FEATURES)))
@@ -101,7 +102,8 @@ def test_shapley_values_equal_their_definition():
 def test_svm_agrees_with_the_exact_solution(training, points):
     recipes = [Recipe(detectors.SVM, percent) for percent in (1, 5, 10)]
     for detector in detectors.fit_algorithm(training, recipes):
-        nu, scores = detector.recipe.contamination_pct / 100, in_order(detector.apply(training.rows))
+        nu = detector.recipe.contamination_pct / 100
+        scores = in_order(detector.apply(training.rows))
         assert detector.threshold == 0 and (scores > 0).mean() == pytest.approx(nu, abs=0.002)
         exact = brute_force.svm_scores(training.scaler.apply(points), nu)
         assert brute_force.roc_area(scores, exact > 0) > 0.97

@@ -80,7 +80,7 @@ def test_frames_that_are_left_out_are_counted_once(spark, odd_tables, tmp_path):
 def test_an_alert_waits_until_its_windows_are_final(spark, tmp_path):
     fault = {"stft_b1": -9.0, "rpm_raw": 800.0, "voltage": 11.0}
     # Log 2 looks faulty at the end of the first batch, but later frames dilute its rich share.
-    diluted = samples.frames(2, 2000, 0.1, lambda_b1s1=0.1, rpm_raw=800.0, voltage=11.0, stft_b1=0.0)
+    diluted = samples.frames(2, 2000, 0.1, **fault | {"lambda_b1s1": 0.1, "stft_b1": 0.0})
     diluted[999]["stft_b1"] = -9.0
     rows = samples.frames(1, 200, **fault) + diluted[999:] + samples.frames(3, 200, **fault)[190:]
     source = samples.write_tables(tmp_path / "tables", sensor_frames=rows)
@@ -102,7 +102,8 @@ def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "up loads", str(tmp_path / "job")
     inbox.mkdir()
     job = intake.answer_uploads(stream_folder(spark, str(inbox)), output)
-    for name, content in {"é 1.csv": samples.csv_bytes(samples.frames(1, 9)), "2.txt": b"x"}.items():
+    uploads = {"é 1.csv": samples.csv_bytes(samples.frames(1, 9)), "2.txt": b"x"}
+    for name, content in uploads.items():
         (inbox / name).write_bytes(content)
         runner.start(spark, job).awaitTermination()
     answers = Store(spark, output).read(intake.ANSWERS).select("path", "response_code")
