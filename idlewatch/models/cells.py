@@ -1,5 +1,7 @@
 """What a task of the neighbour search does with one bounded cell: cluster, route or compare."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -32,24 +34,37 @@ def cluster(sample: np.ndarray, parts: int, least: int, seed: int) -> np.ndarray
     return np.unique(centres[kept] + origin, axis=0)
 
 
-def route(queries: pa.Table, centres: np.ndarray, cells: np.ndarray, reach: float) -> pa.Table:
-    """Each query once for its nearest cell and once for each cell whose border is within reach."""
-    origin = np.median(centres, axis=0)
-    centres = centres - origin
-    distances = vectors.squared_distances(vectors.to_matrix(queries["vector"]) - origin, centres)
+def home_cells(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each row, the position of its nearest centre."""
+    return _to_centres(matrix, centres).argmin(axis=1)
+
+
+def plan_trips(
+    queries: pa.Table,
+    bound: np.ndarray,
+    centres: np.ndarray,
+    reach: float,
+    numbers: np.ndarray | None = None,
+) -> pa.Table:
+    """Give each query its ``cells``: the nearest, then all whose border is within reach."""
+    distances = _to_centres(vectors.to_matrix(queries["vector"]), centres)
     home = distances.argmin(axis=1)
     wanted = home[:, None] == np.arange(len(centres))
     if reach > 0:
-        apart = np.sqrt(vectors.squared_distances(centres, centres).clip(min=1e-300))
+        apart = np.sqrt(_to_centres(centres, centres).clip(min=1e-300))
         to_border = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart[home])
-        wanted |= to_border <= reach * queries["bound"].to_numpy()[:, None]
+        wanted |= to_border <= reach * bound[:, None]
     row, column = np.nonzero(wanted)
-    return (
-        queries.select([*FRAME_KEY, "vector", "bound"])
-        .take(row)
-        .append_column("is_home", [queries["is_home"].to_numpy()[row] & (column == home[row])])
-        .append_column("cell", [cells[column]])
-    )
+    column = column[np.lexsort((column != home[row], row))]
+    stops = _lists(row, column if numbers is None else numbers[column], len(queries))
+    travellers = queries.select([*FRAME_KEY, "vector", "is_home"])
+    return travellers.append_column("bound", [bound]).append_column("cells", stops)
+
+
+def bounds(found: pa.ListArray, count: int) -> np.ndarray:
+    """How far each query's neighbours can be at most: infinitely, until ``count`` are found."""
+    farthest = found.values.field("distance").to_numpy()[found.offsets.to_numpy()[1:] - 1]
+    return np.where(found.value_lengths().to_numpy() == count, farthest, np.inf)
 
 
 def nearest(visitors: pa.Table, residents: pa.Table, count: int) -> pa.ListArray:
@@ -65,11 +80,24 @@ def nearest(visitors: pa.Table, residents: pa.Table, count: int) -> pa.ListArray
     row, column, distance = map(np.concatenate, zip(*found))
     keys = (residents[name].to_numpy()[column] for name in FRAME_KEY)
     entries = pa.StructArray.from_arrays([distance, *keys], ["distance", *FRAME_KEY])
-    offsets = np.searchsorted(row, np.arange(len(queries) + 1)).astype(np.int32)
+    return _lists(row, entries, len(queries))
+
+
+def _lists(row: np.ndarray, entries: pa.Array | np.ndarray, rows: int) -> pa.ListArray:
+    """One list per row, from entries that are sorted by their row."""
+    offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, entries)
 
 
-def _shortlists(queries: np.ndarray, points: np.ndarray, bounds: np.ndarray, count: int):
+def _to_centres(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, taken about a point among the centres to keep small ones precise."""
+    origin = np.median(centres, axis=0)
+    return vectors.squared_distances(matrix - origin, centres - origin)
+
+
+def _shortlists(
+    queries: np.ndarray, points: np.ndarray, bound: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few queries at a time, the pairs of query and point that may be among the nearest.
 
     Distances from a single-precision matrix product are fast but rough. The lists allow for that
@@ -87,7 +115,7 @@ def _shortlists(queries: np.ndarray, points: np.ndarray, bounds: np.ndarray, cou
         chunk = slice(first, first + _QUERIES_AT_ONCE)
         rough = left[chunk] @ right
         group_minima = rough[:, :grouped].reshape(len(rough), -1, groups).min(axis=1)
-        enough = np.partition(group_minima, last, axis=1)[:, last].clip(0, bounds[chunk] ** 2)
+        enough = np.partition(group_minima, last, axis=1)[:, last].clip(0, bound[chunk] ** 2)
         limits = (enough * (1 + _ROUGH_ERROR) + slack[chunk]).astype(rough.dtype)
         row, column = np.divmod(np.flatnonzero(rough <= limits[:, None]), len(points))
         yield first + row, column

@@ -105,7 +105,7 @@ class Forest:
         """Add ``mean_path_length`` and ``score``, from 0 to 1; higher is more anomalous."""
         typical = expected_depth(self.trees[0][0].sample_count)
         relative = F.col("mean_path_length") / typical if typical else F.lit(1.0)
-        lengths = vectors.map_rows(self.path_lengths, self.features)
+        lengths = vectors.map_vectors(self.path_lengths)(vectors.vector(self.features))
         return rows.withColumn("mean_path_length", lengths).withColumn("score", F.pow(2, -relative))
 
     def path_lengths(self, matrix: np.ndarray) -> np.ndarray:

@@ -44,4 +44,5 @@ class Mahalanobis:
             # Unlike a BLAS product, einsum rounds the same wherever a row stands in its batch.
             return (np.einsum("nf,fd->nd", matrix - means, whitening) ** 2).sum(axis=1)
 
-        return rows.withColumn("score", vectors.map_rows(distances, self.features))
+        scores = vectors.map_vectors(distances)(vectors.vector(self.features))
+        return rows.withColumn("score", scores)

@@ -1,9 +1,9 @@
-"""Nearest-neighbour search as joins on cells, never as a comparison of all pairs.
+"""Nearest-neighbour search by shuffling frames to cells, never as a comparison of all pairs.
 
 The indexed frames are divided by k-means into cells, and cells that are still too large are divided
-again, so that no task ever holds more than one bounded cell. A search has two passes. First every
-frame is compared with its home cell, which bounds the distance of its neighbours. It then visits
-each other cell whose border lies within ``reach`` times that distance, however many those are.
+again until every cell is bounded. A search has two passes. First every frame is compared with its
+home cell, which bounds the distance of its neighbours. It then visits each other cell whose border
+lies within ``reach`` times that distance, however many those are.
 
 A ``reach`` of 1 makes the search exact. With less, a neighbour can be missed only if it is farther
 away than ``reach`` times the bound, and those are the ones that matter least.
@@ -28,11 +28,14 @@ from idlewatch.session import materialize
 
 NEIGHBOURS = 20
 REACH = 0.4
-VISITORS_PER_TASK = 8192
+VISITORS_PER_SHIFT = 8192
+ROWS_PER_TASK = 500_000
 
-_VISIT = "log_id long, frame_idx long, vector binary, bound double, is_home boolean, cell long"
+_KEY = "log_id bigint, frame_idx bigint"
 _FOUND = "neighbours array<struct<distance: double, log_id: bigint, frame_idx: bigint>>"
-RESULT = f"log_id bigint, frame_idx bigint, {_FOUND}"
+# A query on its way: the cells that it goes to next, its own being the first.
+_TRIP = f"{_KEY}, vector array<double>, is_home boolean, bound double, cells array<bigint>"
+RESULT = f"{_KEY}, {_FOUND}"
 
 _SAMPLE_PER_CELL = 96
 
@@ -68,17 +71,19 @@ class NeighbourIndex:
         sizes: CellSizes = CellSizes(),
         seed: int = limits.SEED,
     ) -> "NeighbourIndex":
-        scaler = training.scaler
+        """Arrange the training frames in cells of the given ``sizes``."""
+        scaler, least = training.scaler, count + 1
         top_cells = min(-(-training.size // sizes.typical), sizes.fan)
         sample = scaler.apply(training.sample(top_cells * _SAMPLE_PER_CELL, seed))
-        centres = cells.cluster(sample, top_cells, count + 1, seed)
-        entered = _enter(_as_queries(training.rows, scaler), centres, 0, scaler)
+        centres = cells.cluster(sample, top_cells, least, seed)
         # Of any number of identical frames, only the first few can be anybody's neighbour.
-        points = materialize(top_k(entered, ["vector"], FRAME_KEY, count + 1).drop("place"))
+        prints = {"print_a": F.xxhash64("vector"), "print_b": F.xxhash64(F.lit(1), "vector")}
+        trips = _set_out(training.rows, scaler, centres).withColumns(prints)
+        points = _visits(materialize(top_k(trips, list(prints), FRAME_KEY, least)))
         tiers = []
-        while tier := _divide_large_cells(points, sizes, count + 1, seed + len(tiers)):
+        while tier := _divide_large_cells(points, sizes, least, seed + len(tiers)):
             tiers.append(tier)
-            points = materialize(_descend(points, tier, reach=0))
+            points = _descend(points, tier, reach=0)
         return cls(scaler, count, centres.tolist(), tiers, points.drop("bound", "is_home"))
 
     def search(self, rows: DataFrame, reach: float = REACH, skip_self: bool = False) -> DataFrame:
@@ -87,23 +92,22 @@ class NeighbourIndex:
         With ``skip_self`` the rows are the indexed frames, and none is its own neighbour
         unless it is the only one.
         """
-        count = self.count + skip_self
+        count, centres = self.count + skip_self, np.array(self.centres)
 
         def search_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return visitors.append_column("neighbours", cells.nearest(visitors, residents, count))
+            found = cells.nearest(visitors, residents, count)
+            trips = cells.plan_trips(visitors, cells.bounds(found, count), centres, reach)
+            return trips.append_column("neighbours", found)
 
         def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             found = cells.nearest(visitors, residents, count)
             results = visitors.select(FRAME_KEY).append_column("neighbours", found)
             return results.filter(found.value_lengths().to_numpy() > 0)
 
-        at_home = self._route(_as_queries(rows, self.scaler), 0, self.scaler)
-        first = materialize(_meet(at_home, self.points, search_home, f"{_VISIT}, {_FOUND}"))
-
-        bound = F.expr(f"coalesce(get(neighbours, {count - 1}).distance, bound)")
-        abroad = self._route(first.withColumn("bound", bound), reach, keep_home=False)
+        at_home = self._arrive(materialize(_set_out(rows, self.scaler, centres)), reach=0)
+        first = materialize(_meet(at_home, self.points, search_home, f"{_TRIP}, {_FOUND}"))
+        abroad = self._arrive(first, reach).where("NOT is_home")
         second = _meet(abroad, self.points, search_abroad, RESULT)
-
         merged = (
             first.select(second.columns)
             .unionByName(second)
@@ -114,48 +118,39 @@ class NeighbourIndex:
         wanted = f"if(size(found) > 1, {others}, found)" if skip_self else "found"
         return merged.selectExpr(*FRAME_KEY, f"slice({wanted}, 1, {self.count}) AS neighbours")
 
-    def _route(
-        self, queries: DataFrame, reach: float, scaler: Scaler | None = None, keep_home: bool = True
-    ) -> DataFrame:
+    def _arrive(self, trips: DataFrame, reach: float) -> DataFrame:
         """One row per query and undivided cell that it has to visit."""
-        visits = _enter(queries, np.array(self.centres), reach, scaler)
+        visits = _visits(trips)
         for tier in self.tiers:
-            visits = _descend(materialize(visits), tier, reach)
-        return materialize(visits if keep_home else visits.where("NOT is_home"))
-
-
-def _as_queries(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Rows that have yet to find their home cell, with no bound on their neighbours' distance."""
-    unbounded, is_home = F.lit(np.inf).alias("bound"), F.lit(True).alias("is_home")
-    return rows.select(*FRAME_KEY, vectors.vector(scaler.features), unbounded, is_home)
+            visits = _descend(visits, tier, reach)
+        return visits
 
 
-def _enter(
-    queries: DataFrame, centres: np.ndarray, reach: float, scaler: Scaler | None
-) -> DataFrame:
-    """Send the queries to the top cells, scaling them first if a ``scaler`` is given."""
+def _set_out(rows: DataFrame, scaler: Scaler, centres: np.ndarray) -> DataFrame:
+    """Each row, scaled, on a trip to its own top cell and as yet without a bound."""
+    home = vectors.map_vectors(lambda matrix: cells.home_cells(matrix, centres), "bigint")
+    return rows.select(*FRAME_KEY, vectors.vector(scaler.expressions())).withColumns(
+        {"is_home": F.lit(True), "bound": F.lit(np.inf), "cells": F.array(home(F.col("vector")))}
+    )
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in map(pa.table, filter(len, batches)):
-            if scaler is not None:
-                scaled = vectors.to_bytes(scaler.apply(vectors.to_matrix(table["vector"])))
-                table = table.drop_columns("vector").append_column("vector", scaled)
-            yield from cells.route(table, centres, np.arange(len(centres)), reach).to_batches()
 
-    return queries.select(*FRAME_KEY, "vector", "bound", "is_home").mapInArrow(send, _VISIT)
+def _visits(trips: DataFrame) -> DataFrame:
+    return trips.selectExpr("*", "posexplode(cells) AS (stop, cell)").selectExpr(
+        *FRAME_KEY, "vector", "is_home AND stop = 0 AS is_home", "bound", "cell"
+    )
 
 
 def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
     """Send the visitors of divided cells on to the parts of those cells."""
 
     def send(visitors: pa.Table, parts: pa.Table) -> pa.Table:
-        if not len(parts):
-            return visitors
-        parts = parts.sort_by("part")
+        # An undivided cell is its own only part.
+        parts = parts.sort_by("part") if len(parts) else visitors.slice(0, 1)
+        numbers = parts["part"].fill_null(visitors["cell"][0]).to_numpy()
         centres = vectors.to_matrix(parts["vector"])
-        return cells.route(visitors, centres, parts["part"].to_numpy(), reach)
+        return cells.plan_trips(visitors, visitors["bound"].to_numpy(), centres, reach, numbers)
 
-    return _meet(visits, tier, send, _VISIT)
+    return _visits(materialize(_meet(visits, tier, send, _TRIP)))
 
 
 def _divide_large_cells(
@@ -174,12 +169,11 @@ def _divide_large_cells(
     def divide(sample: pa.Table) -> pa.Table:
         parts = sample["parts"][0].as_py()
         centres = cells.cluster(vectors.to_matrix(sample["vector"]), parts, least, seed)
-        cell = sample["cell"].slice(0, len(centres))
-        return pa.table({"cell": cell, "vector": vectors.to_bytes(centres)})
+        return pa.table({"cell": sample["cell"][: len(centres)], "vector": centres.tolist()})
 
     drawn = lot("cell sample", seed, *FRAME_KEY) < F.expr(f"{_SAMPLE_PER_CELL} * parts / size")
     samples = sized_join(points, large, ["cell"], F.xxhash64(*FRAME_KEY)).where(drawn)
-    centres = samples.groupBy("cell").applyInArrow(divide, "cell bigint, vector binary")
+    centres = samples.groupBy("cell").applyInArrow(divide, "cell bigint, vector array<double>")
     return materialize(centres.withColumn("part", F.xxhash64("cell", "vector")))
 
 
@@ -192,20 +186,32 @@ def _meet(
     """Apply ``function`` to the visitors and the residents of each cell that has visitors.
 
     A crowded cell's visitors are split into shifts, each of which gets a copy of the residents.
+    Tasks are sized by the counted rows and read all of theirs before they write any result,
+    because large batches going both ways at once can stall a worker's socket.
     """
     shifts = materialize(
-        visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS shifts"))
+        visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_SHIFT}) AS shifts"))
     )
     ticket = F.xxhash64(*FRAME_KEY)
     guests = sized_join(visitors, shifts, ["cell"], ticket).select(
-        *visitors.columns, F.pmod(ticket, "shifts").alias("shift")
+        *visitors.columns, F.pmod(ticket, "shifts").alias("shift"), F.lit(False).alias("is_host")
     )
     hosts = residents.join(shifts.hint("shuffle_hash"), "cell").selectExpr(
-        "cell AS host", *residents.drop("cell").columns, "explode(sequence(0, shifts - 1)) AS copy"
+        *residents.columns, "explode(sequence(0, shifts - 1)) AS shift", "true AS is_host"
     )
 
-    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
-        return function(left.drop_columns("shift"), right) if len(left) else pa.table({})
-
-    meetings = guests.groupBy("cell", "shift").cogroup(hosts.groupBy("host", "copy"))
-    return meetings.applyInArrow(apply, schema)
+    def hold_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        rows, key = pa.Table.from_batches(received).combine_chunks(), ["cell", "shift", "is_host"]
+        groups = rows.select(key).to_pandas(use_threads=False).groupby(key).indices
+        for (cell, shift, is_host), members in groups.items():
+            if not is_host:
+                host_rows = groups.get((cell, shift, True), members[:0])
+                yield from function(rows.take(members), rows.take(host_rows)).to_batches()
+
+    meetings = shifts.agg(F.sum("shifts")).first()[0] or 0
+    needed = meetings * (VISITORS_PER_SHIFT + CellSizes.largest) // ROWS_PER_TASK
+    tasks = max(needed, visitors.sparkSession.sparkContext.defaultParallelism)
+    together = guests.unionByName(hosts, allowMissingColumns=True)
+    return together.repartition(tasks, "cell", "shift").mapInArrow(hold_meetings, schema)

@@ -93,7 +93,8 @@ class OneClassSvm:
             kernel = _kernel(self.scaler.apply(matrix), landmarks, self.gamma)
             return self.offset - (kernel * self.weights).sum(axis=1)
 
-        return rows.withColumn("score", vectors.map_rows(scores, self.scaler.features))
+        features = vectors.vector(self.scaler.features)
+        return rows.withColumn("score", vectors.map_vectors(scores)(features))
 
 
 @dataclass(frozen=True)

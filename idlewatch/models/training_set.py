@@ -24,10 +24,10 @@ class Scaler:
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         return (matrix - self.means) / self.deviations
 
-    def columns(self) -> list[str]:
-        """SQL for the scaled features, each under its own name."""
+    def expressions(self) -> list[str]:
+        """SQL for each scaled feature."""
         return [
-            f"({name} - {mean!r}D) / {deviation!r}D AS {name}"
+            f"({name} - {mean!r}D) / {deviation!r}D"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         ]
 

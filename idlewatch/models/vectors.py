@@ -1,6 +1,6 @@
 """The bridge between Spark rows and the numpy arrays that tasks compute on."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,47 +15,36 @@ MatrixFunction = Callable[[np.ndarray], np.ndarray]
 SUM_FAN_IN = 64
 
 
-def vector(features: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr(f"{array_of(f'double({name})' for name in features)} AS vector")
+def vector(expressions: Iterable[str]) -> Column:
+    """The given columns or SQL expressions as one array of doubles, named ``vector``."""
+    return F.expr(f"{array_of(f'double({entry})' for entry in expressions)} AS vector")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of arrays, or of ``to_bytes`` values, as a matrix."""
+    """A non-empty Arrow column of equally long arrays as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    if pa.types.is_nested(vectors.type):
-        values = vectors.flatten().to_numpy(zero_copy_only=False)
-    else:
-        width = len(vectors[0].as_py())
-        fixed = vectors.cast(pa.binary(width))
-        data = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
-        values = np.frombuffer(data, np.float64)
-    return values.reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark moves much faster than an array."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
-    rows = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
-    return rows.cast(pa.binary())
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``to_matrix``."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def map_rows(function: MatrixFunction, features: Sequence[str], returns: str = "double") -> Column:
-    """A column computed batch by batch from the matrix of ``features``.
+def map_vectors(function: MatrixFunction, returns: str = "double") -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to each batch of vectors as a matrix.
 
     ``function`` gives one number per row, or one row of numbers for ``array<double>``.
     """
 
     def apply(vectors: pa.Array) -> pa.Array:
         result = function(to_matrix(vectors))
-        if result.ndim == 1:
-            return pa.array(result)
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
+        return pa.array(result) if result.ndim == 1 else to_vectors(result)
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()(vector(features))
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def sum_batches(vectors: DataFrame, function: MatrixFunction) -> np.ndarray:
@@ -65,20 +54,41 @@ def sum_batches(vectors: DataFrame, function: MatrixFunction) -> np.ndarray:
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(function(to_matrix(batch["vector"])).ravel() for batch in batches if len(batch))
+        total = sum(function(to_matrix(batch["vector"])) for batch in batches if len(batch))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": to_bytes(total[None])})
+            yield pa.record_batch({"total": [total.tobytes()]})
 
     def merge(partials: pa.Table) -> pa.Table:
-        return pa.table({"total": to_bytes(to_matrix(partials["total"]).sum(0, keepdims=True))})
+        return pa.table({"total": [_add(partials["total"].to_pylist()).tobytes()]})
 
     sums = vectors.select("vector").mapInArrow(partial_sum, "total binary")
     tasks = vectors.rdd.getNumPartitions()
     while tasks > SUM_FAN_IN:
         tasks = -(-tasks // SUM_FAN_IN)
-        group = F.pmod(F.xxhash64("total"), tasks)
-        sums = sums.groupBy(group).applyInArrow(merge, "total binary")
-    return sum(np.frombuffer(total) for total in sorted(row.total for row in sums.collect()))
+        sums = sums.groupBy(F.pmod(F.xxhash64("total"), tasks)).applyInArrow(merge, "total binary")
+    return _add(row.total for row in sums.collect())
+
+
+def sum_per_log(rows: DataFrame, function: MatrixFunction, width: int) -> DataFrame:
+    """Per log, its ``frames`` and the ``sums`` of the ``width`` numbers that each frame maps to.
+
+    Batches are summed where they are computed, so only a row per log and batch comes back.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            logs, member = np.unique(batch["log_id"], return_inverse=True)
+            mapped = function(to_matrix(batch["vector"]))
+            sums = np.column_stack([np.bincount(member, column) for column in mapped.T])
+            yield pa.record_batch({"log_id": logs, "n": np.bincount(member), "s": to_vectors(sums)})
+
+    totals = array_of(f"sum(s[{column}])" for column in range(width))
+    return (
+        rows.select("log_id", "vector")
+        .mapInArrow(partial_sums, "log_id bigint, n bigint, s array<double>")
+        .groupBy("log_id")
+        .agg(F.expr("sum(n) AS frames"), F.expr(f"{totals} AS sums"))
+    )
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -96,3 +106,8 @@ def distance_factors(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray
 def in_chunks(function: MatrixFunction, matrix: np.ndarray, rows: int) -> np.ndarray:
     """Apply ``function`` to a few rows at a time, so that its temporaries stay in the cache."""
     return np.concatenate([function(matrix[at : at + rows]) for at in range(0, len(matrix), rows)])
+
+
+def _add(packed: Iterable[bytes]) -> np.ndarray:
+    """Sorting first makes the rounding independent of which task finished first."""
+    return sum(map(np.frombuffer, sorted(packed)))

@@ -1,6 +1,7 @@
 """Jobs that prepare the 41 model features, their labels, samples and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions.constants import Grid
@@ -81,7 +82,7 @@ def scaled_features(spark: SparkSession, source: str, output: str | None = None)
         list(zip(scaler.features, scaler.means, scaler.deviations)),
     )
     write_json(statistics.table(spark), output_folder(spark, output), "scaler")
-    return frames.selectExpr(*FRAME_KEY, "is_training", *scaler.columns())
+    return frames.withColumns(dict(zip(scaler.features, map(F.expr, scaler.expressions()))))
 
 
 def feature_covariance(spark: SparkSession, source: str) -> DataFrame:
