@@ -20,7 +20,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes = list(inspect.signature(function).parameters)
-            if not name.startswith("_") and takes[:2] == ["spark", "source"]:
+            is_public = function.__module__ == entry.name and not name.startswith("_")
+            if is_public and takes[:2] == ["spark", "source"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

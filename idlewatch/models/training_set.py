@@ -48,7 +48,8 @@ class TrainingSet:
         Models read ``rows`` several times, so they should be cheap to read again.
         """
         size, *means = rows.selectExpr("count(*)", *(f"avg({name})" for name in features)).first()
-        means = [mean or 0.0 for mean in means]
+        # The last digits of a sum depend on the order of the rows, and the models must not.
+        means = [float(f"{mean or 0:.12g}") for mean in means]
         filled = (f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(features, means))
         return cls(rows.selectExpr(*FRAME_KEY, *filled), list(features), size, means)
 

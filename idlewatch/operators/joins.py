@@ -1,22 +1,31 @@
-"""Joins on keys of which one may own a large part of all rows."""
+"""Inner joins with a lookup table, on keys of which one may own a large part of all rows.
+
+``lookup`` has one row per key. A hot key's rows are spread over tasks by the value of ``spread``.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.blocks import block_number
-from idlewatch.session import shuffle_width
+from idlewatch.session import materialize, shuffle_width
 
 # The most values, rows times columns, that a lookup table may have to be broadcast.
 BROADCAST_VALUES = 2_000_000
+# A key is hot if it has more rows than this and is among that many of the largest keys.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100_000
 # With just one salt per task, hash collisions would give some tasks several shares of a hot key.
 _SALTS_PER_TASK = 16
 
+Join = Callable[[DataFrame, DataFrame, list[str], Column], DataFrame]
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Column) -> DataFrame:
-    """Inner join with ``lookup``, which has one row per key and may be too large to broadcast.
+    """Salt every key, and copy its lookup row once for each salt that occurs.
 
-    A key's rows are spread over tasks by the value of ``spread``. Its lookup row is copied only
-    to the tasks that get some of them, so small keys are not multiplied.
+    This runs no job of its own. It suits a ``spread`` that is the same throughout a small key.
     """
     salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), salts))
@@ -25,16 +34,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Colu
 
 
 def sized_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Column) -> DataFrame:
-    """Like ``salted_join``, but count ``lookup`` first and broadcast it if it proves small.
+    """Count ``lookup`` and broadcast it if it proves small; otherwise salt only the hot keys.
 
-    This pays where ``rows`` are materialised and would be shuffled for this join alone.
-    ``lookup`` should be materialised too, and its columns must be scalars.
+    Both sides should be materialised, and the columns of ``lookup`` must be scalars.
     """
     if lookup.count() * len(lookup.columns) <= BROADCAST_VALUES:
         return rows.join(F.broadcast(lookup), key)
-    return salted_join(rows, lookup, key, spread)
+
+    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("salts"))
+    hot = materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS))
+    most = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(most))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("salts")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("shuffle_hash"), [*key, "salt"]).drop("salt")
 
 
-def join_logs(frames: DataFrame, logs: DataFrame, join=salted_join) -> DataFrame:
+def join_logs(frames: DataFrame, logs: DataFrame, join: Join = salted_join) -> DataFrame:
     """The frames of the given logs, each with its log's columns."""
     return join(frames, logs, ["log_id"], block_number())

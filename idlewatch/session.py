@@ -12,8 +12,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sensor tables compress about tenfold, so even small files are worth several tasks.
+    # Sensor tables compress about tenfold, so even small inputs are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the call site of every expression takes longer than planning the wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,8 +1,5 @@
 """Small questions to whichever file system Spark itself would use for a path."""
 
-import posixpath
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +16,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def count_children(spark: SparkSession, folder: str) -> int:
+    """The number of ``children``, without fetching their names."""
+    system, location = _resolve(spark, folder)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority spelt out, as Spark reports it."""
     system, location = _resolve(spark, path)
@@ -45,13 +48,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all."""
-    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    publish(spark, draft, path)
-
-
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     system, location = _resolve(spark, path)

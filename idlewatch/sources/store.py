@@ -1,10 +1,11 @@
 """Parquet tables that a job updates run by run, all of them or none.
 
-A run writes only its changes, to ``<root>/<table>/<attempt>``, and then publishes a marker in
+A run writes only its changes, to ``<root>/<table>/<run>.<attempt>``, and then publishes a marker in
 ``<root>/_runs``. Readers ignore attempts without a marker, so a run that stops halfway leaves the
 tables as they were and can simply be repeated. One job writes to a store at a time.
 """
 
+import itertools
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,6 @@ from pyspark.sql.types import StructType
 from idlewatch.operators.ranking import top_k
 from idlewatch.session import run_together
 from idlewatch.sources import paths
-from idlewatch.sources.sinks import run_stamp
 
 # Every so many runs a keyed table is written out whole, which bounds what a reader has to merge.
 SNAPSHOT_EVERY = 32
@@ -33,57 +33,66 @@ class Table:
 
 
 class Store:
-    """``last_run`` and ``notes`` are those of the latest finished run."""
+    """The tables under ``root`` as of the latest finished run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._runs = [name for name in paths.children(spark, f"{root}/_runs") if name[0].isdigit()]
-        self._marker = {"run": None, "notes": {}, "schemas": {}}
+        self._runs = paths.count_children(spark, f"{root}/_runs")
+        self._marker = {"notes": {}, "schemas": {}, "retries": {}}
         if self._runs:
-            self._marker = json.loads(paths.read_text(spark, f"{root}/_runs/{self._runs[-1]}"))
+            self._marker = json.loads(paths.read_text(spark, f"{root}/_runs/{self._runs - 1:09}"))
 
     @property
-    def last_run(self) -> str | None:
-        return self._marker["run"]
+    def is_new(self) -> bool:
+        """No run has finished yet, so there is nothing to read."""
+        return not self._runs
 
     @property
     def notes(self) -> dict:
+        """What the runs have recorded with their commits, such as how far they got."""
         return self._marker["notes"]
 
-    @property
-    def is_new(self) -> bool:
-        """No run has finished yet, so there is nothing to read."""
-        return not self._runs
-
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with ``among``, only those that match it in its key columns."""
-        latest = len(self._runs) - 1
+        latest = self._runs - 1
         snapshot = latest - latest % SNAPSHOT_EVERY if table.key else 0
-        runs = self._runs[latest if table.replaces else snapshot :]
+        folders = [
+            self._folder(table, run, self._marker["retries"].get(str(run), 0))
+            for run in range(latest if table.replaces else snapshot, self._runs)
+        ]
         schema = StructType.fromJson(self._marker["schemas"][table.name])
-        rows = self.spark.read.schema(schema).parquet(
-            *(f"{self.root}/{table.name}/{run}" for run in runs)
-        )
+        rows = self.spark.read.schema(schema).parquet(*folders)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
-        return (_newest(rows, table) if len(runs) > 1 else rows).drop("_version")
+        return (_newest(rows, table) if len(folders) > 1 else rows).drop("_run")
 
-    def commit(self, run: str, changes: Mapping[Table, DataFrame], **notes: object) -> None:
+    def commit(self, changes: Mapping[Table, DataFrame], **notes: object) -> None:
         """Store a run's changes to every table of the job. Keys must be unique within a run."""
-        version, schemas, writes = len(self._runs), {}, []
-        attempt = f"{version:09}-{run_stamp()}"
+        run, schemas, writes = self._runs, {}, []
+        attempt = next(
+            number
+            for number in itertools.count()
+            if not any(paths.exists(self.spark, self._folder(t, run, number)) for t in changes)
+        )
         for table, changed in changes.items():
-            rows = changed.withColumn("_version", F.lit(version))
-            if table.key and version and version % SNAPSHOT_EVERY == 0:
-                earlier = self.read(table).withColumn("_version", F.lit(version - 1))
+            rows = changed.withColumn("_run", F.lit(run))
+            if table.key and run and run % SNAPSHOT_EVERY == 0:
+                earlier = self.read(table).withColumn("_run", F.lit(run - 1))
                 rows = _newest(rows.unionByName(earlier), table)
             schemas[table.name] = rows.schema.jsonValue()
-            writes.append(partial(rows.write.parquet, f"{self.root}/{table.name}/{attempt}"))
+            writes.append(partial(rows.write.parquet, self._folder(table, run, attempt)))
         run_together(self.spark, *writes)
-        marker = {"run": run, "notes": notes, "schemas": schemas}
-        paths.publish_text(self.spark, f"{self.root}/_runs/{attempt}", json.dumps(marker))
-        self._runs, self._marker = [*self._runs, attempt], marker
+
+        retries = self._marker["retries"] | ({str(run): attempt} if attempt else {})
+        marker = {"notes": self.notes | notes, "schemas": schemas, "retries": retries}
+        draft = f"{self.root}/_drafts/{run:09}.{attempt}"
+        paths.write_text(self.spark, draft, json.dumps(marker))
+        paths.publish(self.spark, draft, f"{self.root}/_runs/{run:09}")
+        self._runs, self._marker = run + 1, marker
+
+    def _folder(self, table: Table, run: int, attempt: int) -> str:
+        return f"{self.root}/{table.name}/{run:09}.{attempt}"
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    return top_k(rows, table.key, [F.desc("_version")], 1).drop("place") if table.key else rows
+    return top_k(rows, table.key, [F.desc("_run")], 1).drop("place") if table.key else rows

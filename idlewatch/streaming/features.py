@@ -31,10 +31,11 @@ def derive_live(
     """
 
     def advance(batch: DataFrame, store: Store) -> Changes:
-        resumed = logs.select("log_id", "sensors")
+        touched = batch.select("log_id").distinct()
+        resumed = logs.select("log_id", "sensors").join(touched, "log_id", "left_semi")
         reached = resumed.selectExpr("log_id", "bigint(null) AS reached")
         if not store.is_new:
-            states = store.read(_LOG_STATES, among=batch.select("log_id"))
+            states = store.read(_LOG_STATES, among=touched)
             resumed = materialize(resumed.join(states, "log_id", "left"))
             reached = resumed.selectExpr("log_id", "array_max(before.recent.frame_idx) AS reached")
         span = blocks.block_span(batch)

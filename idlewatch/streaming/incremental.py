@@ -16,7 +16,7 @@ from idlewatch.sources.store import Store, Table
 
 CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME))
 FILE_STATUS = Table("status", key=("path",))
-DONE_DELIVERIES = Table("deliveries")
+DONE_DELIVERIES = Table("deliveries", key=("file_id",))
 FEATURE_ROWS = Table("features", key=FRAME_KEY)
 _FILE_FRAMES = Table("frames")
 _BLOCKS = Table("blocks", key=tuple(blocks.BLOCK_KEY))
@@ -32,7 +32,7 @@ def merge_messages(store: Store, messages: DataFrame) -> None:
             "standing IS NULL OR (received_at, message_id) > standing"
         )
     typed = feed.typed_sensors(winners, keep=[*feed.SESSION_FRAME, "message_id", "received_at"])
-    store.commit("merge", {CORRECTED_FRAMES: typed})
+    store.commit({CORRECTED_FRAMES: typed})
 
 
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
@@ -50,14 +50,8 @@ def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     load = log_files.FileLoad.of(log_files.with_ids(deliveries, winners))
     verdicts = load.assessed.selectExpr("log_id AS file_id", "status", "bad_sensors", "frames")
     frames = load.accepted_frames().selectExpr("log_id AS file_id", "frame_idx", *SENSORS)
-    store.commit(
-        "load",
-        {
-            DONE_DELIVERIES: fresh,
-            FILE_STATUS: winners.join(verdicts, "file_id"),
-            _FILE_FRAMES: frames,
-        },
-    )
+    statuses = winners.join(verdicts, "file_id")
+    store.commit({DONE_DELIVERIES: fresh, FILE_STATUS: statuses, _FILE_FRAMES: frames})
 
 
 def loaded_frames(store: Store) -> DataFrame:
@@ -99,7 +93,6 @@ def update_features(
     changed = features.unpack_features(carried, settings).where("frame_idx >= first_new")
     latest = frames.selectExpr("string(max(received_at))").first()[0]
     store.commit(
-        "update",
         {
             FEATURE_ROWS: changed.select(*FRAME_KEY, *FEATURES),
             _BLOCKS: carried.select(*blocks.BLOCK_KEY, "rows", "after"),

@@ -19,14 +19,16 @@ Changes = Mapping[Table, DataFrame]
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
 _STATE = "spark.sql.streaming.stateStore"
-# RocksDB keeps state off the heap, which matters because every id ever seen is remembered.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # RocksDB keeps state off the heap, which matters where every id ever seen is remembered.
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Batches are small, and their latency counts for more than the number of tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 _STARTING = threading.Lock()
@@ -40,9 +42,9 @@ def into_store(
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed, or the stream's state falls behind.
         rows = materialize(batch)
-        store, run = Store(batch.sparkSession, folder), f"batch {batch_id}"
-        if store.last_run != run:
-            store.commit(run, changes(rows, store))
+        store = Store(batch.sparkSession, folder)
+        if store.notes.get("batch") != batch_id:
+            store.commit(changes(rows, store), batch=batch_id)
 
     return checkpointed(stream, folder).outputMode("update").foreachBatch(commit)
 
@@ -59,7 +61,7 @@ def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None)
     """
     parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _settings(spark, {**STATE_SETTINGS, **parts}):
+    with _STARTING, _settings(spark, {**STREAM_SETTINGS, **parts}):
         return job.trigger(**trigger).start()
 
 

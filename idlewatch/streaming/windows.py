@@ -21,7 +21,7 @@ WINDOWS_FOR_ALERT = 2
 _WINDOW_KEY = ("log_id", "window_start")
 WINDOWS = Table("windows", key=_WINDOW_KEY)
 LEFT_OUT = Table("left_out", key=(*_WINDOW_KEY, "fate"))
-ALERTS = Table("alerts")
+ALERTS = Table("alerts", key=("log_id",))
 _SUSPECTS = Table("suspects", replaces=True)
 
 
@@ -61,7 +61,7 @@ def raise_alerts(frames: DataFrame, folder: str) -> DataStreamWriter:
 
 def close_feed(store: Store) -> None:
     """Declare that no more frames will come, and raise the alerts that waited on open windows."""
-    store.commit("end of feed", _alert_changes(store, store.read(_SUSPECTS), F.lit(True)))
+    store.commit(_alert_changes(store, store.read(_SUSPECTS), F.lit(True)))
 
 
 def _window_updates(frames: DataFrame) -> DataFrame:

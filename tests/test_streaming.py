@@ -22,16 +22,16 @@ def crash(monkeypatch):
     """Make the second commit fail, either ``before`` or ``after`` its marker is published."""
 
     def arm(moment: str) -> None:
-        publish, calls = paths.publish_text, count()
+        publish, commits = paths.publish, count()
 
-        def failing(*arguments) -> None:
-            is_doomed = next(calls) == 1
+        def failing(spark, draft: str, path: str) -> None:
+            is_doomed = "/_runs/" in path and next(commits) == 1
             if not is_doomed or moment == "after":
-                publish(*arguments)
+                publish(spark, draft, path)
             if is_doomed:
                 raise OSError("made to fail")
 
-        monkeypatch.setattr(paths, "publish_text", failing)
+        monkeypatch.setattr(paths, "publish", failing)
 
     return arm
 
