@@ -9,6 +9,7 @@ A ``reach`` of 1 makes the search exact. With less, a neighbour can be missed on
 away than ``reach`` times the bound, and those are the ones that matter least.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -73,7 +74,7 @@ class NeighbourIndex:
     ) -> "NeighbourIndex":
         """Arrange the training frames in cells of the given ``sizes``."""
         scaler, least = training.scaler, count + 1
-        top_cells = min(-(-training.size // sizes.typical), sizes.fan)
+        top_cells = min(math.ceil(training.size / sizes.typical), sizes.fan)
         sample = scaler.apply(training.sample(top_cells * _SAMPLE_PER_CELL, seed))
         centres = cells.cluster(sample, top_cells, least, seed)
         # Of any number of identical frames, only the first few can be anybody's neighbour.

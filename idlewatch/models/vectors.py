@@ -1,5 +1,6 @@
 """The bridge between Spark rows and the numpy arrays that tasks compute on."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -59,13 +60,15 @@ def sum_batches(vectors: DataFrame, function: MatrixFunction) -> np.ndarray:
             yield pa.record_batch({"total": [total.tobytes()]})
 
     def merge(partials: pa.Table) -> pa.Table:
-        return pa.table({"total": [_add(partials["total"].to_pylist()).tobytes()]})
+        total = _add(partials["total"].to_pylist())
+        return pa.table({"total": [total.tobytes()], "task": partials["task"][:1]})
 
     sums = vectors.select("vector").mapInArrow(partial_sum, "total binary")
-    tasks = vectors.rdd.getNumPartitions()
+    sums, tasks = sums.withColumn("task", F.spark_partition_id()), vectors.rdd.getNumPartitions()
     while tasks > SUM_FAN_IN:
-        tasks = -(-tasks // SUM_FAN_IN)
-        sums = sums.groupBy(F.pmod(F.xxhash64("total"), tasks)).applyInArrow(merge, "total binary")
+        grouped = sums.withColumn("task", F.expr(f"task DIV {SUM_FAN_IN}")).groupBy("task")
+        sums = grouped.applyInArrow(merge, "total binary, task bigint")
+        tasks = math.ceil(tasks / SUM_FAN_IN)
     return _add(row.total for row in sums.collect())
 
 

@@ -91,8 +91,10 @@ def pack(frames: DataFrame, columns: Sequence[str]) -> DataFrame:
         frames.withColumn("block", block_number())
         # Stated here, the null checks that later joins imply don't turn one scan into two.
         .where("log_id IS NOT NULL AND frame_idx IS NOT NULL AND block IS NOT NULL")
+        # Built inside the aggregate, a frame would be boxed values instead of one compact row.
+        .selectExpr(*BLOCK_KEY, f"explode(array({frame})) AS frame")
         .groupBy(*BLOCK_KEY)
-        .agg(F.expr(f"sort_array(collect_set({frame})) AS rows"))
+        .agg(F.expr("sort_array(collect_set(frame)) AS rows"))
     )
 
 

@@ -85,10 +85,9 @@ def cleaning_losses(messages: DataFrame) -> DataFrame:
 
 def time_steps(messages: DataFrame) -> DataFrame:
     """Each frame's parsed clock and the seconds since the session's previous frame."""
-    clocks = messages.select(
-        *SESSION_FRAME, "received_at", "message_id", clock.parse_clock(F.col("ts_text")).alias("ts")
-    )
-    frames = latest_messages(clocks).withColumnRenamed("session_id", "log_id")
+    newest = F.max_by(clock.parse_clock(F.col("ts_text")), F.struct("received_at", "message_id"))
+    sessions = messages.withColumnRenamed("session_id", "log_id")
+    frames = sessions.groupBy("log_id", "frame_idx").agg(newest.alias("ts"))
     previous = {"previous": F.lag("ts").over(blocks.block_window())}
     step = clock.to_micros(F.col("ts")) - clock.to_micros(F.col("previous"))
     return blocks.with_history(frames, ["ts"], 1, previous).select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch import limits
-from idlewatch.functions import csv_text, signs
+from idlewatch.functions import clock, csv_text, signs
 from idlewatch.functions.constants import Grid
 from idlewatch.operators import blocks, quality
 from idlewatch.operators.feed import typed_sensors
@@ -23,6 +23,8 @@ from idlewatch.session import materialize, shuffle_width
 
 # The collection that a top-level folder stands for. Files anywhere else are field logs.
 FOLDER_COLLECTIONS = {"references/": "reference", "faults/": "fault"}
+# The optional column that holds the scanner's clock.
+CLOCK_HEADER = "timestamp"
 
 
 @dataclass(frozen=True)
@@ -171,8 +173,11 @@ def parse_fleet(deliveries: DataFrame) -> Fleet:
         .selectExpr("file_id AS log_id", "file.*")
         .withColumns({"file_name": F.substring_index("path", "/", -1), "collection": _collection()})
     )
-    frames = parsed.where("file IS NULL").selectExpr(
-        "file_id AS log_id", "no - 1L AS frame_idx", "null::timestamp_ntz AS ts", *SENSORS, "extras"
+    clock_text = F.expr(f"get(filter(extras, extra -> extra.header = '{CLOCK_HEADER}'), 0).text")
+    frames = (
+        parsed.where("file IS NULL")
+        .withColumn("ts", clock.parse_clock(clock_text))
+        .selectExpr("file_id AS log_id", "no - 1L AS frame_idx", "ts", *SENSORS, "extras")
     )
     return Fleet(logs, received=frames, frames=frames)
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from idlewatch.session import materialize
+from idlewatch.session import materialize, shuffle_width
 
 Order = Sequence[Column | str]
 
+# Slices reach their tasks by hash, which balances the cores only if each gets several.
+_SLICES_PER_CORE = 4
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
@@ -24,8 +27,10 @@ def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
     The ranges come from a sample. They are materialised so that a retried task cannot move them.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    tasks = shuffle_width(rows.sparkSession)
+    slices = max(tasks, _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    ranges = rows.repartitionByRange(slices, *keys, *order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()).coalesce(tasks))
 
 
 def slice_window(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -39,6 +39,7 @@ _COLUMNS = {
     "forest_cutoffs": {"model": _TEXT, "contamination": _REAL, "cutoff": _REAL},
 }
 
+# Made up for the tests: cells and clocks that are readable, missing or corrupted on purpose.
 ODD_CELLS = (
     *("13,7 V", "860 rpm", "-8,0 %", "90 °C", "1013 mbar", "412 m", "\t12.5\xa0", " 12　"),
     *(".5", "14.", "+13", "1.3e1", "1null2", "12  V", "12 V  ", "-0", "7 m m"),
@@ -245,6 +246,7 @@ def _odd_deliveries(chance: random.Random) -> list[dict]:
         "../escape%2F.csv": csv_bytes(sound),
         f"uploads/{'long' * 80}.csv": csv_bytes(sound),
     }
+    # Made-up garbage from the bytes that matter to a CSV reader.
     pieces = (b",", b",", b'"', b'""', b"\n", b"\r\n", b"\r", b"a", b" ", b"\xc3\xa9", b"\xe9")
     for number in range(400):
         body = b"".join(chance.choices(pieces, k=chance.randrange(14)))

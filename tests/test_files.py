@@ -7,7 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from idlewatch.plans import files, replays, thresholds
+from idlewatch.plans import files, replays, temporal, thresholds
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, NUMERIC_SENSORS
 from idlewatch.sources.sinks import dataset_path
 from tests import brute_force, samples
@@ -243,6 +243,13 @@ def test_typed_log_jobs_take_a_folder_too(spark, csv_folder, tmp_path):
     assert [log["reason"] for log in json_records(tmp_path / "out/skipped")] == ["empty"]
 
 
+def test_a_timestamp_column_sets_the_sampling_rate(spark, tmp_path):
+    rows = [row | {"timestamp": row["ts"]} for row in samples.frames(1, 10, seconds=2)]
+    (tmp_path / "timed.csv").write_bytes(samples.csv_bytes(rows, ["timestamp", *HEADERS]))
+    rate = temporal.sampling_rates(spark, str(tmp_path)).first()
+    assert (rate.rate_hz, rate.rate_source) == (0.5, "timestamps")
+
+
 def test_profiles_of_a_single_file_accumulate(spark, csv_folder, tmp_path):
     for _ in range(2):
         files.profile_log_files(spark, str(csv_folder / "faults/induced.csv"), str(tmp_path))
