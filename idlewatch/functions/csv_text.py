@@ -14,7 +14,8 @@ _PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 # A quote is special only at the start of a field; whatever follows its partner is plain text.
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 _RECORD_END = r"(?:\r?\n|\z)"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+# A record with at most %s fields after the first, and then any number of empty ones.
+_RECORD = rf'{_FIELD}(?:,{_FIELD}){{0,%s}}+(?:,(?:"")?+)*+'
 
 
 def encoding_of(content: Column) -> Column:
@@ -32,12 +33,19 @@ def decode(content: Column, encoding: Column) -> Column:
     )
 
 
-def split_records(text: Column) -> Column:
+def first_record(text: Column) -> Column:
+    """The first line that is not empty, with any quoted line breaks; null if there is none."""
+    pattern = rf"\A(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def split_records(text: Column, width: Column) -> Column:
     """The records of a file in order, without empty lines. Quoted line breaks end no record.
 
-    Splitting stops at a quote that never closes; ``is_well_formed`` tells of that.
+    From the first record on that is not ``is_well_formed``, the rest of the text is the last entry.
     """
-    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 1), "")
+    pattern = F.format_string(rf"(?s)\G({_RECORD}|.++){_RECORD_END}", width - 1)
+    return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
 
 
 def split_fields(record: Column) -> Column:
@@ -46,14 +54,9 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
-def is_well_formed(text: Column, width: Column) -> Column:
-    """Whether every quote closes and no record has a non-empty field after the first ``width``."""
-    pattern = F.concat(
-        F.lit(rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,"),
-        (width - 1).cast("string"),
-        F.lit(rf'}}+(?:,(?:"")?+)*+{_RECORD_END})*+\z'),
-    )
-    return F.rlike(text, pattern)
+def is_well_formed(record: Column, width: Column) -> Column:
+    """Whether every quote closes and all fields after the first ``width`` are empty."""
+    return F.rlike(record, F.format_string(rf"\A{_RECORD}\z", width - 1))
 
 
 def fit_width(fields: Column, width: Column) -> Column:

@@ -3,48 +3,45 @@
 A missing reading shows no sign, so none of these expressions is ever null.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from idlewatch import limits
 
 
-def holds(condition: Column) -> Column:
-    """``condition`` with null as false."""
-    return condition.eqNullSafe(True)
+def holds(condition: str) -> Column:
+    """A SQL condition with null as false."""
+    return F.expr(f"({condition}) IS TRUE")
 
 
-def flag(condition: Column) -> Column:
-    """1 where ``condition`` holds, else 0."""
-    return holds(condition).cast("int")
+def flag(condition: str) -> Column:
+    """1 where a SQL condition holds, else 0."""
+    return F.expr(f"int(({condition}) IS TRUE)")
 
 
 def lists(*sensors: str) -> Column:
     """Whether the log's ``sensors`` column names all of the given sensors."""
-    return reduce(and_, (F.expr(f"array_contains(sensors, '{name}') <=> true") for name in sensors))
+    return holds(" AND ".join(f"array_contains(sensors, '{sensor}')" for sensor in sensors))
 
 
 def low_trim_flag(sensor: str = "stft_b1") -> Column:
     """The engine takes fuel away, as it does to correct a rich mixture."""
-    return flag(F.col(sensor) <= limits.LEAN_CORRECTION_PCT)
+    return flag(f"{sensor} <= {limits.LOW_TRIM_PCT}")
 
 
 def rich_probe_flag() -> Column:
     """The front oxygen probe reads rich."""
-    return flag(F.col("lambda_b1s1") >= limits.RICH_PROBE_VOLTS)
+    return flag(f"lambda_b1s1 >= {limits.RICH_PROBE_VOLTS}")
 
 
 def idle_flag() -> Column:
     """The engine runs at idle speed."""
-    return flag(F.col("rpm_raw") <= limits.IDLE_RPM)
+    return flag(f"rpm_raw <= {limits.IDLE_RPM}")
 
 
-def weak_battery_flag(voltage: Column) -> Column:
+def weak_battery_flag(voltage: str = "voltage") -> Column:
     """An early warning, set somewhat above the voltage that the rule calls low."""
-    return flag(voltage < limits.WEAK_BATTERY_VOLTS)
+    return flag(f"{voltage} < {limits.WEAK_BATTERY_VOLTS}")
 
 
 def rich_idle_score() -> Column:
@@ -59,7 +56,7 @@ def is_rich() -> Column:
 
 def is_low_voltage(voltage: str = "voltage") -> Column:
     """The named voltage is at or below the rule's limit."""
-    return holds(F.col(voltage) <= limits.LOW_VOLTS)
+    return holds(f"{voltage} <= {limits.LOW_VOLTS}")
 
 
 def frame_label() -> Column:
@@ -69,7 +66,7 @@ def frame_label() -> Column:
 
 def is_fault(rich_ratio: str, voltage_min: str) -> Column:
     """The rule: enough rich frames and a low voltage, which need not meet in one frame."""
-    return holds(F.col(rich_ratio) >= limits.RICH_SHARE) & is_low_voltage(voltage_min)
+    return holds(f"{rich_ratio} >= {limits.RICH_SHARE}") & is_low_voltage(voltage_min)
 
 
 def window_verdict() -> list[Column]:
@@ -86,7 +83,7 @@ def window_verdict() -> list[Column]:
 
 def joint_verdict(rule_fault: Column, anomaly_ratio: Column) -> dict[str, Column]:
     """``confidence`` and ``fault_detected`` from the rule and a model's share of anomalies."""
-    model_fault = holds(anomaly_ratio > limits.ANOMALY_SHARE)
+    model_fault = anomaly_ratio > limits.ANOMALY_SHARE
     confidence = (
         F.when(rule_fault & model_fault, "high")
         .when(rule_fault, "medium")

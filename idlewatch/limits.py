@@ -1,7 +1,7 @@
 """The thresholds that define the fault, the quality gate and the circuit breaker."""
 
 # Signs in a single frame.
-LEAN_CORRECTION_PCT = -8.0
+LOW_TRIM_PCT = -8.0
 RICH_PROBE_VOLTS = 0.8
 IDLE_RPM = 1000.0
 RICH_SIGNS_NEEDED = 2

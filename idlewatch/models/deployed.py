@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.arrays import array_of
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.models import matrix
 from idlewatch.models.forest import Forest
 from idlewatch.operators.fleet import distinct_frames

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.models.forest import Forest
 from idlewatch.models.lof import LocalOutlierFactor
 from idlewatch.models.mahalanobis import Mahalanobis

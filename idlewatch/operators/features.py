@@ -14,7 +14,7 @@ from idlewatch.sensors import FEATURES, FRAME_KEY, RULE_SENSORS, SENSORS
 # The sensors that features are derived from.
 SOURCE_SENSORS = (*RULE_SENSORS, "map_raw", "calc_load", "stft_b1s1")
 
-# Each feature that is a copy, a rolling statistic or a difference, with its sensor.
+# The features other than flags, each with its sensor.
 _COPIES = {
     "stft_pct": "stft_b1",
     "lambda_v": "lambda_b1s1",
@@ -32,6 +32,13 @@ _ROLLING = {
     "calc_load_rolling_mean": (F.avg, "calc_load"),
     "voltage_rolling_min": (F.min, "voltage"),
 }
+_SOURCES = {
+    **_COPIES,
+    **{name: sensor for name, (_, sensor) in _ROLLING.items()},
+    "stft_ema": "stft_b1",
+    "rpm_delta": "rpm_raw",
+    "rpm_jerk": "rpm_raw",
+}
 _DIFFERENCE_DEPTH = 2
 
 
@@ -90,11 +97,9 @@ def unpack_features(carried: DataFrame, settings: FeatureSettings = DEFAULTS) ->
         F.concat("rows", "before.recent").alias("frame"),
         F.expr(settings.trim_average.values("before.average")).alias("stft_ema"),
     )
-    sources = {name: sensor for name, (_, sensor) in _ROLLING.items()}
-    sources.update(stft_ema="stft_b1", rpm_delta="rpm_raw", rpm_jerk="rpm_raw")
     listed_only = {
-        **{name: F.expr(f"if(listed.{sensor}, {name}, null)") for name, sensor in sources.items()},
-        **{name: F.expr(f"if(listed.{s}, {s}, null)") for name, s in _COPIES.items()},
+        name: F.expr(f"if(listed.{sensor}, {_COPIES.get(name, name)}, null)")
+        for name, sensor in _SOURCES.items()
     }
     unpacked = carried.select("*", F.inline(entries)).select("*", "frame.*").drop("frame")
     derived = blocks.derive_own(unpacked, {**_rolling(settings.window), **_differences()})
@@ -164,7 +169,7 @@ def _flags() -> dict[str, Column]:
     low_trim = F.when(listed.stft_b1, signs.low_trim_flag())
     rich_probe = F.when(listed.lambda_b1s1, signs.rich_probe_flag())
     idle = F.when(listed.rpm_raw, signs.idle_flag())
-    weak_battery = F.when(listed.voltage, signs.weak_battery_flag(F.col("voltage")))
+    weak_battery = F.when(listed.voltage, signs.weak_battery_flag())
     substituted = listed.stft_b1s1 & ~listed.stft_b1
     return {
         "stft_low_flag": low_trim,
@@ -172,7 +177,7 @@ def _flags() -> dict[str, Column]:
         "is_idle": idle,
         "voltage_low_flag": weak_battery,
         "rich_idle_score": low_trim + rich_probe + idle,
-        "low_battery_score": weak_battery + signs.weak_battery_flag(F.col("voltage_rolling_min")),
+        "low_battery_score": weak_battery + signs.weak_battery_flag("voltage_rolling_min"),
         "stft_sensor_pct": F.when(substituted, F.col("stft_b1s1")),
         "stft_sensor_low_flag": F.when(substituted, signs.low_trim_flag("stft_b1s1")),
     }

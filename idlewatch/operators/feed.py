@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions import cleaning, clock
 from idlewatch.functions.arrays import array_of
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import NUMERIC_SENSORS, SENSORS, TEXT_SENSOR

@@ -16,18 +16,24 @@ _CALL_ORDER = ["called_at", "call_id"]
 _CALLS_PER_BLOCK = 4096
 
 
-def journal_entries(calls: DataFrame) -> DataFrame:
-    """Each entry once, with its outcome as flags and ``latency_ms`` only for a successful call."""
+def outcomes(calls: DataFrame) -> DataFrame:
+    """Each entry with its outcome as flags and ``latency_ms`` only for a successful call."""
     return calls.selectExpr(
         "call_id",
         "instance_id",
         "called_at",
+        "received_at",
         "outcome = 'ok' AS is_ok",
         "outcome = 'invalid' AS is_invalid",
         "outcome IN ('fallback', 'error') AS is_error",
         "outcome = 'reset' AS is_reset",
         f"if(outcome = 'ok', {finite('latency_ms')}, null) AS latency_ms",
-    ).dropDuplicates(["call_id"])
+    )
+
+
+def journal_entries(calls: DataFrame) -> DataFrame:
+    """The ``outcomes`` without repeats, which is what the other functions here take."""
+    return outcomes(calls).dropDuplicates(["call_id"])
 
 
 def is_tripped() -> Column:

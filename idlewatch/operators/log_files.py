@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions import clock, csv_text, signs
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks, quality
 from idlewatch.operators.feed import typed_sensors
 from idlewatch.operators.fleet import Fleet
@@ -102,14 +102,14 @@ def split_files(deliveries: DataFrame) -> DataFrame:
     """
     content, text, header = F.col("content"), F.col("text"), F.col("header")
     width = F.coalesce(F.array_size(header), F.lit(1))
-    defect = F.when(~csv_text.is_well_formed(text, width), "malformed").when(
-        header.isNull(), "empty"
-    )
+    last_record = F.try_element_at("records", F.lit(-1))
+    is_malformed = ~csv_text.is_well_formed(last_record, width)
+    defect = F.when(is_malformed, "malformed").when(header.isNull(), "empty")
     return (
         deliveries.withColumn("encoding", csv_text.encoding_of(content))
         .withColumn("text", csv_text.decode(content, F.col("encoding")))
-        .withColumn("records", csv_text.split_records(text))
-        .withColumn("header", csv_text.split_fields(F.get("records", 0)))
+        .withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
+        .withColumn("records", csv_text.split_records(text, width))
         .withColumn("defect", defect)
         .selectExpr(
             "file_id",
@@ -205,7 +205,7 @@ def header_usage(deliveries: DataFrame) -> DataFrame:
         .select(
             "header",
             "sensor",
-            signs.holds(F.col("sensor").isin(*MANDATORY_SENSORS)).alias("is_mandatory"),
+            signs.holds(f"sensor IN {MANDATORY_SENSORS}").alias("is_mandatory"),
             "files_with",
             (files - F.col("files_with")).alias("files_without"),
             "files_repeating",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions import clock, sentences, signs
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks
 from idlewatch.operators.fleet import Fleet
 from idlewatch.operators.percentiles import describe
@@ -142,7 +142,7 @@ def sustained_faults(windows: DataFrame, min_windows: int = 2) -> DataFrame:
 
 def strongest_windows(windows: DataFrame, count: int = 3, min_windows: int = 2) -> DataFrame:
     """The ``count`` strongest faulty windows of each log that has at least ``min_windows``."""
-    strength = F.col("rich_ratio") + signs.flag(F.col("voltage_min") < limits.LOW_VOLTS)
+    strength = F.col("rich_ratio") + signs.flag(f"voltage_min < {limits.LOW_VOLTS}")
     faulty = windows.where("fault_detected").withColumn("strength", strength)
     leading = top_k(faulty, ["log_id"], [F.desc("strength"), "window_no"], max(count, min_windows))
     window = "struct(place, window_no, start_pos, end_pos, rich_ratio, voltage_min, strength)"

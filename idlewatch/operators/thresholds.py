@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from idlewatch import limits
 from idlewatch.functions import signs
 from idlewatch.functions.arrays import array_of
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.operators import quality
 from idlewatch.operators.evaluation import confusion_by_setting
 from idlewatch.operators.fleet import Fleet
@@ -82,7 +82,7 @@ def recommend(study: DataFrame) -> DataFrame:
     advice = [
         ("rich_share", rich, limits.RICH_SHARE, rich_verdict),
         ("voltage_min", volts, limits.LOW_VOLTS, volts_verdict),
-        ("stft", F.col("stft.p5"), limits.LEAN_CORRECTION_PCT, None),
+        ("stft", F.col("stft.p5"), limits.LOW_TRIM_PCT, None),
         ("lambda", F.col("lambda.p90"), limits.RICH_PROBE_VOLTS, None),
     ]
     rows = F.stack(F.lit(len(advice)), *(F.lit(cell) for row in advice for cell in row))
@@ -123,7 +123,7 @@ def decision_grid(
         f"struct({limit!r}D AS voltage_limit, {name} / frames AS low_voltage_ratio)"
         for name, limit in named.items()
     )
-    fault = _is_rich_enough() & signs.holds(F.col("voltage_min") <= F.col("voltage_limit"))
+    fault = _is_rich_enough() & signs.holds("voltage_min <= voltage_limit")
     return (
         quality.assess(fleet, **{name: F.col("voltage") <= limit for name, limit in named.items()})
         .where(quality.is_scorable() & signs.lists("voltage"))

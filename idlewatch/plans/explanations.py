@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.functions import signs
 from idlewatch.models import attribution, voting
+from idlewatch.models.catalog import saved_detectors
 from idlewatch.models.deployed import Deployment, numeric_frames, scorable_frames
 from idlewatch.models.forest import Forest
 from idlewatch.models.matrix import ModelInput
 from idlewatch.operators import quality
-from idlewatch.plans.training import saved_detectors
 from idlewatch.sources.logs import read_fleet, read_received_frames
 
 

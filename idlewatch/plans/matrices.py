@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch import limits
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.models import matrix
 from idlewatch.models.matrix import ModelInput
 from idlewatch.operators import quality, sampling

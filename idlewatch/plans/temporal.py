@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions import signs
 from idlewatch.functions.arrays import array_of
-from idlewatch.functions.constants import Grid
+from idlewatch.functions.grid import Grid
 from idlewatch.operators import evaluation, quality, temporal
 from idlewatch.operators.temporal import WindowSetting
 from idlewatch.session import materialize, output_folder
@@ -99,7 +99,7 @@ def window_setting_sweep(
         "window_sec int, overlap_pct int, min_windows int, layout int",
         [(*layout, needed, n) for n, layout in enumerate(layouts) for needed in min_windows],
     )
-    flagged = signs.holds(F.expr("faulty[layout] >= min_windows"))
+    flagged = signs.holds("faulty[layout] >= min_windows")
     return evaluation.confusion_by_setting(logs, settings, flagged, quality.is_fault_log()).select(
         *settings.columns[:-1], "tp", "fp", "fn", "tn", "precision", "recall", "f1"
     )

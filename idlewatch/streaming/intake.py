@@ -8,6 +8,7 @@ from idlewatch.functions import clock
 from idlewatch.operators import feed, log_files, quality, rules
 from idlewatch.session import shuffle_width
 from idlewatch.sources.store import Table
+from idlewatch.streaming.repeats import once_per_id
 from idlewatch.streaming.runner import checkpointed, into_store
 
 TYPED_MESSAGES = "typed_messages"
@@ -15,18 +16,8 @@ ANSWERS = Table("answers")
 
 
 def clean_feed(messages: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:
-    """Append each message once, typed, to the Parquet table ``<folder>/typed_messages``.
-
-    Message ids are remembered for ever. A ``horizon`` such as ``"60 days"`` bounds that memory;
-    messages that arrive later than that are then dropped.
-    """
-    if horizon is None:
-        unique = messages.dropDuplicates(["message_id"])
-    else:
-        watermarked = messages.withColumn("arrival", F.col("received_at").cast("timestamp"))
-        unique = watermarked.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(
-            ["message_id"]
-        )
+    """Append each message once, typed, to the Parquet table ``<folder>/typed_messages``."""
+    unique = once_per_id(messages, ["message_id"], horizon)
     typed = feed.typed_sensors(
         unique.withColumn("ts", clock.parse_clock(F.col("ts_text"))),
         keep=["message_id", *feed.SESSION_FRAME, "received_at", "ts"],

@@ -1,6 +1,7 @@
 """Streams that keep a verdict current: per log, per frame and per running detector.
 
-Frames and calls can be weeks late and still count, so these jobs set no watermark.
+Frames and calls can be weeks late and still count, so by default these jobs set no watermark.
+See ``once_per_id`` for the ``horizon`` that bounds their state.
 """
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from idlewatch.models.deployed import ALERT_MODEL, Deployment
 from idlewatch.operators import health, quality, rules
-from idlewatch.operators.fleet import distinct_frames, finite_readings
+from idlewatch.operators.fleet import finite_readings
 from idlewatch.sensors import FRAME_KEY, MANDATORY_SENSORS, NUMERIC_SENSORS, RULE_SENSORS
 from idlewatch.sources.store import Store, Table
-from idlewatch.streaming.repeats import first_sightings
+from idlewatch.streaming.repeats import first_sightings, once_per_id
 from idlewatch.streaming.runner import Changes, into_store
 
 DECISIONS = Table("decisions", key=("log_id",))
@@ -31,7 +32,9 @@ def track_decisions(frames: DataFrame, folder: str, logs: DataFrame) -> DataStre
     return into_store(tallies, folder, decide)
 
 
-def flag_anomalies(frames: DataFrame, folder: str, deployment: Deployment) -> DataStreamWriter:
+def flag_anomalies(
+    frames: DataFrame, folder: str, deployment: Deployment, horizon: str | None = None
+) -> DataStreamWriter:
     """Append the frames that the deployed forest finds anomalous, and count incomplete ones.
 
     Each frame is judged alone, so nothing is filled in. Repeats are dropped after scoring, which
@@ -52,10 +55,10 @@ def flag_anomalies(frames: DataFrame, folder: str, deployment: Deployment) -> Da
         return {ANOMALIES: batch.where("score IS NOT NULL"), SKIPPED: count}
 
     noteworthy = anomalous.unionByName(skipped, allowMissingColumns=True)
-    return into_store(distinct_frames(noteworthy), folder, split)
+    return into_store(once_per_id(noteworthy, FRAME_KEY, horizon), folder, split)
 
 
-def track_health(calls: DataFrame, folder: str) -> DataStreamWriter:
+def track_health(calls: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:
     """After each batch, upsert the hours in which a detector logged calls."""
-    hours = health.hourly_health(health.journal_entries(calls))
+    hours = health.hourly_health(once_per_id(health.outcomes(calls), ["call_id"], horizon))
     return into_store(hours, folder, lambda changed, _: {HOURS: changed})

@@ -1,6 +1,6 @@
-"""Drop repeated frames from a stream, however late they come, at one bit of state per frame."""
+"""Drop repeated rows from a stream, however late the repeats come."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -8,11 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from idlewatch.functions import clock
+
 _BLOCK_BITS = 12
 
 
+def once_per_id(rows: DataFrame, key: Sequence[str], horizon: str | None) -> DataFrame:
+    """Each row of a stream the first time that its key is seen.
+
+    Keys are remembered for ever, unless a ``horizon`` such as ``"60 days"`` bounds that memory.
+    A row whose ``received_at`` is further than that behind the stream is then dropped.
+    """
+    if horizon is None:
+        return rows.dropDuplicates(list(key))
+    timed = rows.withColumn("arrival", F.timestamp_micros(clock.to_micros(F.col("received_at"))))
+    watermarked = timed.withWatermark("arrival", horizon)
+    return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("arrival")
+
+
 def first_sightings(frames: DataFrame) -> DataFrame:
-    """Each frame of a stream the first time that it is seen.
+    """Each frame of a stream the first time that it is seen, at one bit of state per frame.
 
     ``dropDuplicates`` would keep a row of state for every frame ever received. This keeps one
     bitmap per block of a log's indices, so a hot log is also spread over many tasks.

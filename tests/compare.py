@@ -15,7 +15,8 @@ from idlewatch.sources.tables import SCHEMAS
 
 def run_sql(source: str, name: str) -> pd.DataFrame:
     """The result of the named SQL statement over the tables in ``source``."""
-    with duckdb.connect() as database:
+    # On several threads DuckDB now and then fails with an internal error in its hash join.
+    with duckdb.connect(config={"threads": 1}) as database:
         for table in SCHEMAS:
             path = Path(source, f"{table}.parquet")
             if path.exists():

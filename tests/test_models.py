@@ -16,7 +16,7 @@ from idlewatch.models.neighbours import CellSizes, NeighbourIndex
 from idlewatch.models.shapley import Explainer
 from idlewatch.models.training_set import TrainingSet
 from tests import brute_force, samples
-from tests.compare import as_frame, assert_same_rows
+from tests.compare import as_frame, assert_same_rows, run_sql
 
 FEATURES = ["a", "b", "c", "d", "copy_of_a", "constant"]
 ALL_ALGORITHMS = [Recipe(algorithm) for algorithm in detectors.MODEL_TYPES]
@@ -135,6 +135,16 @@ def test_outlier_factors_equal_their_definition(spark, training, points):
     np.testing.assert_allclose(in_order(model.score(rows)), np.concatenate(expected))
 
 
+def test_default_reach_keeps_outlier_factors_close_on_real_features(spark, small_tables):
+    matrix = run_sql(small_tables, "training_matrix").sort_values(["log_id", "frame_idx"])
+    training = TrainingSet.of(spark.createDataFrame(matrix))
+    model = LocalOutlierFactor.fit(training, sizes=CellSizes(typical=100))
+    scaled = training.scaler.apply(matrix[training.features].to_numpy())
+    exact, _ = brute_force.outlier_factors(scaled, scaled[:1])
+    assert len(model.index.centres) > 5
+    assert np.mean(abs(in_order(model.profile) / exact - 1) < 0.05) > 0.95
+
+
 def test_saved_detectors_score_the_same_and_damaged_ones_are_left_out(spark, training, tmp_path):
     fitted = detectors.fit_detectors(training, ALL_ALGORITHMS)
     save_detectors(spark, str(tmp_path), fitted)

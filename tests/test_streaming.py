@@ -153,6 +153,6 @@ def test_snapshots_keep_the_newest_row_of_every_key(spark, tmp_path, monkeypatch
     monkeypatch.setattr("idlewatch.sources.store.SNAPSHOT_EVERY", 2)
     store, table = Store(spark, str(tmp_path)), Table("numbers", key=("id",))
     for run in range(4):
-        store.commit("test", {table: spark.range(run, run + 2).selectExpr("id", f"{run} AS run")})
+        store.commit({table: spark.range(run, run + 2).selectExpr("id", f"{run} AS run")})
     assert dict(store.read(table).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
     assert len({file.split("/")[-2] for file in store.read(table).inputFiles()}) == 2
