@@ -15,8 +15,9 @@ SETTINGS = {
     # Sensor tables compress about tenfold, so even small inputs are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording the call site of every expression takes longer than planning the wide tables.
+    # For wide tables, recording call sites and formatting plans takes longer than planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
