@@ -22,6 +22,7 @@ class Grid:
 
     @property
     def columns(self) -> list[str]:
+        """The names in the schema."""
         return [field.split()[0] for field in self.schema.split(",")]
 
     def each(self) -> Column:

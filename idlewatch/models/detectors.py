@@ -40,6 +40,7 @@ class Recipe:
 
     @property
     def name(self) -> str:
+        """The name under which the detector is saved."""
         return f"{self.algorithm}_{self.contamination_pct:02}"
 
 

@@ -96,9 +96,11 @@ class Forest:
 
     @classmethod
     def from_parameters(cls, features: Sequence[str], trees: Sequence) -> "Forest":
+        """Rebuild the model from its saved fields."""
         return cls(features, [[Node(*node) for node in tree] for tree in trees])
 
     def summary(self) -> dict:
+        """The settings worth recording with a training run."""
         return {"trees": len(self.trees), "tree_rows": self.trees[0][0].sample_count}
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ class LocalOutlierFactor:
         reach: float = REACH,
         sizes: CellSizes = CellSizes(),
     ) -> "LocalOutlierFactor":
+        """Find every training frame's neighbours, and from them its density and its factor."""
         index = NeighbourIndex.build(training, neighbours, sizes)
         graph = materialize(index.search(training.rows, reach, skip_self=True))
         radii = graph.selectExpr(*FRAME_KEY, "element_at(neighbours, -1).distance AS radius")
@@ -39,9 +40,11 @@ class LocalOutlierFactor:
 
     @classmethod
     def from_parameters(cls, index: dict, **parameters) -> "LocalOutlierFactor":
+        """Rebuild the model from its saved fields."""
         return cls(NeighbourIndex(**{**index, "scaler": Scaler(**index["scaler"])}), **parameters)
 
     def summary(self) -> dict:
+        """The settings worth recording with a training run."""
         return {"neighbours": self.index.count, "reach": self.reach}
 
     def score(self, rows: DataFrame) -> DataFrame:

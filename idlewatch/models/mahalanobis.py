@@ -24,6 +24,7 @@ class Mahalanobis:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> "Mahalanobis":
+        """Only the small covariance matrix is decomposed; Spark sums it."""
         variances, directions = np.linalg.eigh(training.covariance)
         kept = variances > RANK_TOLERANCE * variances.max()
         whitening = directions[:, kept] / np.sqrt(variances[kept])
@@ -31,9 +32,11 @@ class Mahalanobis:
 
     @classmethod
     def from_parameters(cls, **parameters) -> "Mahalanobis":
+        """Rebuild the model from its saved fields."""
         return cls(**parameters)
 
     def summary(self) -> dict:
+        """The settings worth recording with a training run."""
         return {"rank": len(self.whitening[0])}
 
     def score(self, rows: DataFrame) -> DataFrame:

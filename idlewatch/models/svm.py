@@ -76,9 +76,11 @@ class OneClassSvm:
 
     @classmethod
     def from_parameters(cls, scaler: dict, **parameters) -> "OneClassSvm":
+        """Rebuild the model from its saved fields."""
         return cls(Scaler(**scaler), **parameters)
 
     def summary(self) -> dict:
+        """The settings worth recording with a training run."""
         return {"kernel": "rbf", "gamma": self.gamma, "landmarks": len(self.landmarks)}
 
     def shifted(self, amount: float) -> "OneClassSvm":

@@ -1,7 +1,8 @@
 """A complete numeric matrix to fit models on, with the statistics that they share."""
 
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -22,6 +23,7 @@ class Scaler:
     deviations: Sequence[float]
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
+        """Scale the rows of a matrix."""
         return (matrix - self.means) / self.deviations
 
     def expressions(self) -> list[str]:
@@ -40,6 +42,7 @@ class TrainingSet:
     features: Sequence[str]
     size: int
     means: Sequence[float]
+    _summing: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> "TrainingSet":
@@ -58,9 +61,14 @@ class TrainingSet:
         """The frame key and the features as one ``vector``."""
         return self.rows.select(*FRAME_KEY, vectors.vector(self.features))
 
-    @cached_property
+    @property
     def covariance(self) -> np.ndarray:
-        """The population covariance, summed from the centred rows in one pass."""
+        """The population covariance, summed in one pass even if several fits ask at once."""
+        with self._summing:
+            return self._covariance
+
+    @cached_property
+    def _covariance(self) -> np.ndarray:
         means = self.means
 
         def scatter(matrix: np.ndarray) -> np.ndarray:

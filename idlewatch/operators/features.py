@@ -55,6 +55,7 @@ class FeatureSettings:
 
     @property
     def trim_average(self) -> MovingAverage:
+        """The moving average of the short-term fuel trim."""
         return MovingAverage("stft_b1", self.span)
 
 

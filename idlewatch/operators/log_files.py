@@ -37,6 +37,7 @@ class FileLoad:
 
     @classmethod
     def of(cls, deliveries: DataFrame, min_coverage: float = limits.MIN_COVERAGE) -> "FileLoad":
+        """Parse the deliveries and put them through the quality gate."""
         fleet = parse_fleet(deliveries)
         reported = quality.is_accepted() & signs.lists("dtc_count")
         assessed = quality.assess(fleet, min_coverage=min_coverage).withColumn(
@@ -46,6 +47,7 @@ class FileLoad:
 
     @property
     def accepted(self) -> DataFrame:
+        """The files that passed the gate."""
         return self.assessed.where(quality.is_accepted())
 
     def accepted_frames(self) -> DataFrame:
