@@ -193,11 +193,19 @@ def _meet(
     shifts = materialize(
         visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_SHIFT}) AS shifts"))
     )
-    ticket = F.xxhash64(*FRAME_KEY)
+    meetings, busiest = shifts.selectExpr("sum(shifts)", "max(shifts)").fillna(0).first()
+    needed = meetings * (VISITORS_PER_SHIFT + CellSizes.largest) // ROWS_PER_TASK
+    tasks = max(needed, visitors.sparkSession.sparkContext.defaultParallelism)
+
+    ticket, seat = F.xxhash64(*FRAME_KEY), F.xxhash64("vector")
     guests = sized_join(visitors, shifts, ["cell"], ticket).select(
         *visitors.columns, F.pmod(ticket, "shifts").alias("shift"), F.lit(False).alias("is_host")
     )
-    hosts = residents.join(shifts.hint("shuffle_hash"), "cell").selectExpr(
+    hosts = sized_join(residents, shifts, ["cell"], seat)
+    if busiest * CellSizes.largest > ROWS_PER_TASK:
+        # Even making the copies for the busiest cell would be too much for one task.
+        hosts = hosts.repartition(tasks, seat)
+    hosts = hosts.selectExpr(
         *residents.columns, "explode(sequence(0, shifts - 1)) AS shift", "true AS is_host"
     )
 
@@ -211,8 +219,5 @@ def _meet(
                 host_rows = groups.get((cell, shift, True), members[:0])
                 yield from function(rows.take(members), rows.take(host_rows)).to_batches()
 
-    meetings = shifts.agg(F.sum("shifts")).first()[0] or 0
-    needed = meetings * (VISITORS_PER_SHIFT + CellSizes.largest) // ROWS_PER_TASK
-    tasks = max(needed, visitors.sparkSession.sparkContext.defaultParallelism)
     together = guests.unionByName(hosts, allowMissingColumns=True)
     return together.repartition(tasks, "cell", "shift").mapInArrow(hold_meetings, schema)

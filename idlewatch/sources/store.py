@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from idlewatch.operators.joins import salted_join
 from idlewatch.operators.ranking import top_k
 from idlewatch.session import run_together
 from idlewatch.sources import paths
@@ -53,7 +54,10 @@ class Store:
         return self._marker["notes"]
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``among``, only those that match it in its key columns."""
+        """The table's current rows, or their inner join with ``among``.
+
+        ``among`` has all or some of the key columns. It is applied before the runs are merged.
+        """
         latest = self._runs - 1
         snapshot = latest - latest % SNAPSHOT_EVERY if table.key else 0
         folders = [
@@ -63,7 +67,7 @@ class Store:
         schema = StructType.fromJson(self._marker["schemas"][table.name])
         rows = self.spark.read.schema(schema).parquet(*folders)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
+            rows = _matching(rows, among.distinct(), table)
         return (_newest(rows, table) if len(folders) > 1 else rows).drop("_run")
 
     def commit(self, changes: Mapping[Table, DataFrame], **notes: object) -> None:
@@ -94,5 +98,12 @@ class Store:
         return f"{self.root}/{table.name}/{run:09}.{attempt}"
 
 
+def _matching(rows: DataFrame, among: DataFrame, table: Table) -> DataFrame:
+    """Part of a key may be shared by very many rows, so a join on it is salted by the rest."""
+    given = [name for name in table.key if name in among.columns]
+    rest = [name for name in table.key if name not in given]
+    return salted_join(rows, among, given, F.xxhash64(*rest)) if rest else rows.join(among, given)
+
+
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     return top_k(rows, table.key, [F.desc("_run")], 1).drop("place") if table.key else rows

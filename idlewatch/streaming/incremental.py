@@ -78,8 +78,7 @@ def update_features(
     starts = fresh.groupBy("log_id").agg(F.expr("min(rows[0].frame_idx) AS first_new"))
     resumed, affected = logs.join(starts, "log_id"), fresh
     if not store.is_new:
-        stored = store.read(_BLOCKS, among=fresh.select("log_id"))
-        stored = salted_join(stored, starts, ["log_id"], F.col("block"))
+        stored = store.read(_BLOCKS, among=starts)
         intact = F.col("block") < blocks.block_number("first_new")
         seeds = stored.where(intact).groupBy("log_id").agg(F.expr("max_by(after, block) AS before"))
         resumed = resumed.join(seeds, "log_id", "left")

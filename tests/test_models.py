@@ -111,6 +111,7 @@ def test_svm_agrees_with_the_exact_solution(training, points):
 
 def test_search_with_full_reach_is_exact_through_several_tiers(spark, points, monkeypatch):
     monkeypatch.setattr(neighbours, "VISITORS_PER_SHIFT", 50)
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 15_000)
     crowded = points.copy()
     crowded[::3] = points[0]
     training = TrainingSet.of(to_rows(spark, crowded), FEATURES)
