@@ -49,7 +49,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear in a folder, whatever their extension, as a stream of deliveries."""
+    """The files that appear in a folder, whatever their extension, as a stream of deliveries.
+
+    Spark's file stream takes each name once and passes over files of zero bytes, so uploads should
+    be moved in when complete, each under a new name.
+    """
     files = spark.readStream.load(
         folder,
         format="binaryFile",

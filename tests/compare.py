@@ -1,6 +1,7 @@
 """Compare results as sets of rows, with a tolerance for floating point."""
 
 import json
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -15,14 +16,7 @@ from idlewatch.sources.tables import SCHEMAS
 
 def run_sql(source: str, name: str) -> pd.DataFrame:
     """The result of the named SQL statement over the tables in ``source``."""
-    # On several threads DuckDB now and then fails with an internal error in its hash join.
-    with duckdb.connect(config={"threads": 1}) as database:
-        for table in SCHEMAS:
-            path = Path(source, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(files)])
-        return as_frame(database.sql(sql.statement(name)).to_arrow_table())
+    return as_frame(_sql_result(source, name))
 
 
 def json_records(dataset: Path) -> list[dict]:
@@ -61,6 +55,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
         )
 
 
+@cache
+def _sql_result(source: str, name: str) -> pa.Table:
+    # On several threads DuckDB now and then fails with an internal error in its hash join.
+    with duckdb.connect(config={"threads": 1}) as database:
+        for table in SCHEMAS:
+            path = Path(source, f"{table}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(files)])
+        return database.sql(sql.statement(name)).to_arrow_table()
+
+
 def _ordered(frame: pd.DataFrame, exact: list[str], inexact: list[str]) -> pd.DataFrame:
     plain = frame[exact].map(_text).join(frame[inexact].astype(float))
     order = plain.round(6).sort_values(exact + inexact).index

@@ -1,5 +1,6 @@
 """Live and incremental jobs give the same tables however their input is cut or interrupted."""
 
+import time
 from functools import partial
 from itertools import count
 
@@ -102,10 +103,17 @@ def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "up loads", str(tmp_path / "job")
     inbox.mkdir()
     job = intake.answer_uploads(stream_folder(spark, str(inbox)), output)
-    uploads = {"é 1.csv": samples.csv_bytes(samples.frames(1, 9)), "2.txt": b"x"}
-    for name, content in uploads.items():
-        (inbox / name).write_bytes(content)
-        runner.start(spark, job).awaitTermination()
+    (inbox / "é 1.csv").write_bytes(samples.csv_bytes(samples.frames(1, 9)))
+    runner.start(spark, job).awaitTermination()
+    live = runner.start(spark, job, every="100 milliseconds")
+    try:
+        (tmp_path / "2.txt").write_bytes(b"x")
+        (tmp_path / "2.txt").rename(inbox / "2.txt")
+        deadline = time.monotonic() + 60
+        while Store(spark, output).notes["batch"] == 0 and time.monotonic() < deadline:
+            live.processAllAvailable()
+    finally:
+        live.stop()
     answers = Store(spark, output).read(intake.ANSWERS).select("path", "response_code")
     assert sorted(answers.collect()) == [("2.txt", 400), ("é 1.csv", 200)]
 
