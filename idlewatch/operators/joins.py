@@ -1,4 +1,4 @@
-"""Inner joins with a lookup table, on keys of which one may own a large part of all rows.
+"""Joins with a lookup table, on keys of which one may own a large part of all rows.
 
 ``lookup`` has one row per key. A hot key's rows are spread over tasks by the value of ``spread``.
 """
@@ -7,11 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from idlewatch.operators.blocks import block_number
 from idlewatch.session import materialize, shuffle_width
 
-# The most values, rows times columns, that a lookup table may have to be broadcast.
+# The most values that a lookup table may have to be broadcast. A value is about eight bytes.
 BROADCAST_VALUES = 2_000_000
 # A key is hot if it has more rows than this and is among that many of the largest keys.
 HOT_KEY_ROWS = 10_000
@@ -33,13 +34,27 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Colu
     return salted.join(copies.hint("shuffle_hash"), [*key, "salt"]).drop("salt")
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Column) -> DataFrame:
-    """Count ``lookup`` and broadcast it if it proves small; otherwise salt only the hot keys.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a materialised table, texts and arrays included, against the broadcast limit."""
+    values = sum(_values(field) for field in table.schema)
+    return (table.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_VALUES
 
-    Both sides should be materialised, and the columns of ``lookup`` must be scalars.
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Materialise one side of a join without hot keys, and broadcast it if it proves small."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Measure ``lookup`` and broadcast it if it proves small; otherwise salt only the hot keys.
+
+    Both sides should be materialised. ``how`` is "inner" or one of the left joins.
     """
-    if lookup.count() * len(lookup.columns) <= BROADCAST_VALUES:
-        return rows.join(F.broadcast(lookup), key)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
 
     sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("salts"))
     hot = materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS))
@@ -51,9 +66,18 @@ def sized_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread: Colum
 
     salted = with_salt(rows, F.pmod(F.xxhash64(spread), salts))
     copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("shuffle_hash"), [*key, "salt"]).drop("salt")
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
 def join_logs(frames: DataFrame, logs: DataFrame, join: Join = salted_join) -> DataFrame:
     """The frames of the given logs, each with its log's columns."""
     return join(frames, logs, ["log_id"], block_number())
+
+
+def _values(field: StructField) -> Column:
+    content = F.col(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        content = F.to_json(content)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(1)
+    return 1 + F.coalesce(F.ceil(F.octet_length(content) / 8), F.lit(0))

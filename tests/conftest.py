@@ -9,12 +9,14 @@ from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any job that lets the zone touch a scanner's clock.
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -25,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
