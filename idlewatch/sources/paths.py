@@ -1,5 +1,7 @@
 """Small questions to whichever file system Spark itself would use for a path."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as the URI under which pyarrow finds it inside a task."""
+    return quote(qualified(spark, path).replace("s3a://", "s3://"), safe="/:@")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a model's parameters."""
     system, location = _resolve(spark, path)

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -66,7 +65,7 @@ def write_named_files(lines: DataFrame, folder: str, header: str | None = None)
     hidden file and then renames it, so a retried task or a rerun replaces a file as a whole.
     """
     spark = lines.sparkSession
-    location = quote(paths.qualified(spark, folder).replace("s3a://", "s3://"), safe="/:@")
+    location = paths.task_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(location)
