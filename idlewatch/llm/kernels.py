@@ -27,6 +27,12 @@ class Ragged:
         """Cut ``values`` into rows of the given sizes."""
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def from_arrow(cls, hashes: pa.ChunkedArray) -> Self:
+        """The inverse of ``to_arrow`` for lists of hashes."""
+        values = pc.list_flatten(hashes).to_numpy().view(np.uint64)
+        return cls.of(values, pc.list_value_length(hashes).to_numpy())
+
     @property
     def sizes(self) -> np.ndarray:
         """The length of each row."""
@@ -43,6 +49,10 @@ class Ragged:
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.offsets[row] : self.offsets[row + 1]]
 
+    def sums(self) -> np.ndarray:
+        """The sum of each row; for hashes, modulo 2^64."""
+        return np.diff(np.cumulative_sum(self.values, include_initial=True)[self.offsets])
+
     def distinct(self) -> Self:
         """Each row as a sorted set."""
         values, rows = self.values.copy(), self.rows
@@ -51,6 +61,18 @@ class Ragged:
         first = changes(values) | changes(rows)
         return self.of(values[first], np.bincount(rows[first], minlength=len(self)))
 
+    def shingles(self, width: int) -> Self:
+        """For rows of word hashes, the set of each one's runs of ``width`` words, hashed.
+
+        A row with fewer words has one shingle, of all of them; an empty row has none.
+        """
+        sizes, gaps = self.sizes, (width - 1) * np.arange(len(self) + 1)
+        spaced = np.zeros(len(self.values) + gaps[-1], np.uint64)
+        spaced[np.arange(len(self.values)) + np.repeat(gaps[:-1], sizes)] = self.values
+        counts = np.maximum(sizes - width + 1, sizes > 0)
+        _, positions = expand((self.offsets + gaps)[:-1], counts)
+        return self.of(window_hashes(spaced, width)[positions], counts).distinct()
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as an Arrow list column. Spark has no unsigned type, so hashes turn signed."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values

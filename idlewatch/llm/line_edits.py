@@ -7,18 +7,14 @@ those decisions in one join, and are never exploded into a shuffle or put togeth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.text import let, lines
+from idlewatch.llm.text import document_key, let, lines
 from idlewatch.operators.joins import broadcast_if_small
 
 
 def line_rows(docs: DataFrame, **columns: Column) -> DataFrame:
-    """One row per line: ``document``, the given columns, ``position`` from 0 and ``line``.
-
-    ``document`` tells rows apart by id and text, so a repeated row is the same document, while
-    rows that share an id, or have none, keep their own lines.
-    """
+    """One row per line: the ``document`` key, the given columns, ``position`` and ``line``."""
     keyed = docs.select(
-        _document().alias("document"), "text", *(c.alias(name) for name, c in columns.items())
+        document_key().alias("document"), "text", *(c.alias(name) for name, c in columns.items())
     )
     return keyed.select("document", *columns, F.posexplode(lines("text")).alias("position", "line"))
 
@@ -33,7 +29,7 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     edits = broadcast_if_small(
         removed.groupBy("document").agg(F.sort_array(F.collect_set(line)).alias("removed_lines"))
     )
-    joined = docs.drop("removed_lines").join(edits, _document() == edits["document"], "left")
+    joined = docs.drop("removed_lines").join(edits, document_key() == edits["document"], "left")
     cuts = F.col("removed_lines")
 
     def rest(all_lines: Column) -> Column:
@@ -46,7 +42,3 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
             "removed_lines": F.coalesce(cuts, F.array()),
         }
     )
-
-
-def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("version"))
