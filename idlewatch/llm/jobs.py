@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.llm import language, line_dedup, packing, quality, sharding, tokens
+from idlewatch.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    tokens,
+    toxicity,
+    warc,
+)
 from idlewatch.llm.tables import read_table
 from idlewatch.llm.text import lines, or_empty, words
 from idlewatch.session import output_folder
@@ -39,6 +50,46 @@ def token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
 
 
+def deduplicated_archives(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive the pages in ``output`` with each payload once, and list what the archives hold."""
+    archives = warc.write_archives(read_table(spark, source, "pages"), output_folder(spark, output))
+    records = warc.resolve_revisits(warc.read_archives(archives))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, with the closest match of each."""
+    flagged = decontamination.flag_contaminated(
+        read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    )
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("item_ids"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return near_duplicates.group_near_duplicates(read_table(spark, source, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn from the labels of four fifths of the documents, and score each for toxicity."""
+    docs = read_table(spark, source, "documents")
+    held_out = _fold(5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def line_deduplication(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Remove the lines that ten documents share, and give a digest of what each one keeps.
 
