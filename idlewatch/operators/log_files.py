@@ -16,7 +16,7 @@ from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks, quality
 from idlewatch.operators.feed import typed_sensors
 from idlewatch.operators.fleet import Fleet
-from idlewatch.operators.joins import join_logs
+from idlewatch.operators.joins import broadcast_if_small, join_logs
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, SENSORS
 from idlewatch.session import materialize, shuffle_width
@@ -88,25 +88,30 @@ def latest_per_path(deliveries: DataFrame) -> DataFrame:
 def current_files(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each CSV file. The choice is made without moving any content."""
     logs = deliveries.where(is_csv())
-    return with_ids(logs, latest_per_path(logs.drop("content")))
+    facts = logs.select("file_id", "path", "received_at")
+    superseded = facts.join(latest_per_path(facts), "file_id", "left_anti")
+    return with_ids(logs, superseded, "left_anti")
 
 
-def with_ids(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The deliveries whose ``file_id`` is in ``wanted``, spread evenly for parsing."""
-    spread = deliveries.repartition(shuffle_width(deliveries.sparkSession), "file_id")
-    return spread.join(wanted.select("file_id"), "file_id", "left_semi")
+def with_ids(deliveries: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The deliveries whose ``file_id`` is, or is not, among ``ids``, spread evenly for parsing."""
+    chosen = deliveries.join(broadcast_if_small(ids.select("file_id")), "file_id", how)
+    return chosen.repartition(shuffle_width(deliveries.sparkSession), "file_id")
 
 
 def split_files(deliveries: DataFrame) -> DataFrame:
     """Each file's ``encoding``, ``header`` fields and ``records``, the header being the first.
 
-    A file that is ``malformed`` or ``empty`` has that ``defect`` and neither header nor records.
+    A file that is ``unreadable``, ``malformed`` or ``empty`` has that ``defect``, and neither
+    header nor records.
     """
     content, text, header = F.col("content"), F.col("text"), F.col("header")
     width = F.coalesce(F.array_size(header), F.lit(1))
     last_record = F.try_element_at("records", F.lit(-1))
     is_malformed = ~csv_text.is_well_formed(last_record, width)
     defect = F.when(is_malformed, "malformed").when(header.isNull(), "empty")
+    if "unreadable" in deliveries.columns:
+        defect = F.when(F.col("unreadable"), "unreadable").otherwise(defect)
     return (
         deliveries.withColumn("encoding", csv_text.encoding_of(content))
         .withColumn("text", csv_text.decode(content, F.col("encoding")))

@@ -11,6 +11,9 @@ from idlewatch.session import materialize
 
 # The most distinct values that are left to Spark's ``percentile``, which ranks them in one task.
 IN_MEMORY_VALUES = 1_000_000
+# A group of up to this many rows is simply sorted in memory, if the larger ones are few enough to name.
+SMALL_GROUP_ROWS = 50_000
+MAX_LARGE_GROUPS = 10_000
 _SKETCH_ERROR = 0.0005
 
 
@@ -64,14 +67,40 @@ def describe(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
     )
 
 
-def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[float]) -> list[float]:
-    """The given quantiles of a non-empty column without nulls, without sorting all of it.
+def describe_columns(
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    quantiles: Mapping[str, float],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """``describe`` per ``key`` and ``column``, where most groups are small; the key is never null.
 
-    A sketch first finds a narrow bracket around each quantile. Moving every other value to the
-    edge of a bracket keeps the order, and so the result, but leaves few distinct values to rank.
+    Only the large groups go through sorted slices. They are found by counting ``sized_by``, a table
+    with at least as many rows per key that is cheaper to read.
     """
+    sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
+    found = sizes.where(F.col("count") > SMALL_GROUP_ROWS).take(MAX_LARGE_GROUPS + 1)
+    is_large = F.col(key).isin([row[key] for row in found]) | F.lit(len(found) > MAX_LARGE_GROUPS)
+    small = _describe_in_memory(rows.where(~is_large), key, columns, quantiles)
+    if not found:
+        return small
+    values = rows.where(is_large).unpivot(key, list(columns), "column", "value")
+    return small.unionByName(describe(values, [key, "column"], quantiles))
+
+
+def exact_quantiles(
+    rows: DataFrame, column: str, quantiles: Sequence[float], size: int | None = None
+) -> list[float]:
+    """The given quantiles of a non-empty column without nulls; its ``size`` may be known already.
+
+    In a long column, a sketch first finds a narrow bracket around each quantile. Moving every other
+    value to the edge of a bracket keeps the order, and so the result, but leaves few to rank.
+    """
+    if size is not None and size <= IN_MEMORY_VALUES:
+        return rows.agg(F.percentile(column, list(quantiles))).first()[0]
     values = materialize(rows.select(F.col(column).alias("value")))
-    size = values.count()
+    size = size or values.count()
     margin = 2 * _SKETCH_ERROR + 2 / size
     levels = [min(max(q + side, 0.0), 1.0) for q in sorted(quantiles) for side in (-margin, margin)]
     edges, value = values.approxQuantile("value", levels, _SKETCH_ERROR), F.col("value")
@@ -83,3 +112,32 @@ def exact_quantiles(rows: DataFrame, column: str, quantiles: Sequence[float]) ->
         return squeezed.agg(F.percentile("value", list(quantiles))).first()[0]
     named = {f"q{number}": quantile for number, quantile in enumerate(quantiles)}
     return list(describe(squeezed, [], named).select(*named).first())
+
+
+def _describe_in_memory(
+    rows: DataFrame, key: str, columns: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    def interpolated(quantile: float) -> str:
+        position = f"{quantile!r}D * (readings - 1)"
+        low, high = (f"get(sorted, int({side}({position})))" for side in ("floor", "ceil"))
+        return f"least({low} + ({high} - {low}) * ({position} % 1), {high})"
+
+    def mean_of(term: str) -> str:
+        return f"try_divide(reduce(sorted, 0D, (total, x) -> total + {term}), readings)"
+
+    lists = (F.expr(f"sort_array(collect_list({name})) AS {name}") for name in columns)
+    return (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("entries"), *lists)
+        .unpivot([key, "entries"], list(columns), "column", "sorted")
+        .selectExpr("*", "bigint(size(sorted)) AS readings")
+        .selectExpr("*", "array_min(sorted) AS min_value", "array_max(sorted) AS max_value")
+        .selectExpr("*", f"if(min_value = max_value, min_value, {mean_of('x')}) AS mean")
+        .selectExpr(
+            *(key, "column", "entries", "readings", "mean"),
+            f"sqrt({mean_of('(x - mean) * (x - mean)')}) AS std",
+            "min_value",
+            *(f"{interpolated(quantile)} AS {name}" for name, quantile in quantiles.items()),
+            "max_value",
+        )
+    )

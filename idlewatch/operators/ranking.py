@@ -16,10 +16,17 @@ _SLICES_PER_CORE = 4
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every map task before it shuffles, so a huge group does no harm.
+    The limit is first applied to each map task's share of a group, so a huge group does no harm.
+    Spark does that itself for a small ``k``; for a larger one it takes a window of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def first(part: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return part.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("share", F.spark_partition_id()), *keys, "share").drop("share")
+    return first(rows, *keys)
 
 
 def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -12,7 +12,7 @@ from idlewatch.functions import clock, sentences, signs
 from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks
 from idlewatch.operators.fleet import Fleet
-from idlewatch.operators.percentiles import describe
+from idlewatch.operators.percentiles import describe_columns
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import RICH_SENSORS
 
@@ -46,9 +46,9 @@ def sampling_rates(frames: DataFrame) -> DataFrame:
     """
     micros = frames.withColumn("micros", clock.to_micros(F.col("ts")))
     step = F.col("micros") - F.lag("micros").over(blocks.block_window())
-    steps = blocks.with_history(micros, ["micros"], 1, {"value": step})
+    steps = blocks.with_history(micros, ["micros"], 1, {"step": step})
     return (
-        describe(steps, ["log_id"], {"median": 0.5})
+        describe_columns(steps, "log_id", ["step"], {"median": 0.5}, sized_by=frames)
         .selectExpr("log_id", "entries AS frames", "median")
         .selectExpr(
             "log_id",

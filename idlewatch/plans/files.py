@@ -15,7 +15,7 @@ from idlewatch.operators.log_files import FileLoad
 from idlewatch.sensors import FEATURES, SENSORS
 from idlewatch.session import materialize, output_folder, run_together
 from idlewatch.sources import sinks
-from idlewatch.sources.logs import read_deliveries
+from idlewatch.sources.logs import read_current_files
 
 _CSV_OPTIONS = {
     "escape": '"',
@@ -29,12 +29,12 @@ def read_log_files(spark: SparkSession, source: str) -> DataFrame:
 
     Record 0 is the header. Malformed and empty files give no rows.
     """
-    return log_files.text_records(_current(spark, source))
+    return log_files.text_records(read_current_files(spark, source))
 
 
 def header_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """Count the files that have each header, to find absent, misspelt and unknown columns."""
-    return log_files.header_usage(_current(spark, source))
+    return log_files.header_usage(read_current_files(spark, source))
 
 
 def validate_log_files(
@@ -47,7 +47,7 @@ def validate_log_files(
 
     Writes ``status`` and ``quarantine``, which holds the rejected files with their reason.
     """
-    output, load = output_folder(spark, output), FileLoad.of(_current(spark, source), min_coverage)
+    output, load = output_folder(spark, output), _load(spark, source, min_coverage)
     return sinks.write_tables(output, status=load.statuses(), quarantine=load.quarantine())[0]
 
 
@@ -61,7 +61,7 @@ def load_log_files(
 
     Writes ``frames``, with unknown columns kept as text in ``extras``, ``logs`` and ``quarantine``.
     """
-    output, load = output_folder(spark, output), FileLoad.of(_current(spark, source), min_coverage)
+    output, load = output_folder(spark, output), _load(spark, source, min_coverage)
     frames, _, _ = sinks.write_tables(
         output,
         frames=load.accepted_frames().selectExpr("path", "frame_idx", *SENSORS, "extras"),
@@ -82,14 +82,13 @@ def export_log_features(
     """Derive the features of every accepted file.
 
     Unless ``write`` is off, writes ``features/<path>_features.csv`` per log, and ``rejected``.
+    The file that an earlier run wrote for a log that is now rejected is left with only its header.
     """
-    load = FileLoad.of(_current(spark, source))
+    load = _load(spark, source)
     enriched = _enrich(load, FeatureSettings(window, span))
     if write:
-        output, enriched = output_folder(spark, output), materialize(enriched)
-        run_together(
-            spark, partial(_write_features, enriched, output), partial(_report, load, output)
-        )
+        enriched = materialize(enriched)
+        _write_features(load, enriched, output_folder(spark, output))
     return enriched
 
 
@@ -101,15 +100,17 @@ def detect_log_files(
     Writes ``decisions`` as JSON with the reasons in words, ``rejected`` and, unless turned off,
     each accepted log's features.
     """
-    output, load = output_folder(spark, output), FileLoad.of(_current(spark, source))
+    output, load = output_folder(spark, output), _load(spark, source)
     decisions = rules.decide(load.assessed, "path")
-    writes = [
-        partial(sinks.write_json, rules.decision_records(decisions), output, "decisions"),
-        partial(_report, load, output),
-    ]
-    if write_features:
-        writes.append(lambda: _write_features(_enrich(load, features.DEFAULTS), output))
-    run_together(spark, *writes)
+
+    def write_files() -> None:
+        if write_features:
+            _write_features(load, _enrich(load, features.DEFAULTS), output)
+        else:
+            sinks.write_json(load.rejections(), output, "rejected")
+
+    records = rules.decision_records(decisions)
+    run_together(spark, partial(sinks.write_json, records, output, "decisions"), write_files)
     return decisions
 
 
@@ -118,10 +119,10 @@ def profile_log_files(spark: SparkSession, source: str, output: str | None = Non
 
     Writes ``rejected`` and, beside those of earlier runs, ``profiles/<path>_<UTC time>.json``.
     """
-    output, load = output_folder(spark, output), FileLoad.of(_current(spark, source))
+    output, load = output_folder(spark, output), _load(spark, source)
     files = load.accepted.select("log_id", "path", "frames", "trouble_fraction")
     profiles = materialize(
-        profiling.sensor_statistics(load.fleet.frames, ["log_id"])
+        profiling.sensor_statistics(load.fleet.frames, "log_id")
         .join(files.hint("shuffle_hash"), "log_id")
         .selectExpr(
             "path",
@@ -134,11 +135,11 @@ def profile_log_files(spark: SparkSession, source: str, output: str | None = Non
         )
     )
     stamp = sinks.run_stamp()
+    suffix = f"_{stamp}.json"
     documents = profiling.profile_documents(profiles, stamp).select(
-        _named(f"_{stamp}.json"), F.lit(0).alias("line_no"), F.col("document").alias("line")
+        _named(suffix), F.lit(0).alias("line_no"), F.col("document").alias("line")
     )
-    write_profiles = partial(sinks.write_named_files, documents, f"{output}/profiles")
-    run_together(spark, write_profiles, partial(_report, load, output))
+    _report(load, sinks.write_named_files(documents, f"{output}/profiles"), suffix, output)
     return profiles
 
 
@@ -167,13 +168,13 @@ def run_verification(spark: SparkSession, source: str, output: str | None = None
     return outcomes.groupBy(folder, "outcome").agg(F.count("*").alias("files"))
 
 
-def _current(spark: SparkSession, source: str) -> DataFrame:
-    return log_files.current_files(read_deliveries(spark, source))
+def _load(spark: SparkSession, source: str, min_coverage: float = limits.MIN_COVERAGE) -> FileLoad:
+    return FileLoad.of(read_current_files(spark, source), min_coverage)
 
 
 def _load_folders(spark: SparkSession, source: str, *folders: str) -> FileLoad:
     inside = " OR ".join(f"startswith(path, '{folder}')" for folder in folders)
-    return FileLoad.of(log_files.current_files(read_deliveries(spark, source).where(inside)))
+    return FileLoad.of(read_current_files(spark, source).where(inside))
 
 
 def _enrich(load: FileLoad, settings: FeatureSettings) -> DataFrame:
@@ -187,18 +188,24 @@ def _named(suffix: str) -> Column:
     return F.regexp_replace("path", r"\.csv\z", suffix).alias("name")
 
 
-def _write_features(enriched: DataFrame, output: str) -> None:
-    header = ",".join(enriched.drop("path").columns)
+def _write_features(load: FileLoad, enriched: DataFrame, output: str) -> None:
+    header, suffix = ",".join(enriched.drop("path").columns), "_features.csv"
     lines = enriched.select(
-        _named("_features.csv"),
+        _named(suffix),
         F.col("frame_idx").alias("line_no"),
         F.to_csv(F.expr(f"struct({header})"), _CSV_OPTIONS).alias("line"),
-    )
-    sinks.write_named_files(lines, f"{output}/features", header)
+    ).unionByName(load.rejections().select(_named(suffix)), allowMissingColumns=True)
+    _report(load, sinks.write_named_files(lines, f"{output}/features", header), suffix, output)
 
 
-def _report(load: FileLoad, output: str) -> None:
-    sinks.write_json(load.rejections(), output, "rejected")
+def _report(load: FileLoad, unwritten: DataFrame, suffix: str, output: str) -> None:
+    """List the rejected files, and the accepted ones whose own file could not be written."""
+    blocked = (
+        load.accepted.select("*", _named(suffix))
+        .join(unwritten, "name")
+        .selectExpr("log_id AS file_id", "path", "'output_blocked' AS reason", "bad_sensors")
+    )
+    sinks.write_json(load.rejections().unionByName(blocked), output, "rejected")
 
 
 def _reference_report(load: FileLoad) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch import limits
-from idlewatch.operators import profiling, quality
+from idlewatch.operators import drift, profiling, quality
 from idlewatch.operators.fleet import distinct_frames
 from idlewatch.operators.joins import join_logs
 from idlewatch.sensors import FRAME_KEY, NUMERIC_SENSORS, SENSORS
@@ -54,8 +54,9 @@ def sensor_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def log_sensor_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise every numeric sensor of every log, with exact percentiles."""
-    frames = distinct_frames(read_received_frames(spark, source))
-    return profiling.sensor_statistics(frames, ["log_id"]).drop("entries")
+    received = read_received_frames(spark, source)
+    statistics = profiling.sensor_statistics(distinct_frames(received), "log_id", received)
+    return statistics.drop("entries")
 
 
 def fleet_sensor_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -78,6 +79,20 @@ def approx_sensor_percentiles(
     return profiling.sketched_percentiles(frames, percents, rank_error)
 
 
+def monitor_sensor_drift(spark: SparkSession, source: str, bins: int = 10) -> DataFrame:
+    """Measure week by week how far each sensor departs from the training logs' readings.
+
+    The other accepted logs are monitored, in the bins between the baseline's deciles. A growing
+    ``psi`` or ``kl_divergence`` shows that the models need a new fit.
+    """
+    fleet = read_fleet(spark, source)
+    accepted = quality.assess(fleet).where(quality.is_accepted())
+    roles = accepted.select("log_id", quality.is_training_log().alias("is_baseline"))
+    readings = fleet.frames.selectExpr(*FRAME_KEY, "received_at", *NUMERIC_SENSORS)
+    frames = materialize(join_logs(readings, roles))
+    return drift.weekly_drift(frames.where("NOT is_baseline"), frames.where("is_baseline"), bins)
+
+
 def sensor_histograms(spark: SparkSession, source: str, bins: int = 30) -> DataFrame:
     """Count each log's fuel trim and probe voltage in equal bins, the empty ones included."""
     return profiling.histograms(distinct_frames(read_received_frames(spark, source)), bins=bins)

@@ -1,18 +1,20 @@
 """Open a source of scanner logs, be it a folder of tables or a folder of CSV files."""
 
-from datetime import UTC, datetime
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from idlewatch.functions import clock
 from idlewatch.operators import log_files
 from idlewatch.operators.fleet import Fleet, finite_readings
-from idlewatch.sources import paths
+from idlewatch.sources.folders import read_folder, stream_folder
 from idlewatch.sources.tables import has_table, read_table
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+__all__ = [
+    "read_current_files",
+    "read_deliveries",
+    "read_fleet",
+    "read_folder",
+    "read_received_frames",
+    "stream_folder",
+]
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -22,12 +24,19 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     return read_folder(spark, source)
 
 
+def read_current_files(spark: SparkSession, source: str) -> DataFrame:
+    """The latest delivery of each CSV file. A folder holds no others."""
+    if has_table(spark, source, "scan_files"):
+        return log_files.current_files(read_table(spark, source, "scan_files"))
+    return read_folder(spark, source)
+
+
 def read_fleet(spark: SparkSession, source: str) -> Fleet:
     """Typed logs: the tables ``scan_logs`` and ``sensor_frames``, else the parsed files."""
     if has_table(spark, source, "sensor_frames"):
         logs, frames = (read_table(spark, source, name) for name in ("scan_logs", "sensor_frames"))
         return Fleet.of(logs, frames)
-    return log_files.parse_fleet(log_files.current_files(read_deliveries(spark, source)))
+    return log_files.parse_fleet(read_current_files(spark, source))
 
 
 def read_received_frames(spark: SparkSession, source: str) -> DataFrame:
@@ -35,56 +44,3 @@ def read_received_frames(spark: SparkSession, source: str) -> DataFrame:
     if has_table(spark, source, "sensor_frames"):
         return finite_readings(read_table(spark, source, "sensor_frames"))
     return read_fleet(spark, source).received
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in and below a folder, or a single one, in the form of ``scan_files``.
-
-    Paths are relative to the folder, so ``references/`` and ``faults/`` name the collections.
-    """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    return _as_deliveries(files.unionByName(_zero_byte_files(files)), folder)
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear in a folder, whatever their extension, as a stream of deliveries.
-
-    Spark's file stream takes each name once and passes over files of zero bytes, so uploads should
-    be moved in when complete, each under a new name.
-    """
-    files = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema=_BINARY_FILE,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    return _as_deliveries(files, folder)
-
-
-def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but reads no row from them, and they too deserve a verdict."""
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    path = "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path"
-    return (
-        files.sparkSession.createDataFrame(listing)
-        .selectExpr(path, "0L AS length", "binary('') AS content")
-        .withColumn("modificationTime", F.lit(datetime.now(UTC)))
-        .join(files.select("path"), "path", "left_anti")
-    )
-
-
-def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
-    root = paths.qualified(files.sparkSession, folder).rstrip("/") + "/"
-    location = F.col("path")
-    path = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1))).otherwise(
-        F.substring_index(location, "/", -1)
-    )
-    return files.select(
-        F.xxhash64(path, "modificationTime", "length").alias("file_id"),
-        path.alias("path"),
-        clock.from_micros(F.unix_micros("modificationTime")).alias("received_at"),
-        "content",
-    )

@@ -26,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Plan joins as for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> str:
     if "TEST_DATA_DIR" not in os.environ:

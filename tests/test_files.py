@@ -9,7 +9,7 @@ import pytest
 
 from idlewatch.plans import files, replays, temporal, thresholds
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, NUMERIC_SENSORS
-from idlewatch.sources.sinks import dataset_path
+from idlewatch.sources.sinks import dataset_path, retired_versions
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, json_records, stored_table
 
@@ -236,6 +236,33 @@ def test_jobs_take_a_folder_of_csv_files(spark, csv_folder, tmp_path):
     assert len(stored_table(tmp_path / "out/reference_report")) == 2
 
 
+def test_every_file_in_a_folder_gets_a_status(spark, tmp_path, monkeypatch):
+    sound = samples.csv_bytes(samples.frames(1, 12))
+    names = ("_b.csv", ".d.csv", "_old/c.csv", "a/b/c/d/e.csv", "2026-03-09 18:48.csv", "x=1/[*].csv")
+    for name, content in (dict.fromkeys(names, sound) | {"huge.csv": sound * 2}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr("idlewatch.sources.folders.MAX_FILE_BYTES", len(sound))
+    statuses = files.validate_log_files(spark, str(tmp_path)).select("path", "status").collect()
+    assert sorted(statuses) == sorted([*((name, "ok") for name in names), ("huge.csv", "unreadable")])
+
+
+def test_no_path_stops_the_writer_and_no_stale_features_stay(spark, tmp_path):
+    sound, output = samples.csv_bytes(samples.frames(1, 12)), tmp_path / "out"
+    paths = ("u/a.csv", "u/a_features.csv/b.csv", "u/blocked.csv", "u/spoilt.csv")
+    rows = [samples.delivery(number, path, sound) for number, path in enumerate(paths)]
+    (output / "features/u/blocked_features.csv").mkdir(parents=True)
+    for run, more in enumerate(([], [samples.delivery(9, "u/spoilt.csv", b"", day=1)])):
+        source = samples.write_tables(tmp_path / f"tables {run}", scan_files=rows + more)
+        assert files.detect_log_files(spark, source, str(output)).count() == 4
+
+    written = {f.name: len(pd.read_csv(f)) for f in output.rglob("*_features.csv") if f.is_file()}
+    assert written == {"a_features.csv": 12, "b_features.csv": 12, "spoilt_features.csv": 0}
+    reasons = {record["path"]: record["reason"] for record in json_records(output / "rejected")}
+    assert reasons == {"u/blocked.csv": "output_blocked", "u/spoilt.csv": "empty"}
+    assert retired_versions(spark, str(output), "decisions") == [str(min(output.glob("decisions/*")))]
+
+
 def test_typed_log_jobs_take_a_folder_too(spark, csv_folder, tmp_path):
     thresholds.threshold_study(spark, str(csv_folder), str(tmp_path / "out"))
     (study,) = json_records(tmp_path / "out/study")

@@ -31,7 +31,8 @@ def final_plan(rows: DataFrame) -> str:
         "rolling_call_latency",
     ],
 )
-def test_no_window_sees_a_whole_group(spark, small_tables, name):
+def test_no_window_sees_a_whole_group(spark, small_tables, name, monkeypatch):
+    monkeypatch.setattr("idlewatch.operators.percentiles.SMALL_GROUP_ROWS", 100)
     plan = final_plan(jobs()[name](spark, small_tables))
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     limited_early = tuple(re.findall(r"WindowGroupLimit \[(.*?)\].*Partial", plan))
@@ -57,8 +58,13 @@ def test_the_rule_reads_only_the_sensors_it_needs(spark, small_tables):
     }
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_gets_a_local_scratch_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize(
+    "settings, expected",
+    [({}, "s3a://lake/scratch"), ({"spark.checkpoint.dir": "hdfs:///shared/"}, "hdfs:///shared")],
+)
+def test_scratch_space_is_always_shared_storage(settings, expected):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    conf = {"spark.sql.warehouse.dir": "s3a://lake/", **settings}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == expected
+    assert [folder.rstrip("/") for folder in chosen] == [expected]
