@@ -1,6 +1,7 @@
 """Backfills: a stored table run through a live or incremental job, in order of arrival.
 
 Each returns the table that the job has built at the end. How the input is cut changes nothing.
+Given the ``output`` of an earlier run, a job goes on from there, also if the table has grown.
 """
 
 from functools import partial
@@ -41,7 +42,8 @@ def stream_frame_features(
 ) -> DataFrame:
     """Derive features live, setting aside frames that arrive after a later one of their log."""
     job = partial(features.derive_live, logs=read_table(spark, source, "scan_logs"))
-    return _replay_frames(spark, source, output, job, batches).read(features.LIVE_FEATURES)
+    store = _replay_frames(spark, source, output, job, batches, in_order=True)
+    return store.read(features.LIVE_FEATURES)
 
 
 def stream_window_detection(
@@ -51,7 +53,7 @@ def stream_window_detection(
 
     Only frames that are received within a minute of their clock count.
     """
-    store = _replay_frames(spark, source, output, windows.judge_windows, batches)
+    store = _replay_frames(spark, source, output, windows.judge_windows, batches, in_order=True)
     return store.read(windows.WINDOWS)
 
 
@@ -59,9 +61,8 @@ def stream_sustained_alerts(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise one live alert per log once two of its time windows show the fault."""
-    store = _replay_frames(spark, source, output, windows.raise_alerts, batches)
-    windows.close_feed(store)
-    return store.read(windows.ALERTS)
+    store = _replay_frames(spark, source, output, windows.raise_alerts, batches, in_order=True)
+    return windows.alerts_so_far(store)
 
 
 def stream_rule_detection(
@@ -120,7 +121,12 @@ def incremental_features(
 
 
 def _replay_frames(
-    spark: SparkSession, source: str, output: str | None, job: Job, batches: int
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    job: Job,
+    batches: int,
+    in_order: bool = False,
 ) -> Store:
     frames = read_table(spark, source, "sensor_frames")
-    return replay(frames, output_folder(spark, output), job, batches)
+    return replay(frames, output_folder(spark, output), job, batches, in_order)

@@ -3,34 +3,43 @@
 A run writes only its changes, to ``<root>/<table>/<run>.<attempt>``, and then publishes a marker in
 ``<root>/_runs``. Readers ignore attempts without a marker, so a run that stops halfway leaves the
 tables as they were and can simply be repeated. One job writes to a store at a time.
+
+A keyed table is partitioned into buckets by the first column of its key, one per shuffle partition
+of the first run. A run reads and compacts only the buckets that it touches.
 """
 
+import bisect
 import itertools
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlewatch.operators.joins import salted_join
 from idlewatch.operators.ranking import top_k
-from idlewatch.session import run_together
+from idlewatch.session import run_together, shuffle_width
 from idlewatch.sources import paths
 
-# Every so many runs a keyed table is written out whole, which bounds what a reader has to merge.
-SNAPSHOT_EVERY = 32
+# So many parts of a bucket are merged into one, so many of those again, and so on. Both the parts
+# to read and the times that a row is rewritten thus grow with the logarithm of the runs.
+MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A run appends rows, upserts them if there is a ``key``, or ``replaces`` them all."""
+    """A run appends rows, upserts them if there is a ``key``, or ``replaces`` them all.
+
+    ``prune`` may drop rows that nobody will ask for again from those that are being compacted.
+    """
 
     name: str
     key: Sequence[str] = ()
     replaces: bool = False
+    prune: Callable[["Store", DataFrame], DataFrame] | None = None
 
 
 class Store:
@@ -38,10 +47,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._runs = paths.count_children(spark, f"{root}/_runs")
-        self._marker = {"notes": {}, "schemas": {}, "retries": {}}
+        self._runs = _first_failing(lambda run: paths.exists(spark, self._marker_path(run)))
+        self._marker = {"notes": {}, "buckets": shuffle_width(spark), "tables": {}}
         if self._runs:
-            self._marker = json.loads(paths.read_text(spark, f"{root}/_runs/{self._runs - 1:09}"))
+            self._marker = json.loads(paths.read_text(spark, self._marker_path(self._runs - 1)))
 
     @property
     def is_new(self) -> bool:
@@ -56,46 +65,97 @@ class Store:
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or their inner join with ``among``.
 
-        ``among`` has all or some of the key columns. It is applied before the runs are merged.
+        ``among`` has the first key column and perhaps more. It selects the buckets to read.
         """
-        latest = self._runs - 1
-        snapshot = latest - latest % SNAPSHOT_EVERY if table.key else 0
-        folders = [
-            self._folder(table, run, self._marker["retries"].get(str(run), 0))
-            for run in range(latest if table.replaces else snapshot, self._runs)
-        ]
-        schema = StructType.fromJson(self._marker["schemas"][table.name])
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        stored = self._marker["tables"][table.name]
+        parts = stored["parts"]
+        if among is not None:
+            touched = (f"bucket={n}" for (n,) in among.select(self._bucket(table)).distinct().collect())
+            parts = {bucket: parts[bucket] for bucket in touched if bucket in parts}
+        rows = self._scan(table, StructType.fromJson(stored["schema"]), parts)
         if among is not None:
             rows = _matching(rows, among.distinct(), table)
-        return (_newest(rows, table) if len(folders) > 1 else rows).drop("_run")
+        is_layered = any(len(folders) > 1 for folders in parts.values())
+        return (_newest(rows, table) if is_layered else rows).drop("_run")
 
     def commit(self, changes: Mapping[Table, DataFrame], **notes: object) -> None:
-        """Store a run's changes to every table of the job. Keys must be unique within a run."""
-        run, schemas, writes = self._runs, {}, []
-        attempt = next(
-            number
-            for number in itertools.count()
-            if not any(paths.exists(self.spark, self._folder(t, run, number)) for t in changes)
+        """Store a run's changes to the tables of the job. Keys must be unique within a run."""
+        folder = next(
+            name
+            for name in (f"{self._runs:09}.{attempt}" for attempt in itertools.count())
+            if not any(paths.exists(self.spark, f"{self.root}/{t.name}/{name}") for t in changes)
         )
-        for table, changed in changes.items():
-            rows = changed.withColumn("_run", F.lit(run))
-            if table.key and run and run % SNAPSHOT_EVERY == 0:
-                earlier = self.read(table).withColumn("_run", F.lit(run - 1))
-                rows = _newest(rows.unionByName(earlier), table)
-            schemas[table.name] = rows.schema.jsonValue()
-            writes.append(partial(rows.write.parquet, self._folder(table, run, attempt)))
-        run_together(self.spark, *writes)
-
-        retries = self._marker["retries"] | ({str(run): attempt} if attempt else {})
-        marker = {"notes": self.notes | notes, "schemas": schemas, "retries": retries}
-        draft = f"{self.root}/_drafts/{run:09}.{attempt}"
+        updates = (partial(self._update, table, rows, folder) for table, rows in changes.items())
+        updated = zip((table.name for table in changes), run_together(self.spark, *updates))
+        marker = self._marker | {
+            "notes": self.notes | notes,
+            "tables": self._marker["tables"] | dict(updated),
+        }
+        draft = f"{self.root}/_drafts/{folder}"
         paths.write_text(self.spark, draft, json.dumps(marker))
-        paths.publish(self.spark, draft, f"{self.root}/_runs/{run:09}")
-        self._runs, self._marker = run + 1, marker
-
-    def _folder(self, table: Table, run: int, attempt: int) -> str:
-        return f"{self.root}/{table.name}/{run:09}.{attempt}"
+        paths.publish(self.spark, draft, self._marker_path(self._runs))
+        self._runs, self._marker = self._runs + 1, marker
+
+    def retired(self, table: Table) -> list[str]:
+        """The folders of finished runs that the table no longer needs, for a retention job."""
+        in_use = set().union(*self._marker["tables"][table.name]["parts"].values())
+        folders = paths.children(self.spark, f"{self.root}/{table.name}")
+        unused = (name for name in folders if name not in in_use and name < f"{self._runs:09}")
+        return [f"{self.root}/{table.name}/{name}" for name in unused]
+
+    def _update(self, table: Table, changed: DataFrame, folder: str) -> dict:
+        """Write one table's changes, compact the buckets that are due, and describe the result."""
+        before = {} if table.replaces else self._marker["tables"].get(table.name, {})
+        parts, writes = dict(before.get("parts", {})), dict(before.get("writes", {}))
+        rows = changed.withColumn("_run", F.lit(self._runs))
+        touched = self._write(table, rows, folder)
+        due = {
+            bucket: parts[bucket][-count:]
+            for bucket in touched
+            if (count := _parts_to_merge(writes.get(bucket, 0))) > 1
+        }
+        if due:
+            merged = _newest(self._scan(table, rows.schema, due), table)
+            self._write(table, table.prune(self, merged) if table.prune else merged, f"{folder}.m")
+            parts |= {b: [*parts[b][: -len(due[b])], f"{folder}.m"] for b in due}
+        for bucket in touched:
+            parts[bucket] = [*parts.get(bucket, []), folder]
+            writes[bucket] = writes.get(bucket, 0) + 1
+        return {"schema": rows.schema.jsonValue(), "parts": parts, "writes": writes}
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a new folder, and name the buckets that got some."""
+        path = f"{self.root}/{table.name}/{folder}"
+        if not table.key:
+            rows.write.parquet(path)
+            return [""]
+        bucketed = rows.withColumn("bucket", self._bucket(table)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(path)
+        return [name for name in paths.children(self.spark, path) if name.startswith("bucket=")]
+
+    def _scan(self, table: Table, schema: StructType, parts: Mapping[str, Iterable]) -> DataFrame:
+        base = f"{self.root}/{table.name}"
+        folders = [f"{base}/{folder}/{bucket}" for bucket in parts for folder in parts[bucket]]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.xxhash64(F.col(table.key[0]).cast("string")), self._marker["buckets"])
+
+    def _marker_path(self, run: int) -> str:
+        return f"{self.root}/_runs/{run:09}"
+
+
+def _first_failing(holds: Callable[[int], bool]) -> int:
+    """Count the markers, which are numbered without gaps, without listing them."""
+    limit = next(2**bits - 1 for bits in itertools.count() if not holds(2**bits - 1))
+    return bisect.bisect_left(range(limit), True, lo=limit // 2, key=lambda n: not holds(n))
+
+
+def _parts_to_merge(writes: int) -> int:
+    """How many of a bucket's newest parts fall due after so many writes, as in a counter's carry."""
+    if not writes or writes % MERGE_EVERY:
+        return 1
+    return MERGE_EVERY - 1 + _parts_to_merge(writes // MERGE_EVERY)
 
 
 def _matching(rows: DataFrame, among: DataFrame, table: Table) -> DataFrame:

@@ -18,7 +18,7 @@ CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME))
 FILE_STATUS = Table("status", key=("path",))
 DONE_DELIVERIES = Table("deliveries", key=("file_id",))
 FEATURE_ROWS = Table("features", key=FRAME_KEY)
-_FILE_FRAMES = Table("frames")
+_FILE_FRAMES = Table("frames", prune=lambda store, rows: _of_current_files(store, rows).drop("path"))
 _BLOCKS = Table("blocks", key=tuple(blocks.BLOCK_KEY))
 
 
@@ -38,12 +38,13 @@ def merge_messages(store: Store, messages: DataFrame) -> None:
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Parse the deliveries that are neither done nor superseded, and record all as done."""
     facts = ["file_id", "path", "received_at"]
-    fresh = deliveries.select(*facts)
+    fresh = offered = materialize(deliveries.select(*facts))
     if not store.is_new:
-        fresh = fresh.join(store.read(DONE_DELIVERIES), "file_id", "left_anti")
+        done = store.read(DONE_DELIVERIES, among=offered.select("file_id"))
+        fresh = fresh.join(done, "file_id", "left_anti")
     rivals = fresh.where(log_files.is_csv()).withColumn("is_fresh", F.lit(True))
     if not store.is_new:
-        standing = store.read(FILE_STATUS, among=deliveries.select("path")).select(*facts)
+        standing = store.read(FILE_STATUS, among=offered.select("path")).select(*facts)
         rivals = rivals.unionByName(standing, allowMissingColumns=True)
     winners = materialize(log_files.latest_per_path(rivals).where("is_fresh").select(*facts))
 
@@ -58,10 +59,9 @@ def loaded_frames(store: Store) -> DataFrame:
     """The frames of each path's current delivery.
 
     The status table decides which stored frames are visible, so a new delivery replaces a path's
-    frames as a whole without rewriting any.
+    frames as a whole without rewriting any. The others are dropped when their part is compacted.
     """
-    current = store.read(FILE_STATUS).where(quality.is_accepted()).select("file_id", "path")
-    frames = salted_join(store.read(_FILE_FRAMES), current, ["file_id"], blocks.block_number())
+    frames = _of_current_files(store, store.read(_FILE_FRAMES))
     return frames.select("path", "frame_idx", "file_id", *SENSORS)
 
 
@@ -100,6 +100,11 @@ def update_features(
     )
 
 
+def _of_current_files(store: Store, frames: DataFrame) -> DataFrame:
+    current = store.read(FILE_STATUS).where(quality.is_accepted()).select("file_id", "path")
+    return salted_join(frames, current, ["file_id"], blocks.block_number())
+
+
 def _unseen(store: Store, packed: DataFrame) -> DataFrame:
     """The blocks without the frames that the store already has."""
     if store.is_new:

@@ -12,7 +12,7 @@ from idlewatch.streaming.repeats import once_per_id
 from idlewatch.streaming.runner import checkpointed, into_store
 
 TYPED_MESSAGES = "typed_messages"
-ANSWERS = Table("answers")
+ANSWERS = Table("answers", key=("file_id",))
 
 
 def clean_feed(messages: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:
@@ -27,7 +27,9 @@ def clean_feed(messages: DataFrame, folder: str, horizon: str | None = None) ->
 
 def answer_uploads(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Append an answer for every delivered file, each judged on its own."""
-    return into_store(deliveries, folder, lambda batch, _: {ANSWERS: upload_answers(batch)})
+    return into_store(
+        deliveries, folder, lambda batch, _: {ANSWERS: upload_answers(batch)}, repeatable=True
+    )
 
 
 def upload_answers(deliveries: DataFrame) -> DataFrame:

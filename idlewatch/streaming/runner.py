@@ -1,5 +1,6 @@
 """Start streaming jobs, and replay a stored table through one."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idlewatch.functions import clock
-from idlewatch.session import materialize
+from idlewatch.session import materialize, shuffle_width
 from idlewatch.sources import paths
 from idlewatch.sources.sinks import run_stamp
 from idlewatch.sources.store import Store, Table
@@ -33,17 +34,27 @@ STREAM_SETTINGS = {
 
 _STARTING = threading.Lock()
 
+logger = logging.getLogger(__name__)
+
 
 def into_store(
-    stream: DataFrame, folder: str, changes: Callable[[DataFrame, Store], Changes]
+    stream: DataFrame,
+    folder: str,
+    changes: Callable[[DataFrame, Store], Changes],
+    repeatable: bool = False,
 ) -> DataStreamWriter:
-    """A writer that commits each batch's ``changes`` to the store in ``folder`` exactly once."""
+    """A writer that commits each batch's ``changes`` to the store in ``folder`` exactly once.
+
+    Changes that are ``repeatable`` do no harm the second time. They are committed again after a
+    restart, which suits a source that may then put more rows into the same batch.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed, or the stream's state falls behind.
         rows = materialize(batch)
         store = Store(batch.sparkSession, folder)
-        if store.notes.get("batch") != batch_id:
+        is_stored = store.notes.get("batch") == batch_id and not repeatable
+        if store.is_new or not (is_stored or rows.isEmpty()):
             store.commit(changes(rows, store), batch=batch_id)
 
     return checkpointed(stream, folder).outputMode("update").foreachBatch(commit)
@@ -57,9 +68,9 @@ def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
 def start(spark: SparkSession, job: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Run a job at intervals such as ``"10 seconds"``, or else until it has caught up.
 
-    State is divided into one part per core. That number is fixed when a job first starts.
+    State is divided by the session's shuffle partitions, as they are when a job first starts.
     """
-    parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    parts = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _STARTING, _settings(spark, {**STREAM_SETTINGS, **parts}):
         return job.trigger(**trigger).start()
@@ -80,30 +91,61 @@ def arrivals(table: DataFrame, count: int) -> list[DataFrame]:
     return [table.where(period) for period in arrival_periods(table, count)]
 
 
-def replay(table: DataFrame, folder: str, job: Job, batches: int) -> Store:
+def replay(table: DataFrame, folder: str, job: Job, batches: int, in_order: bool = False) -> Store:
     """Backfill: deliver a table to a job's inbox in order of arrival, one batch at a time.
 
-    The job is stopped and resumed after every batch, as a scheduler would do. A replay that was
-    interrupted goes on where it stopped.
+    The job is stopped and resumed after every batch, as a scheduler would do. The inbox itself is
+    the record of what was delivered, so a further call, after a stop or on a table that has grown,
+    cuts only the remaining rows into ``batches``.
+
+    A job that needs its rows ``in_order`` cannot take new ones that date from before the last
+    delivery. It then starts over in ``<folder>/restated``. Returns the store that is up to date.
     """
     spark = table.sparkSession
     inbox, staging = f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
-    period = F.array_position(F.array(*arrival_periods(table, batches)), True)
-    table.withColumn("batch", period).write.partitionBy("batch").parquet(staging)
-    staged = [name for name in paths.children(spark, staging) if name.startswith("batch=")]
-    if not staged:
-        staged = ["batch=0"]
-        table.write.parquet(f"{staging}/{staged[0]}")
+    delivered = paths.count_children(spark, inbox)
+    pending = table
+    if delivered:
+        earlier = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        pending, backdated = _undelivered(table, earlier)
+        if in_order and not backdated.isEmpty():
+            logger.warning("rows were added before the end of %s; replaying them all", inbox)
+            return replay(table, f"{folder}/restated", job, batches, in_order)
+        pending = pending.unionByName(backdated)
+
+    period = F.array_position(F.array(*arrival_periods(pending, batches)), True)
+    pending.withColumn("batch", period).write.partitionBy("batch").parquet(staging)
+    drafts = [f"{staging}/batch={number + 1}" for number in range(batches)]
+    drafts = [draft for draft in drafts if paths.exists(spark, draft)]
+    if not drafts:
+        # An empty delivery still lets the job create its tables, or finish what a stop interrupted.
+        drafts = [f"{staging}/nothing"]
+        table.limit(0).write.parquet(drafts[0])
     writer = None
-    for number in sorted(int(name.removeprefix("batch=")) for name in staged):
-        if not paths.exists(spark, f"{inbox}/{number}"):
-            paths.publish(spark, f"{staging}/batch={number}", f"{inbox}/{number}")
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        writer = writer or job(stream.parquet(inbox), folder)
+    for number, draft in enumerate(drafts, delivered):
+        paths.publish(spark, draft, f"{inbox}/{number:09}")
+        reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+        writer = writer or job(reader.parquet(inbox, recursiveFileLookup=True), folder)
         start(spark, writer).awaitTermination()
     return Store(spark, folder)
 
 
+def _undelivered(table: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows received after the last delivery, and those before it that it did not hold.
+
+    A checksum over one column tells whether there are any of the latter to look for.
+    """
+    checksum = F.sum(F.xxhash64("received_at").cast("decimal(38, 0)"))
+    end, expected = delivered.agg(clock.to_micros(F.max("received_at")), checksum).first()
+    if end is None:
+        return table, table.limit(0)
+    is_later = F.col("received_at") > clock.from_micros(F.lit(end))
+    earlier = table.where(~is_later)
+    is_complete = earlier.agg(checksum).first()[0] == expected
+    backdated = table.limit(0) if is_complete else materialize(earlier.exceptAll(delivered))
+    return table.where(is_later), backdated
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be restored right after."""

@@ -59,6 +59,12 @@ def raise_alerts(frames: DataFrame, folder: str) -> DataStreamWriter:
     return into_store(_window_updates(frames), folder, advance)
 
 
+def alerts_so_far(store: Store) -> DataFrame:
+    """The raised alerts and those that wait on open windows. The feed may still go on."""
+    waiting = _alert_changes(store, store.read(_SUSPECTS), F.lit(True))[ALERTS]
+    return store.read(ALERTS).unionByName(waiting)
+
+
 def close_feed(store: Store) -> None:
     """Declare that no more frames will come, and raise the alerts that waited on open windows."""
     store.commit(_alert_changes(store, store.read(_SUSPECTS), F.lit(True)))
@@ -108,7 +114,9 @@ def _verdicts(updates: DataFrame) -> DataFrame:
 
 def _alert_changes(store: Store, suspects: DataFrame, is_closed: Column) -> Changes:
     if not store.is_new:
-        suspects = materialize(suspects.join(store.read(ALERTS), "log_id", "left_anti"))
+        suspects = materialize(suspects)
+        alerted = store.read(ALERTS, among=suspects.select("log_id"))
+        suspects = suspects.join(alerted, "log_id", "left_anti")
     alerts = (
         top_k(suspects.where(is_closed), ["log_id"], ["window_start"], WINDOWS_FOR_ALERT)
         .groupBy("log_id")

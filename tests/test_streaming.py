@@ -1,9 +1,13 @@
 """Live and incremental jobs give the same tables however their input is cut or interrupted."""
 
+import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +21,8 @@ from idlewatch.streaming import features, incremental, intake, monitors, runner,
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, run_sql, stored_table
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @pytest.fixture
 def crash(monkeypatch):
@@ -59,10 +65,46 @@ def test_live_features_leave_out_late_frames(request, spark, tmp_path, tables, b
 )
 def test_a_stream_resumes_after_a_crash(spark, small_tables, tmp_path, crash, name, moment):
     crash(moment)
-    run = partial(getattr(replays, name), spark, small_tables, str(tmp_path), batches=4)
+    run = partial(getattr(replays, name), spark, small_tables, str(tmp_path))
     with pytest.raises(StreamingQueryException, match="made to fail"):
-        run()
-    assert_same_rows(run(), run_sql(small_tables, name))
+        run(batches=4)
+    assert_same_rows(run(batches=1), run_sql(small_tables, name))
+
+
+def test_streams_go_on_as_their_tables_grow(spark, odd_tables, tmp_path):
+    """First later rows are added, and then rows from all along the way."""
+    sources = [tmp_path / "early", tmp_path / "thinned", odd_tables]
+    for folder, quantile in zip(sources, (0.6, 1)):
+        folder.mkdir()
+        for file in Path(odd_tables).glob("*.parquet"):
+            table = pq.read_table(file)
+            if "received_at" in table.column_names:
+                times = table["received_at"].to_pandas()
+                is_there = (times <= times.quantile(quantile)) & (table[0].to_numpy() % 3 != 0)
+                table = table.filter(is_there.to_numpy())
+            pq.write_table(table, folder / file.name)
+
+    def check(name: str) -> None:
+        for source, batches in zip(sources, (2, 1, 1)):
+            result = getattr(replays, name)(spark, str(source), str(tmp_path / name), batches)
+            if source is not sources[0]:
+                assert_same_rows(result, getattr(replays, name)(spark, str(source), batches=1))
+
+    streams = [name for name in vars(replays) if name.startswith("stream_")]
+    with ThreadPoolExecutor(4) as pool:
+        assert len(list(pool.map(check, streams))) == 8
+
+
+def test_state_is_divided_by_the_configured_partitions(spark, odd_tables, tmp_path):
+    before, wanted = spark.conf.get(PARTITIONS), spark.sparkContext.defaultParallelism + 3
+    spark.conf.set(PARTITIONS, wanted)
+    try:
+        replays.stream_clean_frames(spark, odd_tables, str(tmp_path), batches=1)
+    finally:
+        spark.conf.set(PARTITIONS, before)
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == wanted
+    again = replays.stream_clean_frames(spark, odd_tables, str(tmp_path), batches=3)
+    assert_same_rows(again, run_sql(odd_tables, "stream_clean_frames"))
 
 
 def test_frames_that_are_left_out_are_counted_once(spark, odd_tables, tmp_path):
@@ -105,17 +147,29 @@ def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
     job = intake.answer_uploads(stream_folder(spark, str(inbox)), output)
     (inbox / "é 1.csv").write_bytes(samples.csv_bytes(samples.frames(1, 9)))
     runner.start(spark, job).awaitTermination()
+    assert Store(spark, output).read(intake.ANSWERS).count() == 1
+
+    more = {"2.txt": b"x", "_a/.b/c/18:48.csv": (inbox / "é 1.csv").read_bytes(), "empty.csv": b""}
+    for name, content in more.items():
+        file = tmp_path / "more" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (0, time.time() - 30 * 86_400))
     live = runner.start(spark, job, every="100 milliseconds")
     try:
-        (tmp_path / "2.txt").write_bytes(b"x")
-        (tmp_path / "2.txt").rename(inbox / "2.txt")
+        (tmp_path / "more").rename(inbox / "more")
         deadline = time.monotonic() + 60
         while Store(spark, output).notes["batch"] == 0 and time.monotonic() < deadline:
-            live.processAllAvailable()
+            live.awaitTermination(0.2)
     finally:
         live.stop()
     answers = Store(spark, output).read(intake.ANSWERS).select("path", "response_code")
-    assert sorted(answers.collect()) == [("2.txt", 400), ("é 1.csv", 200)]
+    assert sorted(answers.collect()) == [
+        ("more/2.txt", 400),
+        ("more/_a/.b/c/18:48.csv", 200),
+        ("more/empty.csv", 500),
+        ("é 1.csv", 200),
+    ]
 
 
 def test_corrections_merge_in_any_order_and_any_number_of_times(spark, odd_tables, tmp_path):
@@ -157,10 +211,21 @@ def test_a_late_frame_rewrites_only_the_frames_after_it(spark, tmp_path, crash):
     assert open_store().notes["applied_until"] == str(rows[2499]["received_at"])
 
 
-def test_snapshots_keep_the_newest_row_of_every_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("idlewatch.sources.store.SNAPSHOT_EVERY", 2)
-    store, table = Store(spark, str(tmp_path)), Table("numbers", key=("id",))
-    for run in range(4):
-        store.commit({table: spark.range(run, run + 2).selectExpr("id", f"{run} AS run")})
-    assert dict(store.read(table).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
-    assert len({file.split("/")[-2] for file in store.read(table).inputFiles()}) == 2
+def test_compaction_keeps_every_current_row_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("idlewatch.sources.store.MERGE_EVERY", 2)
+    keyed = Table("numbers", key=("id",))
+    appended = Table("runs", prune=lambda _, rows: rows.where("id != 1"))
+    for run in range(5):
+        rows = spark.range(1).selectExpr(f"explode(array(-1, {run}, {run + 1})) id", f"{run} AS run")
+        store = Store(spark, str(tmp_path))
+        store.commit({keyed: rows, appended: spark.range(run, run + 1)})
+    assert sorted(store.read(keyed).collect()) == [(-1, 4), *((n, n) for n in range(5)), (5, 4)]
+    assert sorted(row.id for row in store.read(appended).collect()) == [0, 2, 3, 4]
+
+    one_key = store.read(keyed, among=spark.range(-1, 0))
+    assert one_key.collect() == [(-1, 4)]
+    buckets = [file.split("/")[-2] for file in one_key.inputFiles()]
+    assert len(buckets) == 2 and len(set(buckets)) == 1
+    in_use = {file.split("/")[-2] for file in store.read(appended).inputFiles()}
+    retired = {Path(folder).name for folder in store.retired(appended)}
+    assert len(in_use) == 2 and retired == set(os.listdir(tmp_path / "runs")) - in_use
