@@ -10,6 +10,10 @@ from idlewatch.sensors import FRAME_KEY
 
 _KMEANS_STEPS = 6
 _QUERIES_AT_ONCE = 128
+# At reach 0, the share by which a cell's box must undercut a query's bound; at reach 1, none.
+_LEAST_GAIN = 0.05
+# The typical distance between two frames of a cell, in radii.
+_WIDTH = 2**0.5
 # Generously more than the relative error of a squared distance in single precision.
 _ROUGH_ERROR = 5e-5
 
@@ -43,17 +47,28 @@ def plan_trips(
     queries: pa.Table,
     bound: np.ndarray,
     centres: np.ndarray,
+    extents: np.ndarray | None,
     reach: float,
     numbers: np.ndarray | None = None,
 ) -> pa.Table:
-    """Give each query its ``cells``: the nearest, then all whose border is within reach."""
-    distances = _to_centres(vectors.to_matrix(queries["vector"]), centres)
+    """Give each query its ``cells``: the nearest and, given their extents, all others in reach.
+
+    A row of ``extents`` holds a cell's radius, then the low and the high corner of its box.
+    """
+    matrix = vectors.to_matrix(queries["vector"])
+    distances = _to_centres(matrix, centres)
     home = distances.argmin(axis=1)
     wanted = home[:, None] == np.arange(len(centres))
-    if reach > 0:
+    if extents is not None:
+        radius, low, high = np.split(extents, [1, 1 + matrix.shape[1]], axis=1)
         apart = np.sqrt(_to_centres(centres, centres).clip(min=1e-300))
         to_border = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart[home])
-        wanted |= to_border <= reach * bound[:, None]
+        span = bound[:, None]
+        if reach < 1:
+            span = np.where(np.isinf(span), span, np.minimum(span, _WIDTH * radius.T))
+        row, column = np.nonzero(to_border <= reach * span)
+        to_box = np.linalg.norm(matrix[row] - matrix[row].clip(low[column], high[column]), axis=1)
+        wanted[row, column] |= to_box <= bound[row] * (1 + 1e-9 - _LEAST_GAIN * (1 - reach))
     row, column = np.nonzero(wanted)
     column = column[np.lexsort((column != home[row], row))]
     stops = _lists(row, column if numbers is None else numbers[column], len(queries))

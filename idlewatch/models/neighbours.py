@@ -2,11 +2,12 @@
 
 The indexed frames are divided by k-means into cells, and cells that are still too large are divided
 again until every cell is bounded. A search has two passes. First every frame is compared with its
-home cell, which bounds the distance of its neighbours. It then visits each other cell whose border
-lies within ``reach`` times that distance, however many those are.
+home cell, which bounds the distance of its neighbours. It then visits each other cell whose box
+could hold a nearer frame and whose border is in reach, however many those are.
 
-A ``reach`` of 1 makes the search exact. With less, a neighbour can be missed only if it is farther
-away than ``reach`` times the bound, and those are the ones that matter least.
+A ``reach`` of 1 makes the search exact. With less, a border must lie within that share of the bound
+and of the cell's own width. A frame far from everything, for which all cells are about equally
+near, thus visits hardly more of them than an ordinary frame does.
 """
 
 import math
@@ -15,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions.lots import lot
 from idlewatch.models import cells, vectors
 from idlewatch.models.training_set import Scaler, TrainingSet
-from idlewatch.operators.joins import sized_join
+from idlewatch.operators.joins import BROADCAST_VALUES, sized_join
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize
@@ -54,13 +55,14 @@ class CellSizes:
 class NeighbourIndex:
     """Scaled training frames, arranged for the search of up to ``count`` neighbours.
 
-    ``centres`` define the top cells. Each table in ``tiers`` has the centres, one per row, of the
+    ``centres`` and ``extents`` describe the top cells. Each table in ``tiers`` has the same for the
     parts of the cells that were divided at one level. ``points`` has each frame with its cell.
     """
 
     scaler: Scaler
     count: int
     centres: Sequence[Sequence[float]]
+    extents: Sequence[Sequence[float]]
     tiers: Sequence[DataFrame]
     points: DataFrame
 
@@ -81,11 +83,14 @@ class NeighbourIndex:
         prints = {"print_a": F.xxhash64("vector"), "print_b": F.xxhash64(F.lit(1), "vector")}
         trips = _set_out(training.rows, scaler, centres).withColumns(prints)
         points = _visits(materialize(top_k(trips, list(prints), FRAME_KEY, least)))
+        measured = dict(_extents(points).collect())
+        extents = [measured.get(n, [0, *centre, *centre]) for n, centre in enumerate(centres.tolist())]
         tiers = []
         while tier := _divide_large_cells(points, sizes, least, seed + len(tiers)):
-            tiers.append(tier)
             points = _descend(points, tier, reach=0)
-        return cls(scaler, count, centres.tolist(), tiers, points.drop("bound", "is_home"))
+            parts = _extents(points).withColumnRenamed("cell", "part")
+            tiers.append(materialize(tier.join(parts, "part")))
+        return cls(scaler, count, centres.tolist(), extents, tiers, points.drop("bound", "is_home"))
 
     def search(self, rows: DataFrame, reach: float = REACH, skip_self: bool = False) -> DataFrame:
         """Each row's key and its ``neighbours``, nearest first, with their true distances.
@@ -93,11 +98,12 @@ class NeighbourIndex:
         With ``skip_self`` the rows are the indexed frames, and none is its own neighbour
         unless it is the only one.
         """
-        count, centres = self.count + skip_self, np.array(self.centres)
+        count = self.count + skip_self
+        centres, extents = np.array(self.centres), np.array(self.extents)
 
         def search_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             found = cells.nearest(visitors, residents, count)
-            trips = cells.plan_trips(visitors, cells.bounds(found, count), centres, reach)
+            trips = cells.plan_trips(visitors, cells.bounds(found, count), centres, extents, reach)
             return trips.append_column("neighbours", found)
 
         def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -148,12 +154,31 @@ def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
         # An undivided cell is its own only part.
         parts = parts.sort_by("part") if len(parts) else visitors.slice(0, 1)
         numbers = parts["part"].fill_null(visitors["cell"][0]).to_numpy()
-        centres = vectors.to_matrix(parts["vector"])
-        return cells.plan_trips(visitors, visitors["bound"].to_numpy(), centres, reach, numbers)
+        bound, centres = visitors["bound"].to_numpy(), vectors.to_matrix(parts["vector"])
+        extents = vectors.to_matrix(parts["extent"]) if reach and len(parts) > 1 else None
+        return cells.plan_trips(visitors, bound, centres, extents, reach, numbers)
 
     return _visits(materialize(_meet(visits, tier, send, _TRIP)))
 
 
+def _extents(points: DataFrame) -> DataFrame:
+    """Each ``cell`` with its ``extent``: the root of its total variance, and its bounding box."""
+    by_feature = (
+        points.selectExpr("cell", "posexplode(vector) AS (feature, x)")
+        .groupBy("cell", "feature")
+        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.var_pop("x").alias("variance"))
+    )
+    # Single precision keeps the order of summation out of the radius.
+    return (
+        by_feature.groupBy("cell")
+        .agg(
+            F.expr("double(float(sqrt(sum(variance)))) AS radius"),
+            F.expr("sort_array(collect_list(struct(feature, low, high))) AS box"),
+        )
+        .selectExpr("cell", "concat(array(radius), box.low, box.high) AS extent")
+    )
+
+
 def _divide_large_cells(
     points: DataFrame, sizes: CellSizes, least: int, seed: int
 ) -> DataFrame | None:
@@ -193,15 +218,21 @@ def _meet(
     shifts = materialize(
         visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_SHIFT}) AS shifts"))
     )
-    meetings, busiest = shifts.selectExpr("sum(shifts)", "max(shifts)").fillna(0).first()
+    figures = shifts.selectExpr("count(*)", "sum(shifts)", "max(shifts)")
+    visited, meetings, busiest = figures.fillna(0).first()
     needed = meetings * (VISITORS_PER_SHIFT + CellSizes.largest) // ROWS_PER_TASK
     tasks = max(needed, visitors.sparkSession.sparkContext.defaultParallelism)
 
+    def with_shifts(rows: DataFrame, spread: Column) -> DataFrame:
+        if visited * len(shifts.columns) <= BROADCAST_VALUES:
+            return rows.join(F.broadcast(shifts), "cell")
+        return sized_join(rows, shifts, ["cell"], spread)
+
     ticket, seat = F.xxhash64(*FRAME_KEY), F.xxhash64("vector")
-    guests = sized_join(visitors, shifts, ["cell"], ticket).select(
+    guests = with_shifts(visitors, ticket).select(
         *visitors.columns, F.pmod(ticket, "shifts").alias("shift"), F.lit(False).alias("is_host")
     )
-    hosts = sized_join(residents, shifts, ["cell"], seat)
+    hosts = with_shifts(residents, seat)
     if busiest * CellSizes.largest > ROWS_PER_TASK:
         # Even making the copies for the busiest cell would be too much for one task.
         hosts = hosts.repartition(tasks, seat)
