@@ -1,8 +1,11 @@
 """The deployed isolation forest, which was fitted elsewhere on the 19 numeric sensors."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ DECISION_MODEL = "forest_05"
 ALERT_MODEL = "forest_01"
 MAX_SETTINGS = 1000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -27,6 +32,16 @@ class Deployment:
 
     forest: Forest | None
     settings: Sequence[tuple[str, float, float]]
+    failure: str | None = None
+
+    @classmethod
+    def load_or_do_without(cls, spark: SparkSession, folder: str) -> "Deployment":
+        """``load``, but a model that is damaged or too large gives none, and its ``failure``."""
+        try:
+            return cls.load(spark, folder)
+        except (PySparkException, Py4JError, ValueError) as error:
+            logger.error("cannot load the deployed forest from %s: %.300s", folder, error)
+            return cls(None, [], f"{error!s:.300}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Deployment":
@@ -38,6 +53,8 @@ class Deployment:
             settings = read_table(spark, folder, "forest_cutoffs").take(MAX_SETTINGS + 1)
         if len(settings) > MAX_SETTINGS:
             raise ValueError(f"a forest may have at most {MAX_SETTINGS} cutoffs")
+        if any(None in setting for setting in settings):
+            raise ValueError("a cutoff of the forest is incomplete")
         return cls(forest if forest and forest.trees else None, sorted(map(tuple, settings)))
 
     def grid(self, only: str | None = None) -> Grid:

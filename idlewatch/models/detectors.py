@@ -1,7 +1,7 @@
 """Detectors: a fitted model with the threshold above which it calls a frame anomalous."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,10 +27,14 @@ Model = Forest | OneClassSvm | LocalOutlierFactor | Mahalanobis
 
 @dataclass(frozen=True)
 class Recipe:
-    """An algorithm, and the percentage of the training frames that it is to call anomalous."""
+    """An algorithm, and the percentage of the training frames that it is to call anomalous.
+
+    ``options`` are passed to the algorithm's ``fit``. They are no part of the detector's name.
+    """
 
     algorithm: str
     contamination_pct: int = 5
+    options: Mapping[str, float] = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.algorithm not in MODEL_TYPES:
@@ -61,7 +65,7 @@ class Detector:
 
 
 def fit_algorithm(training: TrainingSet, recipes: Sequence[Recipe]) -> list[Detector]:
-    """Fit recipes of one algorithm. Where contamination only moves the threshold, they share it.
+    """Fit recipes that differ only in contamination. If it just moves the threshold, once for all.
 
     A support vector machine is fitted per recipe, and its offset is then set by the same rule as
     the thresholds, which is also the condition for the optimum of the unsmoothed problem.
@@ -69,15 +73,16 @@ def fit_algorithm(training: TrainingSet, recipes: Sequence[Recipe]) -> list[Dete
     quantiles = [(100 - recipe.contamination_pct) / 100 for recipe in recipes]
 
     def thresholds(model: Model, wanted: Sequence[float]) -> list[float]:
-        return exact_quantiles(_training_scores(model, training), "score", wanted)
+        return exact_quantiles(_training_scores(model, training), "score", wanted, training.size)
 
-    if recipes[0].algorithm == SVM:
-        machines = OneClassSvm.fit(training, [1 - quantile for quantile in quantiles])
+    algorithm, options = recipes[0].algorithm, recipes[0].options
+    if algorithm == SVM:
+        machines = OneClassSvm.fit(training, [1 - quantile for quantile in quantiles], **options)
         return [
             Detector(recipe, machine.shifted(*thresholds(machine, [quantile])), 0.0, training.means)
             for recipe, machine, quantile in zip(recipes, machines, quantiles)
         ]
-    model = MODEL_TYPES[recipes[0].algorithm].fit(training)
+    model = MODEL_TYPES[algorithm].fit(training, **options)
     return [
         Detector(recipe, model, threshold, training.means)
         for recipe, threshold in zip(recipes, thresholds(model, quantiles))

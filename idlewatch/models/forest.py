@@ -19,6 +19,8 @@ from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import FRAME_KEY
 from idlewatch.sources.tables import SCHEMAS
 
+TREES = 100
+TREE_ROWS = 256
 MAX_DEPTH = 8
 # A forest is sent whole to every task, so its size is checked when it is loaded.
 MAX_TREES = 2000
@@ -60,20 +62,29 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, trees: int = 100, tree_rows: int = 256, seed: int = limits.SEED
+        cls,
+        training: TrainingSet,
+        trees: int = TREES,
+        tree_rows: int = TREE_ROWS,
+        seed: int = limits.SEED,
     ) -> "Forest":
         """Grow every tree in a task of its own, on its own uniform sample of the whole matrix.
 
-        Rows are first thinned to a pool a few times the size of all samples together, so the
-        matrix costs one hash per row. Draws depend on frame keys only, not on row order.
+        Each row is a candidate for each tree with a small chance. One hash per row decides how many
+        trees it skips first, which rules out most rows at once. Draws depend on frame keys only.
         """
+        if not (0 < trees <= MAX_TREES and tree_rows > 0):
+            raise ValueError(f"a forest needs 1 to {MAX_TREES} trees of at least one row")
         features = training.features
-        pool = min(training.size, 4 * trees * tree_rows + 1000)
+        chance = min((2 * tree_rows + 64) / training.size, 1 - 1e-15)
+        skipped = F.floor(F.log1p(-lot("first tree", seed, *FRAME_KEY)) / math.log1p(-chance))
+        is_drawn = lot("later trees", seed, "tree_id", *FRAME_KEY) < chance
         draw = lot("tree sample", seed, "tree_id", *FRAME_KEY)
         candidates = (
-            training.vectors.where(lot("forest pool", seed, *FRAME_KEY) < pool / training.size)
-            .withColumn("tree_id", F.expr(f"explode(sequence(0L, {trees - 1}L))"))
-            .where(draw < (2 * tree_rows + 64) / pool)
+            training.vectors.withColumn("skipped", skipped)
+            .where(F.col("skipped") < trees)
+            .withColumn("tree_id", F.expr(f"explode(sequence(skipped, {trees - 1}L))"))
+            .where(F.expr("tree_id = skipped") | is_drawn)
         )
 
         def grow(sample: pa.Table) -> pa.Table:
@@ -92,11 +103,14 @@ class Forest:
         rows = table.orderBy("tree_id").limit(MAX_TREES + 1).collect()
         if len(rows) > MAX_TREES:
             raise ValueError(f"a forest may have at most {MAX_TREES} trees")
-        return cls(list(features), [[Node(*node) for node in row.nodes] for row in rows])
+        return cls.from_parameters(list(features), [row.nodes for row in rows])
 
     @classmethod
     def from_parameters(cls, features: Sequence[str], trees: Sequence) -> "Forest":
-        """Rebuild the model from its saved fields."""
+        """Rebuild the model from its saved fields. A damaged tree raises ``ValueError``."""
+        for number, tree in enumerate(trees):
+            if flaw := _flaw(tree or [], features):
+                raise ValueError(f"tree {number} {flaw}")
         return cls(features, [[Node(*node) for node in tree] for tree in trees])
 
     def summary(self) -> dict:
@@ -147,6 +161,25 @@ class Forest:
         return roots[:-1], columns, thresholds, children, lengths, levels
 
 
+def _flaw(tree: Sequence, features: Sequence[str], at: int | None = 0, depth: int = 0) -> str | None:
+    """What keeps the subtree at a position from being descended, if anything."""
+    if at not in range(len(tree)) or (not depth and None in tree):
+        return "lacks a node"
+    node = Node(*tree[at])
+    if (node.sample_count or 0) < 1:
+        return "has a node that no frame reached"
+    if node.sensor is None:
+        return None
+    if node.sensor not in features:
+        return f"splits on the unknown sensor {node.sensor!r}"
+    if node.threshold is None or math.isnan(node.threshold):
+        return "has a split without a threshold"
+    if depth == MAX_DEPTH:
+        return f"has a cycle or is more than {MAX_DEPTH} splits deep"
+    left, right = (_flaw(tree, features, child, depth + 1) for child in node[2:4])
+    return left or right
+
+
 def _grow(
     matrix: np.ndarray, features: Sequence[str], random: np.random.Generator, at=0, depth=0
 ) -> list[Node]:

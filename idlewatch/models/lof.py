@@ -1,8 +1,9 @@
 """The local outlier factor (Breunig et al., 2000), as joins over the graph of neighbours."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.models.neighbours import NEIGHBOURS, REACH, CellSizes, NeighbourIndex
@@ -17,7 +18,7 @@ _SPARSENESS = "(1e-10 + avg(greatest(distance, radius)))"
 
 @dataclass(frozen=True)
 class LocalOutlierFactor:
-    """``profile`` has the ``radius``, ``density`` and ``score`` of every training frame."""
+    """``profile`` has each training frame's ``radius``, ``density``, ``score``, ``fingerprint``."""
 
     index: NeighbourIndex
     reach: float
@@ -36,7 +37,9 @@ class LocalOutlierFactor:
         graph = materialize(index.search(training.rows, reach, skip_self=True))
         radii = graph.selectExpr(*FRAME_KEY, "element_at(neighbours, -1).distance AS radius")
         densities = materialize(_over_neighbours(graph, materialize(radii)))
-        return cls(index, reach, materialize(_over_neighbours(graph, densities)))
+        prints = training.rows.select(*FRAME_KEY, _fingerprint(training.features))
+        profile = _over_neighbours(graph, densities).join(prints.hint("merge"), list(FRAME_KEY))
+        return cls(index, reach, materialize(profile))
 
     @classmethod
     def from_parameters(cls, index: dict, **parameters) -> "LocalOutlierFactor":
@@ -51,18 +54,26 @@ class LocalOutlierFactor:
         """Add ``score``: how much denser a frame's neighbours lie than it does; about 1 is normal.
 
         Rows count as new frames, except those that a column ``is_training`` marks and the fit has
-        seen. They keep their score from the fit, in which a frame is not its own neighbour.
+        seen with the same features. They keep their score from the fit, in which a frame is not its
+        own neighbour.
         """
-        key = list(FRAME_KEY)
 
-        def with_score(part: DataFrame, scores: DataFrame) -> DataFrame:
+        def with_score(part: DataFrame, scores: DataFrame, key: list[str]) -> DataFrame:
             return part.join(scores.select(*key, "score").hint("merge"), key)
 
+        identity = [*FRAME_KEY, "fingerprint"]
         marked = F.col("is_training") if "is_training" in rows.columns else F.lit(False)
-        added_since = rows.where(marked).join(self.profile.hint("merge"), key, "left_anti")
-        new = rows.where(~marked).unionByName(added_since)
+        rows = rows.select("*", _fingerprint(self.index.scaler.features))
+        changed = rows.where(marked).join(self.profile.hint("merge"), identity, "left_anti")
+        new = rows.where(~marked).unionByName(changed)
         scores = _over_neighbours(materialize(self.index.search(new, self.reach)), self.profile)
-        return with_score(new, scores).unionByName(with_score(rows.where(marked), self.profile))
+        seen = with_score(rows.where(marked), self.profile, identity)
+        return with_score(new, scores, list(FRAME_KEY)).unionByName(seen).drop("fingerprint")
+
+
+def _fingerprint(features: Sequence[str]) -> Column:
+    """Single precision hides the last bits, in which sums taken in another order may differ."""
+    return F.xxhash64(*(F.col(name).cast("float") for name in features)).alias("fingerprint")
 
 
 def _over_neighbours(graph: DataFrame, known: DataFrame) -> DataFrame:

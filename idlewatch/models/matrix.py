@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.functions import signs
-from idlewatch.models.training_set import TrainingSet
+from idlewatch.models.training_set import TrainingSet, fill_with
 from idlewatch.operators import quality
 from idlewatch.operators.features import derive_features
 from idlewatch.operators.fleet import Fleet
@@ -47,16 +47,20 @@ class ModelInput:
         """The frames of the training logs, with gaps filled by the means over all of them."""
         return TrainingSet.of(self.features.where("is_training"))
 
-    def scoring(self) -> DataFrame:
-        """Every frame with gaps filled by its own log's means, else by the training means."""
-        return fill_per_log(self.features, MODEL_FEATURES, self.training.means)
+    def scoring(self, means: Sequence[float] | None = None) -> DataFrame:
+        """Every frame with gaps filled by its own log's means, else by the training ``means``.
 
-    def all_frames(self) -> DataFrame:
-        """The training frames as they were fitted and all others as in ``scoring``."""
-        others = self.features.where("NOT is_training")
-        filled = fill_per_log(others, MODEL_FEATURES, self.training.means)
-        return self.training.rows.withColumn("is_training", F.lit(True)).unionByName(
-            filled.withColumn("is_training", F.lit(False))
+        A saved detector brings its own; by default they are those of this fleet's training logs.
+        """
+        return fill_per_log(self.features, MODEL_FEATURES, means or self.training.means)
+
+    def all_frames(self, means: Sequence[float] | None = None) -> DataFrame:
+        """The training frames as they are fitted and all others as in ``scoring``."""
+        means = means or self.training.means
+        own = fill_with(self.features.where("is_training"), MODEL_FEATURES, means)
+        others = fill_per_log(self.features.where("NOT is_training"), MODEL_FEATURES, means)
+        return own.withColumn("is_training", F.lit(True)).unionByName(
+            others.withColumn("is_training", F.lit(False))
         )
 
     def labelled(self) -> DataFrame:

@@ -10,7 +10,6 @@ over all training frames by Newton's method, the corner of the hinge being round
 values of ``nu`` at once. A fit on a bounded sample provides the starting point.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -32,8 +31,6 @@ MAX_PASSES = 200
 # The fractions of a Newton step at which a pass measures the objective.
 _STEP_SIZES = 0.5 ** np.arange(12)
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class OneClassSvm:
@@ -47,14 +44,23 @@ class OneClassSvm:
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, nus: Sequence[float], seed: int = limits.SEED
+        cls,
+        training: TrainingSet,
+        nus: Sequence[float],
+        landmark_count: int = LANDMARKS,
+        sample_rows: int = SAMPLE_ROWS,
+        seed: int = limits.SEED,
     ) -> list["OneClassSvm"]:
-        """One machine for each ``nu``, the share of training frames to leave outside."""
+        """One machine for each ``nu``, the share of training frames to leave outside.
+
+        More landmarks approximate the kernel better. They, and the starting point, come from a
+        sample of ``sample_rows``. A fit that does not converge raises ``ArithmeticError``.
+        """
         scaler = training.scaler
         total_variance = (training.covariance.diagonal() / np.square(scaler.deviations)).sum()
         gamma = 1 / max(float(total_variance), 1.0)
-        sample = scaler.apply(training.sample(SAMPLE_ROWS, seed))
-        landmarks = _choose_landmarks(sample, gamma, np.random.default_rng(seed))
+        sample = scaler.apply(training.sample(sample_rows, seed))
+        landmarks = _choose_landmarks(sample, landmark_count, gamma, seed)
         strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         kept = strengths > 1e-8 * strengths.max()
         basis = directions[:, kept] / np.sqrt(strengths[kept])
@@ -69,9 +75,12 @@ class OneClassSvm:
 
             return vectors.sum_batches(training.vectors, of_batch) / training.size
 
+        fits = _minimise(fits, mean_over_all)
+        if not all(fit.converged for fit in fits):
+            raise ArithmeticError(f"the machine did not converge in {MAX_PASSES} passes")
         return [
             cls(scaler, gamma, landmarks.tolist(), (basis @ w).tolist(), float(rho))
-            for *w, rho in (fit.at for fit in _minimise(fits, mean_over_all))
+            for *w, rho in (fit.at for fit in fits)
         ]
 
     @classmethod
@@ -152,10 +161,9 @@ def _minimise(
     for _ in range(MAX_PASSES):
         active = [fit for fit in fits if not fit.converged]
         if not active:
-            return fits
+            break
         measured = iter(mean_of(_measure_all(active)).reshape(len(active), -1))
         fits = [fit if fit.converged else fit.advance(next(measured)) for fit in fits]
-    logger.warning("the support vector machine did not converge in %d passes", MAX_PASSES)
     return fits
 
 
@@ -167,9 +175,10 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(-gamma * vectors.squared_distances(points, landmarks).clip(min=0))
 
 
-def _choose_landmarks(sample: np.ndarray, gamma: float, random: np.random.Generator) -> np.ndarray:
+def _choose_landmarks(sample: np.ndarray, count: int, gamma: float, seed: int) -> np.ndarray:
     """Distinct frames, preferably from the outskirts, where the support vectors lie."""
     distinct = np.unique(sample, axis=0)
     preference = (gamma * (distinct**2).sum(axis=1)).clip(0.1, 5) ** 2
-    count = min(LANDMARKS, len(distinct))
-    return random.choice(distinct, count, replace=False, p=preference / preference.sum())
+    return np.random.default_rng(seed).choice(
+        distinct, min(count, len(distinct)), replace=False, p=preference / preference.sum()
+    )

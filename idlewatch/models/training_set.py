@@ -53,8 +53,7 @@ class TrainingSet:
         size, *means = rows.selectExpr("count(*)", *(f"avg({name})" for name in features)).first()
         # The last digits of a sum depend on the order of the rows, and the models must not.
         means = [float(f"{mean or 0:.12g}") for mean in means]
-        filled = (f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(features, means))
-        return cls(rows.selectExpr(*FRAME_KEY, *filled), list(features), size, means)
+        return cls(fill_with(rows, features, means), list(features), size, means)
 
     @property
     def vectors(self) -> DataFrame:
@@ -89,3 +88,9 @@ class TrainingSet:
         draw = lot("starting point", seed, *FRAME_KEY)
         likely = self.vectors.where(draw < 2 * count / self.size)
         return vectors.to_matrix(likely.orderBy(draw).limit(count).toArrow()["vector"])
+
+
+def fill_with(rows: DataFrame, features: Sequence[str], means: Sequence[float]) -> DataFrame:
+    """The frame key and the features, with each gap filled by the given mean."""
+    filled = (f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(features, means))
+    return rows.selectExpr(*FRAME_KEY, *filled)

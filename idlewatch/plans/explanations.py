@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.functions import signs
 from idlewatch.models import attribution, voting
-from idlewatch.models.catalog import saved_detectors
+from idlewatch.models.catalog import load_detectors, saved_detectors
 from idlewatch.models.deployed import Deployment, numeric_frames, scorable_frames
-from idlewatch.models.forest import Forest
+from idlewatch.models.forest import Forest, Node
 from idlewatch.models.matrix import ModelInput
 from idlewatch.operators import quality
+from idlewatch.sensors import FRAME_KEY, NUMERIC_SENSORS
 from idlewatch.sources.logs import read_fleet, read_received_frames
 
 
@@ -38,13 +39,33 @@ def explain_ensemble_decisions(
     """
     prepared = ModelInput.of(read_fleet(spark, source))
     found = saved_detectors(prepared, [voting.MEMBERS["forest"]], output, models)
+    weighed = voting.top_features(found, prepared.all_frames, prepared.features, count)
     if not found:
-        fallback = attribution.zscore_importance(prepared.features, count=count)
-        return fallback if models else fallback.where("false")
-    weighed = attribution.shapley_importance(prepared.all_frames(), found[0].model, count)
+        return weighed if models else weighed.where("false")
     return weighed.join(prepared.assessed.where(quality.is_scorable()), "log_id", "left_semi")
 
 
+def shapley_frame_explanations(
+    spark: SparkSession,
+    source: str,
+    models: str | None = None,
+    frames: str | None = None,
+    fitted: bool = False,
+    count: int = 10,
+) -> DataFrame:
+    """Split every frame's path length in a saved forest among the sensors, and name the weightiest.
+
+    Negative contributions make a frame more anomalous. ``frames`` may be a Parquet table of the
+    ``log_id`` and ``frame_idx`` to explain; gaps are still filled from their whole logs. With
+    ``fitted``, the forest is the training job's in ``models``, on all 41 features.
+    """
+    forest, rows = _fitted(spark, source, models) if fitted else _deployed(spark, source, models)
+    if frames is not None:
+        rows = rows.join(spark.read.parquet(frames).select(*FRAME_KEY).distinct(), list(FRAME_KEY))
+    explained = attribution.frame_contributions(rows, forest, count)
+    return explained.withColumnRenamed("top_features", "top_sensors")
+
+
 def shapley_worst_frames(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Split the deployed forest's path length for each log's worst frame among the sensors.
 
@@ -79,7 +100,16 @@ def approx_shapley_importance(
 
 
 def _deployed(spark: SparkSession, source: str, models: str | None) -> tuple[Forest, DataFrame]:
+    """The deployed forest and the frames that it scores; without one, a lone leaf and no frames."""
     forest = Deployment.load(spark, models or source).forest
+    frames = scorable_frames(numeric_frames(read_received_frames(spark, source)))
     if forest is None:
-        raise FileNotFoundError(f"no deployed forest to explain in {models or source}")
-    return forest, scorable_frames(numeric_frames(read_received_frames(spark, source)))
+        return Forest(NUMERIC_SENSORS, [[Node(None, None, None, None, 1)]]), frames.where("false")
+    return forest, frames
+
+
+def _fitted(spark: SparkSession, source: str, models: str | None) -> tuple[Forest, DataFrame]:
+    recipe = voting.MEMBERS["forest"]
+    for saved in load_detectors(spark, models or source, [recipe]):
+        return saved.model, ModelInput.of(read_fleet(spark, source)).all_frames(saved.training_means)
+    raise FileNotFoundError(f"no usable detector {recipe.name} in {models or source}")

@@ -1,16 +1,19 @@
 """The jobs that fit, apply, explain and evaluate models, end to end."""
 
+import re
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from idlewatch.operators.sampling import assign_folds
 from idlewatch.plans import dashboard, deployed, detectors, evaluation, explanations, matrices
 from idlewatch.plans import training as training_jobs
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES, NUMERIC_SENSORS
-from tests import brute_force
+from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, json_records, run_sql, stored_table
 
 KEY = list(FRAME_KEY)
@@ -59,7 +62,7 @@ def test_grid_fits_ten_calibrated_models(trained, small_tables):
 
 
 def test_a_failed_fit_is_reported_and_the_others_go_on(spark, small_tables, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise np.linalg.LinAlgError("made to fail")
 
     for model in ("lof.LocalOutlierFactor", "svm.OneClassSvm", "forest.Forest"):
@@ -83,6 +86,38 @@ def test_a_fresh_fit_repeats_the_saved_forest(spark, small_tables, member_scores
     assert_same_rows(fresh, member_scores["forest"])
 
 
+def test_saved_models_fill_gaps_with_their_own_means(spark, models, tmp_path):
+    """A log without a voltage scores the same whichever reference logs lie beside it."""
+    logs = [samples.log(1, "field", without=("voltage",)), samples.log(2)]
+    frames = samples.frames(1, 30, voltage=None) + samples.frames(2, 30, voltage=3.0)
+    sources = [
+        samples.write_tables(tmp_path / str(n), scan_logs=logs[:n], sensor_frames=frames[: 30 * n])
+        for n in (1, 2)
+    ]
+
+    def check(job) -> None:
+        alone, beside = (job(spark, source, models=models).where("log_id = 1") for source in sources)
+        assert_same_rows(alone, beside)
+
+    jobs = [
+        *(job for name, job in vars(training_jobs).items() if re.fullmatch("[a-z].*_scores", name)),
+        detectors.ensemble_reasons,
+        detectors.detect_with_model,
+    ]
+    with ThreadPoolExecutor(3) as pool:
+        assert len(list(pool.map(check, jobs))) == 6
+
+
+def test_options_reach_the_fits(spark, odd_tables, tmp_path):
+    options = {"mahalanobis_pct": 20, "trees": 7, "neighbour_count": 3, "reach": 1, "landmarks": 30}
+    training_jobs.train_model_grid(spark, odd_tables, str(tmp_path), (10,), **options)
+    results = {record["algorithm"]: record for record in json_records(tmp_path / "results")}
+    assert results["IsolationForest"]["parameters"]["trees"] == 7
+    assert results["LocalOutlierFactor"]["parameters"] == {"neighbours": 3, "reach": 1}
+    assert results["OneClassSVM"]["parameters"]["landmarks"] == 30
+    assert results["Mahalanobis"]["flagged_share"] == pytest.approx(0.2, abs=0.005)
+
+
 def test_svm_scores_agree_with_the_exact_machine(spark, small_tables, models):
     scores = by_frame(training_jobs.one_class_svm_scores(spark, small_tables, models=models))
     features = by_frame(run_sql(small_tables, "scaled_features")).query("is_training")
@@ -117,7 +152,35 @@ def test_ensemble_is_the_weighted_vote_of_its_members(
     expected["fault_detected"] = expected.rule_fault | flagged
     decisions = detectors.detect_ensemble(spark, small_tables, str(tmp_path), models)
     assert_same_rows(decisions, expected)
-    assert all(record["reasons"] for record in json_records(tmp_path / "decisions"))
+    for record in json_records(tmp_path / "decisions"):
+        assert record["reasons"] and len(record["top_features"]) == 5
+
+
+def test_ensemble_reasons_cite_the_forests_mean_contributions(spark, small_tables, models):
+    parts = explanations.shapley_frame_explanations(spark, small_tables, models, fitted=True)
+    parts = as_frame(parts).set_index("log_id").filter(like="_contribution")
+    weights = parts.set_axis(MODEL_FEATURES, axis=1).abs().groupby("log_id").mean()
+    ranked = as_frame(explanations.explain_ensemble_decisions(spark, small_tables, models=models))
+    by_rule = run_sql(small_tables, "detection_reasons").set_index("log_id").reasons
+    rows = detectors.ensemble_reasons(spark, small_tables, models=models).collect()
+
+    assert sorted(row.log_id for row in rows) == sorted(by_rule.index)
+    for row in rows:
+        top = weights.loc[row.log_id].nlargest(5)
+        explained = ranked[ranked.log_id == row.log_id].sort_values("place")
+        assert row.top_features == list(top.index) == list(explained.feature)
+        np.testing.assert_allclose([row.top_importances, explained.importance], [top, top])
+        share = f"{row.ensemble_ratio * 100:.1f}%"
+        votes = (
+            f"Models agree: isolation_forest={row.forest_ratio * 100:.0f}%,"
+            f" lof={row.lof_ratio * 100:.0f}%, mahalanobis={row.mahalanobis_ratio * 100:.0f}%"
+        )
+        assert row.reasons == {
+            "high": [*by_rule[row.log_id], f"Ensemble confirms ({share} anomalous)", votes],
+            "medium": [*by_rule[row.log_id], f"Ensemble uncertain ({share})"],
+            "low": [f"Ensemble detects anomaly ({share})", f"Unusual: {', '.join(top.index[:3])}"],
+            "none": ["No fault detected"],
+        }[row.confidence]
 
 
 def test_missing_and_failing_members_do_not_vote(spark, small_tables, models, tmp_path):
@@ -162,6 +225,44 @@ def test_without_a_deployed_forest_the_rule_decides_alone(spark, odd_tables, tmp
     assert counts["fallbacks"] == answers.fallback_used.sum()
 
 
+@pytest.mark.parametrize("damage", ["bytes", "sensor"])
+def test_a_damaged_forest_gives_degraded_answers_with_metrics(spark, odd_tables, tmp_path, damage):
+    tree = [{"sensor": "horn", "threshold": 1.0, "left_pos": 1, "right_pos": 1, "sample_count": 2}]
+    trees = [{"tree_id": 1, "nodes": [*tree, {"sample_count": 1}]}]
+    models = samples.write_tables(tmp_path / "models", forest_trees=trees)
+    shutil.copy(f"{odd_tables}/forest_cutoffs.parquet", models)
+    if damage == "bytes":
+        (tmp_path / "models/forest_trees.parquet").write_bytes(b"made-up damage")
+
+    answers = as_frame(detectors.fallback_answers(spark, odd_tables, str(tmp_path), models))
+    sound = run_sql(odd_tables, "fallback_answers").filter(regex="log_id|problem|rich|voltage")
+    assert_same_rows(answers[sound.columns], sound)
+    judged = answers[answers.problem.isna()]
+    assert set(judged.confidence) == {"degraded"} and judged.ml_anomaly_ratio.isna().all()
+    (counts,) = json_records(tmp_path / "counts")
+    assert counts["errors"] == len(judged) + sum(answers.confidence == "error")
+    assert counts["model_failure"]
+
+
+def test_a_forest_without_trees_explains_nothing(spark, odd_tables, tmp_path):
+    models = samples.write_tables(tmp_path, forest_trees=[])
+    jobs = [job for name, job in vars(explanations).items() if "shapley" in name]
+    assert [job(spark, odd_tables, models).count() for job in jobs] == [0] * 4
+
+
+def test_any_frame_can_be_explained(spark, odd_tables, tmp_path):
+    rows = by_frame(explanations.shapley_frame_explanations(spark, odd_tables))
+    parts = rows.filter(like="_contribution").set_axis(NUMERIC_SENSORS, axis=1)
+    totals = rows[KEY].assign(mean_path_length=rows.base_value + parts.sum(axis=1))
+    assert_same_rows(totals, run_sql(odd_tables, "deployed_forest_scores").drop(columns="score"))
+    for top, (_, sizes) in zip(rows.top_sensors, parts.abs().round(9).iterrows()):
+        assert list(top) == sorted(NUMERIC_SENSORS, key=lambda name: (-sizes[name], name))[:10]
+
+    rows[KEY][::97].to_parquet(tmp_path / "chosen")
+    chosen = explanations.shapley_frame_explanations(spark, odd_tables, frames=f"{tmp_path}/chosen")
+    assert_same_rows(chosen, rows[::97])
+
+
 def test_ensemble_explanations_fall_back_to_zscores(spark, small_tables, models, tmp_path):
     weights = as_frame(explanations.explain_ensemble_decisions(spark, small_tables, models=models))
     per_log = weights.sort_values("place").groupby("log_id")
@@ -256,6 +357,27 @@ def test_models_are_ranked_by_their_validation_score(spark, small_tables):
     assert ranking.cv_score_mean.is_monotonic_decreasing and 0 < ranking.cv_score_mean.max() <= 1
     assert not ranking.duplicated(["algorithm", "contamination_pct"]).any()
 
+    features, labels = (run_sql(small_tables, name) for name in ("model_features", "frame_labels"))
+    training = features[features.log_id.isin(run_sql(small_tables, "select_training_logs").log_id)]
+    logs = pd.concat([labels, training.assign(log_label=0)]).groupby("log_id").log_label.max()
+    dealt = assign_folds(spark.createDataFrame(logs.reset_index(name="label")), 3, key=["log_id"])
+    fold_of, scores = as_frame(dealt).set_index("log_id").fold, []
+    for fold in range(3):
+        own = training[training.log_id.map(fold_of) != fold][list(MODEL_FEATURES)].astype(float)
+        centre = own.mean().fillna(0)
+        precision = np.linalg.pinv(own.fillna(centre).cov(ddof=0), rcond=1e-12, hermitian=True)
+        held_out = features.merge(labels[labels.log_id.map(fold_of) == fold], on=KEY)
+        fitted, tested = (
+            np.einsum("ni,ij,nj->n", rows - centre, precision, rows - centre)
+            for rows in (own.fillna(centre), held_out[own.columns].astype(float).fillna(0))
+        )
+        flagged = tested > np.quantile(fitted, 0.95)
+        scores.append(2 * sum(flagged & held_out.label) / (sum(flagged) + sum(held_out.label)))
+    distance = ranking[ranking.algorithm == "Mahalanobis"].iloc[0]
+    assert [distance.cv_score_mean, distance.cv_score_std] == pytest.approx(
+        [np.mean(scores), np.std(scores)]
+    )
+
 
 @pytest.mark.parametrize("has_models", [True, False])
 def test_dashboard_covers_every_judged_file(spark, odd_tables, models, tmp_path, has_models):

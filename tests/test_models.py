@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from idlewatch.models import detectors, neighbours, vectors
+from idlewatch.models import cells, detectors, neighbours, vectors
 from idlewatch.models.catalog import load_detectors, save_detectors
 from idlewatch.models.detectors import Recipe
 from idlewatch.models.forest import Forest, Node
@@ -83,6 +85,26 @@ def test_forest_is_well_formed_and_ignores_row_order(training, points):
     assert 0.85 < scores.rank().corr(other_scores.rank()) < 1
 
 
+def test_trees_draw_independently_from_the_whole_matrix(spark):
+    rows = spark.range(400_000).selectExpr("1L AS log_id", "id AS frame_idx", "double(id) AS a")
+    forest = Forest.fit(TrainingSet.of(rows, ["a"]), trees=400, tree_rows=2)
+    splits = np.array([tree[0].threshold for tree in forest.trees]) / 400_000
+    assert len(splits) == 400 and splits.mean() == pytest.approx(0.5, abs=0.04)
+    assert splits.std() == pytest.approx((1 / 18) ** 0.5, abs=0.03)
+    assert abs(np.corrcoef(splits[1:], splits[:-1])[0, 1]) < 0.15
+
+
+@pytest.mark.parametrize(
+    "root",
+    [("horn", 1.0, 1, 2, 9), ("a", None, 1, 2, 9), ("a", 1.0, 0, 2, 9), ("a", 1.0, 1, 3, 9), None],
+)
+def test_a_damaged_tree_is_refused(root):
+    leaf = (None, None, None, None, 4)
+    Forest.from_parameters(FEATURES, [[("a", 1.0, 1, 2, 8), leaf, leaf]])
+    with pytest.raises(ValueError, match="tree 0"):
+        Forest.from_parameters(FEATURES, [[root, leaf, leaf]])
+
+
 def test_shapley_values_equal_their_definition():
     chance = random.Random(5)
     trees = [samples.random_tree(chance, FEATURES[:5]) for _ in range(6)]
@@ -109,6 +131,29 @@ def test_svm_agrees_with_the_exact_solution(training, points):
         assert brute_force.roc_area(scores, exact > 0) > 0.97
 
 
+def test_an_unconverged_machine_is_a_failure(training, monkeypatch):
+    monkeypatch.setattr("idlewatch.models.svm.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        detectors.fit_algorithm(training, [Recipe(detectors.SVM)])
+
+
+def test_far_frames_visit_few_cells_however_many_there_are(spark):
+    for size in (4000, 40_000):
+        points = cloud(size, seed=5)[:-1]
+        training = TrainingSet.of(to_rows(spark, points), FEATURES)
+        index = NeighbourIndex.build(training, sizes=CellSizes(typical=200))
+        far = index.scaler.apply(points[:200])
+        far[:100, 1] -= 30
+        far[100:, 5] = 50
+        bound = brute_force.nearest(far, index.scaler.apply(points), 20)[1][:, -1] * 1.02
+        keys = dict.fromkeys(("log_id", "frame_idx", "is_home"), np.ones(len(far)))
+        queries = pa.table(keys | {"vector": vectors.to_vectors(far)})
+        shapes = np.array(index.centres), np.array(index.extents)
+        trips = cells.plan_trips(queries, bound, *shapes, neighbours.REACH)
+        assert len(index.centres) > size / 250
+        assert np.mean([len(stops) for stops in trips["cells"].to_pylist()]) < 3
+
+
 def test_search_with_full_reach_is_exact_through_several_tiers(spark, points, monkeypatch):
     monkeypatch.setattr(neighbours, "VISITORS_PER_SHIFT", 50)
     monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 15_000)
@@ -136,13 +181,26 @@ def test_outlier_factors_equal_their_definition(spark, training, points):
     np.testing.assert_allclose(in_order(model.score(rows)), np.concatenate(expected))
 
 
-def test_default_reach_keeps_outlier_factors_close_on_real_features(spark, small_tables):
+def test_changed_readings_under_an_old_key_are_scored_anew(training):
+    model = LocalOutlierFactor.fit(training)
+    hotter = training.rows.withColumn("b", F.expr("if(frame_idx < 100, b + 5000, b)"))
+    scores = in_order(model.score(hotter.selectExpr("*", "true AS is_training")))
+    assert scores[:100].min() > 10
+    np.testing.assert_array_equal(scores[100:], in_order(model.profile)[100:])
+
+
+@pytest.mark.parametrize("sizes, tiers", [(CellSizes(100), 0), (CellSizes(100, 110, 8), 2)])
+def test_default_reach_keeps_outlier_factors_close_on_real_features(
+    spark, small_tables, sizes, tiers
+):
     matrix = run_sql(small_tables, "training_matrix").sort_values(["log_id", "frame_idx"])
     training = TrainingSet.of(spark.createDataFrame(matrix))
-    model = LocalOutlierFactor.fit(training, sizes=CellSizes(typical=100))
+    model = LocalOutlierFactor.fit(training, sizes=sizes)
     scaled = training.scaler.apply(matrix[training.features].to_numpy())
     exact, _ = brute_force.outlier_factors(scaled, scaled[:1])
-    assert len(model.index.centres) > 5
+    assert len(model.index.centres) > 5 and len(model.index.tiers) >= tiers
+    radii = brute_force.nearest(scaled, scaled, 21)[1][:, -1]
+    assert np.mean(in_order(model.profile, "radius") <= 1.1 * radii + 1e-9) > 0.95
     assert np.mean(abs(in_order(model.profile) / exact - 1) < 0.05) > 0.95
 
 
