@@ -201,5 +201,10 @@ class LineIndex:
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:
-    stacked = reduce(DataFrame.unionByName, runs)
+    """Add up runs bucket by bucket, without a shuffle.
+
+    The filter makes the union one of rows. In Spark 4.1 a columnar union of bucketed scans claims
+    to line up the buckets without doing so, which would leave equal hashes apart.
+    """
+    stacked = reduce(DataFrame.unionByName, (run.where("documents > 0") for run in runs))
     return stacked.groupBy("line_hash").agg(F.sum("documents").alias("documents"))

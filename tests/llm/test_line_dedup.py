@@ -36,7 +36,8 @@ def test_counts_survive_compaction_reopening_and_replays(spark, tmp_path):
         hashes = pq.read_table(part)["line_hash"].to_pylist()
         assert hashes == sorted(hashes)
     plan = newest.join(oldest.hint("merge"), "line_hash", "left_anti")._jdf.queryExecution()
-    assert "SortMergeJoin" in str(plan.executedPlan()) and "Exchange" not in str(plan.executedPlan())
+    steps = plan.executedPlan().toString()
+    assert "SortMergeJoin" in steps and "Exchange" not in steps
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, index().folder).manifest()
 
