@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.llm.text import or_empty
-from idlewatch.operators.joins import broadcast_if_small, sized_join
+from idlewatch.operators.joins import sized_join
 from idlewatch.session import materialize
 
+SHARD = ("shard_id", "shard_depth", "shard_bytes")
 HASH_BITS = 62
 # Bits that a page looks beyond what evenly filled buckets would need, so that one usually suffices.
 _SPARE_BITS = 2
@@ -22,7 +23,7 @@ _SPARE_BITS = 2
 
 @dataclass(frozen=True)
 class DirectoryPage:
-    """Part of the directory: the ``bucket`` of each occupied ``slot``, a prefix of ``bits`` bits.
+    """Part of the directory: the shard of each occupied ``slot``, a prefix of ``bits`` bits.
 
     A slot that is missing here is split further on the next page. The few deep buckets thus do not
     double the whole directory.
@@ -44,7 +45,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    hashed = docs.drop("n_bytes", "shard_id", "shard_depth", "shard_bytes").select(
+    hashed = docs.drop("n_bytes", *SHARD).select(
         F.struct("*").alias("document"),
         F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash"),
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
@@ -53,7 +54,8 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     for page in build_directory(hashed.select("hash", "n_bytes"), max_bytes):
         slotted = placed.withColumn("slot", _prefix("hash", page.bits))
         found = sized_join(slotted, page.slots, ["slot"], F.col("hash"), "left")
-        placed = found.withColumn("shard", F.coalesce("shard", "bucket")).drop("bucket")
+        on_page = F.when(F.col("shard_id").isNotNull(), F.struct(*SHARD))
+        placed = found.withColumn("shard", F.coalesce("shard", on_page)).drop(*SHARD)
     return placed.select("document.*", "n_bytes", "shard.*")
 
 
@@ -84,7 +86,7 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
                 F.max("hash").alias("high"),
             )
         )
-        pages.append(DirectoryPage(bits, materialize(_buckets(slots, depth, bits, max_bytes))))
+        pages.append(_page(slots, depth, bits, max_bytes))
         oversized = slots.where(_must_split(max_bytes))
         largest = oversized.agg(F.max("bytes")).first()[0]
         if largest is None:
@@ -93,8 +95,8 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
         pending, depth = materialize(rest.drop("slot")), bits
 
 
-def _buckets(slots: DataFrame, from_depth: int, bits: int, max_bytes: int) -> DataFrame:
-    """For each slot, the shortest of its prefixes that need not split, if there is one."""
+def _page(slots: DataFrame, from_depth: int, bits: int, max_bytes: int) -> DirectoryPage:
+    """Give each slot the shortest of its prefixes that need not split, if there is one."""
     prefixes = slots.withColumn(
         "shard_depth", F.explode(F.sequence(F.lit(from_depth), F.lit(bits)))
     ).withColumn(
@@ -104,12 +106,17 @@ def _buckets(slots: DataFrame, from_depth: int, bits: int, max_bytes: int) -> Da
     buckets = prefixes.groupBy("shard_id").agg(
         F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high")
     )
-    fitting = buckets.where(~_must_split(max_bytes)).select(
-        "shard_id", F.col("bytes").alias("shard_bytes")
+    fitting = buckets.where(~_must_split(max_bytes)).selectExpr("shard_id", "bytes AS shard_bytes")
+    settled = materialize(
+        sized_join(prefixes, materialize(fitting), ["shard_id"], F.col("slot"))
+        .groupBy("slot")
+        .agg(F.min(F.struct(*SHARD)).alias("shortest"))
+        .select("slot", "shortest.*")
     )
-    shortest = F.min(F.struct("shard_id", "shard_depth", "shard_bytes"))
-    candidates = prefixes.join(broadcast_if_small(fitting), "shard_id")
-    return candidates.groupBy("slot").agg(shortest.alias("bucket"))
+    # The page needs no more bits than its deepest shard.
+    depth = settled.agg(F.max("shard_depth")).first()[0] or 0
+    slot = F.shiftright("slot", bits - depth)
+    return DirectoryPage(depth, materialize(settled.withColumn("slot", slot).distinct()))
 
 
 def _must_split(max_bytes: int) -> Column:

@@ -4,7 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from idlewatch.llm.sharding import HASH_BITS, assign_shards, write_shards
+from idlewatch.llm.sharding import HASH_BITS, SHARD, assign_shards, write_shards
 from tests.llm import corpus
 
 
@@ -26,7 +26,8 @@ def test_only_oversized_buckets_split_and_growth_moves_nothing_else(spark):
     assert {row.doc_id: row.shard_id for row in rows} == split_by_hand(rows, 2000)
     shards = collections.defaultdict(list)
     for row in rows:
-        shards[row.shard_id, row.shard_depth, row.shard_bytes].append(len((row.text or "").encode()))
+        assert row.n_bytes == len((row.text or "").encode())
+        shards[row.shard_id, row.shard_depth, row.shard_bytes].append(row.n_bytes)
     for (shard, depth, size), sizes in shards.items():
         assert depth == shard.bit_length() - 1 and size == sum(sizes)
         assert size <= 2000 or sizes == [5000]
@@ -41,7 +42,7 @@ def test_awkward_rows_and_columns_are_written_without_python(spark, tmp_path):
     docs = corpus.awkward_documents(spark)
     stored = write_shards(corpus.with_clashing_columns(docs, ["shard_id"]), f"{tmp_path}/a", 600)
     assert stored.count() == 7
-    assert stored.drop("n_bytes", "shard_id", "shard_depth", "shard_bytes").exceptAll(docs).isEmpty()
+    assert stored.drop("n_bytes", *SHARD).exceptAll(docs).isEmpty()
     assert [row.doc_id for row in stored.where("shard_bytes > 600").collect()] == [1, 1]
     assert len(list(tmp_path.glob("a/shard_id=*"))) == stored.select("shard_id").distinct().count()
 
