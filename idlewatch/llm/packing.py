@@ -88,6 +88,35 @@ def pack_sequences(
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame, padding: int = 0) -> DataFrame:
+    """Fill the sequences of ``pack_sequences`` from one row of ``token_ids`` per ``doc_id``.
+
+    Gives each ``sequence_id`` its ``token_ids``, padded to capacity, and the ``doc_ids`` and
+    ``offsets`` of its pieces, from which a trainer masks attention between documents.
+    """
+    places = pieces.where("sequence_id IS NOT NULL").groupBy("doc_id")
+    own = F.collect_list(F.struct(*pieces.drop("doc_id").columns)).alias("places")
+    cut = F.expr(
+        "transform(places, p -> struct(p.sequence_id, p.capacity, p.sequence_offset AS offset,"
+        " doc_id, slice(token_ids, p.doc_offset + 1, p.n_tokens) AS ids))"
+    )
+    content = F.flatten("parts.ids")
+    room = (F.col("capacity") - F.size(content)).cast("int")
+    return (
+        tokens.select("doc_id", "token_ids")
+        .join(places.agg(own), "doc_id")
+        .select(F.inline(cut))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+        .select(
+            "sequence_id",
+            F.concat(content, F.array_repeat(F.lit(padding), room)).alias("token_ids"),
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.offset").alias("offsets"),
+        )
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

@@ -5,7 +5,13 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from idlewatch.llm.packing import best_fit, cheapest_length, pack_sequences, training_costs
+from idlewatch.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    cheapest_length,
+    pack_sequences,
+    training_costs,
+)
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
@@ -53,6 +59,17 @@ def test_every_token_is_packed_once_and_nearly_nothing_is_wasted(spark):
     assert_same_rows(pack_sequences(lengths.repartition(5), group_pieces=1500), pieces)
 
 
+def test_sequences_are_assembled_from_the_tokens(spark):
+    rows = [(1, 7, [11, 12, 13, 14, 15, 16, 17]), (2, 3, [21, 22, 23]), (3, 0, []), (4, 1, [41])]
+    tokens = spark.createDataFrame(rows, f"{LENGTHS}, token_ids array<int>")
+    sequences = assemble_sequences(pack_sequences(tokens, {2: 3, 5: 5}), tokens, padding=-1)
+    assert [tuple(row[1:]) for row in sequences.sort("sequence_id").collect()] == [
+        ([11, 12, 13, 14, 15], [1], [0]),
+        ([21, 22, 23, 16, 17], [2, 1], [0, 3]),
+        ([41, -1], [4], [0]),
+    ]
+
+
 def test_awkward_rows_and_columns(spark):
     rows = [(1, 5), (1, 5), (2, 5), (2, 3), (3, None), (4, 0), (5, -2), (None, 9)]
     lengths = corpus.with_clashing_columns(spark.createDataFrame(rows, LENGTHS))
