@@ -1,5 +1,6 @@
 """Numpy helpers with which a task hashes the words and shingles of many texts at once."""
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -146,6 +147,23 @@ def text_slices(
             start += count
 
 
+def text_pieces(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, pa.Array]]:
+    """For work that adds up over words: arrays of bounded size, and the number of their first text.
+
+    A longer text comes in several pieces, which are cut at white space wherever there is any.
+    """
+    first = 0
+    for batch in text_slices([pa.record_batch({"text": texts})], max_bytes):
+        part = batch["text"]
+        if len(part) > 1 or part.nbytes <= max_bytes:
+            yield first, part
+        else:
+            piece = rf"(?as).{{1,{max_bytes}}}(?:\s|\Z)|.{{1,{max_bytes}}}"
+            for match in re.finditer(piece, part[0].as_py() or ""):
+                yield first, pa.array([match[0]])
+        first += len(part)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of the SplitMix64 generator."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.kernels import GOLDEN, changes, mix, text_slices
+from idlewatch.llm.kernels import GOLDEN, changes, mix, text_pieces, text_slices
 
 UNDETERMINED = "und"
 # Prototypes are collected and broadcast, so their number is bounded.
 MAX_LANGUAGES = 2000
+_PREDICTIONS = "doc_id bigint, lang_pred string, score double, margin double"
 _ORDER = 3
 _TRIGRAMS_AT_ONCE = 1024
 _SLICE_BYTES = 1 << 20
@@ -100,44 +101,50 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double, margin double")
+    return texts.mapInArrow(identify, _PREDICTIONS)
 
 
 def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
     """For each group, numbered from 0, the sum of the vectors of its texts.
 
     Each distinct trigram is bound once. It weighs by the rounded root of its count in a text, which
-    keeps repetition from drowning the rest, and keeps all sums whole numbers.
+    keeps repetition from drowning the rest, and keeps all sums whole numbers. A very long text is
+    the sum of its pieces.
     """
+    sums = np.zeros((groups.max() + 1, dimensions))
+    for first, piece in text_pieces(texts, _SLICE_BYTES):
+        _add_trigrams(sums, piece, groups[first : first + len(piece)])
+    return sums
+
+
+def letter_bits(code_points: np.ndarray, dimensions: int) -> np.ndarray:
+    """The random vector of each character, with bit 1 for a minus sign, so that XOR multiplies."""
+    lanes = np.arange(1, dimensions // 64 + 1, dtype=np.uint64) * GOLDEN
+    random = mix(mix(code_points.astype(np.uint64))[:, None] + lanes)
+    return np.unpackbits(random.astype("<u8").view(np.uint8), axis=1)
+
+
+def _add_trigrams(sums: np.ndarray, texts: pa.Array, groups: np.ndarray) -> None:
     alphabet, letters, text_of = _letters(texts)
-    # Two spaces, or a space in the middle of two texts, are no trigram.
-    usable = ((letters[:-2] | letters[1:-1]) > 0) & (text_of[1:-1] == text_of[2:])
-    shape = (len(alphabet),) * _ORDER
+    # Two texts share the space between them, but no trigram reaches across it.
+    usable = text_of[1:-1] == text_of[2:]
     trigrams = (letters[:-2] * len(alphabet) + letters[1:-1]) * len(alphabet) + letters[2:]
     pairs, counts = np.unique((trigrams * len(texts) + text_of[2:])[usable], return_counts=True)
     trigram, text = np.divmod(pairs, len(texts))
     is_new = changes(trigram)
     distinct, column, weights = trigram[is_new], np.cumsum(is_new) - 1, np.sqrt(counts).round()
 
-    bits = letter_bits(alphabet, dimensions)
+    bits = letter_bits(alphabet, sums.shape[1])
     rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in range(_ORDER)]
-    sums = np.zeros((groups.max() + 1, dimensions))
     for start in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
         block = distinct[start : start + _TRIGRAMS_AT_ONCE]
-        first, second, third = map(lambda t, at: t[at], rotated, np.unravel_index(block, shape))
+        places = np.unravel_index(block, (len(alphabet),) * _ORDER)
+        first, second, third = (vectors[place] for vectors, place in zip(rotated, places))
         negative = np.unpackbits(first ^ second ^ third, axis=1).astype(np.float32)
         part = slice(*np.searchsorted(column, [start, start + len(block)]))
         cell = groups[text[part]] * len(block) + column[part] - start
         table = np.bincount(cell, weights[part], len(sums) * len(block)).reshape(len(sums), -1)
         sums += table.sum(axis=1, keepdims=True) - 2 * (table.astype(np.float32) @ negative)
-    return sums
-
-
-def letter_bits(code_points: np.ndarray, dimensions: int) -> np.ndarray:
-    """The random vector of each character, with bit 1 for a minus sign, so that XOR multiplies."""
-    lanes = np.arange(1, dimensions // 64 + 1, dtype=np.uint64) * GOLDEN
-    random = mix(mix(code_points.astype(np.uint64))[:, None] + lanes)
-    return np.unpackbits(random.astype("<u8").view(np.uint8), axis=1)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
