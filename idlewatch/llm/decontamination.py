@@ -19,15 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.llm.documents import document_key, with_findings
 from idlewatch.llm.kernels import Ragged, Words, changes, expand, find, text_slices, window_hashes
 from idlewatch.llm.simhash import HammingIndex, SlidingSimHash
-from idlewatch.llm.text import document_key
-from idlewatch.operators.joins import broadcast_if_small, sized_join
+from idlewatch.llm.text import lines
+from idlewatch.operators.joins import sized_join
 from idlewatch.session import materialize
 
 _MATCHES = (
     "document struct<doc_id: bigint, text: bigint>,"
-    " item_id bigint, similarity double, first_word bigint, n_words bigint"
+    " item_id bigint, whole boolean, similarity double, first_word bigint, n_words bigint"
 )
 _WINDOWS_AT_ONCE = 8192
 _SHINGLES_AT_ONCE = 1 << 20
@@ -45,6 +46,9 @@ class MatchRule:
     min_similarity: float = 0.75
     # Of 64 bits. One changed word in 30 moves a fingerprint by about 7, unrelated text by 32.
     radius: int = 11
+    # A line of so many words that only one item has is also sought by itself, since a question may
+    # leak without its answer, and line deduplication may have cut a copy apart.
+    min_line_words: int = 8
 
 
 def flag_contaminated(
@@ -52,23 +56,16 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches`` to every row, given rows of ``item_id`` and ``text``.
 
-    ``matches`` has each item's best window, the first if several tie: ``item_id``, ``similarity``,
-    ``first_word`` from 0 and ``n_words``. The corpus is read once for each ``block_words`` of the
-    benchmark.
+    ``matches`` has each item's best window, the first if several tie: ``item_id``, whether it is
+    the ``whole`` item or its longest line found, ``similarity``, ``first_word`` from 0 and
+    ``n_words``. The corpus is read once for each ``block_words`` of the benchmark.
 
     Null and empty texts are clean, and an item shorter than a shingle matches nothing. A repeated
     item counts once, and one without an id still matches. Repeated documents and those without an
     id are answered like any other.
     """
-    found = _matches(docs, benchmark, rule, block_words)
-    match = F.struct(*found.drop("document").columns)
-    facts = broadcast_if_small(
-        found.groupBy("document").agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    )
-    joined = docs.drop("matches").join(facts, document_key() == facts["document"], "left")
-    return joined.drop(facts["document"]).withColumns(
-        {"contaminated": F.col("matches").isNotNull(), "matches": F.coalesce("matches", F.array())}
-    )
+    flagged = with_findings(docs, "matches", _matches(docs, benchmark, rule, block_words))
+    return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
 def window_size(item_words: int) -> int:
@@ -87,7 +84,8 @@ class ItemBlock:
 
     def __init__(self, items: pa.Table, weights: pa.Table, rule: MatchRule):
         self._rule = rule
-        self._ids = items["item_id"].combine_chunks()
+        self._ids, self._whole = (items[name].combine_chunks() for name in ("item_id", "whole"))
+        self._owners = self._ids.dictionary_encode("encode").indices.to_numpy()
         words, shingles = Ragged.from_arrow(items["words"]), Ragged.from_arrow(items["shingles"])
         self._lengths = words.sizes
 
@@ -114,12 +112,14 @@ class ItemBlock:
             found.append(candidates[:, passed])
             scores.append(similarity[passed])
         (text, item, start, stop), similarity = np.hstack(found), np.concatenate(scores)
-        order = np.lexsort((-stop, start, -similarity, item, text))
-        best = order[changes(text[order]) | changes(item[order])]
+        owner = self._owners[item]
+        order = np.lexsort((-stop, start, -similarity, -self._lengths[item], owner, text))
+        best = order[changes(text[order]) | changes(owner[order])]
         return pa.record_batch(
             {
                 "document": batch["document"].take(text[best]),
                 "item_id": self._ids.take(item[best]),
+                "whole": self._whole.take(item[best]),
                 "similarity": similarity[best],
                 "first_word": (start - words.offsets[text])[best],
                 "n_words": (stop - start)[best],
@@ -169,14 +169,15 @@ class ItemBlock:
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_words: int) -> DataFrame:
     items = materialize(_hashed_items(benchmark, rule))
-    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
+    n_items, n_words = items.agg(F.count_if("whole"), F.sum(F.size("words"))).first()
     blocks = math.ceil((n_words or 0) / block_words)
-    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "words"), max(blocks, 1)))
-    uses = dealt.select("block", F.explode("shingles").alias("shingle"))
-    weights = uses.groupBy("shingle").agg(F.log1p(n_items / F.count("*")).alias("weight"))
-    weighted = sized_join(uses.distinct(), materialize(weights), ["shingle"], F.col("block"))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id"), max(blocks, 1)))
+    uses = dealt.select("block", "whole", F.explode("shingles").alias("shingle"))
+    weight = F.log1p(n_items / F.greatest(F.count_if("whole"), F.lit(1))).alias("weight")
+    weights = materialize(uses.groupBy("shingle").agg(weight))
+    weighted = sized_join(uses.drop("whole").distinct(), weights, ["shingle"], F.col("block"))
 
-    texts = docs.select(document_key().alias("document"), "text")
+    texts = docs.select(document_key(), "text")
     found = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
     for number in range(blocks):
         own = F.col("block") == number
@@ -194,11 +195,21 @@ def _hashed_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         for batch in text_slices(batches):
             words = Words.without_punctuation(batch["text"]).hashes()
             shingles = words.shingles(rule.shingle_words)
-            columns = batch["item_id"], words.to_arrow(), shingles.to_arrow()
-            yield pa.record_batch(list(columns), ["item_id", "words", "shingles"])
+            hashed = batch.drop_columns("text").append_column("words", words.to_arrow())
+            yield hashed.append_column("shingles", shingles.to_arrow())
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    hashed = items.mapInArrow(
-        hash_items, "item_id bigint, words array<bigint>, shingles array<bigint>"
+    own_lines = (
+        items.where(F.size(lines("text")) > 1)
+        .select("item_id", F.explode(F.array_distinct(lines("text"))).alias("text"))
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("items"))
+        .where("items = 1")
+    )
+    passages = items.selectExpr("item_id", "true AS whole", "text").unionByName(
+        own_lines.selectExpr("item_id", "false AS whole", "text")
     )
-    return hashed.where(F.size("words") >= max(rule.shingle_words, 2))
+    schema = "item_id bigint, whole boolean, words array<bigint>, shingles array<bigint>"
+    least = F.when(~F.col("whole"), rule.min_line_words)
+    long_enough = F.size("words") >= F.greatest(least, F.lit(max(rule.shingle_words, 2)))
+    return passages.mapInArrow(hash_items, schema).where(long_enough)

@@ -7,15 +7,13 @@ those decisions in one join, and are never exploded into a shuffle or put togeth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.text import document_key, let, lines
-from idlewatch.operators.joins import broadcast_if_small
+from idlewatch.llm.documents import document_key, with_findings
+from idlewatch.llm.text import let, lines
 
 
 def line_rows(docs: DataFrame, **columns: Column) -> DataFrame:
     """One row per line: the ``document`` key, the given columns, ``position`` and ``line``."""
-    keyed = docs.select(
-        document_key().alias("document"), "text", *(c.alias(name) for name, c in columns.items())
-    )
+    keyed = docs.select(document_key(), "text", *(c.alias(name) for name, c in columns.items()))
     return keyed.select("document", *columns, F.posexplode(lines("text")).alias("position", "line"))
 
 
@@ -25,20 +23,12 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     Adds ``removed_lines``, which lists them in order with their other columns. The remaining lines
     are joined by line feeds; a text that loses nothing is unchanged, even a null one.
     """
-    line = F.struct("position", *removed.drop("document", "position").columns)
-    edits = broadcast_if_small(
-        removed.groupBy("document").agg(F.sort_array(F.collect_set(line)).alias("removed_lines"))
-    )
-    joined = docs.drop("removed_lines").join(edits, document_key() == edits["document"], "left")
+    placed = removed.select("position", *removed.drop("position").columns)
     cuts = F.col("removed_lines")
 
     def rest(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), cuts["position"])
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
-    return joined.drop(edits["document"]).withColumns(
-        {
-            "text": F.when(cuts.isNull(), F.col("text")).otherwise(let(lines("text"), rest)),
-            "removed_lines": F.coalesce(cuts, F.array()),
-        }
-    )
+    text = F.when(F.size(cuts) == 0, F.col("text")).otherwise(let(lines("text"), rest))
+    return with_findings(docs, "removed_lines", placed).withColumn("text", text)

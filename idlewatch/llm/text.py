@@ -14,14 +14,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def document_key() -> Column:
-    """Tells rows apart by ``doc_id`` and ``text``, and can be joined on even if they are null.
-
-    A repeated row is thus one document, while rows that merely share an id, or have none, are not.
-    """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
-
-
 def or_empty(text: Column | str) -> Column:
     """The text, or an empty one for null."""
     return F.coalesce(text, F.lit(""))

@@ -1,6 +1,7 @@
 """Benchmark decontamination. The benchmark items here are made up."""
 
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -43,15 +44,16 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_copies_of_every_size_are_found_wherever_they_stand(spark):
     items = [corpus.prose(("item", size), size) for size in (*range(5, 70), 300, 9000)]
     before = [8170 + 3 * n if n % 8 == 0 else n % 3 * 10 for n in range(len(items))]
+    copies = [item.upper().replace(" ", ",  ") for item in items]
     texts = [
-        f"{corpus.prose(n, lead)}\n{item.upper().replace(' ', ',  ')}! {corpus.prose(-n, n % 2 * 9)}"
-        for n, (item, lead) in enumerate(zip(items, before))
+        f"{corpus.prose(n, lead)}\n{copy}! {corpus.prose(-n, n % 2 * 9)}"
+        for n, (copy, lead) in enumerate(zip(copies, before))
     ]
     docs = corpus.documents(spark, texts + corpus.odd_texts())
     rows = corpus.by_id(flag_contaminated(docs, benchmark_of(spark, items), block_words=4000))
     for n, (item, lead) in enumerate(zip(items, before)):
         match = {"item_id": n, "similarity": 1, "first_word": lead, "n_words": len(item.split())}
-        assert rows[n]["matches"] == [match]
+        assert rows[n]["matches"] == [match | {"whole": True}]
     assert sum(row["contaminated"] for row in rows.values()) == len(items)
 
 
@@ -59,7 +61,7 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     template = corpus.prose("template", 12)
     items = [f"{template} {corpus.prose(('item', n), 25 + n)}" for n in range(60)]
     copies = [corpus.edited(item, 1 + n % 3, n) for n, item in enumerate(items)]
-    texts = [f"{corpus.prose(n, 30)} {copy} {corpus.prose(-n, 30)}" for n, copy in enumerate(copies)]
+    texts = [f"{corpus.prose(n, 30)} {c} {corpus.prose(-n, 30)}" for n, c in enumerate(copies)]
     halves = [" ".join(items[0].split()[:18]), " ".join(items[0].split()[18:]), template]
     docs = corpus.documents(spark, texts + halves).sort("doc_id").coalesce(1)
     rows = corpus.by_id(flag_contaminated(docs, benchmark_of(spark, items)))
@@ -82,6 +84,17 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
         assert (match["item_id"], match["similarity"]) == (n, pytest.approx(similarity))
 
 
+def test_a_long_line_of_an_item_counts_unless_other_items_share_it(spark):
+    instruction, question, answer = corpus.prose(1, 12), corpus.prose(2, 9), corpus.prose(3, 6)
+    items = [f"{instruction}\n{question}\n{answer}", f"{instruction}\n{corpus.prose(4, 9)}"]
+    parts = (instruction, answer, f"{question}\n{answer}", items[0])
+    docs = corpus.documents(spark, [f"{corpus.prose(5, 40)} {part}" for part in parts])
+    rows = corpus.by_id(flag_contaminated(docs, benchmark_of(spark, items)))
+    summary = operator.itemgetter("item_id", "whole", "n_words")
+    found = [list(map(summary, rows[n]["matches"])) for n in range(4)]
+    assert found == [[], [], [(0, False, 9)], [(0, True, 27)]]
+
+
 def test_job_flags_the_documents_that_hold_an_item(spark, medium_tables):
     def plain(text):
         return " ".join((text or "").lower().split())
@@ -90,7 +103,8 @@ def test_job_flags_the_documents_that_hold_an_item(spark, medium_tables):
     docs = read_table(spark, medium_tables, "documents").collect()
     rows = corpus.by_id(jobs.benchmark_contamination(spark, medium_tables))
     expected = {doc.doc_id: any(map(plain(doc.text).__contains__, items)) for doc in docs}
-    assert {n: row["contaminated"] for n, row in rows.items()} == expected and any(expected.values())
+    assert {n: row["contaminated"] for n, row in rows.items()} == expected
+    assert any(expected.values())
 
 
 def test_awkward_rows_and_columns(spark):
