@@ -5,30 +5,38 @@ import ast
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from idlewatch import plans
 from idlewatch.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``idlewatch.plans`` that takes a session and a source."""
+
+def jobs() -> Jobs:
+    """The jobs in all modules of ``idlewatch.plans``."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes = list(inspect.signature(function).parameters)
-            is_public = function.__module__ == entry.name and not name.startswith("_")
-            if is_public and takes[:2] == ["spark", "source"]:
-                found[name] = function
+        found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of a module that takes a session and a source."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the chosen job, then save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, result, rows = options.pop("job"), options.pop("result"), options.pop("show")
     table = job(build_session(), **options)
     if result:
@@ -37,10 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         table.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idlewatch", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about

@@ -161,7 +161,9 @@ class Forest:
         return roots[:-1], columns, thresholds, children, lengths, levels
 
 
-def _flaw(tree: Sequence, features: Sequence[str], at: int | None = 0, depth: int = 0) -> str | None:
+def _flaw(
+    tree: Sequence, features: Sequence[str], at: int | None = 0, depth: int = 0
+) -> str | None:
     """What keeps the subtree at a position from being descended, if anything."""
     if at not in range(len(tree)) or (not depth and None in tree):
         return "lacks a node"

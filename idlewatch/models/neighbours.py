@@ -84,7 +84,7 @@ class NeighbourIndex:
         trips = _set_out(training.rows, scaler, centres).withColumns(prints)
         points = _visits(materialize(top_k(trips, list(prints), FRAME_KEY, least)))
         measured = dict(_extents(points).collect())
-        extents = [measured.get(n, [0, *centre, *centre]) for n, centre in enumerate(centres.tolist())]
+        extents = [measured.get(cell, [0, *at, *at]) for cell, at in enumerate(centres.tolist())]
         tiers = []
         while tier := _divide_large_cells(points, sizes, least, seed + len(tiers)):
             points = _descend(points, tier, reach=0)

@@ -41,7 +41,8 @@ def weekly_drift(frames: DataFrame, baseline: DataFrame, parts: int = 10) -> Dat
 
     def shares(counts: str) -> str:
         total = f"element_at({counts}, -1) + 0.5D * size({counts})"
-        return f"transform({counts}, (n, i) -> (n - nvl(get({counts}, i - 1), 0) + 0.5D) / ({total}))"
+        in_bin = f"up_to - coalesce(get({counts}, bin - 1), 0)"
+        return f"transform({counts}, (up_to, bin) -> ({in_bin} + 0.5D) / ({total}))"
 
     def summed(term: str) -> str:
         terms = f"zip_with({shares('week')}, {shares('baseline')}, (a, b) -> {term})"

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from idlewatch.functions.lots import lot
 from idlewatch.operators.blocks import block_number
 from idlewatch.session import materialize, shuffle_width
 
@@ -17,6 +18,7 @@ BROADCAST_VALUES = 2_000_000
 # A key is hot if it has more rows than this and is among that many of the largest keys.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
+_ROWS_TO_NOTICE = 100
 # With just one salt per task, hash collisions would give some tasks several shares of a hot key.
 _SALTS_PER_TASK = 16
 
@@ -56,7 +58,10 @@ def sized_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("salts"))
+    # Salts only balance the tasks and every row is joined, so a share of the rows can size them.
+    share = min(_ROWS_TO_NOTICE / HOT_KEY_ROWS, 1)
+    glimpsed = rows.where(lot("hot keys", 0, *key, spread) < share)
+    sizes = glimpsed.groupBy(*key).agg(F.ceil(F.count("*") / share / HOT_KEY_ROWS).alias("salts"))
     hot = materialize(sizes.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_HOT_KEYS))
     most = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(most))

@@ -11,7 +11,7 @@ from idlewatch.session import materialize
 
 # The most distinct values that are left to Spark's ``percentile``, which ranks them in one task.
 IN_MEMORY_VALUES = 1_000_000
-# A group of up to this many rows is simply sorted in memory, if the larger ones are few enough to name.
+# A group of up to so many rows is sorted in memory, if the larger ones are few enough to name.
 SMALL_GROUP_ROWS = 50_000
 MAX_LARGE_GROUPS = 10_000
 _SKETCH_ERROR = 0.0005

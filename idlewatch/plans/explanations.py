@@ -111,5 +111,6 @@ def _deployed(spark: SparkSession, source: str, models: str | None) -> tuple[For
 def _fitted(spark: SparkSession, source: str, models: str | None) -> tuple[Forest, DataFrame]:
     recipe = voting.MEMBERS["forest"]
     for saved in load_detectors(spark, models or source, [recipe]):
-        return saved.model, ModelInput.of(read_fleet(spark, source)).all_frames(saved.training_means)
+        prepared = ModelInput.of(read_fleet(spark, source))
+        return saved.model, prepared.all_frames(saved.training_means)
     raise FileNotFoundError(f"no usable detector {recipe.name} in {models or source}")

@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compacted(rows: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+    """``materialize`` for narrow rows that may prove few: later steps get only the tasks due."""
+    rows = materialize(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(rows.count() // rows_per_task, cores))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many tasks to divide work whose cost is out of proportion to its bytes.
 

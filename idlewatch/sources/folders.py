@@ -59,7 +59,8 @@ def _list_files(one_row: DataFrame, location: str) -> DataFrame:
         opened = entries.mapInArrow(partial(_open_folders, location, False), _ENTRIES)
         entries = opened.repartition(shuffle_width(entries.sparkSession), "path")
     files = entries.mapInArrow(partial(_open_folders, location, True), _ENTRIES)
-    return files.where("NOT is_folder").withColumn("file_id", F.xxhash64("path", "modified", "size"))
+    file_id = F.xxhash64("path", "modified", "size")
+    return files.where("NOT is_folder").withColumn("file_id", file_id)
 
 
 def _open_folders(

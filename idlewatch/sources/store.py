@@ -70,7 +70,8 @@ class Store:
         stored = self._marker["tables"][table.name]
         parts = stored["parts"]
         if among is not None:
-            touched = (f"bucket={n}" for (n,) in among.select(self._bucket(table)).distinct().collect())
+            numbers = among.select(self._bucket(table)).distinct().collect()
+            touched = (f"bucket={number}" for (number,) in numbers)
             parts = {bucket: parts[bucket] for bucket in touched if bucket in parts}
         rows = self._scan(table, StructType.fromJson(stored["schema"]), parts)
         if among is not None:
@@ -152,7 +153,7 @@ def _first_failing(holds: Callable[[int], bool]) -> int:
 
 
 def _parts_to_merge(writes: int) -> int:
-    """How many of a bucket's newest parts fall due after so many writes, as in a counter's carry."""
+    """How many of a bucket's newest parts fall due after so many writes, like carried digits."""
     if not writes or writes % MERGE_EVERY:
         return 1
     return MERGE_EVERY - 1 + _parts_to_merge(writes // MERGE_EVERY)

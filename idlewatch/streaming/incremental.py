@@ -18,7 +18,9 @@ CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME))
 FILE_STATUS = Table("status", key=("path",))
 DONE_DELIVERIES = Table("deliveries", key=("file_id",))
 FEATURE_ROWS = Table("features", key=FRAME_KEY)
-_FILE_FRAMES = Table("frames", prune=lambda store, rows: _of_current_files(store, rows).drop("path"))
+_FILE_FRAMES = Table(
+    "frames", prune=lambda store, rows: _of_current_files(store, rows).drop("path")
+)
 _BLOCKS = Table("blocks", key=tuple(blocks.BLOCK_KEY))
 
 

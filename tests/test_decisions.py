@@ -84,11 +84,16 @@ def test_hybrid_reasons_tell_who_saw_the_fault(opinions):
 def test_ensemble_reasons_name_only_the_models_that_voted(opinions):
     ruled, anomalies = opinions
     decisions = voting.ensemble_decisions(ruled, {"forest": anomalies, "mahalanobis": anomalies})
-    assert last_words(voting.ensemble_records(decisions)) == {
-        SUSTAINED: ("high", "Models agree: forest=50%, mahalanobis=50%"),
+    features = "posexplode(array('d', 'c', 'b', 'a')) AS (place, feature)"
+    weighed = ruled.selectExpr("log_id", features, "1D AS importance")
+    records = voting.ensemble_records(decisions, weighed)
+    (alone,) = records.where("confidence = 'low'").collect()
+    assert alone.reasons[0] == "Ensemble detects anomaly (25.0%)"
+    assert last_words(records) == {
+        SUSTAINED: ("high", "Models agree: isolation_forest=50%, mahalanobis=50%"),
         BORDERLINE: ("medium", "Ensemble uncertain (10.0%)"),
         TRANSIENT: ("medium", "Ensemble uncertain (0.0%)"),
-        JUST_SHORT: ("low", "Ensemble detects anomaly (25.0%)"),
+        JUST_SHORT: ("low", "Unusual: d, c, b"),
         SLOW: ("none", "No fault detected"),
     }
 

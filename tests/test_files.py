@@ -238,13 +238,14 @@ def test_jobs_take_a_folder_of_csv_files(spark, csv_folder, tmp_path):
 
 def test_every_file_in_a_folder_gets_a_status(spark, tmp_path, monkeypatch):
     sound = samples.csv_bytes(samples.frames(1, 12))
-    names = ("_b.csv", ".d.csv", "_old/c.csv", "a/b/c/d/e.csv", "2026-03-09 18:48.csv", "x=1/[*].csv")
+    names = ("_b.csv", ".d.csv", "_old/c.csv", "a/b/c/d.csv", "03-09 18:48.csv", "x=1/[*].csv")
     for name, content in (dict.fromkeys(names, sound) | {"huge.csv": sound * 2}).items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     monkeypatch.setattr("idlewatch.sources.folders.MAX_FILE_BYTES", len(sound))
     statuses = files.validate_log_files(spark, str(tmp_path)).select("path", "status").collect()
-    assert sorted(statuses) == sorted([*((name, "ok") for name in names), ("huge.csv", "unreadable")])
+    expected = dict.fromkeys(names, "ok") | {"huge.csv": "unreadable"}
+    assert sorted(statuses) == sorted(expected.items())
 
 
 def test_no_path_stops_the_writer_and_no_stale_features_stay(spark, tmp_path):
@@ -260,7 +261,8 @@ def test_no_path_stops_the_writer_and_no_stale_features_stay(spark, tmp_path):
     assert written == {"a_features.csv": 12, "b_features.csv": 12, "spoilt_features.csv": 0}
     reasons = {record["path"]: record["reason"] for record in json_records(output / "rejected")}
     assert reasons == {"u/blocked.csv": "output_blocked", "u/spoilt.csv": "empty"}
-    assert retired_versions(spark, str(output), "decisions") == [str(min(output.glob("decisions/*")))]
+    first_version = min(output.glob("decisions/*"))
+    assert retired_versions(spark, str(output), "decisions") == [str(first_version)]
 
 
 def test_typed_log_jobs_take_a_folder_too(spark, csv_folder, tmp_path):

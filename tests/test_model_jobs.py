@@ -96,8 +96,9 @@ def test_saved_models_fill_gaps_with_their_own_means(spark, models, tmp_path):
     ]
 
     def check(job) -> None:
-        alone, beside = (job(spark, source, models=models).where("log_id = 1") for source in sources)
-        assert_same_rows(alone, beside)
+        alone, beside = (job(spark, source, models=models) for source in sources)
+        assert alone.count() > 0
+        assert_same_rows(alone, beside.where("log_id = 1"))
 
     jobs = [
         *(job for name, job in vars(training_jobs).items() if re.fullmatch("[a-z].*_scores", name)),

@@ -216,7 +216,7 @@ def test_compaction_keeps_every_current_row_in_few_parts(spark, tmp_path, monkey
     keyed = Table("numbers", key=("id",))
     appended = Table("runs", prune=lambda _, rows: rows.where("id != 1"))
     for run in range(5):
-        rows = spark.range(1).selectExpr(f"explode(array(-1, {run}, {run + 1})) id", f"{run} AS run")
+        rows = spark.sql(f"SELECT explode(array(-1, {run}, {run + 1})) AS id, {run} AS run")
         store = Store(spark, str(tmp_path))
         store.commit({keyed: rows, appended: spark.range(run, run + 1)})
     assert sorted(store.read(keyed).collect()) == [(-1, 4), *((n, n) for n in range(5)), (5, 4)]
