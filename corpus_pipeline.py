@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch import cli
 from idlewatch.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from idlewatch.llm.tables import read_table
 from idlewatch.llm.text import has_word, words
@@ -97,3 +98,7 @@ def _shortened(cleaned: DataFrame) -> DataFrame:
     n_chars = F.when(F.size("removed_lines") > 0, F.length("text"))
     recounted = F.col("original").withField("n_chars", n_chars.otherwise(F.col("original.n_chars")))
     return _restored(cleaned.withColumn("original", recounted))
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})

@@ -108,7 +108,7 @@ def line_deduplication(spark: SparkSession, source: str, output: str | None = No
 def document_shards(
     spark: SparkSession, source: str, output: str | None = None, max_bytes: int = 16 << 20
 ) -> DataFrame:
-    """Write the documents to ``output`` in shards of at most ``max_bytes``; list where each went."""
+    """Write the documents to ``output`` in shards of up to ``max_bytes``; list where each went."""
     docs = read_table(spark, source, "documents")
     stored = sharding.write_shards(docs, output_folder(spark, output), max_bytes)
     return stored.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")

@@ -12,7 +12,7 @@ _BLOCK_VALUES = 1 << 16
 
 
 class SlidingSimHash:
-    """Fingerprints of every window of a sequence of 64-bit features, from one running vote count."""
+    """Fingerprints of every window of a sequence of 64-bit features, from running vote counts."""
 
     def __init__(self, features: np.ndarray, widest: int):
         # Several counters share a machine word. They overflow into each other, but that cancels in

@@ -63,7 +63,7 @@ class PieceVocabulary:
 
 
 class WordVocabulary:
-    """A model of the tokenizers library, which encodes the words of its pre-tokenizer one by one."""
+    """A model of the tokenizers library, which first splits a text and then encodes each word."""
 
     def __init__(self, content: bytes):
         import tokenizers

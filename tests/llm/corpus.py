@@ -60,7 +60,7 @@ def odd_texts() -> list[str | None]:
     ]
 
 
-def table(texts: Iterable[str | None], ids: Iterable[int | None] | None = None, **columns) -> pa.Table:
+def table(texts: Iterable[str | None], ids: Iterable | None = None, **columns) -> pa.Table:
     """Documents with the given texts, numbered from 0 unless ``ids`` are given."""
     texts = list(texts)
     given = {

@@ -34,8 +34,8 @@ def source(tmp_path_factory) -> str:
 def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path):
     packed = corpus_pipeline.run(spark, source, str(tmp_path)).toPandas()
 
-    remaining = set(range(29))
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [{12, 13, 14}, range(18, 28), {15, 16}, {17}]):
+    remaining, dropped = set(range(29)), [{12, 13, 14}, range(18, 28), {15, 16}, {17}]
+    for (name, _), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stored_table(tmp_path / name)
         remaining -= set(gone)
         assert sorted(docs.doc_id) == sorted(remaining), name
@@ -44,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path):
     assert packed.groupby("doc_id").n_tokens.sum().tolist() == [100] * 12 + [20_000]
 
 
-@pytest.mark.parametrize(("stage", "kept"), zip(corpus_pipeline.STAGES, [5, 7, 3, 7, 3]))
+@pytest.mark.parametrize(("stage", "kept"), [*zip(corpus_pipeline.STAGES, [5, 7, 3, 7, 3])])
 def test_awkward_rows_and_columns(spark, source, stage, kept):
     results = ["kept", "n_words", "removed_lines", "matches", "contaminated", "n_tokens", "n_rows"]
     docs = corpus.with_clashing_columns(corpus.awkward_documents(spark), results)

@@ -82,7 +82,8 @@ def test_job(spark, medium_tables):
     assert len(rows) == len(docs)
     for doc in docs:
         count = len(whole_text_encoder(FILES[0])(doc.text or ""))
-        assert (rows[doc.doc_id]["n_tokens"], rows[doc.doc_id]["over_limit"]) == (count, count > 4096)
+        assert rows[doc.doc_id]["n_tokens"] == count
+        assert rows[doc.doc_id]["over_limit"] == (count > 4096)
 
 
 def test_awkward_rows_and_columns(spark):

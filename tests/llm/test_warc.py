@@ -87,7 +87,7 @@ def test_awkward_rows_and_columns(spark, tmp_path):
     def stored(pages, name):
         archives = warc.write_archives(pages, f"{tmp_path}/{name}")
         records = warc.resolve_revisits(warc.read_archives(archives))
-        return [tuple(row) for row in records.select("page_id", "refers_to").sort("page_id").collect()]
+        return records.select("page_id", "refers_to").sort("page_id").collect()
 
     assert stored(pages, "all") == [(1, 2), (1, 2), (2, None), (2, None)]
     assert stored(pages.limit(0), "none") == []
