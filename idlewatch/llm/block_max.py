@@ -5,12 +5,13 @@ from typing import Self
 
 import numpy as np
 
-from idlewatch.llm.kernels import changes, expand
+from idlewatch.llm.kernels import changes, expand, find
 
 # A hit is one integer: its cosine in steps of 2^-30 above the complement of its example's number.
 # Sorting hits thus ranks by cosine and then by example, free of rounding noise.
 _STEPS = 2.0**30
 _NO_EXAMPLE = (1 << 32) - 1
+_COMMON_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -40,32 +41,38 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """Postings of example vectors by term, cut into blocks that know their largest weight.
+    """Postings of example vectors by term, cut into blocks that know each term's largest weight.
 
-    These maxima bound what any example of a block can score. A query visits blocks from the highest
-    bound down, and stops at the first that cannot beat its k-th best example.
+    These maxima bound what any example of a block can score. A batch of queries goes through the
+    blocks together, and each query skips those that cannot beat its k-th best example so far.
     """
 
     def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 64):
         # Examples with the same heaviest term lie together, which makes the bounds tight.
         by_weight = np.lexsort((-examples.weights, examples.rows))
         heaviest = by_weight[changes(examples.rows[by_weight])]
-        order = np.lexsort((examples.weights[heaviest], examples.terms[heaviest]))
+        order = np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))
         indexed = examples.rows[heaviest[order]]
-        self._blocks = len(indexed) // block_size + 1
-        self._examples = np.full((self._blocks, block_size), _NO_EXAMPLE)
+        blocks = len(indexed) // block_size + 1
+        self._examples = np.full((blocks, block_size), _NO_EXAMPLE)
         self._examples.flat[: len(indexed)] = indexed
         place = np.zeros(examples.count, np.int64)
         place[indexed] = np.arange(len(indexed))
-
         block, slot = np.divmod(place[examples.rows], block_size)
-        lists = examples.terms * self._blocks + block
-        postings = np.argsort(lists, kind="stable")
-        self._slots, self._weights = slot[postings].astype(np.int32), examples.weights[postings]
-        sizes = np.bincount(lists, minlength=n_terms * self._blocks)
-        self._offsets = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), lists, examples.weights)
+        self._maxima = np.zeros((n_terms, blocks))
+        np.maximum.at(self._maxima, (examples.terms, block), examples.weights)
+
+        # The long lists of common terms have a weight in every slot, which suits matrix products.
+        is_common = np.bincount(examples.terms, minlength=n_terms) > len(indexed) * _COMMON_SHARE
+        self._common, dense = np.flatnonzero(is_common), is_common[examples.terms]
+        self._dense = np.zeros((blocks, len(self._common), block_size))
+        row = np.searchsorted(self._common, examples.terms[dense])
+        self._dense[block[dense], row, slot[dense]] = examples.weights[dense]
+        rare = np.flatnonzero(~dense)[np.lexsort((examples.terms[~dense], block[~dense]))]
+        self._postings = [
+            (examples.terms[part], slot[part], examples.weights[part])
+            for part in np.split(rare, np.searchsorted(block[rare], np.arange(1, blocks)))
+        ]
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Per query, its ``k`` nearest examples and their cosines; and how many blocks were read.
@@ -73,39 +80,39 @@ class BlockMaxIndex:
         Ties go to the earlier example. Places that no example with a shared term fills have
         example -1 and cosine 0.
         """
-        used, column = np.unique(queries.terms, return_inverse=True)
-        dense = np.zeros((queries.count, len(used)))
-        dense[queries.rows, column] = queries.weights
-        bounds = _hits(dense @ self._maxima[used] * (1 + 1e-12), self._examples.min(axis=1))
-        starts = np.searchsorted(queries.rows, np.arange(queries.count + 1))
-
-        best = np.zeros((queries.count, k), np.int64)
-        active, visits = np.arange(queries.count), 0
-        for next_block in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_block[active]] > best[active, 0]]
-            if not len(active):
-                break
-            block, visits = next_block[active], visits + len(active)
-            query, entry = expand(starts[active], starts[active + 1] - starts[active])
-            cosines = self._score(query, block, queries.terms[entry], queries.weights[entry])
-            hits = _hits(cosines, self._examples[block])
-            best[active] = np.sort(np.hstack([best[active], hits]), axis=1)[:, -k:]
+        matrix = np.zeros((queries.count, len(self._maxima)))
+        matrix[queries.rows, queries.terms] = queries.weights
+        used, common = np.unique(queries.terms), matrix[:, self._common]
+        bounds = np.minimum(matrix[:, used] @ self._maxima[used] * (1 + 1e-12), 1)
+        bounds = _hits(bounds, self._examples.min(axis=1))
+        by_term = queries.where(np.argsort(queries.terms, kind="stable"))
+        sizes = np.bincount(queries.terms, minlength=len(self._maxima))
+        starts, block_size = np.cumsum(sizes) - sizes, self._examples.shape[1]
+
+        def cosines(block: int, active: np.ndarray) -> np.ndarray:
+            terms, slots, weights = self._postings[block]
+            posting, entry = expand(starts.take(terms), sizes.take(terms))
+            cells = by_term.rows.take(entry) * block_size + slots.take(posting)
+            products = by_term.weights.take(entry) * weights.take(posting)
+            rare = np.bincount(cells, products, queries.count * block_size)
+            return common[active] @ self._dense[block] + rare.reshape(-1, block_size)[active]
+
+        best, visits = np.zeros((queries.count, k), np.int64), 0
+        # Each query's most promising block comes first, which gives it a bar to skip others by.
+        is_first = bounds.argmax(axis=1)[:, None] == np.arange(bounds.shape[1])
+        for sweep in (np.where(is_first, bounds, 0), np.where(is_first, 0, bounds)):
+            for block in np.flatnonzero(sweep.any(axis=0)):
+                active = np.flatnonzero(sweep[:, block] > best[:, 0])
+                if len(active):
+                    found, visits = cosines(block, active), visits + len(active)
+                    gains = _hits(found.max(axis=1), 0) > best[active, 0]
+                    rows, hits = active[gains], _hits(found[gains], self._examples[block])
+                    best[rows] = np.sort(np.hstack([best[rows], hits]), axis=1)[:, -k:]
         best = best[:, ::-1]
         examples = np.where(best > 0, _NO_EXAMPLE - (best & _NO_EXAMPLE), -1)
         return examples, (best >> 32) / _STEPS, visits
 
-    def _score(
-        self, query: np.ndarray, block: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """The cosine of each query with each example of its block."""
-        lists = terms * self._blocks + block[query]
-        starts, size = self._offsets[lists], self._examples.shape[1]
-        entry, posting = expand(starts, self._offsets[lists + 1] - starts)
-        cells = query[entry] * size + self._slots[posting]
-        cosines = np.bincount(cells, weights[entry] * self._weights[posting], len(block) * size)
-        return cosines.reshape(len(block), size)
-
 
-def _hits(cosines: np.ndarray, examples: np.ndarray) -> np.ndarray:
+def _hits(cosines: np.ndarray, examples: np.ndarray | int) -> np.ndarray:
     steps = np.rint(cosines * _STEPS).astype(np.int64)
     return np.where(steps > 0, (steps << 32) | (_NO_EXAMPLE - examples), 0)

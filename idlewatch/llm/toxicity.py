@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.functions.lots import lot
 from idlewatch.llm.block_max import BlockMaxIndex, SparseVectors
-from idlewatch.llm.kernels import Ragged, Words, find, text_slices
+from idlewatch.llm.kernels import Ragged, Words, find, text_pieces, text_slices
 from idlewatch.llm.text import or_empty
 from idlewatch.session import materialize
 
@@ -102,7 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_rows=_QUERIES_AT_ONCE):
+        for batch in text_slices(batches, 1 << 24, _QUERIES_AT_ONCE):
             queries = term_counts(batch["text"], model.terms).tf_idf(model.idf)
             nearest, cosines, _ = model.index.nearest(queries, model.neighbours)
             votes, found = vote(nearest, cosines, model.labels), nearest >= 0
@@ -149,15 +150,18 @@ def fit_curve(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def term_counts(texts: pa.Array, terms: np.ndarray) -> SparseVectors:
     """How often each text holds each of the sorted ``terms``."""
-    occurrences = text_terms(texts)
     # A look at the leading bits rules out most words before the binary search.
     shift = np.uint64(64 - _FILTER_BITS)
     possible = np.zeros(1 << _FILTER_BITS, bool)
     possible[terms >> shift] = True
-    likely = np.flatnonzero(possible.take((occurrences.values >> shift).view(np.int64)))
-    found, term = find(terms, occurrences.values[likely])
-    text = np.searchsorted(occurrences.offsets, likely[found], "right") - 1
-    cells, counts = np.unique(text * len(terms) + term, return_counts=True)
+    cells = []
+    for first, piece in text_pieces(texts):
+        hashes = text_terms(piece)
+        likely = np.flatnonzero(possible.take((hashes.values >> shift).view(np.int64)))
+        found, term = find(terms, hashes.values[likely])
+        text = first + np.searchsorted(hashes.offsets, likely[found], "right") - 1
+        cells.append(text * len(terms) + term)
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return SparseVectors(len(texts), *np.divmod(cells, len(terms)), counts)
 
 
@@ -173,8 +177,11 @@ def text_terms(texts: pa.Array) -> Ragged:
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(toxic)
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
+    present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    # Only about twice the rows wanted reach the one task that takes the first of them.
+    draw = lot("toxicity examples", 0, "doc_id")
+    likely = present.where(draw * present.count() < 2 * settings.max_examples + 100)
+    sample = likely.orderBy(draw, "doc_id").limit(settings.max_examples)
     return (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
@@ -211,15 +218,15 @@ def _telling_terms(
         .groupBy("term")
         .agg(F.count("*").alias("postings"), *tallies)
         .select("term", "postings", F.array(*ratios).alias("evidence"))
+        .where(F.array_max("evidence") >= settings.min_evidence)
         .orderBy(F.array_max("evidence").desc(), "term")
         .limit(settings.max_terms)
         .toArrow()
     )
     evidence = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, FOLDS + 1)
     fitting = np.cumsum(best["postings"].to_numpy()) <= settings.max_postings
-    chosen = np.flatnonzero(fitting & (evidence.max(axis=1) >= settings.min_evidence))
     terms = best["term"].to_numpy().view(np.uint64)
-    chosen = chosen[np.argsort(terms[chosen])]
+    chosen = np.argsort(terms[fitting])
     return np.insert(terms[chosen], 0, 0), np.insert(evidence[chosen], 0, np.inf, axis=0)
 
 

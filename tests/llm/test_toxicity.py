@@ -12,9 +12,9 @@ from tests.llm import corpus
 LABELS = "doc_id bigint, toxic int"
 
 
-def random_vectors(seed: int, count: int, n_terms: int) -> tuple[SparseVectors, np.ndarray]:
-    random = np.random.default_rng(seed)
-    counts = random.poisson(0.7 / np.arange(1, n_terms + 1), (count, n_terms))
+def random_vectors(seed: int, count: int, rate: float) -> tuple[SparseVectors, np.ndarray]:
+    random, n_terms = np.random.default_rng(seed), 80
+    counts = random.poisson(rate / np.arange(1, n_terms + 1), (count, n_terms))
     sparse = SparseVectors(count, *np.nonzero(counts), counts[counts > 0])
     sparse = sparse.tf_idf(np.log(np.arange(3, n_terms + 3)))
     dense = np.zeros(counts.shape)
@@ -22,10 +22,10 @@ def random_vectors(seed: int, count: int, n_terms: int) -> tuple[SparseVectors,
     return sparse, dense
 
 
-@pytest.mark.parametrize("k", [1, 15])
-def test_the_pruned_search_equals_brute_force_ties_included(k):
+@pytest.mark.parametrize("k, rate, share_read", [(1, 0.7, 0.2), (15, 0.7, 0.2), (15, 8, 1.01)])
+def test_the_pruned_search_equals_brute_force_ties_included(k, rate, share_read):
     (examples, all_examples), (queries, all_queries) = (
-        random_vectors(seed, count, 80) for seed, count in ((1, 4000), (2, 300))
+        random_vectors(seed, count, rate) for seed, count in ((1, 4000), (2, 300))
     )
     nearest, cosines, visits = BlockMaxIndex(examples, 80, block_size=16).nearest(queries, k)
 
@@ -34,7 +34,7 @@ def test_the_pruned_search_equals_brute_force_ties_included(k):
     best_cosines = np.take_along_axis(exact, best, axis=1)
     np.testing.assert_array_equal(cosines, best_cosines)
     np.testing.assert_array_equal(nearest, np.where(best_cosines > 0, best, -1))
-    assert visits < 0.2 * 300 * 4000 / 16
+    assert visits < share_read * 300 * 4000 / 16
 
 
 def test_the_curve_recovers_known_probabilities():
