@@ -1,4 +1,4 @@
-"""Connected components of a table of links, in rounds of bounded tasks."""
+"""Connected components of a table of links, in passes of bounded tasks."""
 
 import math
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ LINKS = "node bigint, root bigint"
 def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """For links between ``node`` and ``root``, link each node to the smallest one it can reach.
 
-    The smallest nodes themselves have no row. In a round, each task contracts its share of the
+    The smallest nodes themselves have no row. In a pass, each task contracts its share of the
     links to stars, and then every link jumps to its root's root, which halves all paths. Links are
     dealt by their larger end, so the centre of a huge component is never a shuffle key.
     """
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     tasks = max(math.ceil(links.count() / links_per_task), 1)
     dealt = links.repartition(tasks, "node", "root")
     while True:
-        stars = materialize(dealt.mapInArrow(_contract, LINKS))
+        stars = materialize(dealt.mapInArrow(_contract, LINKS)).coalesce(tasks)
         as_node = stars.select(F.col("node").alias("id"), F.col("root").alias("parent"))
         as_root = stars.select(F.col("root").alias("id"), F.lit(None).alias("parent"))
         unsettled = materialize(
@@ -35,8 +35,9 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
             .agg(F.min("parent").alias("parent"), F.count("*").alias("links"))
             .where("parent IS NOT NULL AND links > 1")
             .drop("links")
+            .coalesce(tasks)
         )
-        if not unsettled.count():
+        if unsettled.isEmpty():
             return stars
         jumped = sized_join(stars, unsettled, ["root"], F.col("node"), "left")
         shortened = jumped.select("node", F.coalesce("parent", "root").alias("root"))

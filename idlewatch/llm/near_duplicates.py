@@ -24,11 +24,12 @@ from idlewatch.llm.components import LINKS, connected_components
 from idlewatch.llm.kernels import Ragged, Words, changes, mix, text_slices
 from idlewatch.llm.minhash import MinHash
 from idlewatch.operators.joins import broadcast_if_small, sized_join
-from idlewatch.session import materialize, shuffle_width
+from idlewatch.session import compacted, materialize, shuffle_width
 
 _SKETCHES = (
     "doc_id bigint, n_shingles bigint, set_hash binary, signature binary, buckets array<bigint>"
 )
+_PIVOT_TILES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -57,16 +58,17 @@ def group_near_duplicates(
     representatives, copies = _collapse_copies(sketches)
     members = _shared_buckets(representatives, block)
     suspects = broadcast_if_small(members.select("doc_id").distinct())
-    signatures = materialize(representatives.join(suspects, "doc_id").select("doc_id", "signature"))
+    signatures = compacted(representatives.join(suspects, "doc_id").select("doc_id", "signature"))
     suspect_texts = materialize(texts.join(suspects, "doc_id").distinct())
 
-    components = connected_components(copies)
-    earlier_work = math.inf
+    # Copies already form stars, so they stand in for components until the first links are added.
+    components, earlier_work = copies, math.inf
     for attempt in itertools.count():
         contested = _contested(members, components, block, attempt)
         spare_tiles = F.col("outer_blocks") + F.col("core_blocks") - 2
         work = contested.where("NOT in_core").agg(F.sum(spare_tiles)).first()[0]
         if work is None:
+            components = components if attempt else connected_components(copies)
             break
         # Pivots are tried again for as long as they halve the work left in large buckets.
         exhaustive = attempt > 0 and (work == 0 or 2 * work > earlier_work)
@@ -112,7 +114,7 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = materialize(sized_join(filled, repeated, ["set_hash"], F.col("doc_id"), "left"))
     unique, roots = marked.where("root IS NULL"), marked.where("root = doc_id").distinct()
     copies = marked.where("root < doc_id").selectExpr("doc_id AS node", "root")
-    return unique.unionByName(roots), copies
+    return unique.unionByName(compacted(roots)), compacted(copies)
 
 
 def _shared_buckets(representatives: DataFrame, block: BlockSize) -> DataFrame:
@@ -122,7 +124,7 @@ def _shared_buckets(representatives: DataFrame, block: BlockSize) -> DataFrame:
         "doc_id", weight.alias("weight"), F.explode("buckets").alias("bucket")
     )
     shared = materialize(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return materialize(sized_join(banded, shared, ["bucket"], F.col("doc_id")).hint("rebalance"))
+    return compacted(sized_join(banded, shared, ["bucket"], F.col("doc_id")))
 
 
 def _contested(members: DataFrame, components: DataFrame, block: BlockSize, seed: int) -> DataFrame:
@@ -131,12 +133,13 @@ def _contested(members: DataFrame, components: DataFrame, block: BlockSize, seed
     A bucket's largest component is its core, and a random member of that its ``pivot``. The other
     members fill the first ``outer_blocks`` blocks, and the core the ``core_blocks`` after them.
     """
-    labelled = materialize(_with_component(members, components))
+    labelled = compacted(_with_component(members, components))
     lot = F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), "doc_id")
     parts = labelled.groupBy("bucket", "component_id").agg(
         F.count("*").alias("size"), F.max(lot).alias("pivot"), F.sum("weight").alias("weight")
     )
     largest = F.max(F.struct("size", "pivot", "component_id", "weight"))
+    outer_blocks = F.expr("weight - core.weight") / block.shingles
     buckets = (
         parts.groupBy("bucket")
         .agg(largest.alias("core"), F.sum("weight").alias("weight"))
@@ -145,25 +148,28 @@ def _contested(members: DataFrame, components: DataFrame, block: BlockSize, seed
             "bucket",
             F.col("core.component_id").alias("core_id"),
             F.col("core.pivot.doc_id").alias("pivot"),
-            F.ceil(F.expr("weight - core.weight") / block.shingles).alias("outer_blocks"),
+            F.ceil(outer_blocks).alias("outer_blocks"),
+            F.ceil(F.least(outer_blocks, F.lit(1)) * _PIVOT_TILES_PER_BLOCK).alias("pivot_tiles"),
             F.ceil(F.col("core.weight") / block.shingles).alias("core_blocks"),
         )
     )
     in_core, draw = F.col("component_id") == F.col("core_id"), F.xxhash64("doc_id", "bucket")
     number = F.when(in_core, F.col("outer_blocks") + F.pmod(draw, "core_blocks"))
-    return sized_join(labelled, materialize(buckets), ["bucket"], F.col("doc_id")).withColumns(
+    return sized_join(labelled, compacted(buckets), ["bucket"], F.col("doc_id")).withColumns(
         {"in_core": in_core, "block": number.otherwise(F.pmod(draw, "outer_blocks"))}
     )
 
 
 def _pivot_tiles(contested: DataFrame) -> DataFrame:
     """Pair each member outside a core with the one pivot that it shares the most buckets with."""
+    # Only the pivot is copied from tile to tile, so these tiles can be much smaller than a block.
+    tile = F.xxhash64("bucket", "block", F.pmod(F.xxhash64("doc_id"), "pivot_tiles"))
     choices = (
         contested.where("NOT in_core")
         .groupBy("doc_id", "component_id", "pivot", "core_id")
-        .agg(F.count("*").alias("shared"), F.min(F.xxhash64("bucket", "block")).alias("tile"))
+        .agg(F.count("*").alias("shared"), F.min(tile).alias("tile"))
     )
-    chosen = materialize(
+    chosen = compacted(
         choices.groupBy("doc_id", "component_id")
         .agg(F.max(F.struct("shared", "pivot", "core_id", "tile")).alias("best"))
         .select("doc_id", "component_id", "best.*")
