@@ -179,7 +179,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_words
 
     texts = docs.select(document_key(), "text")
     found = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
-    for number in range(blocks):
+    for (number,) in dealt.select("block").distinct().collect():
         own = F.col("block") == number
         block = ItemBlock(dealt.where(own).toArrow(), weighted.where(own).toArrow(), rule)
         found = found.unionByName(materialize(_search(texts, block)))
