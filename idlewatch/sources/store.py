@@ -4,8 +4,8 @@ A run writes only its changes, to ``<root>/<table>/<run>.<attempt>``, and then p
 ``<root>/_runs``. Readers ignore attempts without a marker, so a run that stops halfway leaves the
 tables as they were and can simply be repeated. One job writes to a store at a time.
 
-A keyed table is partitioned into buckets by the first column of its key, one per shuffle partition
-of the first run. A run reads and compacts only the buckets that it touches.
+A table in which runs look up keys is partitioned into buckets by the first key column, one per
+shuffle partition of the first run. A run reads and compacts only the buckets that it touches.
 """
 
 import bisect
@@ -33,11 +33,13 @@ MERGE_EVERY = 16
 class Table:
     """A run appends rows, upserts them if there is a ``key``, or ``replaces`` them all.
 
+    Only a ``bucketed`` table can be read by key without a scan, at the price of a shuffle per run.
     ``prune`` may drop rows that nobody will ask for again from those that are being compacted.
     """
 
     name: str
     key: Sequence[str] = ()
+    bucketed: bool = False
     replaces: bool = False
     prune: Callable[["Store", DataFrame], DataFrame] | None = None
 
@@ -69,7 +71,7 @@ class Store:
         """
         stored = self._marker["tables"][table.name]
         parts = stored["parts"]
-        if among is not None:
+        if among is not None and table.bucketed:
             numbers = among.select(self._bucket(table)).distinct().collect()
             touched = (f"bucket={number}" for (number,) in numbers)
             parts = {bucket: parts[bucket] for bucket in touched if bucket in parts}
@@ -127,7 +129,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
         """Write rows to a new folder, and name the buckets that got some."""
         path = f"{self.root}/{table.name}/{folder}"
-        if not table.key:
+        if not table.bucketed:
             rows.write.parquet(path)
             return [""]
         bucketed = rows.withColumn("bucket", self._bucket(table)).hint("rebalance", "bucket")

@@ -19,7 +19,7 @@ from idlewatch.streaming.runner import Changes, into_store
 
 LIVE_FEATURES = Table("features")
 LATE_FRAMES = Table("late_frames")
-_LOG_STATES = Table("log_states", key=("log_id",))
+_LOG_STATES = Table("log_states", key=("log_id",), bucketed=True)
 
 
 def derive_live(

@@ -14,14 +14,14 @@ from idlewatch.sensors import FEATURES, FRAME_KEY, SENSORS
 from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
 
-CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME))
-FILE_STATUS = Table("status", key=("path",))
-DONE_DELIVERIES = Table("deliveries", key=("file_id",))
-FEATURE_ROWS = Table("features", key=FRAME_KEY)
+CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME), bucketed=True)
+FILE_STATUS = Table("status", key=("path",), bucketed=True)
+DONE_DELIVERIES = Table("deliveries", key=("file_id",), bucketed=True)
+FEATURE_ROWS = Table("features", key=FRAME_KEY, bucketed=True)
 _FILE_FRAMES = Table(
     "frames", prune=lambda store, rows: _of_current_files(store, rows).drop("path")
 )
-_BLOCKS = Table("blocks", key=tuple(blocks.BLOCK_KEY))
+_BLOCKS = Table("blocks", key=tuple(blocks.BLOCK_KEY), bucketed=True)
 
 
 def merge_messages(store: Store, messages: DataFrame) -> None:

@@ -21,7 +21,7 @@ WINDOWS_FOR_ALERT = 2
 _WINDOW_KEY = ("log_id", "window_start")
 WINDOWS = Table("windows", key=_WINDOW_KEY)
 LEFT_OUT = Table("left_out", key=(*_WINDOW_KEY, "fate"))
-ALERTS = Table("alerts", key=("log_id",))
+ALERTS = Table("alerts", key=("log_id",), bucketed=True)
 _SUSPECTS = Table("suspects", replaces=True)
 
 

@@ -213,7 +213,7 @@ def test_a_late_frame_rewrites_only_the_frames_after_it(spark, tmp_path, crash):
 
 def test_compaction_keeps_every_current_row_in_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("idlewatch.sources.store.MERGE_EVERY", 2)
-    keyed = Table("numbers", key=("id",))
+    keyed = Table("numbers", key=("id",), bucketed=True)
     appended = Table("runs", prune=lambda _, rows: rows.where("id != 1"))
     for run in range(5):
         rows = spark.sql(f"SELECT explode(array(-1, {run}, {run + 1})) AS id, {run} AS run")
