@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.llm.text import or_empty
 from idlewatch.operators.joins import sized_join
+from idlewatch.operators.ranking import running_totals
 from idlewatch.session import materialize
 
 SHARD = ("shard_id", "shard_depth", "shard_bytes")
@@ -38,20 +39,26 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     ``shard_id`` is a one followed by the ``shard_depth`` bits of the prefix, so shard n splits into
     2n and 2n + 1. ``shard_bytes`` is at most ``max_bytes``, unless the shard holds nothing but one
-    larger document, or repeats of one row, which no bit can tell apart.
+    larger document.
 
     The hash covers id and text, so copies of a text and rows without an id spread like any others.
-    A null text has no bytes. Repeated rows are all kept and all counted.
+    A null text has no bytes. Repeated rows are all kept and all counted. They share a shard, unless
+    they alone would overflow it; then they are numbered, and the hash covers that number too.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     hashed = docs.drop("n_bytes", *SHARD).select(
         F.struct("*").alias("document"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash"),
+        _hash("doc_id", "text"),
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
     )
+    sizes = materialize(hashed.drop("document"))
+    overflowing = _overflowing_repeats(sizes, max_bytes)
+    if not overflowing.isEmpty():
+        hashed = _tell_apart(hashed, overflowing)
+        sizes = materialize(hashed.drop("document"))
     placed = hashed.withColumn("shard", F.lit(None))
-    for page in build_directory(hashed.select("hash", "n_bytes"), max_bytes):
+    for page in build_directory(sizes, max_bytes):
         slotted = placed.withColumn("slot", _prefix("hash", page.bits))
         found = sized_join(slotted, page.slots, ["slot"], F.col("hash"), "left")
         on_page = F.when(F.col("shard_id").isNotNull(), F.struct(*SHARD))
@@ -67,14 +74,13 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
 
 
 def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
-    """The directory for rows of ``hash`` and ``n_bytes``.
+    """The directory for materialised rows of ``hash`` and ``n_bytes``.
 
     Each page settles several bits from one histogram, and only the rows of slots that are still
     too large go on to the next.
     """
-    pending = materialize(sizes)
-    largest = pending.agg(F.sum("n_bytes")).first()[0] or 0
-    pages, depth = [], 0
+    largest = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    pending, pages, depth = sizes, [], 0
     while True:
         needed = math.ceil(math.log2(max(largest / max_bytes, 1)))
         bits = min(depth + needed + _SPARE_BITS * 2 ** len(pages), HASH_BITS)
@@ -95,6 +101,24 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
         pending, depth = materialize(rest.drop("slot")), bits
 
 
+def _overflowing_repeats(sizes: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``hash`` of each row whose repeats exceed the limit, which no further bit would mend."""
+    totals = sizes.groupBy("hash").agg(F.count("*").alias("rows"), F.sum("n_bytes").alias("bytes"))
+    return materialize(totals.where("rows > 1").where(F.col("bytes") > max_bytes).select("hash"))
+
+
+def _tell_apart(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Number the rows of each ``repeated`` hash, in many tasks, and hash them anew with that."""
+    dealt = hashed.withColumn("share", F.spark_partition_id())
+    repeats, others = (
+        sized_join(dealt, repeated, ["hash"], F.col("share"), how).drop("share")
+        for how in ("left_semi", "left_anti")
+    )
+    repeats = materialize(repeats.withColumn("place", F.monotonically_increasing_id()))
+    numbered = running_totals(repeats, ["hash"], ["place"], number=F.lit(1))
+    return others.unionByName(numbered.select("document", _hash("hash", "number"), "n_bytes"))
+
+
 def _page(slots: DataFrame, from_depth: int, bits: int, max_bytes: int) -> DirectoryPage:
     """Give each slot the shortest of its prefixes that need not split, if there is one."""
     prefixes = slots.withColumn(
@@ -123,5 +147,9 @@ def _must_split(max_bytes: int) -> Column:
     return (F.col("bytes") > max_bytes) & (F.col("low") < F.col("high"))
 
 
+def _hash(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - HASH_BITS).alias("hash")
+
+
 def _prefix(value: str, bits: int) -> Column:
     return F.shiftright(value, HASH_BITS - bits)

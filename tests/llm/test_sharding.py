@@ -5,6 +5,7 @@ import collections
 from pyspark.sql import functions as F
 
 from idlewatch.llm.sharding import HASH_BITS, SHARD, assign_shards, write_shards
+from idlewatch.operators import joins
 from tests.llm import corpus
 
 
@@ -38,12 +39,27 @@ def test_only_oversized_buckets_split_and_growth_moves_nothing_else(spark):
     assert sum(grown[row.doc_id] == bin(row.shard_id) for row in earlier) > len(earlier) / 2
 
 
+def test_repeats_of_one_row_fit_the_limit_however_they_arrive(spark, monkeypatch):
+    texts = ["again " * 10] * 300 + ["no id " * 5] * 200 + ["x" * 3000] * 2 + ["once"] * 400
+    docs = corpus.documents(spark, texts, [1] * 300 + [None] * 200 + [2] * 2 + [*range(3, 403)])
+    assigned = assign_shards(docs, 1000)
+    rows = collections.Counter(assigned.collect())
+
+    assert rows.total() == len(texts) and assigned.select(*docs.columns).exceptAll(docs).isEmpty()
+    for shard in assigned.groupBy(*SHARD).agg(F.collect_list("n_bytes").alias("sizes")).collect():
+        assert shard.shard_bytes == sum(shard.sizes)
+        assert shard.shard_bytes <= 1000 or shard.sizes == [3000]
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    assert collections.Counter(assign_shards(docs.repartition(5), 1000).collect()) == rows
+
+
 def test_awkward_rows_and_columns_are_written_without_python(spark, tmp_path):
     docs = corpus.awkward_documents(spark)
     stored = write_shards(corpus.with_clashing_columns(docs, ["shard_id"]), f"{tmp_path}/a", 600)
     assert stored.count() == 7
     assert stored.drop("n_bytes", *SHARD).exceptAll(docs).isEmpty()
-    assert [row.doc_id for row in stored.where("shard_bytes > 600").collect()] == [1, 1]
+    assert stored.where("shard_bytes > 600").isEmpty()
     assert len(list(tmp_path.glob("a/shard_id=*"))) == stored.select("shard_id").distinct().count()
 
     plan = assign_shards(docs, 10_000)._jdf.queryExecution().executedPlan().toString()
