@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from idlewatch.llm.kernels import GOLDEN, Ragged, find, mix
+from idlewatch.llm.kernels import GOLDEN, Ragged, Words, find, mix
 
 _PRODUCTS_AT_ONCE = 1 << 17
 _POSTERIOR_GRID = 2000
@@ -57,6 +58,10 @@ class MinHash:
             bounds.append(int(np.argmax(linked >= allowed)))
         return bounds
 
+    def shingle_sets(self, texts: pa.Array) -> Ragged:
+        """The sorted hashes of the distinct shingles of each text."""
+        return Words.between_spaces(texts).hashes().shingles(self.shingle_words)
+
     def sketch(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """For each set, a row with its bucket in each band and a row with its signature."""
         banded = self.bands * self.band_rows

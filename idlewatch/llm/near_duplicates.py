@@ -5,8 +5,9 @@
    blocks of a bucket that one task holds; pairs never become rows.
 3. A tile is screened on signatures alone. Only members with a surviving pair fetch their text for
    the exact check, which skips pairs that are already connected and emits a spanning forest.
-4. At first each member meets just one pivot, which connects a group of copies in linear work. Then
-   all pairs of a bucket that are still in different components are compared, so no link is lost.
+4. At first each member meets just one pivot, which connects a group of copies in linear work.
+5. A bucket that stays crowded loses the members that provably have no link, in linear work too.
+6. What is left in different components of a bucket is compared in full, so no link is lost.
 """
 
 import itertools
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlewatch.llm.components import LINKS, connected_components
-from idlewatch.llm.kernels import Ragged, Words, changes, mix, text_slices
+from idlewatch.llm.crowds import thin_crowds
+from idlewatch.llm.kernels import Ragged, changes, mix, text_slices
 from idlewatch.llm.minhash import MinHash
 from idlewatch.operators.joins import broadcast_if_small, sized_join
 from idlewatch.session import compacted, materialize, shuffle_width
@@ -38,6 +40,8 @@ class BlockSize:
 
     documents: int = 1000
     shingles: int = 500_000
+    # Beyond so many unconnected blocks, counting a bucket's shingles is cheaper than its tiles.
+    crowd: int = 1
 
 
 def group_near_duplicates(
@@ -56,22 +60,27 @@ def group_near_duplicates(
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketch(texts, method))
     representatives, copies = _collapse_copies(sketches)
-    members = _shared_buckets(representatives, block)
+    members = _shared_buckets(representatives, block).withColumn("unshared", F.lit(0))
     suspects = broadcast_if_small(members.select("doc_id").distinct())
     signatures = compacted(representatives.join(suspects, "doc_id").select("doc_id", "signature"))
     suspect_texts = materialize(texts.join(suspects, "doc_id").distinct())
 
     # Copies already form stars, so they stand in for components until the first links are added.
-    components, earlier_work = copies, math.inf
+    components, earlier_work, thinned = copies, math.inf, False
     for attempt in itertools.count():
         contested = _contested(members, components, block, attempt)
         spare_tiles = F.col("outer_blocks") + F.col("core_blocks") - 2
-        work = contested.where("NOT in_core").agg(F.sum(spare_tiles)).first()[0]
+        outer = contested.where("NOT in_core")
+        work, widest = outer.agg(F.sum(spare_tiles), F.max("outer_blocks")).first()
         if work is None:
             components = components if attempt else connected_components(copies)
             break
         # Pivots are tried again for as long as they halve the work left in large buckets.
         exhaustive = attempt > 0 and (work == 0 or 2 * work > earlier_work)
+        if exhaustive and widest > block.crowd and not thinned:
+            members = _thinned(contested, suspect_texts, method, block)
+            earlier_work, thinned = math.inf, True
+            continue
         tiles = _all_tiles(contested) if exhaustive else _pivot_tiles(contested)
         links = _verify(_screen(tiles, signatures, method), suspect_texts, method)
         components, earlier_work = connected_components(components.unionByName(links)), work
@@ -89,7 +98,7 @@ def group_near_duplicates(
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = _shingle_sets(batch["text"], method)
+            sets = method.shingle_sets(batch["text"])
             buckets, signatures = method.sketch(sets)
             rehashed = Ragged(mix(sets.values), sets.offsets)
             set_hashes = np.column_stack([sets.sums(), rehashed.sums()])
@@ -130,11 +139,13 @@ def _shared_buckets(representatives: DataFrame, block: BlockSize) -> DataFrame:
 def _contested(members: DataFrame, components: DataFrame, block: BlockSize, seed: int) -> DataFrame:
     """The members of buckets that span several components, each dealt into a ``block``.
 
-    A bucket's largest component is its core, and a random member of that its ``pivot``. The other
+    A bucket's largest component is its core. Its ``pivot`` is drawn from the members of the core
+    with the fewest shingles known to be ``unshared``, which resemble the others most. The other
     members fill the first ``outer_blocks`` blocks, and the core the ``core_blocks`` after them.
     """
     labelled = compacted(_with_component(members, components))
-    lot = F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), "doc_id")
+    likeness = (-F.col("unshared")).alias("likeness")
+    lot = F.struct(likeness, F.xxhash64("doc_id", F.lit(seed)).alias("lot"), "doc_id")
     parts = labelled.groupBy("bucket", "component_id").agg(
         F.count("*").alias("size"), F.max(lot).alias("pivot"), F.sum("weight").alias("weight")
     )
@@ -160,6 +171,17 @@ def _contested(members: DataFrame, components: DataFrame, block: BlockSize, seed
     )
 
 
+def _thinned(
+    contested: DataFrame, texts: DataFrame, method: MinHash, block: BlockSize
+) -> DataFrame:
+    """The contested members, less those that cannot have a link in a crowded bucket."""
+    member = ["bucket", "doc_id", "weight"]
+    rows, crowded = compacted(contested), F.col("outer_blocks") > block.crowd
+    hopeful = thin_crowds(rows.where(crowded).select(*member, "component_id"), texts, method)
+    others = rows.where(~crowded).select(*member, "unshared")
+    return compacted(others.unionByName(hopeful.drop("component_id")))
+
+
 def _pivot_tiles(contested: DataFrame) -> DataFrame:
     """Pair each member outside a core with the one pivot that it shares the most buckets with."""
     # Only the pivot is copied from tile to tile, so these tiles can be much smaller than a block.
@@ -219,7 +241,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """Links that connect, within each tile, all components with a pair of similar enough sets."""
 
     def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
-        sets = _shingle_sets(tile["text"], method)
+        sets = method.shingle_sets(tile["text"])
         before = tile["component_id"].to_numpy()
         component = before.copy()
         for one, others in _surviving_pairs(tile, component, method):
@@ -279,9 +301,5 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _shingle_sets(texts: pa.Array, method: MinHash) -> Ragged:
-    return Words.between_spaces(texts).hashes().shingles(method.shingle_words)
-
-
 def _flags(tile: pa.RecordBatch, name: str) -> np.ndarray:
     return tile[name].to_numpy(zero_copy_only=False)

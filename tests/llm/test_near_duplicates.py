@@ -6,11 +6,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from idlewatch.llm import near_duplicates
 from idlewatch.llm.components import LINKS, connected_components
+from idlewatch.llm.crowds import thin_crowds
 from idlewatch.llm.kernels import Ragged, Words
 from idlewatch.llm.minhash import MinHash
 from idlewatch.llm.near_duplicates import BlockSize, group_near_duplicates
@@ -85,7 +87,8 @@ def test_components_converge_across_many_tasks(spark):
     assert found == {n: root for n, root in enumerate(smallest_reachable(600, links)) if root != n}
 
 
-def test_no_link_is_lost_when_buckets_span_many_tiles(spark):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_no_link_is_lost_when_buckets_span_many_tiles(spark, crowd):
     base, passage = corpus.prose("base", 200), corpus.prose("passage", 100)
     chain = [corpus.prose("chain", 150)]
     for step in range(25):
@@ -100,24 +103,51 @@ def test_no_link_is_lost_when_buckets_span_many_tiles(spark):
     ]
     random.Random(1).shuffle(texts)
     docs = corpus.documents(spark, texts)
-    rows = corpus.by_id(group_near_duplicates(docs, block=BlockSize(8, 2000)))
+    rows = corpus.by_id(group_near_duplicates(docs, block=BlockSize(8, 2000, crowd)))
     assert [rows[n]["component_id"] for n in range(len(texts))] == brute_force_components(texts)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    tile_rows, screen = [], near_duplicates._screen
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Grows by the number of rows in the tiles of each screening."""
+    counts, screen = [], near_duplicates._screen
 
     def counting(tiles, *rest):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return screen(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_screen", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, tile_rows):
     texts = [corpus.edited(corpus.prose("base", 150), 1, n) for n in range(1500)]
     groups = group_near_duplicates(corpus.documents(spark, texts), block=BlockSize(20, 4000))
     assert groups.where("component_id = 0").count() == len(texts)
     assert sum(tile_rows) < 3 * len(texts)
 
 
+def test_a_crowd_around_a_shared_passage_takes_linear_work(spark, tile_rows):
+    passage = corpus.prose("passage", 100)
+    texts = [f"{passage} {corpus.prose(n, 20 + n % 40)}" for n in range(1200)]
+    # The bare passage is linked with a third of the crowd, of which no two are linked.
+    texts += [passage, *(f"{text} more" for text in texts[:100])]
+    docs = corpus.documents(spark, texts)
+    rows = corpus.by_id(group_near_duplicates(docs, block=BlockSize(10, 2000)))
+    assert [rows[n]["component_id"] for n in range(len(texts))] == brute_force_components(texts)
+    assert sum(tile_rows) < 5 * len(texts)
+
+
+def test_thinning_keeps_a_link_at_the_very_threshold(spark):
+    passage = corpus.prose("passage", 34)
+    tails = [(0, 3), (1, 7), (2, 8), (3, 50), (3, 6)]
+    texts = [f"{passage} {corpus.prose(tail, tail[1])}" for tail in tails]
+    docs = corpus.documents(spark, [*texts, None], [0, 1, 2, 3, 3, 3]).select("doc_id", "text")
+    members = spark.range(4).selectExpr("7L AS bucket", "id AS doc_id", "id AS component_id")
+    left = thin_crowds(members, docs, MinHash()).select("doc_id", "unshared")
+    assert sorted(map(tuple, left.collect())) == [(0, 3), (1, 7), (3, 6)]
+
+
 def test_awkward_rows_and_columns(spark):
     docs = corpus.awkward_documents(spark)
     assert sorted(map(tuple, group_near_duplicates(docs).collect())) == [
