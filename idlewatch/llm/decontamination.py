@@ -6,20 +6,21 @@ a Hamming radius of an item's is a candidate, and its exact similarity to the it
 Item sizes are rounded down by at most a fifth, to a ladder that keeps the number of window sizes
 logarithmic, and the head, middle and tail of each item are fingerprinted at that size. A verbatim
 copy is therefore always found, and an edited one has three chances. The benchmark goes to the
-documents in blocks of bounded size, so the corpus is never shuffled.
+documents in blocks of bounded size, and each row gets its matches where it is read. The corpus is
+thus never shuffled or joined, however much of it is contaminated.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.documents import document_key, with_findings
 from idlewatch.llm.kernels import Ragged, Words, changes, expand, find, text_slices, window_hashes
 from idlewatch.llm.simhash import HammingIndex, SlidingSimHash
 from idlewatch.llm.text import lines
@@ -27,8 +28,8 @@ from idlewatch.operators.joins import sized_join
 from idlewatch.session import materialize
 
 _MATCHES = (
-    "document struct<doc_id: bigint, text: bigint>,"
-    " item_id bigint, whole boolean, similarity double, first_word bigint, n_words bigint"
+    "array<struct<item_id: bigint, whole: boolean, similarity: double,"
+    " first_word: bigint, n_words: bigint>>"
 )
 _WINDOWS_AT_ONCE = 8192
 _SHINGLES_AT_ONCE = 1 << 20
@@ -52,19 +53,31 @@ class MatchRule:
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_words: int = 100_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_words: int = 100_000,
+    blocks_per_scan: int = 32,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches`` to every row, given rows of ``item_id`` and ``text``.
 
     ``matches`` has each item's best window, the first if several tie: ``item_id``, whether it is
     the ``whole`` item or its longest line found, ``similarity``, ``first_word`` from 0 and
-    ``n_words``. The corpus is read once for each ``block_words`` of the benchmark.
+    ``n_words``.
+
+    A task holds ``blocks_per_scan`` blocks of the benchmark, at 24 bytes a word, and the index of
+    one block of ``block_words`` at a time. A larger benchmark takes several scans, between which
+    the corpus is checkpointed.
 
     Null and empty texts are clean, and an item shorter than a shingle matches nothing. A repeated
     item counts once, and one without an id still matches. Repeated documents and those without an
     id are answered like any other.
     """
-    flagged = with_findings(docs, "matches", _matches(docs, benchmark, rule, block_words))
+    flagged = docs.drop("matches").withColumn("matches", F.array().cast(_MATCHES))
+    scans = itertools.batched(_item_blocks(benchmark, rule, block_words), blocks_per_scan)
+    for scan, blocks in enumerate(scans):
+        so_far = materialize(flagged) if scan else flagged
+        flagged = so_far.withColumn("matches", F.sort_array(F.concat("matches", _search(blocks))))
     return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -80,14 +93,14 @@ def window_size(item_words: int) -> int:
 
 
 class ItemBlock:
-    """Some benchmark items, indexed by fingerprint for the search and by shingle for the check."""
+    """Some benchmark items: their words for the search, their weighted shingles for the check."""
 
     def __init__(self, items: pa.Table, weights: pa.Table, rule: MatchRule):
         self._rule = rule
         self._ids, self._whole = (items[name].combine_chunks() for name in ("item_id", "whole"))
         self._owners = self._ids.dictionary_encode("encode").indices.to_numpy()
         words, shingles = Ragged.from_arrow(items["words"]), Ragged.from_arrow(items["shingles"])
-        self._lengths = words.sizes
+        self._words, self._lengths = words, words.sizes
 
         place = pc.index_in(pc.list_flatten(items["shingles"]), weights["shingle"])
         weight = weights["weight"].take(place).to_numpy()
@@ -96,17 +109,21 @@ class ItemBlock:
         self._keys = keys[by_key]
         self._shares = (weight / np.bincount(shingles.rows, weight)[shingles.rows])[by_key]
 
+    def matches(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The best window of each text, named by its ``row``, for each item that it matches.
+
+        The indexes are many times the size of the block, so they last only as long as this call.
+        """
         sizes = np.array([window_size(length) for length in self._lengths.tolist()])
-        self._rungs = [
-            self._rung(words, np.flatnonzero(sizes == size), size) for size in set(sizes.tolist())
-        ]
+        rungs = [self._rung(np.flatnonzero(sizes == size), size) for size in set(sizes.tolist())]
+        for batch in text_slices([pa.record_batch({"row": np.arange(len(texts)), "text": texts})]):
+            yield self._best_windows(batch, rungs)
 
-    def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The best window of each document of a batch for each item that it matches."""
+    def _best_windows(self, batch: pa.RecordBatch, rungs: list[tuple]) -> pa.RecordBatch:
         words = Words.without_punctuation(batch["text"]).hashes()
         shingles = window_hashes(words.values, self._rule.shingle_words)
         found, scores = [np.empty((4, 0), np.int64)], [np.empty(0)]
-        for candidates in self._candidates(words):
+        for candidates in self._candidates(words, rungs):
             similarity = self._similarity(shingles, *candidates[1:]).round(9)
             passed = similarity >= self._rule.min_similarity
             found.append(candidates[:, passed])
@@ -117,7 +134,7 @@ class ItemBlock:
         best = order[changes(text[order]) | changes(owner[order])]
         return pa.record_batch(
             {
-                "document": batch["document"].take(text[best]),
+                "row": batch["row"].take(text[best]),
                 "item_id": self._ids.take(item[best]),
                 "whole": self._whole.take(item[best]),
                 "similarity": similarity[best],
@@ -126,24 +143,25 @@ class ItemBlock:
             }
         )
 
-    def _rung(self, words: Ragged, items: np.ndarray, size: int) -> tuple:
+    def _rung(self, items: np.ndarray, size: int) -> tuple:
         """A window size, its index, and the item and offset of each fingerprint in that."""
         fingerprints, places = [], []
         for item in items:
-            windows = SlidingSimHash(window_hashes(words[item], 2)[:-1], size).windows(size - 1)
+            pairs = window_hashes(self._words[item], 2)[:-1]
+            windows = SlidingSimHash(pairs, size).windows(size - 1)
             for offset in {0, len(windows) // 2, len(windows) - 1}:
                 fingerprints.append(windows[offset])
                 places.append((item, offset))
         return size, HammingIndex.of(np.array(fingerprints), self._rule.radius), np.array(places).T
 
-    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
+    def _candidates(self, words: Ragged, rungs: list[tuple]) -> Iterator[np.ndarray]:
         """Columns of text, item, and where among the words the item would start and stop."""
         pairs = window_hashes(words.values, 2)
-        widest = max((size for size, _, _ in self._rungs), default=0)
+        widest = max((size for size, _, _ in rungs), default=0)
         step = max(_WINDOWS_AT_ONCE, widest)
         for base in range(0, len(pairs), step):
             sliding = SlidingSimHash(pairs[base : base + step + widest], widest)
-            for size, index, places in self._rungs:
+            for size, index, places in rungs:
                 window, entry = index.search(sliding.windows(size - 1)[:step])
                 if not len(window):
                     continue
@@ -167,7 +185,7 @@ class ItemBlock:
         return np.bincount(candidate, self._shares[key], len(item))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_words: int) -> DataFrame:
+def _item_blocks(benchmark: DataFrame, rule: MatchRule, block_words: int) -> Iterator[ItemBlock]:
     items = materialize(_hashed_items(benchmark, rule))
     n_items, n_words = items.agg(F.count_if("whole"), F.sum(F.size("words"))).first()
     blocks = math.ceil((n_words or 0) / block_words)
@@ -176,18 +194,23 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_words
     weight = F.log1p(n_items / F.greatest(F.count_if("whole"), F.lit(1))).alias("weight")
     weights = materialize(uses.groupBy("shingle").agg(weight))
     weighted = sized_join(uses.drop("whole").distinct(), weights, ["shingle"], F.col("block"))
-
-    texts = docs.select(document_key(), "text")
-    found = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
     for (number,) in dealt.select("block").distinct().collect():
         own = F.col("block") == number
-        block = ItemBlock(dealt.where(own).toArrow(), weighted.where(own).toArrow(), rule)
-        found = found.unionByName(materialize(_search(texts, block)))
-    return found
+        yield ItemBlock(dealt.where(own).toArrow(), weighted.where(own).toArrow(), rule)
+
+
+def _search(blocks: Sequence[ItemBlock]) -> Column:
+    """The matches of ``text`` with the items of some blocks."""
 
+    def search(texts: pa.Array) -> pa.Array:
+        parts = [part for block in blocks for part in block.matches(texts)]
+        found = pa.concat_batches(parts).sort_by("row")
+        offsets = np.searchsorted(found["row"].to_numpy(), np.arange(len(texts) + 1))
+        matches = found.drop_columns("row").to_struct_array()
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), matches)
 
-def _search(texts: DataFrame, block: ItemBlock) -> DataFrame:
-    return texts.mapInArrow(lambda batches: map(block.matches, text_slices(batches)), _MATCHES)
+    # Spark would copy a deterministic function into a later filter, and so search twice.
+    return F.arrow_udf(search, _MATCHES).asNondeterministic()("text")
 
 
 def _hashed_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:

@@ -95,6 +95,23 @@ def test_a_long_line_of_an_item_counts_unless_other_items_share_it(spark):
     assert found == [[], [], [(0, False, 9)], [(0, True, 27)]]
 
 
+def test_a_benchmark_of_several_scans_gives_the_matches_of_one(spark):
+    items = [corpus.prose(("item", n), 20) for n in range(12)]
+    docs = corpus.documents(spark, [" ".join(items), items[3], corpus.prose(1, 50), None])
+    benchmark = benchmark_of(spark, items)
+    rows = corpus.by_id(flag_contaminated(docs, benchmark, block_words=80, blocks_per_scan=1))
+    assert rows == corpus.by_id(flag_contaminated(docs, benchmark))
+    assert [match["item_id"] for match in rows[0]["matches"]] == list(range(12))
+
+
+def test_the_corpus_is_searched_once_and_never_shuffled(spark, medium_tables):
+    tables = (read_table(spark, medium_tables, name) for name in ("documents", "benchmark"))
+    leaks = flag_contaminated(*tables).where("contaminated")
+    plan = leaks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_job_flags_the_documents_that_hold_an_item(spark, medium_tables):
     def plain(text):
         return " ".join((text or "").lower().split())
