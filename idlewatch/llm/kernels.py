@@ -14,6 +14,12 @@ from idlewatch.llm.text import WHITESPACE
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Soft hyphens, zero-width joiners and other marks that a reader does not see.
+_INVISIBLE = r"\p{Cf}"
+# Punctuation and spaces beyond ASCII.
+_WIDE_SEPARATOR = r"[^\x00-\x7F\P{P}]|[^ \P{Z}]"
+# Scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -96,8 +102,13 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Self:
-        """Words between ASCII white space and punctuation, with every letter in lower case."""
-        return cls._split(pc.utf8_lower(texts), WHITESPACE + string.punctuation)
+        """Words between white space and punctuation of any script, in lower case.
+
+        Invisible marks are ignored. In a script without spaces, each character is a word.
+        """
+        visible = pc.replace_substring_regex(pc.utf8_lower(texts), _INVISIBLE, "")
+        spaced = pc.replace_substring_regex(visible, f"({_UNSPACED})|{_WIDE_SEPARATOR}", r" \1 ")
+        return cls._split(spaced, WHITESPACE + string.punctuation)
 
     def hashes(self, max_bytes: int | None = None) -> Ragged:
         """A 64-bit hash of each word, or of its first ``max_bytes``, by text."""

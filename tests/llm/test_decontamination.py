@@ -95,6 +95,19 @@ def test_a_long_line_of_an_item_counts_unless_other_items_share_it(spark):
     assert found == [[], [], [(0, False, 9)], [(0, True, 27)]]
 
 
+def test_typesetting_and_scripts_without_spaces_hide_no_copy(spark):
+    items = ['Who said "it\'s a well-known fact" in 1901...?', "河的长度是多少,它流过哪些城市?"]
+    texts = [
+        "Quiz: «Who\N{NO-BREAK SPACE}said “it’s a well–known fa\N{SOFT HYPHEN}ct” in 1901…?»",
+        "今天的问题：河的长度是多少，它流过哪些城市？请回答。",
+        "今天的问题：山的高度是多少，它在哪个国家？请回答。",
+    ]
+    flagged = flag_contaminated(corpus.documents(spark, texts), benchmark_of(spark, items))
+    found = corpus.by_id(flagged.select("doc_id", "matches.item_id", "matches.similarity"))
+    assert [found[n]["item_id"] for n in range(3)] == [[0], [1], []]
+    assert found[0]["similarity"] == found[1]["similarity"] == [1]
+
+
 def test_a_benchmark_of_several_scans_gives_the_matches_of_one(spark):
     items = [corpus.prose(("item", n), 20) for n in range(12)]
     docs = corpus.documents(spark, [" ".join(items), items[3], corpus.prose(1, 50), None])
