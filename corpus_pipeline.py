@@ -19,7 +19,7 @@ from idlewatch.llm.tables import read_table
 from idlewatch.llm.text import has_word, words
 from idlewatch.operators.joins import broadcast_if_small
 from idlewatch.session import output_folder
-from idlewatch.sources.sinks import write_table
+from idlewatch.sources.sinks import dataset_path, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -70,15 +70,22 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, source: str, output: str | None = None, first_stage: str | None = None
+) -> DataFrame:
     """Take the table ``documents`` through all stages, and return the packed sequences.
 
     Each stage's result is stored as a Parquet dataset of its name in ``output``, by default a new
-    folder in the shared scratch space, and the next stage reads it from there.
+    folder in the shared scratch space, and the next stage reads it from there. After a failure, or
+    with a new benchmark, ``first_stage`` goes on from what an earlier run stored in ``output``.
     """
-    folder = output_folder(spark, output)
-    docs = spark.read.parquet(f"{source}/documents.parquet")
-    for name, stage in STAGES:
+    names = [name for name, _ in STAGES]
+    if first_stage not in (None, *names):
+        raise ValueError(f"first_stage must be one of {names}")
+    done, folder = names.index(first_stage) if first_stage else 0, output_folder(spark, output)
+    start = dataset_path(spark, folder, names[done - 1]) if done else f"{source}/documents.parquet"
+    docs = spark.read.parquet(start)
+    for name, stage in STAGES[done:]:
         docs = write_table(stage(spark, docs, source), folder, name)
     return docs
 

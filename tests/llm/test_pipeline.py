@@ -43,6 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path):
         assert docs.n_chars.tolist() == docs.text.str.len().tolist()
     assert packed.groupby("doc_id").n_tokens.sum().tolist() == [100] * 12 + [20_000]
 
+    # The new source has no documents, so only the stored stages can supply them.
+    item = corpus.prose(("clean", 5), 20)
+    revised = corpus.write_tables(tmp_path, benchmark=pa.table({"item_id": [2], "text": [item]}))
+    again = corpus_pipeline.run(spark, revised, str(tmp_path), "benchmark_decontamination")
+    assert set(again.toPandas().doc_id) == remaining - {5} | {17}
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, source, first_stage="line_dedup")
+
 
 @pytest.mark.parametrize(("stage", "kept"), [*zip(corpus_pipeline.STAGES, [5, 7, 3, 7, 3])])
 def test_awkward_rows_and_columns(spark, source, stage, kept):
