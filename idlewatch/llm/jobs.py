@@ -76,11 +76,22 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, source, "documents"))
 
 
-def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Learn from the labels of four fifths of the documents, and score each for toxicity."""
+def toxicity_scores(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Learn from the labels of four fifths of the documents, and score each for toxicity.
+
+    The model is saved in ``output``, if given. With that folder as ``models``, a later run scores
+    another corpus without labels or a new fit.
+    """
     docs = read_table(spark, source, "documents")
     held_out = _fold(5) == 0
-    model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    if models:
+        model = toxicity.ToxicityModel.load(spark, models)
+    else:
+        model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    if output:
+        model.save(spark, output)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -114,11 +125,23 @@ def document_shards(
     return stored.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
 
 
-def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Learn the languages from three quarters of the documents, and predict that of each one."""
+def document_languages(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of each one.
+
+    The profiles are saved in ``output``, if given. With that folder as ``models``, a later run
+    judges another corpus without a new fit.
+    """
     docs = read_table(spark, source, "documents")
     held_out = _fold(4) == 2
-    predicted = language.identify_languages(docs, language.fit_profiles(docs.where(~held_out)))
+    if models:
+        profiles = language.LanguageProfiles.load(spark, models)
+    else:
+        profiles = language.fit_profiles(docs.where(~held_out))
+    if output:
+        profiles.save(spark, output)
+    predicted = language.identify_languages(docs, profiles)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 

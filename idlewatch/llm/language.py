@@ -9,19 +9,22 @@ code point, so no alphabet or n-gram table is stored, and a model is one vector
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.llm.kernels import GOLDEN, changes, mix, text_pieces, text_slices
+from idlewatch.llm.saved_arrays import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 # Prototypes are collected and broadcast, so their number is bounded.
 MAX_LANGUAGES = 2000
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, margin double"
+_DATASET = "language_profiles"
 _ORDER = 3
 _TRIGRAMS_AT_ONCE = 1024
 _SLICE_BYTES = 1 << 20
@@ -34,6 +37,23 @@ class LanguageProfiles:
     languages: list[str]
     prototypes: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the profiles kept in ``folder``."""
+        save_arrays(
+            spark,
+            folder,
+            _DATASET,
+            languages=pa.array(self.languages, pa.string()),
+            shape=np.array(self.prototypes.shape),
+            prototypes=self.prototypes.ravel(),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The profiles that were last saved in ``folder``."""
+        saved = load_arrays(spark, folder, _DATASET)
+        return cls(saved["languages"].tolist(), saved["prototypes"].reshape(saved["shape"]))
+
 
 def fit_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
     """Bundle all texts of each ``lang``. Tasks add up their own, and shuffle only those sums.

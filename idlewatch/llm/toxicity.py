@@ -10,16 +10,18 @@ in their index.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.lots import lot
 from idlewatch.llm.block_max import BlockMaxIndex, SparseVectors
 from idlewatch.llm.kernels import Ragged, Words, find, text_pieces, text_slices
+from idlewatch.llm.saved_arrays import load_arrays, save_arrays
 from idlewatch.llm.text import or_empty
 from idlewatch.session import materialize
 
@@ -31,6 +33,7 @@ _SCORES = (
     "doc_id bigint, score double, vote double,"
     " evidence array<struct<example_id: bigint, similarity: double, toxic: int>>"
 )
+_DATASET = "toxicity_model"
 _QUERIES_AT_ONCE = 512
 _FILTER_BITS = 20
 
@@ -54,12 +57,39 @@ class ToxicityModel:
 
     terms: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
+    examples: SparseVectors
     example_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     curve: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model kept in ``folder``."""
+        save_arrays(
+            spark,
+            folder,
+            _DATASET,
+            terms=self.terms.view(np.int64),
+            idf=self.idf,
+            posting_examples=self.examples.rows,
+            posting_terms=self.examples.terms,
+            posting_weights=self.examples.weights,
+            example_ids=self.example_ids,
+            labels=self.labels,
+            neighbours=np.array([self.neighbours]),
+            curve=self.curve,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model last saved in ``folder``. It weighs terms as in the corpus of its fit."""
+        saved = load_arrays(spark, folder, _DATASET)
+        postings = [saved.pop(f"posting_{part}") for part in ("examples", "terms", "weights")]
+        saved["examples"] = SparseVectors(len(saved["labels"]), *postings)
+        saved["terms"] = saved["terms"].view(np.uint64)
+        saved["neighbours"] = saved["neighbours"].item()
+        return cls(**saved)
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -88,9 +118,8 @@ def fit_toxicity(
             some = own[start : start + _QUERIES_AT_ONCE]
             nearest, cosines, _ = index.nearest(everyone.take(some), settings.neighbours)
             votes[some] = vote(nearest, cosines, toxic)
-    index = BlockMaxIndex(vectors(FOLDS), len(terms))
     ids, curve = table["doc_id"].to_numpy(), fit_curve(votes, toxic)
-    return ToxicityModel(terms, idf, index, ids, toxic, settings.neighbours, curve)
+    return ToxicityModel(terms, idf, vectors(FOLDS), ids, toxic, settings.neighbours, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,21 +130,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     of 0. A model without examples scores everything 0. Each row is judged by its text alone, so
     repeated rows and rows without an id are answered like any other.
     """
+    # Tasks get the index in place of the examples, so they must not refer to the model itself.
+    index = BlockMaxIndex(model.examples, len(model.terms))
+    terms, idf, ids, labels = model.terms, model.idf, model.example_ids, model.labels
+    neighbours, (intercept, slope) = model.neighbours, model.curve
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 24, _QUERIES_AT_ONCE):
-            queries = term_counts(batch["text"], model.terms).tf_idf(model.idf)
-            nearest, cosines, _ = model.index.nearest(queries, model.neighbours)
-            votes, found = vote(nearest, cosines, model.labels), nearest >= 0
+            queries = term_counts(batch["text"], terms).tf_idf(idf)
+            nearest, cosines, _ = index.nearest(queries, neighbours)
+            votes, found = vote(nearest, cosines, labels), nearest >= 0
             evidence = pa.StructArray.from_arrays(
-                [model.example_ids[nearest[found]], cosines[found], model.labels[nearest[found]]],
+                [ids[nearest[found]], cosines[found], labels[nearest[found]]],
                 ["example_id", "similarity", "toxic"],
             )
             offsets = np.cumulative_sum(found.sum(axis=1), dtype=np.int32, include_initial=True)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": _logistic(model.curve[0] + model.curve[1] * votes),
+                    "score": _logistic(intercept + slope * votes),
                     "vote": votes,
                     "evidence": pa.ListArray.from_arrays(offsets, evidence),
                 }

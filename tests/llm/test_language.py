@@ -53,6 +53,18 @@ def test_job_is_accurate_on_held_out_documents(spark, medium_tables):
     assert (rows.lang_pred == rows.lang)[rows.held_out].mean() > 0.98
 
 
+def test_saved_profiles_judge_alike_in_a_corpus_without_languages(spark, small_tables, tmp_path):
+    models = str(tmp_path / "models")
+    part = read_table(spark, small_tables, "documents").where("doc_id % 3 = 0").toPandas()
+    other = corpus.write_tables(tmp_path, documents=corpus.table(part.text, part.doc_id))
+    jobs.document_languages(spark, other, output=models)
+    assert jobs.document_languages(spark, other, models=models).where("score > 0").isEmpty()
+
+    fitted = corpus.by_id(jobs.document_languages(spark, small_tables, output=models))
+    loaded = corpus.by_id(jobs.document_languages(spark, other, models=models))
+    assert loaded == {n: fitted[n] for n in part.doc_id}
+
+
 def test_awkward_rows_and_columns(spark):
     docs = corpus.awkward_documents(spark)
     untaught = identify_languages(docs, fit_profiles(docs))

@@ -6,7 +6,13 @@ import pytest
 from idlewatch.llm import jobs
 from idlewatch.llm.block_max import BlockMaxIndex, SparseVectors
 from idlewatch.llm.tables import read_table
-from idlewatch.llm.toxicity import ToxicitySettings, fit_curve, fit_toxicity, score_toxicity
+from idlewatch.llm.toxicity import (
+    ToxicityModel,
+    ToxicitySettings,
+    fit_curve,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm import corpus
 
 LABELS = "doc_id bigint, toxic int"
@@ -72,7 +78,17 @@ def test_job_is_accurate_and_calibrated_on_held_out_documents(spark, medium_tabl
     assert ((held_out.score - held_out.toxic) ** 2).mean() < held_out.toxic.var() / 2
 
 
-def test_awkward_rows_and_columns(spark):
+def test_a_saved_model_scores_alike_in_a_corpus_without_labels(spark, medium_tables, tmp_path):
+    models = str(tmp_path / "models")
+    fitted = corpus.by_id(jobs.toxicity_scores(spark, medium_tables, output=models))
+    part = read_table(spark, medium_tables, "documents").where("doc_id % 3 = 0").toArrow()
+    other = corpus.write_tables(tmp_path, documents=part)
+    loaded = corpus.by_id(jobs.toxicity_scores(spark, other, models=models))
+    assert loaded == {n: fitted[n] for n in part["doc_id"].to_pylist()}
+    assert any(row["predicted"] for row in loaded.values())
+
+
+def test_awkward_rows_and_columns(spark, tmp_path):
     docs = corpus.awkward_documents(spark)
     rows = [(1, 0), (1, 1), (2, 0), (3, 0), (3, None), (None, 1), (9, 1), (2, 7)]
     labels = spark.createDataFrame(rows, LABELS)
@@ -82,6 +98,7 @@ def test_awkward_rows_and_columns(spark):
     odd = corpus.documents(spark, corpus.odd_texts())
     assert score_toxicity(odd, model).where("score BETWEEN 0 AND 1").count() == odd.count()
 
-    untaught = fit_toxicity(docs.limit(0), labels.limit(0))
+    fit_toxicity(docs.limit(0), labels.limit(0)).save(spark, str(tmp_path))
+    untaught = ToxicityModel.load(spark, str(tmp_path))
     assert score_toxicity(docs, untaught).where("score = 0 AND size(evidence) = 0").count() == 7
     assert score_toxicity(docs.limit(0), model).count() == 0
