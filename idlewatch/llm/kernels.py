@@ -149,13 +149,20 @@ def text_slices(
     """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        start = 0
-        while start < len(batch):
-            fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1 - start
-            count = min(max(int(fitting), 1), max_rows)
-            yield batch.slice(start, count)
-            start += count
+        yield from slices_by_size(batch, sizes, max_bytes, max_rows)
+
+
+def slices_by_size(
+    batch: pa.RecordBatch, sizes: np.ndarray, max_size: int, max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch by the given size of each row; a row above ``max_size`` is a slice of its own."""
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    start = 0
+    while start < len(batch):
+        fitting = np.searchsorted(offsets, offsets[start] + max_size, "right") - 1 - start
+        count = min(max(int(fitting), 1), max_rows)
+        yield batch.slice(start, count)
+        start += count
 
 
 def text_pieces(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, pa.Array]]:
