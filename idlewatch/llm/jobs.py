@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.llm import (
+    bpe,
+    conversations,
     decontamination,
     language,
     line_dedup,
@@ -13,6 +15,7 @@ from idlewatch.llm import (
     packing,
     quality,
     sharding,
+    spelling,
     tokens,
     toxicity,
     warc,
@@ -20,8 +23,11 @@ from idlewatch.llm import (
 from idlewatch.llm.tables import read_table
 from idlewatch.llm.text import lines, or_empty, words
 from idlewatch.session import output_folder
+from idlewatch.sources.sinks import write_tables
 
+# The tokenizers that jobs use by default, in the folder that the variable TOKENIZER_DIR names.
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -40,11 +46,8 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
 def token_counts(
     spark: SparkSession, source: str, tokenizer: str | None = None, limit: int = 4096
 ) -> DataFrame:
-    """Count the tokens of each document and mark those with more than ``limit``.
-
-    The default tokenizer lies in the folder named by the environment variable TOKENIZER_DIR.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    """Count the tokens of each document and mark those with more than ``limit``."""
+    tokenizer = tokenizer or installed_tokenizer(DEFAULT_TOKENIZER)
     counted = tokens.count_tokens(read_table(spark, source, "documents"), tokenizer)
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
@@ -153,5 +156,40 @@ def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = N
     return packing.pack_sequences(docs.select("doc_id", F.size(words("text")).alias("n_tokens")))
 
 
+def repaired_conversations(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Put the turns of each conversation in order, and report its faults and the edits made.
+
+    Writes ``turns``, the repaired conversations, and ``report``.
+    """
+    repairs = conversations.repair_conversations(read_table(spark, source, "conversations"))
+    folder = output_folder(spark, output)
+    return write_tables(folder, report=repairs.report(), turns=repairs.turns())[0]
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Group the long words of the documents under far more frequent words one edit away."""
+    docs = read_table(spark, source, "documents")
+    return spelling.group_variants(spelling.word_occurrences(docs))
+
+
+def token_round_trips(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode each document and decode it again, and give digests of its ids and of that text."""
+    tokenizer = tokenizer or installed_tokenizer(WORD_TOKENIZER)
+    encoded = bpe.encode_texts(read_table(spark, source, "documents"), tokenizer)
+    return bpe.decode_tokens(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def installed_tokenizer(name: str) -> str:
+    """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
