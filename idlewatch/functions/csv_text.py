@@ -9,6 +9,11 @@ All patterns use possessive quantifiers: they run in linear time and constant st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A record is one value in a row. Spark's values end at 2 GB, and splitting one takes several times
+# its size.
+MAX_RECORD_BYTES = 1 << 28
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 # A quote is special only at the start of a field; whatever follows its partner is plain text.
@@ -18,17 +23,22 @@ _RECORD_END = r"(?:\r?\n|\z)"
 _RECORD = rf'{_FIELD}(?:,{_FIELD}){{0,%s}}+(?:,(?:"")?+)*+'
 
 
-def encoding_of(content: Column) -> Column:
-    """``utf-8`` if all of the bytes are valid in it, else ``latin-1``."""
-    return F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
+def is_utf8(content: Column) -> Column:
+    """Whether all of the bytes are valid UTF-8."""
+    return F.is_valid_utf8(content.cast("string"))
+
+
+def encoding_name(all_is_utf8: Column) -> Column:
+    """``utf-8`` for a file that is valid in it, else ``latin-1``."""
+    return F.when(all_is_utf8, "utf-8").otherwise("latin-1")
 
 
-def decode(content: Column, encoding: Column) -> Column:
-    """The text of a file, without a byte-order mark."""
+def decode(content: Column, encoding: Column, opens_file: Column | bool = True) -> Column:
+    """The text of a file or of some of its lines, without the file's byte-order mark."""
     text = content.cast("string")
     return (
         F.when(encoding == "latin-1", F.decode(content, "ISO-8859-1"))
-        .when(text.startswith("\ufeff"), F.substr(text, F.lit(2)))
+        .when(text.startswith(BYTE_ORDER_MARK) & opens_file, F.substr(text, F.lit(2)))
         .otherwise(text)
     )
 
@@ -56,7 +66,8 @@ def split_fields(record: Column) -> Column:
 
 def is_well_formed(record: Column, width: Column) -> Column:
     """Whether every quote closes and all fields after the first ``width`` are empty."""
-    return F.rlike(record, F.format_string(rf"\A{_RECORD}\z", width - 1))
+    # Unlike rlike, this keeps the compiled pattern from one record to the next.
+    return F.regexp_instr(record, F.format_string(rf"\A{_RECORD}\z", width - 1)) == 1
 
 
 def fit_width(fields: Column, width: Column) -> Column:

@@ -106,11 +106,18 @@ def carry(
     ``span`` is the ``block_span``. If ``logs`` is given, only its logs are kept and its columns
     are added; a ``before`` among them summarises frames that precede all of ``packed``.
     """
-    totals = packed.selectExpr(*BLOCK_KEY, f"{summary.of_block} AS total")
-    prefixes = _prefixes(totals, summary, span, logs).hint("shuffle_hash")
+    prefixes = scan(packed, summary, span, logs).hint("shuffle_hash")
     return packed.withColumn("first_idx", F.expr("rows[0].frame_idx")).join(prefixes, BLOCK_KEY)
 
 
+def scan(
+    packed: DataFrame, summary: Summary, span: int, logs: DataFrame | None = None
+) -> DataFrame:
+    """``carry`` without the blocks' own content: their keys with ``before`` and ``after``."""
+    totals = packed.selectExpr(*BLOCK_KEY, f"{summary.of_block} AS total")
+    return _prefixes(totals, summary, span, logs)
+
+
 def with_position(
     frames: DataFrame, columns: Sequence[str], logs: DataFrame | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """From delivered CSV files to typed logs.
 
-A delivery is a row with ``file_id``, ``path``, ``received_at`` and ``content``. The task that holds
-a file only finds its record boundaries; the records are then spread over all tasks for the far
-dearer work of splitting and cleaning cells. No content makes any of this fail.
+A delivery is a row with ``file_id``, ``path``, ``received_at`` and ``content``. A large file may
+come as several such rows, numbered from 0 in a column ``piece`` and cut at line feeds. The task
+that holds a row only finds its record boundaries; the records are then spread over all tasks for
+the far dearer work of splitting and cleaning cells. No content makes any of this fail.
 """
 
 from dataclasses import dataclass
@@ -16,11 +17,13 @@ from idlewatch.functions.grid import Grid
 from idlewatch.operators import blocks, quality
 from idlewatch.operators.feed import typed_sensors
 from idlewatch.operators.fleet import Fleet
-from idlewatch.operators.joins import broadcast_if_small, join_logs
+from idlewatch.operators.joins import broadcast_if_small, join_logs, sized_join
+from idlewatch.operators.log_pieces import split_pieces
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, SENSORS
 from idlewatch.session import materialize, shuffle_width
 
+EXTENSION = ".csv"
 # The collection that a top-level folder stands for. Files anywhere else are field logs.
 FOLDER_COLLECTIONS = {"references/": "reference", "faults/": "fault"}
 # The optional column that holds the scanner's clock.
@@ -72,12 +75,22 @@ class FileLoad:
 
     def quarantine(self) -> DataFrame:
         """The rejections with their content, so that they can be mended and sent again."""
-        return self.deliveries.drop("path").join(self.rejections().hint("shuffle_hash"), "file_id")
+        contents, rejections = self.deliveries.drop("path"), self.rejections()
+        if "piece" in contents.columns:
+            return sized_join(contents, rejections, ["file_id"], F.col("piece"))
+        return contents.join(rejections.hint("shuffle_hash"), "file_id")
 
 
 def is_csv() -> Column:
     """Only files with exactly this extension are logs."""
-    return F.col("path").endswith(".csv")
+    return F.col("path").endswith(EXTENSION)
+
+
+def one_per_file(deliveries: DataFrame) -> DataFrame:
+    """``file_id``, ``path`` and ``received_at`` of each delivery, however many pieces it has."""
+    if "piece" in deliveries.columns:
+        deliveries = deliveries.where("piece IS NULL OR piece = 0")
+    return deliveries.select("file_id", "path", "received_at")
 
 
 def latest_per_path(deliveries: DataFrame) -> DataFrame:
@@ -88,56 +101,42 @@ def latest_per_path(deliveries: DataFrame) -> DataFrame:
 def current_files(deliveries: DataFrame) -> DataFrame:
     """The latest delivery of each CSV file. The choice is made without moving any content."""
     logs = deliveries.where(is_csv())
-    facts = logs.select("file_id", "path", "received_at")
+    facts = one_per_file(logs)
     superseded = facts.join(latest_per_path(facts), "file_id", "left_anti")
     return with_ids(logs, superseded, "left_anti")
 
 
 def with_ids(deliveries: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The deliveries whose ``file_id`` is, or is not, among ``ids``, spread evenly for parsing."""
-    chosen = deliveries.join(broadcast_if_small(ids.select("file_id")), "file_id", how)
-    return chosen.repartition(shuffle_width(deliveries.sparkSession), "file_id")
+    return spread_out(deliveries.join(broadcast_if_small(ids.select("file_id")), "file_id", how))
+
+
+def spread_out(deliveries: DataFrame) -> DataFrame:
+    """Deal files and pieces evenly to all tasks."""
+    key = [name for name in ("file_id", "piece") if name in deliveries.columns]
+    return deliveries.repartition(shuffle_width(deliveries.sparkSession), *key)
 
 
 def split_files(deliveries: DataFrame) -> DataFrame:
-    """Each file's ``encoding``, ``header`` fields and ``records``, the header being the first.
+    """Each file's ``encoding`` and ``header`` fields, and its ``records`` from ``first_no`` on.
 
-    A file that is ``unreadable``, ``malformed`` or ``empty`` has that ``defect``, and neither
-    header nor records.
+    The header is record 0, and only a file in pieces has further rows than that which holds it. A
+    file that is ``unreadable``, ``malformed`` or ``empty`` has one row with that ``defect``, and
+    neither header nor records.
     """
-    content, text, header = F.col("content"), F.col("text"), F.col("header")
-    width = F.coalesce(F.array_size(header), F.lit(1))
-    last_record = F.try_element_at("records", F.lit(-1))
-    is_malformed = ~csv_text.is_well_formed(last_record, width)
-    defect = F.when(is_malformed, "malformed").when(header.isNull(), "empty")
-    if "unreadable" in deliveries.columns:
-        defect = F.when(F.col("unreadable"), "unreadable").otherwise(defect)
-    return (
-        deliveries.withColumn("encoding", csv_text.encoding_of(content))
-        .withColumn("text", csv_text.decode(content, F.col("encoding")))
-        .withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
-        .withColumn("records", csv_text.split_records(text, width))
-        .withColumn("defect", defect)
-        .selectExpr(
-            "file_id",
-            "path",
-            "encoding",
-            "defect",
-            "if(defect IS NULL, header, null) AS header",
-            "if(defect IS NULL, records, null) AS records",
-        )
-    )
+    if "piece" not in deliveries.columns or deliveries.where("piece IS NOT NULL").isEmpty():
+        return _split_whole(deliveries)
+    whole = _split_whole(deliveries.where("piece IS NULL"))
+    return whole.unionByName(split_pieces(deliveries.where("piece IS NOT NULL")))
 
 
 def text_records(deliveries: DataFrame) -> DataFrame:
     """Every record of the readable files as text ``fields``, as many as the header has."""
     files = split_files(deliveries).withColumn("width", F.array_size("header"))
-    records = files.selectExpr(
-        "file_id", "path", "encoding", "width", "posexplode(array_compact(records)) AS (no, record)"
-    )
+    records = _numbered(files, "file_id", "path", "encoding", "width").where("record IS NOT NULL")
     return _split_in_parallel(records).select(
         "path",
-        F.col("no").cast("bigint").alias("record_no"),
+        F.col("no").alias("record_no"),
         "encoding",
         csv_text.fit_width(F.col("fields"), F.col("width")).alias("fields"),
     )
@@ -159,7 +158,7 @@ def parse_fleet(deliveries: DataFrame) -> Fleet:
         }
     )
     # The header's row, or the only row of a defective file, carries the facts about the file.
-    records = files.selectExpr("*", "posexplode_outer(records) AS (no, record)").selectExpr(
+    records = _numbered(files, *files.drop("records").columns).selectExpr(
         "file_id",
         "no",
         "if(no > 0, record, null) AS record",
@@ -192,7 +191,7 @@ def parse_fleet(deliveries: DataFrame) -> Fleet:
 def header_usage(deliveries: DataFrame) -> DataFrame:
     """For each header field that is expected or found: how many readable files have or lack it."""
     fields = split_files(deliveries).selectExpr(
-        "file_id", "posexplode(array_compact(header)) AS (place, header)"
+        "file_id", "posexplode(if(first_no = 0, header, null)) AS (place, header)"
     )
     found = materialize(
         fields.groupBy("file_id", "header")
@@ -220,6 +219,38 @@ def header_usage(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _split_whole(deliveries: DataFrame) -> DataFrame:
+    content, text, header = F.col("content"), F.col("text"), F.col("header")
+    width = F.coalesce(F.array_size(header), F.lit(1))
+    last_record = F.try_element_at("records", F.lit(-1))
+    is_malformed = ~csv_text.is_well_formed(last_record, width)
+    defect = F.when(is_malformed, "malformed").when(header.isNull(), "empty")
+    if "unreadable" in deliveries.columns:
+        defect = F.when(F.col("unreadable"), "unreadable").otherwise(defect)
+    return (
+        deliveries.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8(content)))
+        .withColumn("text", csv_text.decode(content, F.col("encoding")))
+        .withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
+        .withColumn("records", csv_text.split_records(text, width))
+        .withColumn("defect", defect)
+        .selectExpr(
+            "file_id",
+            "path",
+            "encoding",
+            "defect",
+            "if(defect IS NULL, header, null) AS header",
+            "0L AS first_no",
+            "if(defect IS NULL, records, null) AS records",
+        )
+    )
+
+
+def _numbered(files: DataFrame, *keep: str) -> DataFrame:
+    """A row per ``record`` with its ``no``; both are null in the row of a defective file."""
+    records = files.selectExpr("*", "posexplode_outer(records) AS (offset, record)")
+    return records.selectExpr(*keep, "first_no + offset AS no", "record")
+
+
 def _split_in_parallel(records: DataFrame) -> DataFrame:
     width = shuffle_width(records.sparkSession)
     spread = records.repartition(width, "file_id", blocks.block_number("no"))

@@ -16,6 +16,7 @@ from idlewatch.sensors import FEATURES, SENSORS
 from idlewatch.session import materialize, output_folder, run_together
 from idlewatch.sources import sinks
 from idlewatch.sources.logs import read_current_files
+from idlewatch.sources.named_files import write_named_files
 
 _CSV_OPTIONS = {
     "escape": '"',
@@ -139,7 +140,7 @@ def profile_log_files(spark: SparkSession, source: str, output: str | None = Non
     documents = profiling.profile_documents(profiles, stamp).select(
         _named(suffix), F.lit(0).alias("line_no"), F.col("document").alias("line")
     )
-    _report(load, sinks.write_named_files(documents, f"{output}/profiles"), suffix, output)
+    _report(load, write_named_files(documents, f"{output}/profiles"), suffix, output)
     return profiles
 
 
@@ -195,7 +196,7 @@ def _write_features(load: FileLoad, enriched: DataFrame, output: str) -> None:
         F.col("frame_idx").alias("line_no"),
         F.to_csv(F.expr(f"struct({header})"), _CSV_OPTIONS).alias("line"),
     ).unionByName(load.rejections().select(_named(suffix)), allowMissingColumns=True)
-    _report(load, sinks.write_named_files(lines, f"{output}/features", header), suffix, output)
+    _report(load, write_named_files(lines, f"{output}/features", header), suffix, output)
 
 
 def _report(load: FileLoad, unwritten: DataFrame, suffix: str, output: str) -> None:

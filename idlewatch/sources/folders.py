@@ -1,122 +1,176 @@
-"""Folders of files as deliveries, listed and read by tasks.
+"""Folders of files as deliveries, read by Spark's own sources wherever those can read.
 
-Spark's own file sources pass over names that start with ``_`` or ``.``, over empty files and, in a
-stream, over old ones, and they fail on a name with a colon. Every log deserves an answer, so tasks
-go to the file system themselves, through pyarrow.
+A small file is one row. A large one is read in byte ranges by as many tasks, and becomes numbered
+pieces that end at line feeds and together are exactly its bytes.
+
+Spark's sources pass over empty files and over names that start with ``_`` or ``.``, and they fail
+on a name with a colon. Every log deserves an answer. So the contents are joined to a listing of our
+own, and files with such names are read under aliases, from a Hadoop mount table made for them.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import re
+import zlib
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.functions import clock
-from idlewatch.operators.log_files import is_csv
+from idlewatch.functions import clock, csv_text
+from idlewatch.operators.joins import broadcast_if_small, sized_join
+from idlewatch.operators.log_files import EXTENSION
+from idlewatch.operators.ranking import running_totals
 from idlewatch.session import materialize, shuffle_width
 from idlewatch.sources import paths
-
-# A file is one value in a row, and Spark's values end at 2 GB; decoding may double its size.
-MAX_FILE_BYTES = 1 << 30
-
-_ENTRIES = "path string, is_folder boolean, size bigint, modified bigint"
-_DELIVERIES = "file_id bigint, path string, modified bigint, content binary, unreadable boolean"
-# Folders down to this depth are listed by tasks of their own, and deeper ones with their ancestor.
-_FAN_OUT_LEVELS = 2
-_ENTRIES_AT_ONCE = 4096
-_BYTES_AT_ONCE = 1 << 22
+from idlewatch.sources.listing import Listing
+
+# A larger file is read in pieces. That changes no result.
+WHOLE_FILE_BYTES = 1 << 24
+
+# A piece has at most 2**_PIECE_BITS lines, all from one byte range.
+_PIECE_BITS = 14
+_AWKWARD_NAME = r"(^|/)[_.]|:|\._COPYING_"
+_SCHEME_AND_HOST = r"^[^:]+:(//[^/]*)?"
+_ALIASES_PER_TABLE = 512
+_READING = {
+    "lineSep": "\n",
+    "mapreduce.input.linerecordreader.line.maxlength": str(csv_text.MAX_RECORD_BYTES),
+    # What cannot be read is missed in the join with the listing, and reported there.
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+}
+_MOUNT_TABLE = "idlewatch-aliases"
+_MOUNTING = {
+    "fs.viewfs.mount.links.as.symlinks": "false",
+    # A table serves one read, so it must not stay in Hadoop's cache of file systems.
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    # It is the search for a local file's checksum that fails on a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in and below a folder, or a single one, in the form of ``scan_files``.
+    """The CSV files in and below a folder, or a single one, as ``read_files`` gives them.
 
-    Paths are relative to the folder, so ``references/`` and ``faults/`` name the collections. A
-    file that cannot be read, or is larger than ``MAX_FILE_BYTES``, is marked ``unreadable``.
+    Paths are relative to the folder, so ``references/`` and ``faults/`` name the collections.
     """
-    location = paths.task_uri(spark, folder)
-    if not paths.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    listed = _list_files(spark.range(0, 1, 1, 1), location).where(is_csv())
-    return _read_files(materialize(listed.repartition(shuffle_width(spark), "file_id")), location)
+    listing = Listing.of(spark, folder)
+    logs = listing.where(pc.ends_with(listing.files["path"], EXTENSION))
+    return read_files(spark, logs, has_all_logs=True)
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, whatever their name, size or age, as a stream of deliveries.
+def read_files(spark: SparkSession, listing: Listing, has_all_logs: bool = False) -> DataFrame:
+    """The listed files, whatever their name or size, in the form of ``scan_files``.
 
-    Each trigger lists the folder, and the stream's state remembers what it has passed on. A file
-    that is replaced or has grown is a new delivery, so uploads should be moved in when complete.
+    Only listed CSV files are opened. ``piece`` numbers the rows of a large file and is otherwise
+    null. A file that cannot be read to its end is one row that is marked ``unreadable``.
+    """
+    named = _with_names(listing)
+    files = spark.createDataFrame(named).drop("is_aliased")
+    places = list(_places(listing.root, named, has_all_logs))
+    is_large = F.col("size") > WHOLE_FILE_BYTES
+    rows = files.selectExpr("*", "bigint(null) AS piece", "binary(null) AS content")
+    if places:
+        whole = _scan(spark, places, "binaryFile").where(~is_large).select("name", "content")
+        spread = whole.repartition(shuffle_width(spark), "name")
+        rows = rows.drop("content").hint("shuffle_hash").join(spread, "name", "left")
+    if places and pc.max(named["size"]).as_py() > WHOLE_FILE_BYTES:
+        pieces = _pieces(_scan(spark, places, "text").where(is_large))
+        pieces = sized_join(pieces, files.where(is_large), ["name"], F.col("piece"))
+        in_pieces = broadcast_if_small(pieces.where("piece = 0").select("name"))
+        rows = rows.join(in_pieces, "name", "left_anti").unionByName(pieces)
+    return rows.select(
+        "file_id",
+        "path",
+        clock.from_micros(1000 * F.col("modified")).alias("received_at"),
+        "piece",
+        F.expr("if(size = 0, X'', content) AS content"),
+        F.expr("name IS NOT NULL AND content IS NULL AS unreadable"),
+    )
+
+
+@dataclass(frozen=True)
+class _Place:
+    """What Spark is to read with some options, and which ``name`` from ``root`` on is wanted."""
+
+    root: str
+    pattern: str
+    options: Mapping[str, str]
+    wanted: Column
+
+
+def _with_names(listing: Listing) -> pa.Table:
+    """Add the ``name`` under which Spark is to read each log that has any content."""
+    files = listing.files
+    has_content = pc.and_(pc.ends_with(files["path"], EXTENSION), pc.greater(files["size"], 0))
+    is_awkward = pc.match_substring_regex(files["path"], _AWKWARD_NAME)
+    is_aliased = pc.or_(is_awkward, listing.is_single_file)
+    name = pc.if_else(is_aliased, files["file_id"].cast(pa.string()), files["path"])
+    files = files.append_column("is_aliased", is_aliased)
+    return files.append_column("name", pc.if_else(has_content, name, None))
+
+
+def _places(root: str, named: pa.Table, has_all_logs: bool) -> Iterator[_Place]:
+    logs = named.drop_null()
+    plain, aliased = logs.filter(~pc.field("is_aliased")), logs.filter(pc.field("is_aliased"))
+    if len(plain):
+        # Spark applies a condition on the name alone to its own listing, before it opens a file.
+        wanted = ~F.col("name").rlike(_AWKWARD_NAME)
+        if not has_all_logs:
+            checksums = (str(zlib.crc32(name.encode())) for name in plain["name"].to_pylist())
+            wanted &= F.expr(f"crc32(name) IN ({', '.join(checksums)})")
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EXTENSION}"}
+        yield _Place(root, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", root), options, wanted)
+    for some in aliased.combine_chunks().to_batches(_ALIASES_PER_TABLE) if len(aliased) else ():
+        link = f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./"
+        links = {link + row["name"]: paths.as_uri(root + row["path"]) for row in some.to_pylist()}
+        mounted = f"viewfs://{_MOUNT_TABLE}/"
+        yield _Place(mounted, f"{mounted}*", _MOUNTING | links, F.lit(True))
+
+
+def _scan(spark: SparkSession, places: list[_Place], form: str) -> DataFrame:
+    """The rows of a file source, with their file's ``name`` and ``size`` and their byte range."""
+
+    def scan(place: _Place) -> DataFrame:
+        rows = spark.read.options(**_READING, **place.options).load(place.pattern, form)
+        encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        name = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", place.root)) + 1))
+        facts = "_metadata.file_size AS size", "_metadata.file_block_start AS range_start"
+        return rows.select("*", name.alias("name"), *map(F.expr, facts)).where(place.wanted)
+
+    return reduce(DataFrame.unionByName, map(scan, places))
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Put lines together as ``name``, ``piece`` and ``content``, for the files that lack none.
+
+    Hadoop drops a byte-order mark, and does not tell whether the last line was ended. The size of
+    the file shows both.
     """
-    location = paths.task_uri(spark, folder)
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return _read_files(_list_files(ticks, location).dropDuplicates(["file_id"]), location)
-
-
-def _list_files(one_row: DataFrame, location: str) -> DataFrame:
-    entries = one_row.selectExpr("'' AS path", "true AS is_folder", "0L AS size", "0L AS modified")
-    for _ in range(_FAN_OUT_LEVELS):
-        opened = entries.mapInArrow(partial(_open_folders, location, False), _ENTRIES)
-        entries = opened.repartition(shuffle_width(entries.sparkSession), "path")
-    files = entries.mapInArrow(partial(_open_folders, location, True), _ENTRIES)
-    file_id = F.xxhash64("path", "modified", "size")
-    return files.where("NOT is_folder").withColumn("file_id", file_id)
-
-
-def _open_folders(
-    location: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among the entries with what it holds."""
-    system, root, single_file = _open(location)
-    for batch in list(batches):
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch["path"].filter(is_folder).to_pylist():
-            selector = FileSelector(root + folder, allow_not_found=True, recursive=recursive)
-            found = [
-                {
-                    "path": entry.path.removeprefix(root),
-                    "is_folder": entry.type == FileType.Directory,
-                    "size": entry.size or 0,
-                    "modified": (entry.mtime_ns or 0) // 1000,
-                }
-                for entry in ([single_file] if single_file else system.get_file_info(selector))
-            ]
-            yield from pa.Table.from_pylist(found, batch.schema).to_batches(_ENTRIES_AT_ONCE)
-
-
-def _read_files(files: DataFrame, location: str) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root, _ = _open(location)
-        for batch in list(batches):
-            first, contents, held = 0, [], 0
-            for path, size in zip(batch["path"].to_pylist(), batch["size"].to_pylist()):
-                contents.append(_content(system, root + path) if size <= MAX_FILE_BYTES else None)
-                held += size
-                if held >= _BYTES_AT_ONCE or first + len(contents) == len(batch):
-                    content = pa.array(contents, pa.binary())
-                    part = batch.slice(first, len(contents)).drop_columns("size")
-                    part = part.append_column("content", content)
-                    yield part.append_column("unreadable", content.is_null())
-                    first, contents, held = first + len(contents), [], 0
-
-    delivered = files.select("file_id", "path", "modified", "size").mapInArrow(read, _DELIVERIES)
-    received_at = clock.from_micros(F.col("modified")).alias("received_at")
-    return delivered.select("file_id", "path", received_at, "content", "unreadable")
-
-
-def _open(location: str) -> tuple[FileSystem, str, FileInfo | None]:
-    """The file system, the prefix that paths are relative to, and the file if it is just one."""
-    system, path = FileSystem.from_uri(location)
-    entry = system.get_file_info(path)
-    if entry.is_file:
-        return system, path.removesuffix(entry.base_name), entry
-    return system, f"{path.rstrip('/')}/", None
-
-
-def _content(system: FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except OSError:
-        return None
+    key = ["name", "range_start", "run"]
+    text = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') || '\n'"
+    runs = materialize(
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("run", F.shiftright("place", _PIECE_BITS))
+        .groupBy(*key, "size")
+        .agg(F.expr(f"binary({text}) AS content"))
+    )
+    lengths = runs.selectExpr(*key, "size", "length(content) AS length")
+    counted = running_totals(lengths, key[:1], key[1:], piece=F.lit(1), read=F.col("length"))
+    mark = len(csv_text.BYTE_ORDER_MARK.encode())
+    numbers = counted.where(f"size - read_total IN (-1, 0, {mark - 1}, {mark})").selectExpr(
+        *key,
+        "piece - 1 AS piece",
+        "piece = 1 AND size > read_total AS lost_mark",
+        f"piece = piece_total AND size - read_total IN (-1, {mark - 1}) AS is_unended",
+    )
+    opening = F.when(F.col("lost_mark"), csv_text.BYTE_ORDER_MARK).otherwise("").cast("binary")
+    content = F.concat(opening, F.expr("substr(content, 1, length(content) - int(is_unended))"))
+    numbered = runs.join(broadcast_if_small(numbers), key)
+    return numbered.select("name", "piece", content.alias("content"))

@@ -4,18 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatch.operators import log_files
 from idlewatch.operators.fleet import Fleet, finite_readings
-from idlewatch.sources.folders import read_folder, stream_folder
+from idlewatch.sources.folders import read_folder
 from idlewatch.sources.tables import has_table, read_table
 
-__all__ = [
-    "read_current_files",
-    "read_deliveries",
-    "read_fleet",
-    "read_folder",
-    "read_received_frames",
-    "stream_folder",
-]
-
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The delivered files: the table ``scan_files`` if there is one, else the folder's files."""

@@ -1,43 +1,97 @@
 """Small questions to whichever file system Spark itself would use for a path."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
+import pyarrow as pa
+from py4j.java_gateway import is_instance_of
+from pyarrow.fs import FileSystem
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
     return sorted(entry.getPath().getName() for entry in entries)
 
 
 def count_children(spark: SparkSession, folder: str) -> int:
     """The number of ``children``, without fetching their names."""
-    system, location = _resolve(spark, folder)
+    system, location = locate(spark, folder)
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority spelt out, as Spark reports it."""
-    system, location = _resolve(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
+def as_uri(path: str) -> str:
+    """A ``qualified`` path with its special characters escaped."""
+    return quote(path, safe="/:@")
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as the URI under which pyarrow finds it inside a task."""
-    return quote(qualified(spark, path).replace("s3a://", "s3://"), safe="/:@")
+    """The URI under which pyarrow finds ``path`` inside a task, past any Hadoop mount table."""
+    (system, existing), missing = locate(spark, qualified(spark, path)), ""
+    while not (existing.isRoot() or system.exists(existing)):
+        existing, missing = existing.getParent(), f"/{existing.getName()}{missing}"
+    resolved = system.resolvePath(existing).toString().removesuffix("/") + missing
+    return as_uri(resolved.replace("s3a://", "s3://"))
+
+
+def tasks_can_write(spark: SparkSession, folder: str) -> bool:
+    """Whether pyarrow, which knows nothing of the session's settings, reaches an existing folder.
+
+    A task tries to leave a mark there, and Hadoop looks for it.
+    """
+    mark, location = f"_probe-{uuid.uuid4().hex}", task_uri(spark, folder)
+    if location.startswith("file:"):
+        return True
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with suppress(OSError, pa.ArrowException):
+            system, root = FileSystem.from_uri(location)
+            system.open_output_stream(f"{root}/{mark}").close()
+        return batches
+
+    spark.range(0, 1, 1, 1).mapInArrow(probe, "id bigint").collect()
+    return exists(spark, f"{folder}/{mark}")
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent`` for a job's drafts, which is removed again afterwards."""
+    folder = f"{parent}/_drafts-{uuid.uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a model's parameters."""
-    system, location = _resolve(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -47,7 +101,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
@@ -57,12 +111,53 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
-    system, location = _resolve(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location.getParent())
-    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise OSError(f"cannot rename {draft} to {path}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def replace(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, which an earlier file may have."""
+    (system, location), (_, source) = locate(spark, path), locate(spark, draft)
+    system.mkdirs(location.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if is_instance_of(spark.sparkContext._gateway, system, hadoop.LocalFileSystem):
+        # Here the general form would leave the earlier file's checksum in place.
+        system.getRawFileSystem().rename(*map(system.getChecksumFile, (source, location)))
+        if system.getRawFileSystem().rename(source, location):
+            return
+    overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    hadoop.FileUtil.rename(system, source, location, overwrite)
+
+
+def concatenate(spark: SparkSession, drafts: list[str]) -> str:
+    """Join files into one in the first one's folder; on HDFS, without moving any bytes."""
+    first, folder = drafts[0], posixpath.dirname(drafts[0])
+    if len(drafts) == 1:
+        return first
+    system, head = locate(spark, first)
+    rest = []
+    for number, draft in enumerate(drafts[1:]):
+        publish(spark, draft, f"{folder}/{number}")
+        rest.append(locate(spark, f"{folder}/{number}")[1])
+    with suppress(UnsupportedOperationException):
+        system.concat(head, _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, rest))
+        return first
+    with closing(system.create(locate(spark, f"{folder}/joined")[1])) as joined:
+        for part in (head, *rest):
+            with closing(system.open(part)) as stream:
+                stream.transferTo(joined)
+    return f"{folder}/joined"
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and its form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_array(spark: SparkSession, java_type: object, values: list) -> object:
+    array = spark.sparkContext._gateway.new_array(java_type, len(values))
+    array[: len(values)] = values
+    return array

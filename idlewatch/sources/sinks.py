@@ -1,32 +1,21 @@
-"""Write results as datasets, or as one named file per log.
+"""Write results as datasets.
 
 Each run writes a dataset to a new folder ``<output>/<name>/<UTC time>`` and then marks it complete.
 The newest complete folder is the dataset. So a rerun replaces it in one step, a failed run leaves
 it as it was, and no job ever deletes anything.
 """
 
-import hashlib
-import itertools
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from pathlib import PurePosixPath
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from idlewatch.session import materialize, run_together, shuffle_width
+from idlewatch.session import run_together
 from idlewatch.sources import paths
 
 _COMPLETE = "_COMPLETE"
-_MAX_NAME_BYTES = 255
 
 
 def run_stamp() -> str:
@@ -51,7 +40,7 @@ def retired_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the named Parquet dataset, and return it as it was stored."""
-    with _new_version(rows.sparkSession, folder, name) as path:
+    with new_version(rows.sparkSession, folder, name) as path:
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -64,83 +53,13 @@ def write_tables(folder: str, /, **datasets: DataFrame) -> list[DataFrame]:
 
 def write_json(rows: DataFrame, folder: str, name: str) -> None:
     """Replace the named dataset with one JSON record per row."""
-    with _new_version(rows.sparkSession, folder, name) as path:
+    with new_version(rows.sparkSession, folder, name) as path:
         rows.write.json(path, ignoreNullFields=False)
 
 
-def write_named_files(lines: DataFrame, folder: str, header: str | None = None) -> DataFrame:
-    """Write rows of ``name``, ``line_no`` and ``line`` as one UTF-8 file per name.
-
-    Spark's own writers choose their file names. Here each task streams its sorted lines to a
-    hidden file and then renames it, so a retried task or a rerun replaces a file as a whole. A name
-    whose only line is null gets no new file, but an earlier one loses its lines.
-
-    Returns the ``name`` of each file that something else in the folder was in the way of.
-    """
-    spark = lines.sparkSession
-    location = paths.task_uri(spark, folder)
-    opening = b"" if header is None else f"{header}\n".encode()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(location)
-        for name, group in itertools.groupby(_stretches(batches), key=lambda stretch: stretch[0]):
-            target, texts = posixpath.join(root, *_safe_segments(name)), (text for _, text in group)
-            first = next(texts)
-            if not first.size and not system.get_file_info(target).is_file:
-                continue
-            if _is_blocked(system, root, target):
-                yield pa.record_batch({"name": [name]})
-                continue
-            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(draft) as stream:
-                for text in itertools.chain([opening, first], texts):
-                    stream.write(text)
-            system.move(draft, target)
-
-    by_file = lines.repartition(shuffle_width(spark), "name")
-    ended = F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("line")
-    ordered = by_file.sortWithinPartitions("name", "line_no").select("name", ended)
-    return materialize(ordered.mapInArrow(write, "name string"))
-
-
 @contextmanager
-def _new_version(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """The folder for a dataset's next version, which counts once the block has ended well."""
     path = f"{folder}/{name}/{run_stamp()}"
     yield path
     paths.write_text(spark, f"{path}/{_COMPLETE}", "")
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each run of rows with one name, and their lines as they already lie in Arrow's buffer."""
-    for batch in filter(len, batches):
-        runs, lines = pc.run_end_encode(batch["name"]), batch["line"]
-        ends = pc.cumulative_sum(pc.binary_length(lines)).take(pc.subtract(runs.run_ends, 1))
-        spans = itertools.pairwise([0, *ends.to_pylist()])
-        for name, (start, stop) in zip(runs.values.to_pylist(), spans):
-            yield name, lines.buffers()[2][start:stop]
-
-
-def _is_blocked(system: FileSystem, root: str, target: str) -> bool:
-    """Whether a folder has the target's name, or a file that of one of its folders."""
-    parents = map(str, PurePosixPath(target).parents)
-    itself, *folders = system.get_file_info([target, *(p for p in parents if len(p) > len(root))])
-    return itself.type == FileType.Directory or any(folder.is_file for folder in folders)
-
-
-def _safe_segments(name: str) -> list[str]:
-    """No folder keeps the extension of the files, so that none can take the name of one."""
-    *folders, file = name.split("/")
-    extension = posixpath.splitext(file)[1]
-    marked = (f"{folder}\0" if folder.endswith(extension) else folder for folder in folders)
-    return [*map(_safe_segment, marked), _safe_segment(file)]
-
-
-def _safe_segment(segment: str) -> str:
-    """Names come from the data: none may leave the folder, collide or upset the file system."""
-    if segment in ("", ".", ".."):
-        return f"%{segment}"
-    escaped = re.sub(r"[%\\\x00-\x1f]", lambda match: f"%{ord(match[0]):02X}", segment)
-    if len(escaped.encode()) <= _MAX_NAME_BYTES:
-        return escaped
-    return f"{hashlib.sha256(escaped.encode()).hexdigest()}_{escaped[-40:]}"

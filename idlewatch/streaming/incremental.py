@@ -40,7 +40,7 @@ def merge_messages(store: Store, messages: DataFrame) -> None:
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Parse the deliveries that are neither done nor superseded, and record all as done."""
     facts = ["file_id", "path", "received_at"]
-    fresh = offered = materialize(deliveries.select(*facts))
+    fresh = offered = materialize(log_files.one_per_file(deliveries))
     if not store.is_new:
         done = store.read(DONE_DELIVERIES, among=offered.select("file_id"))
         fresh = fresh.join(done, "file_id", "left_anti")

@@ -1,6 +1,7 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
@@ -34,6 +35,15 @@ def no_automatic_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under a name that only Hadoop's connectors can open."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./mounted"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/mounted"
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -9,6 +9,7 @@ import pytest
 
 from idlewatch.plans import files, replays, temporal, thresholds
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, NUMERIC_SENSORS
+from idlewatch.sources import paths
 from idlewatch.sources.sinks import dataset_path, retired_versions
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, json_records, stored_table
@@ -237,14 +238,17 @@ def test_jobs_take_a_folder_of_csv_files(spark, csv_folder, tmp_path):
 
 
 def test_every_file_in_a_folder_gets_a_status(spark, tmp_path, monkeypatch):
-    sound = samples.csv_bytes(samples.frames(1, 12))
+    sound, huge = (samples.csv_bytes(samples.frames(1, count)) for count in (12, 30))
     names = ("_b.csv", ".d.csv", "_old/c.csv", "a/b/c/d.csv", "03-09 18:48.csv", "x=1/[*].csv")
-    for name, content in (dict.fromkeys(names, sound) | {"huge.csv": sound * 2}).items():
+    # Hadoop refuses a file that no longer has the checksum that it was written with.
+    paths.write_text(spark, str(tmp_path / "damaged.csv"), "something else")
+    contents = dict.fromkeys(names, sound) | {"huge.csv": huge, "damaged.csv": sound}
+    for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    monkeypatch.setattr("idlewatch.sources.folders.MAX_FILE_BYTES", len(sound))
+    monkeypatch.setattr("idlewatch.sources.folders.WHOLE_FILE_BYTES", len(sound))
     statuses = files.validate_log_files(spark, str(tmp_path)).select("path", "status").collect()
-    expected = dict.fromkeys(names, "ok") | {"huge.csv": "unreadable"}
+    expected = dict.fromkeys(contents, "ok") | {"damaged.csv": "unreadable"}
     assert sorted(statuses) == sorted(expected.items())
 
 

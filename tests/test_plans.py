@@ -68,3 +68,10 @@ def test_scratch_space_is_always_shared_storage(settings, expected):
     conf = {"spark.sql.warehouse.dir": "s3a://lake/", **settings}
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == expected
     assert [folder.rstrip("/") for folder in chosen] == [expected]
+
+
+def test_a_cluster_without_shared_storage_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    conf = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
