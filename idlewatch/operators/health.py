@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions.cleaning import finite
+from idlewatch.functions.metrics import share
 from idlewatch.operators import ranking
 from idlewatch.operators.joins import salted_join
 
@@ -140,8 +141,8 @@ def rolling_latency(entries: DataFrame, history: int = limits.LATENCY_HISTORY) -
     )
 
 
-def hourly_health(entries: DataFrame) -> DataFrame:
-    """Calls, errors and latency per instance and clock hour. Works on streams too."""
+def hourly_sums(entries: DataFrame) -> DataFrame:
+    """Per instance and clock hour, the figures that can be added up over any parts of a journal."""
     hour = F.expr("date(called_at)::timestamp_ntz + make_dt_interval(0, hour(called_at))")
     return (
         entries.where("NOT is_reset")
@@ -149,8 +150,19 @@ def hourly_health(entries: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS predictions"),
             F.expr("count_if(is_error) AS errors"),
-            F.expr("count_if(is_error) / count(*) AS error_rate"),
-            F.expr("coalesce(avg(latency_ms), 0) AS avg_latency_ms"),
+            F.expr("count(latency_ms) AS timed_calls"),
+            F.expr("sum(latency_ms) AS total_latency_ms"),
         )
+    )
+
+
+def hourly_health(sums: DataFrame) -> DataFrame:
+    """Add up ``hourly_sums``, and give each hour its error rate, mean latency and verdict."""
+    key = [*_INSTANCE, "hour_start"]
+    return (
+        sums.groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in sums.drop(*key).columns))
+        .withColumn("error_rate", F.expr("errors / predictions"))
+        .withColumn("avg_latency_ms", share(F.col("total_latency_ms"), F.col("timed_calls")))
         .withColumn("is_unhealthy", is_tripped())
     )

@@ -13,7 +13,7 @@ from idlewatch.session import output_folder
 from idlewatch.sources.logs import read_deliveries
 from idlewatch.sources.store import Store
 from idlewatch.sources.tables import read_table
-from idlewatch.streaming import features, incremental, intake, monitors, windows
+from idlewatch.streaming import features, incremental, intake, ledger, monitors, windows
 from idlewatch.streaming.runner import Job, arrivals, replay
 
 BATCHES = 3
@@ -23,9 +23,9 @@ def stream_clean_frames(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Clean the live text feed into a typed table that holds each message once."""
-    output = output_folder(spark, output)
-    replay(read_table(spark, source, "raw_frames"), output, intake.clean_feed, batches)
-    return spark.read.parquet(f"{output}/{intake.TYPED_MESSAGES}")
+    messages = read_table(spark, source, "raw_frames")
+    store = replay(messages, output_folder(spark, output), intake.clean_feed, batches)
+    return store.read(intake.TYPED_MESSAGES).drop(ledger.DAY)
 
 
 def stream_detect_uploads(
@@ -60,9 +60,14 @@ def stream_window_detection(
 def stream_sustained_alerts(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Raise one live alert per log once two of its time windows show the fault."""
-    store = _replay_frames(spark, source, output, windows.raise_alerts, batches, in_order=True)
-    return windows.alerts_so_far(store)
+    """Raise one live alert per log once two of its time windows show the fault.
+
+    The end of the table closes the last windows, as a quiet feed would.
+    """
+    order = {"in_order": True, "upsets": windows.upsets_alerts}
+    store = _replay_frames(spark, source, output, windows.raise_alerts, batches, **order)
+    windows.close_feed(store)
+    return store.read(windows.ALERTS)
 
 
 def stream_rule_detection(
@@ -87,7 +92,7 @@ def stream_detector_health(
     """Monitor each running detector live, with hourly calls, error rate and latency."""
     calls = read_table(spark, source, "detector_calls")
     store = replay(calls, output_folder(spark, output), monitors.track_health, batches)
-    return store.read(monitors.HOURS)
+    return store.read(monitors.HOURS).drop("timed_calls", "total_latency_ms")
 
 
 def merge_frame_corrections(
@@ -121,12 +126,7 @@ def incremental_features(
 
 
 def _replay_frames(
-    spark: SparkSession,
-    source: str,
-    output: str | None,
-    job: Job,
-    batches: int,
-    in_order: bool = False,
+    spark: SparkSession, source: str, output: str | None, job: Job, batches: int, **order: object
 ) -> Store:
     frames = read_table(spark, source, "sensor_frames")
-    return replay(frames, output_folder(spark, output), job, batches, in_order)
+    return replay(frames, output_folder(spark, output), job, batches, **order)

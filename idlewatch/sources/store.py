@@ -64,6 +64,11 @@ class Store:
         """What the runs have recorded with their commits, such as how far they got."""
         return self._marker["notes"]
 
+    @property
+    def buckets(self) -> int:
+        """Into how many parts keys are divided. The first run fixes that."""
+        return self._marker["buckets"]
+
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or their inner join with ``among``.
 
@@ -142,7 +147,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(F.col(table.key[0]).cast("string")), self._marker["buckets"])
+        return F.pmod(F.xxhash64(F.col(table.key[0]).cast("string")), self.buckets)
 
     def _marker_path(self, run: int) -> str:
         return f"{self.root}/_runs/{run:09}"

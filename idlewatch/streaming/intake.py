@@ -1,41 +1,78 @@
 """Streams at the entrance: the live text feed and uploaded files."""
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from idlewatch.functions import clock
 from idlewatch.operators import feed, log_files, quality, rules
-from idlewatch.session import shuffle_width
-from idlewatch.sources.store import Table
-from idlewatch.streaming.repeats import once_per_id
-from idlewatch.streaming.runner import checkpointed, into_store
+from idlewatch.sources.folders import read_files
+from idlewatch.sources.listing import Listing, Offset
+from idlewatch.sources.store import Store, Table
+from idlewatch.streaming.ledger import DAY, into_store_once
+from idlewatch.streaming.runner import Changes, checkpointed, into_store, ticks
 
-TYPED_MESSAGES = "typed_messages"
+TYPED_MESSAGES = Table("typed_messages")
 ANSWERS = Table("answers", key=("file_id",))
 
 
 def clean_feed(messages: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:
-    """Append each message once, typed, to the Parquet table ``<folder>/typed_messages``."""
-    unique = once_per_id(messages, ["message_id"], horizon)
-    typed = feed.typed_sensors(
-        unique.withColumn("ts", clock.parse_clock(F.col("ts_text"))),
-        keep=["message_id", *feed.SESSION_FRAME, "received_at", "ts"],
-    )
-    return checkpointed(typed, folder).format("parquet").options(path=f"{folder}/{TYPED_MESSAGES}")
+    """Append each message once, typed, however late it comes again.
+
+    The typed table is its own ledger; see ``into_store_once``, also for the ``horizon``.
+    """
+
+    def clean(fresh: DataFrame, _: Store) -> Changes:
+        timed = fresh.withColumn("ts", clock.parse_clock(F.col("ts_text")))
+        keep = ["message_id", *feed.SESSION_FRAME, "received_at", DAY, "ts"]
+        return {TYPED_MESSAGES: feed.typed_sensors(timed, keep=keep)}
+
+    return into_store_once(messages, folder, clean, TYPED_MESSAGES, ["message_id"], horizon)
 
 
 def answer_uploads(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Append an answer for every delivered file, each judged on its own."""
-    return into_store(
-        deliveries, folder, lambda batch, _: {ANSWERS: upload_answers(batch)}, repeatable=True
-    )
+    return into_store(deliveries, folder, lambda batch, _: {ANSWERS: upload_answers(batch)})
+
+
+def answer_folder(spark: SparkSession, inbox: str, folder: str) -> DataStreamWriter:
+    """``answer_uploads`` for the files that appear in a folder, whatever their name, size or age.
+
+    A file that is replaced or has grown is a new delivery, so move uploads in when complete.
+    """
+
+    def look(*_: object) -> None:
+        answer_new_files(Store(spark, folder), inbox)
+
+    return checkpointed(ticks(spark), folder).foreachBatch(look)
+
+
+def answer_new_files(store: Store, inbox: str) -> None:
+    """Answer the files beyond the store's ``Offset``, and move that on in the same commit.
+
+    There is no state per old file. Nor is one opened or shuffled, and if nothing has changed, no
+    Spark job runs. The few that the offset cannot rule out are looked up among the answers.
+    """
+    listing = Listing.of(store.spark, inbox)
+    before, after = Offset(**store.notes.get("offset", {})), Offset.after(listing)
+    if before == after and not store.is_new:
+        return
+    is_new, may_be_new = before.compare(listing)
+    if may_be_new.any():
+        asked = store.spark.createDataFrame(listing.where(may_be_new).files.select(["file_id"]))
+        answered = store.read(ANSWERS, among=asked).select("file_id").toArrow()
+        is_new |= may_be_new & ~np.isin(listing.files["file_id"], answered["file_id"])
+    answers = upload_answers(read_files(store.spark, listing.where(is_new), is_new.all()))
+    store.commit({ANSWERS: answers}, offset=asdict(after))
 
 
 def upload_answers(deliveries: DataFrame) -> DataFrame:
     """The rule's decision with code 200, 400 for a file that is no CSV, or 500 with the reason."""
     logs = deliveries.where(log_files.is_csv())
-    fleet = log_files.parse_fleet(logs.repartition(shuffle_width(logs.sparkSession), "file_id"))
+    fleet = log_files.parse_fleet(log_files.spread_out(logs))
     decided = rules.decide(quality.assess(fleet), "log_id AS file_id", "path").selectExpr(
         "file_id", "path", "if(status = 'ok', 200, 500) AS response_code", *rules.DECISION
     )

@@ -1,7 +1,7 @@
 """Streams that keep a verdict current: per log, per frame and per running detector.
 
-Frames and calls can be weeks late and still count, so by default these jobs set no watermark.
-See ``once_per_id`` for the ``horizon`` that bounds their state.
+Frames and calls can be weeks late and still count, so by default these jobs set no watermark. See
+``once_per_id`` and ``into_store_once`` for the ``horizon`` that bounds their state.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,17 @@ from idlewatch.models.deployed import ALERT_MODEL, Deployment
 from idlewatch.operators import health, quality, rules
 from idlewatch.operators.fleet import finite_readings
 from idlewatch.sensors import FRAME_KEY, MANDATORY_SENSORS, NUMERIC_SENSORS, RULE_SENSORS
+from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
+from idlewatch.streaming.ledger import DAY, into_store_once
 from idlewatch.streaming.repeats import first_sightings, once_per_id
 from idlewatch.streaming.runner import Changes, into_store
 
 DECISIONS = Table("decisions", key=("log_id",))
 ANOMALIES = Table("anomalies")
 SKIPPED = Table("skipped")
-HOURS = Table("hours", key=("instance_id", "hour_start"))
+HOURS = Table("hours", key=("hour_start", "instance_id"), bucketed=True)
+_COUNTED_CALLS = Table("counted_calls")
 
 
 def track_decisions(frames: DataFrame, folder: str, logs: DataFrame) -> DataStreamWriter:
@@ -59,6 +62,19 @@ def flag_anomalies(
 
 
 def track_health(calls: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:
-    """After each batch, upsert the hours in which a detector logged calls."""
-    hours = health.hourly_health(once_per_id(health.outcomes(calls), ["call_id"], horizon))
-    return into_store(hours, folder, lambda changed, _: {HOURS: changed})
+    """After each batch, upsert the hours in which a detector logged calls.
+
+    No hour stays in the stream's state. A batch's own sums are added to those of the stored hours
+    that it touches, so a call counts once and in full, also beyond the ``horizon``.
+    """
+
+    def add(fresh: DataFrame, store: Store) -> Changes:
+        fresh = materialize(fresh)
+        sums = materialize(health.hourly_sums(fresh))
+        if not store.is_new:
+            stored = store.read(HOURS, among=sums.select(*HOURS.key))
+            sums = sums.unionByName(stored.select(sums.columns))
+        return {HOURS: health.hourly_health(sums), _COUNTED_CALLS: fresh.select("call_id", DAY)}
+
+    entries = health.outcomes(calls)
+    return into_store_once(entries, folder, add, _COUNTED_CALLS, ["call_id"], horizon)

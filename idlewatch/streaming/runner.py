@@ -1,9 +1,11 @@
 """Start streaming jobs, and replay a stored table through one."""
 
 import logging
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,29 +39,51 @@ _STARTING = threading.Lock()
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Timer:
+    """The ``changes`` that fall due once a stream has brought nothing for so many ``seconds``."""
+
+    seconds: float
+    changes: Callable[[Store], Changes]
+
+
 def into_store(
     stream: DataFrame,
     folder: str,
     changes: Callable[[DataFrame, Store], Changes],
-    repeatable: bool = False,
+    timer: Timer | None = None,
 ) -> DataStreamWriter:
     """A writer that commits each batch's ``changes`` to the store in ``folder`` exactly once.
 
-    Changes that are ``repeatable`` do no harm the second time. They are committed again after a
-    restart, which suits a source that may then put more rows into the same batch.
+    Each commit also sets the ``timer``'s deadline, and firing clears it, so it fires once even
+    across a restart. It goes by the time at which a batch was planned: an empty batch that is
+    repeated after a long stop cannot set it off while rows are waiting.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed, or the stream's state falls behind.
-        rows = materialize(batch)
+        rows, now = materialize(batch), None
         store = Store(batch.sparkSession, folder)
-        is_stored = store.notes.get("batch") == batch_id and not repeatable
-        if store.is_new or not (is_stored or rows.isEmpty()):
-            store.commit(changes(rows, store), batch=batch_id)
-
+        if store.notes.get("batch") == batch_id:
+            return
+        if timer:
+            rows, now = rows.where("tick IS NULL").drop("tick"), rows.agg(F.max("tick")).first()[0]
+        if store.is_new or not rows.isEmpty():
+            store.commit(changes(rows, store), batch=batch_id, due=now and now + timer.seconds)
+        elif now and now >= (store.notes.get("due") or math.inf):
+            store.commit(timer.changes(store), batch=batch_id, due=None)
+
+    if timer:
+        stream = stream.unionByName(ticks(stream.sparkSession), allowMissingColumns=True)
     return checkpointed(stream, folder).outputMode("update").foreachBatch(commit)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, whose ``tick`` is the time of its batch in seconds."""
+    rows = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return rows.select(F.current_timestamp().cast("double").alias("tick"))
+
+
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps its progress in ``folder`` and resumes from there."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
@@ -91,7 +115,14 @@ def arrivals(table: DataFrame, count: int) -> list[DataFrame]:
     return [table.where(period) for period in arrival_periods(table, count)]
 
 
-def replay(table: DataFrame, folder: str, job: Job, batches: int, in_order: bool = False) -> Store:
+def replay(
+    table: DataFrame,
+    folder: str,
+    job: Job,
+    batches: int,
+    in_order: bool = False,
+    upsets: Callable[[Store, DataFrame], bool] | None = None,
+) -> Store:
     """Backfill: deliver a table to a job's inbox in order of arrival, one batch at a time.
 
     The job is stopped and resumed after every batch, as a scheduler would do. The inbox itself is
@@ -99,7 +130,8 @@ def replay(table: DataFrame, folder: str, job: Job, batches: int, in_order: bool
     cuts only the remaining rows into ``batches``.
 
     A job that needs its rows ``in_order`` cannot take new ones that date from before the last
-    delivery. It then starts over in ``<folder>/restated``. Returns the store that is up to date.
+    delivery, and no job can take rows of which ``upsets`` finds that they contradict what it has
+    stored. It then starts over in ``<folder>/restated``. Returns the store that is up to date.
     """
     spark = table.sparkSession
     inbox, staging = f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
@@ -108,9 +140,10 @@ def replay(table: DataFrame, folder: str, job: Job, batches: int, in_order: bool
     if delivered:
         earlier = spark.read.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         pending, backdated = _undelivered(table, earlier)
-        if in_order and not backdated.isEmpty():
+        is_upset = upsets is not None and upsets(Store(spark, folder), pending)
+        if is_upset or in_order and not backdated.isEmpty():
             logger.warning("rows were added before the end of %s; replaying them all", inbox)
-            return replay(table, f"{folder}/restated", job, batches, in_order)
+            return replay(table, f"{folder}/restated", job, batches, in_order, upsets)
         pending = pending.unionByName(backdated)
 
     period = F.array_position(F.array(*arrival_periods(pending, batches)), True)

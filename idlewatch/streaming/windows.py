@@ -10,13 +10,15 @@ from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
-from idlewatch.streaming.runner import Changes, into_store
+from idlewatch.streaming.runner import Changes, Timer, into_store
 
 WINDOW_SECONDS = 30
 SLIDE_SECONDS = 15
 # A frame counts only if it is received at most this long after its clock says it was taken.
 MAX_DELAY_SECONDS = 60
 WINDOWS_FOR_ALERT = 2
+# So long after the latest frame came, no window that has a frame can get another.
+QUIET_SECONDS = WINDOW_SECONDS + MAX_DELAY_SECONDS
 
 _WINDOW_KEY = ("log_id", "window_start")
 WINDOWS = Table("windows", key=_WINDOW_KEY)
@@ -40,10 +42,13 @@ def judge_windows(frames: DataFrame, folder: str) -> DataStreamWriter:
     return into_store(_window_updates(frames), folder, split)
 
 
-def raise_alerts(frames: DataFrame, folder: str) -> DataStreamWriter:
+def raise_alerts(
+    frames: DataFrame, folder: str, quiet_seconds: float = QUIET_SECONDS
+) -> DataStreamWriter:
     """Append one alert per log, as soon as its second faulty window can no longer change.
 
-    Between batches only the faulty windows of logs without an alert are kept.
+    Later frames of any log show that. If none come for ``quiet_seconds``, a timer closes the open
+    windows instead. Between batches only the faulty windows of logs without an alert are kept.
     """
 
     def advance(updates: DataFrame, store: Store) -> Changes:
@@ -56,18 +61,21 @@ def raise_alerts(frames: DataFrame, folder: str) -> DataStreamWriter:
         closed = clock.to_micros(F.col("window_end")) + MAX_DELAY_SECONDS * clock.MICROS_PER_SECOND
         return _alert_changes(store, suspects, is_closed=closed <= F.lit(now))
 
-    return into_store(_window_updates(frames), folder, advance)
+    return into_store(_window_updates(frames), folder, advance, Timer(quiet_seconds, _closing))
 
 
-def alerts_so_far(store: Store) -> DataFrame:
-    """The raised alerts and those that wait on open windows. The feed may still go on."""
-    waiting = _alert_changes(store, store.read(_SUSPECTS), F.lit(True))[ALERTS]
-    return store.read(ALERTS).unionByName(waiting)
+def close_feed(store: Store) -> None:
+    """Declare that no more frames will come, which spares the wait for the timer."""
+    store.commit(_closing(store))
 
 
-def close_feed(store: Store) -> None:
-    """Declare that no more frames will come, and raise the alerts that waited on open windows."""
-    store.commit(_alert_changes(store, store.read(_SUSPECTS), F.lit(True)))
+def upsets_alerts(store: Store, frames: DataFrame) -> bool:
+    """Whether new frames may fall in a window that was closed early and has raised an alert."""
+    if store.is_new:
+        return False
+    firsts = frames.groupBy("log_id").agg(F.min("received_at").alias("received_at"))
+    in_time = f"received_at < alert_at + INTERVAL {MAX_DELAY_SECONDS} SECONDS"
+    return not store.read(ALERTS, among=materialize(firsts)).where(in_time).isEmpty()
 
 
 def _window_updates(frames: DataFrame) -> DataFrame:
@@ -112,6 +120,10 @@ def _verdicts(updates: DataFrame) -> DataFrame:
     )
 
 
+def _closing(store: Store) -> Changes:
+    return _alert_changes(store, store.read(_SUSPECTS), is_closed=F.lit(True))
+
+
 def _alert_changes(store: Store, suspects: DataFrame, is_closed: Column) -> Changes:
     if not store.is_new:
         suspects = materialize(suspects)

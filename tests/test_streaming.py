@@ -3,10 +3,12 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +16,9 @@ from pyspark.errors import StreamingQueryException
 from idlewatch.plans import replays
 from idlewatch.sensors import NUMERIC_SENSORS
 from idlewatch.sources import paths
-from idlewatch.sources.logs import stream_folder
 from idlewatch.sources.store import Store, Table
-from idlewatch.sources.tables import read_table
-from idlewatch.streaming import features, incremental, intake, monitors, runner, windows
+from idlewatch.sources.tables import SCHEMAS, read_table
+from idlewatch.streaming import features, incremental, intake, ledger, monitors, runner, windows
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, run_sql, stored_table
 
@@ -61,6 +62,7 @@ def test_live_features_leave_out_late_frames(request, spark, tmp_path, tables, b
         ("stream_sustained_alerts", "after"),
         ("stream_forest_alerts", "after"),
         ("stream_detector_health", "before"),
+        ("stream_clean_frames", "after"),
     ],
 )
 def test_a_stream_resumes_after_a_crash(spark, small_tables, tmp_path, crash, name, moment):
@@ -134,17 +136,75 @@ def test_an_alert_waits_until_its_windows_are_final(spark, tmp_path):
     assert sorted(as_frame(store.read(windows.ALERTS)).log_id) == [1, 3]
 
 
+def test_a_quiet_feed_raises_its_last_alert_once_across_a_restart(spark, tmp_path):
+    rows = samples.frames(1, 10, stft_b1=-9.0, rpm_raw=800.0, voltage=11.0)
+    source, output = samples.write_tables(tmp_path / "in", sensor_frames=rows), f"{tmp_path}/job"
+    frames = spark.readStream.schema(SCHEMAS["sensor_frames"]).parquet(source)
+    job, alerts = windows.raise_alerts(frames, output, quiet_seconds=0.1), []
+    for _ in range(3):
+        runner.start(spark, job).awaitTermination()
+        alerts.append(Store(spark, output).read(windows.ALERTS).count())
+    assert alerts == [0, 1, 1]
+    assert paths.count_children(spark, f"{output}/_runs") == 2
+
+
+def test_an_alert_on_the_last_windows_is_restated_if_they_go_on(spark, tmp_path):
+    rows = samples.frames(1, 100, 0.1, stft_b1=0.0, lambda_b1s1=0.1, rpm_raw=800.0, voltage=11.0)
+    rows[0]["stft_b1"] = -9.0
+    for frames, alerts in ((5, 1), (100, 0)):
+        source = samples.write_tables(tmp_path / str(frames), sensor_frames=rows[:frames])
+        stored = replays.stream_sustained_alerts(spark, source, str(tmp_path / "job"), batches=1)
+        assert stored.count() == alerts
+
+
+def test_a_horizon_bounds_the_state_and_late_calls_still_count_once(spark, tmp_path):
+    def call(call_id: int, day: int) -> dict:
+        times = dict.fromkeys(("called_at", "received_at"), samples.START + timedelta(days=day))
+        return dict(times, call_id=call_id, instance_id=1, outcome="ok", latency_ms=call_id)
+
+    inbox, output = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    calls = spark.readStream.schema(SCHEMAS["detector_calls"]).parquet(f"{inbox}/*")
+    job = monitors.track_health(calls, output, horizon="2 days")
+    early = [call(number, number // 10) for number in range(300)]
+    batches = [early, [call(300, 30), early[-1]], [early[0], early[0], call(301, 0), call(300, 30)]]
+    for number, batch in enumerate(batches):
+        samples.write_tables(inbox / str(number), detector_calls=batch)
+        runner.start(spark, job).awaitTermination()
+    whole = samples.write_tables(tmp_path / "whole", detector_calls=sum(batches, []))
+    expected = run_sql(whole, "stream_detector_health")
+    assert_same_rows(Store(spark, output).read(monitors.HOURS).select(*expected), expected)
+    state = spark.read.load(f"{output}/_progress", "statestore")
+    assert 0 < state.select(f"key.{ledger.DAY}").distinct().count() <= 3
+
+
+def test_a_growing_filter_forgets_nothing_at_a_few_bytes_a_key():
+    added, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 50_000))
+    seen = ledger.BloomFilter()
+    for batch in np.split(added, [1, 64, 65, 192, 3000]):
+        seen.add(batch)
+        seen = ledger.BloomFilter(seen.count, seen.bits.tobytes())
+        assert seen.may_hold(added[: seen.count]).all()
+    assert seen.may_hold(others).mean() < 0.01 and len(seen.bits) <= 4 * len(added)
+
+
+def test_a_message_that_only_looks_familiar_is_still_written(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(ledger.BloomFilter, "may_hold", lambda _, keys: np.ones(len(keys), bool))
+    typed = replays.stream_clean_frames(spark, small_tables, batches=2)
+    assert_same_rows(typed, run_sql(small_tables, "stream_clean_frames"))
+
+
 def test_a_horizon_bounds_the_memory_of_the_feed(spark, odd_tables, tmp_path):
     job = partial(intake.clean_feed, horizon="1 day")
     runner.replay(read_table(spark, odd_tables, "raw_frames"), str(tmp_path), job, batches=2)
-    typed = spark.read.parquet(str(tmp_path / intake.TYPED_MESSAGES))
+    typed = Store(spark, str(tmp_path)).read(intake.TYPED_MESSAGES).drop(ledger.DAY)
     assert_same_rows(typed, run_sql(odd_tables, "stream_clean_frames"))
 
 
 def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "up loads", str(tmp_path / "job")
     inbox.mkdir()
-    job = intake.answer_uploads(stream_folder(spark, str(inbox)), output)
+    job = intake.answer_folder(spark, str(inbox), output)
     (inbox / "é 1.csv").write_bytes(samples.csv_bytes(samples.frames(1, 9)))
     runner.start(spark, job).awaitTermination()
     assert Store(spark, output).read(intake.ANSWERS).count() == 1
@@ -155,11 +215,11 @@ def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
         os.utime(file, (0, time.time() - 30 * 86_400))
-    live = runner.start(spark, job, every="100 milliseconds")
+    notes, live = Store(spark, output).notes, runner.start(spark, job, every="100 milliseconds")
     try:
         (tmp_path / "more").rename(inbox / "more")
         deadline = time.monotonic() + 60
-        while Store(spark, output).notes["batch"] == 0 and time.monotonic() < deadline:
+        while Store(spark, output).notes == notes and time.monotonic() < deadline:
             live.awaitTermination(0.2)
     finally:
         live.stop()
@@ -170,6 +230,8 @@ def test_uploads_are_answered_as_they_appear_in_a_folder(spark, tmp_path):
         ("more/empty.csv", 500),
         ("é 1.csv", 200),
     ]
+    assert len(stored_table(tmp_path / "job/answers")) == len(more)
+    assert not (tmp_path / "job/_progress/state").exists()
 
 
 def test_corrections_merge_in_any_order_and_any_number_of_times(spark, odd_tables, tmp_path):
