@@ -1,5 +1,6 @@
-"""What a task of the neighbour search does with one bounded cell: cluster, route or compare."""
+"""What a task of the neighbour search does with a bounded cell: cluster, route, compare, refer."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ _QUERIES_AT_ONCE = 128
 _LEAST_GAIN = 0.05
 # The typical distance between two frames of a cell, in radii.
 _WIDTH = 2**0.5
+# The share of a query's neighbours' neighbours that a cell must hold to be worth a visit.
+REFERRAL_SHARE = 0.05
 # Generously more than the relative error of a squared distance in single precision.
 _ROUGH_ERROR = 5e-5
 
@@ -38,9 +41,9 @@ def cluster(sample: np.ndarray, parts: int, least: int, seed: int) -> np.ndarray
     return np.unique(centres[kept] + origin, axis=0)
 
 
-def home_cells(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each row, the position of its nearest centre."""
-    return _to_centres(matrix, centres).argmin(axis=1)
+def nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the positions of its ``count`` nearest centres, nearest first."""
+    return _smallest(_to_centres(matrix, centres), count)
 
 
 def plan_trips(
@@ -50,29 +53,33 @@ def plan_trips(
     extents: np.ndarray | None,
     reach: float,
     numbers: np.ndarray | None = None,
+    spread: int = 1,
 ) -> pa.Table:
     """Give each query its ``cells``: the nearest and, given their extents, all others in reach.
 
-    A row of ``extents`` holds a cell's radius, then the low and the high corner of its box.
+    A row of ``extents`` holds a cell's radius, then the low and the high corner of its box. A
+    query that ``is_home`` gets at least its ``spread`` nearest cells.
     """
     matrix = vectors.to_matrix(queries["vector"])
     distances = _to_centres(matrix, centres)
     home = distances.argmin(axis=1)
     wanted = home[:, None] == np.arange(len(centres))
+    at_home = np.flatnonzero(queries["is_home"])
+    wanted[at_home[:, None], _smallest(distances[at_home], spread)] = True
     if extents is not None:
         radius, low, high = np.split(extents, [1, 1 + matrix.shape[1]], axis=1)
         apart = np.sqrt(_to_centres(centres, centres).clip(min=1e-300))
         to_border = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart[home])
         span = bound[:, None]
         if reach < 1:
-            span = np.where(np.isinf(span), span, np.minimum(span, _WIDTH * radius.T))
-        row, column = np.nonzero(to_border <= reach * span)
+            span = np.where(np.isinf(span), span, reach * np.minimum(span, _WIDTH * radius.T))
+        row, column = np.nonzero(to_border <= span)
         to_box = np.linalg.norm(matrix[row] - matrix[row].clip(low[column], high[column]), axis=1)
         wanted[row, column] |= to_box <= bound[row] * (1 + 1e-9 - _LEAST_GAIN * (1 - reach))
     row, column = np.nonzero(wanted)
     column = column[np.lexsort((column != home[row], row))]
     stops = _lists(row, column if numbers is None else numbers[column], len(queries))
-    travellers = queries.select([*FRAME_KEY, "vector", "is_home"])
+    travellers = queries.select([*FRAME_KEY, "vector", "home", "is_home"])
     return travellers.append_column("bound", [bound]).append_column("cells", stops)
 
 
@@ -82,20 +89,73 @@ def bounds(found: pa.ListArray, count: int) -> np.ndarray:
     return np.where(found.value_lengths().to_numpy() == count, farthest, np.inf)
 
 
-def nearest(visitors: pa.Table, residents: pa.Table, count: int) -> pa.ListArray:
-    """For each visitor, the nearest ``count`` residents within its ``bound``; ties go by key."""
-    residents = residents.sort_by([(name, "ascending") for name in FRAME_KEY])
-    queries, points = (vectors.to_matrix(table["vector"]) for table in (visitors, residents))
+class Meeting:
+    """Some visitors of a cell, each with the nearest ``count`` hosts within its ``bound``.
+
+    Ties go by key.
+    """
+
+    def __init__(self, visitors: pa.Table, hosts: pa.Table, count: int):
+        self._visitors, self._count = visitors, min(count, len(hosts))
+        self._hosts = hosts.sort_by([(name, "ascending") for name in FRAME_KEY])
+        queries, self._points = (vectors.to_matrix(t["vector"]) for t in (visitors, self._hosts))
+        self._found = _nearest(queries, self._points, visitors["bound"].to_numpy(), count)
+
+    def results(self) -> pa.Table:
+        """Each visitor's key, its ``neighbours``, and the ``candidates`` they were chosen from."""
+        row, column, distance = self._found
+        keys = (self._hosts[name].to_numpy()[column] for name in FRAME_KEY)
+        entries = pa.StructArray.from_arrays([distance, *keys], ["distance", *FRAME_KEY])
+        results = self._visitors.select(FRAME_KEY)
+        results = results.append_column("neighbours", _lists(row, entries, len(results)))
+        return results.append_column("candidates", [np.full(len(results), len(self._hosts))])
+
+    def referrals(self) -> pa.ListArray:
+        """For visitors without a bound, the other cells that their neighbours' neighbours are from.
+
+        Each neighbour votes for the ``home`` of each of its own. Those of a frame in the halo are
+        not all here; about half of them share its home.
+        """
+        homes, home_of = np.unique(self._hosts["home"], return_inverse=True)
+        is_here = np.append(homes == self._visitors["cell"][0].as_py(), True)
+        ballots = np.full((len(home_of), self._count), len(homes), np.int32)
+        ballots[:, ::2] = home_of[:, None]
+        _, neighbours, _ = self._found
+        voters = np.unique(neighbours[is_here[home_of[neighbours]]])
+        if len(voters):
+            unbounded = np.full(len(voters), np.inf)
+            _, theirs, _ = _nearest(self._points[voters], self._points, unbounded, self._count)
+            ballots[voters] = home_of[theirs].reshape(len(voters), -1)
+
+        votes = np.sort(ballots[neighbours].reshape(len(self._visitors), -1), axis=1)
+        # In a sorted row, a cell has enough votes if it is still there so many places further on.
+        further = votes[:, math.ceil(REFERRAL_SHARE * votes.shape[1]) - 1 :]
+        votes = votes[:, : further.shape[1]]
+        row, place = np.nonzero((votes == further) & (np.diff(votes, prepend=-1) > 0))
+        abroad = ~is_here[votes[row, place]]
+        return _lists(row[abroad], homes[votes[row, place][abroad]], len(votes))
+
+
+def _nearest(
+    queries: np.ndarray, points: np.ndarray, bound: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    """Pairs of a query and one of its nearest points, with their distance, in order."""
     found = []
-    for row, column in _shortlists(queries, points, visitors["bound"].to_numpy(), count):
+    for row, column in _shortlists(queries, points, bound, count):
         gaps = queries[row] - points[column]
         distance = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         best = np.lexsort((distance, row))[np.arange(len(row)) - np.searchsorted(row, row) < count]
         found.append((row[best], column[best], distance[best]))
-    row, column, distance = map(np.concatenate, zip(*found))
-    keys = (residents[name].to_numpy()[column] for name in FRAME_KEY)
-    entries = pa.StructArray.from_arrays([distance, *keys], ["distance", *FRAME_KEY])
-    return _lists(row, entries, len(queries))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's few smallest entries, in order."""
+    left, columns = distances.copy(), []
+    for _ in range(min(count, distances.shape[1])):
+        columns.append(left.argmin(axis=1))
+        left[np.arange(len(left)), columns[-1]] = np.inf
+    return np.column_stack(columns)
 
 
 def _lists(row: np.ndarray, entries: pa.Array | np.ndarray, rows: int) -> pa.ListArray:

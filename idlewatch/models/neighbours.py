@@ -1,18 +1,22 @@
 """Nearest-neighbour search by shuffling frames to cells, never as a comparison of all pairs.
 
 The indexed frames are divided by k-means into cells, and cells that are still too large are divided
-again until every cell is bounded. A search has two passes. First every frame is compared with its
-home cell, which bounds the distance of its neighbours. It then visits each other cell whose box
-could hold a nearer frame and whose border is in reach, however many those are.
+again until every cell is bounded. Each cell also gets a halo: copies of the frames just beyond its
+borders, which know their own cell.
 
-A ``reach`` of 1 makes the search exact. With less, a border must lie within that share of the bound
-and of the cell's own width. A frame far from everything, for which all cells are about equally
-near, thus visits hardly more of them than an ordinary frame does.
+A search has two passes. First every frame is compared with its home cell and that halo, which gives
+it neighbours and a bound on their distance. As in NN-descent (Dong, Moses and Li, 2011), it then
+looks where its neighbours' neighbours are, and visits every cell that holds a fair share of them.
+Few cells can, so the work per frame does not grow with the index, even for a frame far from all.
+
+A ``reach`` above 0 adds each cell whose box could hold a nearer frame and whose border lies within
+that share of the bound and of the cell's own width. At 1 the search is exact.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +33,17 @@ from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize
 
 NEIGHBOURS = 20
-REACH = 0.4
+REACH = 0.0
 VISITORS_PER_SHIFT = 8192
 ROWS_PER_TASK = 500_000
 
 _KEY = "log_id bigint, frame_idx bigint"
-_FOUND = "neighbours array<struct<distance: double, log_id: bigint, frame_idx: bigint>>"
-# A query on its way: the cells that it goes to next, its own being the first.
-_TRIP = f"{_KEY}, vector array<double>, is_home boolean, bound double, cells array<bigint>"
+_FOUND = f"neighbours array<struct<distance double, {_KEY}>>, candidates bigint"
+# A frame on its way: the cells that it goes to next, its own being the first. A copy for a halo
+# also knows the ``home`` of its original.
+_TRIP = (
+    f"{_KEY}, vector array<double>, home bigint, is_home boolean, bound double, cells array<bigint>"
+)
 RESULT = f"{_KEY}, {_FOUND}"
 
 _SAMPLE_PER_CELL = 96
@@ -44,11 +51,15 @@ _SAMPLE_PER_CELL = 96
 
 @dataclass(frozen=True)
 class CellSizes:
-    """Cells aim at ``typical`` frames, and one above ``largest`` is cut in up to ``fan`` parts."""
+    """Cells aim at ``typical`` frames, and one above ``largest`` is cut in up to ``fan`` parts.
+
+    At each level a frame is copied to the halos of its next ``copies`` nearest cells.
+    """
 
-    typical: int = 1536
+    typical: int = 1024
     largest: int = 8192
     fan: int = 512
+    copies: int = 2
 
 
 @dataclass(frozen=True)
@@ -56,7 +67,8 @@ class NeighbourIndex:
     """Scaled training frames, arranged for the search of up to ``count`` neighbours.
 
     ``centres`` and ``extents`` describe the top cells. Each table in ``tiers`` has the same for the
-    parts of the cells that were divided at one level. ``points`` has each frame with its cell.
+    parts of the cells that were divided at one level. ``points`` has each frame with its cell,
+    and ``halos`` each copy with its cell and its ``home``.
     """
 
     scaler: Scaler
@@ -65,6 +77,7 @@ class NeighbourIndex:
     extents: Sequence[Sequence[float]]
     tiers: Sequence[DataFrame]
     points: DataFrame
+    halos: DataFrame
 
     @classmethod
     def build(
@@ -81,73 +94,100 @@ class NeighbourIndex:
         centres = cells.cluster(sample, top_cells, least, seed)
         # Of any number of identical frames, only the first few can be anybody's neighbour.
         prints = {"print_a": F.xxhash64("vector"), "print_b": F.xxhash64(F.lit(1), "vector")}
-        trips = _set_out(training.rows, scaler, centres).withColumns(prints)
+        trips = _set_out(_scaled(training.rows, scaler), centres).withColumns(prints)
         points = _visits(materialize(top_k(trips, list(prints), FRAME_KEY, least)))
         measured = dict(_extents(points).collect())
         extents = [measured.get(cell, [0, *at, *at]) for cell, at in enumerate(centres.tolist())]
         tiers = []
         while tier := _divide_large_cells(points, sizes, least, seed + len(tiers)):
-            points = _descend(points, tier, reach=0)
+            points = _descend(points, tier)
             parts = _extents(points).withColumnRenamed("cell", "part")
             tiers.append(materialize(tier.join(parts, "part")))
-        return cls(scaler, count, centres.tolist(), extents, tiers, points.drop("bound", "is_home"))
+        points = points.select(*FRAME_KEY, "vector", "cell")
+        spread = 1 + sizes.copies
+        copies = _set_out(points.withColumnRenamed("cell", "home"), centres, spread)
+        halos = _arrive(materialize(copies), tiers, spread=spread).where("NOT is_home")
+        most = sizes.largest * sizes.copies * (1 + len(tiers))
+        halos = _thinned(halos.drop("bound", "is_home"), most, seed)
+        return cls(scaler, count, centres.tolist(), extents, tiers, points, halos)
 
     def search(self, rows: DataFrame, reach: float = REACH, skip_self: bool = False) -> DataFrame:
         """Each row's key and its ``neighbours``, nearest first, with their true distances.
 
-        With ``skip_self`` the rows are the indexed frames, and none is its own neighbour
-        unless it is the only one.
+        ``candidates`` counts the frames that it was compared with. With ``skip_self`` the rows are
+        the indexed frames, and none is its own neighbour unless it is the only one.
         """
         count = self.count + skip_self
         centres, extents = np.array(self.centres), np.array(self.extents)
 
-        def search_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            found = cells.nearest(visitors, residents, count)
-            trips = cells.plan_trips(visitors, cells.bounds(found, count), centres, extents, reach)
-            return trips.append_column("neighbours", found)
-
-        def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            found = cells.nearest(visitors, residents, count)
-            results = visitors.select(FRAME_KEY).append_column("neighbours", found)
-            return results.filter(found.value_lengths().to_numpy() > 0)
-
-        at_home = self._arrive(materialize(_set_out(rows, self.scaler, centres)), reach=0)
-        first = materialize(_meet(at_home, self.points, search_home, f"{_TRIP}, {_FOUND}"))
-        abroad = self._arrive(first, reach).where("NOT is_home")
+        def search_home(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+            meeting = cells.Meeting(visitors, hosts, count)
+            found = meeting.results().append_column("referrals", meeting.referrals())
+            bound = cells.bounds(found["neighbours"].combine_chunks(), count)
+            shapes = extents if reach or np.isinf(bound).any() else None
+            trips = cells.plan_trips(visitors, bound, centres, shapes, reach)
+            return pa.table({name: t[name] for t in (trips, found) for name in t.column_names})
+
+        def search_abroad(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+            return cells.Meeting(visitors, hosts, count).results()
+
+        at_home = _arrive(materialize(_set_out(_scaled(rows, self.scaler), centres)), self.tiers)
+        hosts = self.points.withColumn("home", F.col("cell")).unionByName(self.halos)
+        schema = f"{_TRIP}, {_FOUND}, referrals array<bigint>"
+        first = materialize(_meet(at_home, hosts, search_home, schema))
+        abroad = _visits(first.withColumns({"cells": F.col("referrals"), "is_home": F.lit(False)}))
+        reaching = first if reach else first.where(F.col("bound") == np.inf)
+        if not reaching.isEmpty():
+            abroad = abroad.union(_arrive(reaching, self.tiers, reach).where("NOT is_home"))
         second = _meet(abroad, self.points, search_abroad, RESULT)
         merged = (
             first.select(second.columns)
             .unionByName(second)
             .groupBy(*FRAME_KEY)
-            .agg(F.expr("sort_array(flatten(collect_list(neighbours))) AS found"))
+            .agg(
+                F.expr("sort_array(flatten(collect_list(neighbours))) AS found"),
+                F.sum("candidates").alias("candidates"),
+            )
         )
+        # A frame may have been met both in a halo and in its own cell.
+        found = "filter(found, (n, at) -> NOT n <=> get(found, at - 1)) AS found"
         others = "filter(found, n -> n.log_id != log_id OR n.frame_idx != frame_idx)"
         wanted = f"if(size(found) > 1, {others}, found)" if skip_self else "found"
-        return merged.selectExpr(*FRAME_KEY, f"slice({wanted}, 1, {self.count}) AS neighbours")
+        nearest = f"slice({wanted}, 1, {self.count}) AS neighbours"
+        distinct = merged.selectExpr(*FRAME_KEY, found, "candidates")
+        return distinct.selectExpr(*FRAME_KEY, nearest, "candidates")
 
-    def _arrive(self, trips: DataFrame, reach: float) -> DataFrame:
-        """One row per query and undivided cell that it has to visit."""
-        visits = _visits(trips)
-        for tier in self.tiers:
-            visits = _descend(visits, tier, reach)
-        return visits
 
+def _scaled(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    return rows.select(*FRAME_KEY, vectors.vector(scaler.expressions()), F.expr("0L AS home"))
 
-def _set_out(rows: DataFrame, scaler: Scaler, centres: np.ndarray) -> DataFrame:
-    """Each row, scaled, on a trip to its own top cell and as yet without a bound."""
-    home = vectors.map_vectors(lambda matrix: cells.home_cells(matrix, centres), "bigint")
-    return rows.select(*FRAME_KEY, vectors.vector(scaler.expressions())).withColumns(
-        {"is_home": F.lit(True), "bound": F.lit(np.inf), "cells": F.array(home(F.col("vector")))}
-    )
+
+def _set_out(scaled: DataFrame, centres: np.ndarray, spread: int = 1) -> DataFrame:
+    """Each row on a trip to its ``spread`` nearest top cells, as yet without a bound."""
+    nearest = partial(cells.nearest_cells, centres=centres, count=spread)
+    stops = vectors.map_vectors(nearest, "array<bigint>")(F.col("vector"))
+    return scaled.withColumns({"is_home": F.lit(True), "bound": F.lit(np.inf), "cells": stops})
 
 
 def _visits(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", "posexplode(cells) AS (stop, cell)").selectExpr(
-        *FRAME_KEY, "vector", "is_home AND stop = 0 AS is_home", "bound", "cell"
+        *FRAME_KEY, "vector", "home", "is_home AND stop = 0 AS is_home", "bound", "cell"
     )
 
 
-def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
+def _arrive(
+    trips: DataFrame, tiers: Sequence[DataFrame], reach: float | None = None, spread: int = 1
+) -> DataFrame:
+    """One row per traveller and undivided cell that it has to visit."""
+    visits = _visits(trips)
+    for tier in tiers:
+        visits = _descend(visits, tier, reach, spread)
+    return visits
+
+
+def _descend(
+    visits: DataFrame, tier: DataFrame, reach: float | None = None, spread: int = 1
+) -> DataFrame:
     """Send the visitors of divided cells on to the parts of those cells."""
 
     def send(visitors: pa.Table, parts: pa.Table) -> pa.Table:
@@ -155,12 +195,24 @@ def _descend(visits: DataFrame, tier: DataFrame, reach: float) -> DataFrame:
         parts = parts.sort_by("part") if len(parts) else visitors.slice(0, 1)
         numbers = parts["part"].fill_null(visitors["cell"][0]).to_numpy()
         bound, centres = visitors["bound"].to_numpy(), vectors.to_matrix(parts["vector"])
-        extents = vectors.to_matrix(parts["extent"]) if reach and len(parts) > 1 else None
-        return cells.plan_trips(visitors, bound, centres, extents, reach, numbers)
+        is_reaching = reach is not None and len(parts) > 1
+        extents = vectors.to_matrix(parts["extent"]) if is_reaching else None
+        return cells.plan_trips(visitors, bound, centres, extents, reach, numbers, spread)
 
     return _visits(materialize(_meet(visits, tier, send, _TRIP)))
 
 
+def _thinned(halos: DataFrame, most: int, seed: int) -> DataFrame:
+    """Bound the halo of a cell that borders on very many frames, by an even share of the copies."""
+    shares = halos.groupBy("cell").agg((most / F.count("*")).alias("share"))
+    crowded = materialize(shares.where("share < 1"))
+    if crowded.isEmpty():
+        return halos
+    marked = sized_join(halos, crowded, ["cell"], F.xxhash64(*FRAME_KEY), "left")
+    is_drawn = lot("halo", seed, "cell", *FRAME_KEY) < F.coalesce("share", F.lit(1))
+    return marked.where(is_drawn).drop("share")
+
+
 def _extents(points: DataFrame) -> DataFrame:
     """Each ``cell`` with its ``extent``: the root of its total variance, and its bounding box."""
     by_feature = (
@@ -220,7 +272,7 @@ def _meet(
     )
     figures = shifts.selectExpr("count(*)", "sum(shifts)", "max(shifts)")
     visited, meetings, busiest = figures.fillna(0).first()
-    needed = meetings * (VISITORS_PER_SHIFT + CellSizes.largest) // ROWS_PER_TASK
+    needed = meetings * (VISITORS_PER_SHIFT + 2 * CellSizes.largest) // ROWS_PER_TASK
     tasks = max(needed, visitors.sparkSession.sparkContext.defaultParallelism)
 
     def with_shifts(rows: DataFrame, spread: Column) -> DataFrame:

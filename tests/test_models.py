@@ -146,14 +146,32 @@ def test_far_frames_visit_few_cells_however_many_there_are(spark):
         far[:100, 1] -= 30
         far[100:, 5] = 50
         bound = brute_force.nearest(far, index.scaler.apply(points), 20)[1][:, -1] * 1.02
-        keys = dict.fromkeys(("log_id", "frame_idx", "is_home"), np.ones(len(far)))
+        keys = dict.fromkeys(("log_id", "frame_idx", "home", "is_home"), np.ones(len(far)))
         queries = pa.table(keys | {"vector": vectors.to_vectors(far)})
         shapes = np.array(index.centres), np.array(index.extents)
-        trips = cells.plan_trips(queries, bound, *shapes, neighbours.REACH)
+        trips = cells.plan_trips(queries, bound, *shapes, reach=0.4)
         assert len(index.centres) > size / 250
         assert np.mean([len(stops) for stops in trips["cells"].to_pylist()]) < 3
 
 
+def test_ten_times_the_index_takes_hardly_more_candidates_per_frame(spark):
+    chance, names, means = np.random.default_rng(1), list("abcdefghijkl"), []
+    correlated = chance.normal(size=(30_300, 4)) @ chance.normal(size=(4, 12))
+    everything = pd.DataFrame(correlated + chance.normal(size=correlated.shape) / 3, columns=names)
+    rows = spark.createDataFrame(everything.assign(log_id=1, frame_idx=everything.index))
+    for size in (3000, 30_000):
+        training = TrainingSet.of(rows.where(F.col("frame_idx") < size), names)
+        index = NeighbourIndex.build(training, sizes=CellSizes(typical=200))
+        found = as_frame(index.search(rows.where("frame_idx >= 30000"))).sort_values("frame_idx")
+        scaled = index.scaler.apply(everything.to_numpy())
+        _, true = brute_force.nearest(scaled[-300:], scaled[:size], 20)
+        distances = np.array([[one["distance"] for one in row] for row in found.neighbours])
+        assert (distances > true - 1e-9).all()
+        assert (distances < 1.1 * true).all(axis=1).mean() > 0.95
+        means.append(found.candidates.mean())
+    assert means[1] < 1.25 * means[0] < 3000 / 2
+
+
 def test_search_with_full_reach_is_exact_through_several_tiers(spark, points, monkeypatch):
     monkeypatch.setattr(neighbours, "VISITORS_PER_SHIFT", 50)
     monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 15_000)
