@@ -27,8 +27,9 @@ class Grid:
 
     def each(self) -> Column:
         """A generator that repeats a row once per setting."""
-        records = json.dumps([dict(zip(self.columns, row, strict=True)) for row in self.rows])
-        return F.inline(F.from_json(F.lit(records), f"array<struct<{self.schema}>>"))
+        records = [dict(zip(self.columns, row, strict=True)) for row in self.rows]
+        text = json.dumps(records, default=str)
+        return F.inline(F.from_json(F.lit(text), f"array<struct<{self.schema}>>"))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The settings on their own, so that a report can list those that matched nothing."""

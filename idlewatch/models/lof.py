@@ -1,13 +1,12 @@
 """The local outlier factor (Breunig et al., 2000), as joins over the graph of neighbours."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.models.neighbours import NEIGHBOURS, REACH, CellSizes, NeighbourIndex
-from idlewatch.models.training_set import Scaler, TrainingSet
+from idlewatch.models.training_set import Scaler, TrainingSet, fingerprint
 from idlewatch.operators.joins import sized_join
 from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize
@@ -37,7 +36,7 @@ class LocalOutlierFactor:
         graph = materialize(index.search(training.rows, reach, skip_self=True))
         radii = graph.selectExpr(*FRAME_KEY, "element_at(neighbours, -1).distance AS radius")
         densities = materialize(_over_neighbours(graph, materialize(radii)))
-        prints = training.rows.select(*FRAME_KEY, _fingerprint(training.features))
+        prints = training.rows.select(*FRAME_KEY, fingerprint(training.features))
         profile = _over_neighbours(graph, densities).join(prints.hint("merge"), list(FRAME_KEY))
         return cls(index, reach, materialize(profile))
 
@@ -63,7 +62,7 @@ class LocalOutlierFactor:
 
         identity = [*FRAME_KEY, "fingerprint"]
         marked = F.col("is_training") if "is_training" in rows.columns else F.lit(False)
-        rows = rows.select("*", _fingerprint(self.index.scaler.features))
+        rows = rows.select("*", fingerprint(self.index.scaler.features))
         changed = rows.where(marked).join(self.profile.hint("merge"), identity, "left_anti")
         new = rows.where(~marked).unionByName(changed)
         scores = _over_neighbours(materialize(self.index.search(new, self.reach)), self.profile)
@@ -71,11 +70,6 @@ class LocalOutlierFactor:
         return with_score(new, scores, list(FRAME_KEY)).unionByName(seen).drop("fingerprint")
 
 
-def _fingerprint(features: Sequence[str]) -> Column:
-    """Single precision hides the last bits, in which sums taken in another order may differ."""
-    return F.xxhash64(*(F.col(name).cast("float") for name in features)).alias("fingerprint")
-
-
 def _over_neighbours(graph: DataFrame, known: DataFrame) -> DataFrame:
     """Each frame's radius and density and, once its neighbours' densities are known, its score."""
     edges = graph.selectExpr(*FRAME_KEY, "inline(neighbours) AS (distance, near_log, near_frame)")

@@ -85,11 +85,11 @@ def fill_per_log(frames: DataFrame, columns: Sequence[str], defaults: Sequence[f
     return fill_gaps(frames, log_means(frames, columns).fillna(fallback), columns)
 
 
-def zero_filled(frames: DataFrame, columns: Sequence[str]) -> DataFrame:
+def zero_filled(frames: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """Label each frame by its own signs, and only then turn nulls into 0."""
-    return frames.withColumn("label", signs.frame_label()).selectExpr(
-        *FRAME_KEY, "label", "log_label", *(f"coalesce({name}, 0D) AS {name}" for name in columns)
-    )
+    filled = (f"coalesce({name}, 0D) AS {name}" for name in columns)
+    labelled = frames.withColumn("label", signs.frame_label())
+    return labelled.selectExpr(*FRAME_KEY, *keep, "label", "log_label", *filled)
 
 
 def labelled_readings(fleet: Fleet) -> DataFrame:

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from idlewatch import limits
 from idlewatch.functions.lots import lot
@@ -90,6 +91,11 @@ class TrainingSet:
         return vectors.to_matrix(likely.orderBy(draw).limit(count).toArrow()["vector"])
 
 
+def fingerprint(features: Sequence[str]) -> Column:
+    """Single precision hides the last bits, in which sums taken in another order may differ."""
+    return F.xxhash64(*(F.col(name).cast("float") for name in features)).alias("fingerprint")
+
+
 def fill_with(rows: DataFrame, features: Sequence[str], means: Sequence[float]) -> DataFrame:
     """The frame key and the features, with each gap filled by the given mean."""
     filled = (f"coalesce({name}, {mean!r}D) AS {name}" for name, mean in zip(features, means))

@@ -1,4 +1,4 @@
-"""Jobs that apply the fault rule to overlapping windows of a log."""
+"""Jobs that apply the fault rule to parts of a log: overlapping windows and drive sessions."""
 
 from itertools import product
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from idlewatch.functions import signs
 from idlewatch.functions.arrays import array_of
 from idlewatch.functions.grid import Grid
-from idlewatch.operators import evaluation, quality, temporal
+from idlewatch.operators import evaluation, quality, sessions, temporal
 from idlewatch.operators.temporal import WindowSetting
+from idlewatch.sensors import RICH_SENSORS
 from idlewatch.session import materialize, output_folder
 from idlewatch.sources.logs import read_fleet, read_received_frames
 from idlewatch.sources.sinks import write_tables
@@ -21,6 +22,18 @@ def sampling_rates(spark: SparkSession, source: str) -> DataFrame:
     return rates.select("log_id", "frames", "median_step_sec", "rate_hz", "rate_source")
 
 
+def drive_sessions(
+    spark: SparkSession, source: str, pause_seconds: float = sessions.PAUSE_SECONDS
+) -> DataFrame:
+    """Split each log where the scanner's clock pauses, and apply the rule to each session.
+
+    Every log that lists the sensors behind the signs of a rich mixture is taken, without a gate.
+    """
+    fleet = read_fleet(spark, source)
+    logs = fleet.logs.where(signs.lists(*RICH_SENSORS))
+    return sessions.judge_sessions(fleet.received, logs, pause_seconds)
+
+
 def window_detection(
     spark: SparkSession,
     source: str,
