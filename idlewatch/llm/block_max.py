@@ -11,7 +11,7 @@ from idlewatch.llm.kernels import changes, expand
 # Sorting hits thus ranks by cosine and then by example, free of rounding noise.
 _STEPS = 2.0**30
 _NO_EXAMPLE = (1 << 32) - 1
-_COMMON_SHARE = 1 / 8
+_COMMON_SHARE = 1 / 24
 
 
 @dataclass(frozen=True)
@@ -45,34 +45,41 @@ class BlockMaxIndex:
 
     These maxima bound what any example of a block can score. A batch of queries goes through the
     blocks together, and each query skips those that cannot beat its k-th best example so far.
+    Memory is in proportion to the postings, however many terms there are.
     """
 
-    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 64):
-        # Examples with the same heaviest term lie together, which makes the bounds tight.
-        by_weight = np.lexsort((-examples.weights, examples.rows))
-        heaviest = by_weight[changes(examples.rows[by_weight])]
-        order = np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))
-        indexed = examples.rows[heaviest[order]]
+    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 128):
+        is_common = np.bincount(examples.terms, minlength=n_terms) > examples.count * _COMMON_SHARE
+        self._column = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        # Examples with the same heaviest common term lie together, which makes the bounds tight.
+        heft = examples.weights + is_common[examples.terms]
+        by_heft = np.lexsort((-heft, examples.rows))
+        heaviest = by_heft[changes(examples.rows[by_heft])]
+        indexed = examples.rows[heaviest[np.lexsort((-heft[heaviest], examples.terms[heaviest]))]]
         blocks = len(indexed) // block_size + 1
         self._examples = np.full((blocks, block_size), _NO_EXAMPLE)
         self._examples.flat[: len(indexed)] = indexed
-        place = np.zeros(examples.count, np.int64)
+        place = np.zeros(examples.count, np.int32)
         place[indexed] = np.arange(len(indexed))
         block, slot = np.divmod(place[examples.rows], block_size)
-        self._maxima = np.zeros((n_terms, blocks))
-        np.maximum.at(self._maxima, (examples.terms, block), examples.weights)
-
-        # The long lists of common terms have a weight in every slot, which suits matrix products.
-        is_common = np.bincount(examples.terms, minlength=n_terms) > len(indexed) * _COMMON_SHARE
-        self._common, dense = np.flatnonzero(is_common), is_common[examples.terms]
-        self._dense = np.zeros((blocks, len(self._common), block_size))
-        row = np.searchsorted(self._common, examples.terms[dense])
-        self._dense[block[dense], row, slot[dense]] = examples.weights[dense]
-        rare = np.flatnonzero(~dense)[np.lexsort((examples.terms[~dense], block[~dense]))]
-        self._postings = [
-            (examples.terms[part], slot[part], examples.weights[part])
-            for part in np.split(rare, np.searchsorted(block[rare], np.arange(1, blocks)))
-        ]
+
+        # A block has a weight in every slot for the common terms in it, to suit matrix products.
+        self._common_maxima, self._dense = np.zeros((is_common.sum(), blocks)), []
+        for part in _by_block(np.flatnonzero(is_common[examples.terms]), block, blocks):
+            columns, row = np.unique(self._column[examples.terms[part]], return_inverse=True)
+            weights = np.zeros((len(columns), block_size))
+            weights[row, slot[part]] = examples.weights[part]
+            self._common_maxima[columns, len(self._dense)] = weights.max(axis=1)
+            self._dense.append((columns, weights))
+
+        # Each other term has a list of postings for each block that it occurs in.
+        rare = np.flatnonzero(~is_common[examples.terms])
+        rare = rare[np.argsort(examples.terms[rare].astype(np.int64) * blocks + block[rare])]
+        firsts = np.flatnonzero(changes(examples.terms[rare]) | changes(block[rare]))
+        self._slots, self._weights = slot[rare], examples.weights[rare]
+        self._list_offsets, self._list_blocks = np.append(firsts, len(rare)), block[rare[firsts]]
+        self._list_maxima = np.maximum.reduceat(self._weights, firsts)
+        self._term_offsets = np.searchsorted(examples.terms[rare[firsts]], np.arange(n_terms + 1))
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Per query, its ``k`` nearest examples and their cosines; and how many blocks were read.
@@ -80,22 +87,28 @@ class BlockMaxIndex:
         Ties go to the earlier example. Places that no example with a shared term fills have
         example -1 and cosine 0.
         """
-        matrix = np.zeros((queries.count, len(self._maxima)))
-        matrix[queries.rows, queries.terms] = queries.weights
-        used, common = np.unique(queries.terms), matrix[:, self._common]
-        bounds = np.minimum(matrix[:, used] @ self._maxima[used] * (1 + 1e-12), 1)
-        bounds = _hits(bounds, self._examples.min(axis=1))
-        by_term = queries.where(np.argsort(queries.terms, kind="stable"))
-        sizes = np.bincount(queries.terms, minlength=len(self._maxima))
-        starts, block_size = np.cumsum(sizes) - sizes, self._examples.shape[1]
+        blocks, block_size = self._examples.shape
+        frequent = queries.where(self._column[queries.terms] >= 0)
+        common = np.zeros((len(self._common_maxima), queries.count))
+        common[self._column[frequent.terms], frequent.rows] = frequent.weights
+        entry, lists = _members(self._term_offsets, queries.terms)
+        asker, weight = queries.rows[entry], queries.weights[entry]
+        in_block, ceilings = self._list_blocks[lists], weight * self._list_maxima[lists]
+        most = np.bincount(asker * blocks + in_block, ceilings, queries.count * blocks)
+        bounds = common.T @ self._common_maxima + most.reshape(-1, blocks)
+        bounds = _hits(np.minimum(bounds * (1 + 1e-12), 1), self._examples.min(axis=1))
+        asked = _by_block(np.arange(len(lists)), in_block, blocks)
 
         def cosines(block: int, active: np.ndarray) -> np.ndarray:
-            terms, slots, weights = self._postings[block]
-            posting, entry = expand(starts.take(terms), sizes.take(terms))
-            cells = by_term.rows.take(entry) * block_size + slots.take(posting)
-            products = by_term.weights.take(entry) * weights.take(posting)
-            rare = np.bincount(cells, products, queries.count * block_size)
-            return common[active] @ self._dense[block] + rare.reshape(-1, block_size)[active]
+            row = np.full(queries.count, -1)
+            row[active] = np.arange(len(active))
+            wanted = asked[block][row[asker[asked[block]]] >= 0]
+            own, posting = _members(self._list_offsets, lists[wanted])
+            cells = (row[asker[wanted]] * block_size).take(own) + self._slots.take(posting)
+            products = weight[wanted].take(own) * self._weights.take(posting)
+            rare = np.bincount(cells, products, len(active) * block_size).reshape(-1, block_size)
+            columns, weights = self._dense[block]
+            return common.take(active, axis=1)[columns].T @ weights + rare
 
         best, visits = np.zeros((queries.count, k), np.int64), 0
         # Each query's most promising block comes first, which gives it a bar to skip others by.
@@ -113,6 +126,16 @@ class BlockMaxIndex:
         return examples, (best >> 32) / _STEPS, visits
 
 
+def _members(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return expand(offsets[chosen], offsets[chosen + 1] - offsets[chosen])
+
+
+def _by_block(numbers: np.ndarray, block: np.ndarray, blocks: int) -> list[np.ndarray]:
+    own = block[numbers].astype(np.min_scalar_type(blocks))
+    ends = np.cumsum(np.bincount(own, minlength=blocks))
+    return np.split(numbers[np.argsort(own, kind="stable")], ends[:-1])
+
+
 def _hits(cosines: np.ndarray, examples: np.ndarray | int) -> np.ndarray:
     steps = np.rint(cosines * _STEPS).astype(np.int64)
     return np.where(steps > 0, (steps << 32) | (_NO_EXAMPLE - examples), 0)

@@ -60,11 +60,16 @@ class Ragged:
         """The sum of each row; for hashes, modulo 2^64."""
         return np.diff(np.cumulative_sum(self.values, include_initial=True)[self.offsets])
 
-    def distinct(self) -> Self:
-        """Each row as a sorted set."""
-        values, rows = self.values.copy(), self.rows
+    def sorted(self) -> Self:
+        """Each row in ascending order."""
+        values = self.values.copy()
         for start, stop in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist()):
             values[start:stop].sort()
+        return type(self)(values, self.offsets)
+
+    def distinct(self) -> Self:
+        """Each row as a sorted set."""
+        values, rows = self.sorted().values, self.rows
         first = changes(values) | changes(rows)
         return self.of(values[first], np.bincount(rows[first], minlength=len(self)))
 

@@ -1,11 +1,13 @@
 """Score toxicity by the nearest labelled examples, which are also the evidence for each score.
 
-Texts are TF-IDF vectors over the words and word stems that tell the labels apart; over all words,
-neighbours would share a topic rather than a tone. One further term stands for any word, so that a
-stray match weighs less in a long text. Each task searches a block-max index of the examples
-exactly, and nearer neighbours get a greater say in the vote. A logistic curve turns votes into
-probabilities. It is fitted on votes from folds that saw the example neither when choosing terms nor
-in their index.
+A text is a TF-IDF vector over all its words and their stems, and its length is taken over all of
+them. Every term of the examples is in a block-max index, which each task searches exactly. Nearer
+neighbours get a greater say in the vote, and a logistic curve turns votes into probabilities.
+
+Under plain TF-IDF, neighbours share a language and a topic rather than a tone: an insult is one
+word in hundreds. So by default a term's IDF is raised as far as the labels tie it to toxic texts.
+No term is dropped for that, and it can be turned off. The curve is fitted on votes from folds that
+saw the example neither in these weights nor in their index.
 """
 
 from collections.abc import Iterator
@@ -15,45 +17,49 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.lots import lot
 from idlewatch.llm.block_max import BlockMaxIndex, SparseVectors
-from idlewatch.llm.kernels import Ragged, Words, find, text_pieces, text_slices
+from idlewatch.llm.kernels import Ragged, Words, changes, find, text_pieces, text_slices
 from idlewatch.llm.saved_arrays import load_arrays, save_arrays
+from idlewatch.llm.shipping import ship
 from idlewatch.llm.text import or_empty
 from idlewatch.session import materialize
 
 # Besides itself, a longer word stands for its first so many bytes, which stems it in any language.
-# The empty stem is the term for any word; its hash is 0.
-STEM_BYTES = (0, 4, 5, 6, 7, 8)
+STEM_BYTES = 5
 FOLDS = 5
+CHANCE_COSINE = 0.03
 _SCORES = (
     "doc_id bigint, score double, vote double,"
     " evidence array<struct<example_id: bigint, similarity: double, toxic: int>>"
 )
 _DATASET = "toxicity_model"
 _QUERIES_AT_ONCE = 512
-_FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How many neighbours vote, and the bounds on the model that is sent to every task."""
+    """How many neighbours vote, which examples there are, and how terms are weighed."""
 
     neighbours: int = 15
-    # The labelled documents with the smallest hashes of their ids serve as examples.
-    max_examples: int = 20_000
-    # Terms are taken by their log-likelihood ratio, down to this one (p = 0.001), while they fit.
-    min_evidence: float = 10.83
-    max_terms: int = 4096
-    max_postings: int = 1_000_000
+    # The labelled documents with the smallest hashes of their ids serve as examples. This is the
+    # one bound on the model, and on the work per text.
+    max_examples: int = 5000
+    # The IDF of a term that is commoner in toxic examples is raised by up to so many times itself,
+    # and by half of that at this log-likelihood ratio. An emphasis of 0 gives plain TF-IDF.
+    emphasis: float = 8
+    half_evidence: float = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms with their weights, the examples, and the logistic curve."""
+    """The sorted hashes of the examples' terms with their weights, the examples, and the curve.
+
+    The last weight in ``idf`` is that of any other term, which is taken to be in one document.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
@@ -94,49 +100,51 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Fit a model on rows of ``doc_id`` and ``toxic``; term frequencies come from all ``docs``.
+    """Fit a model on rows of ``doc_id`` and ``toxic``; document frequencies cover all ``docs``.
 
     Labels other than 0 and 1, and those without a document, are ignored. Copies of a text are one
     example, which is toxic if any of its labels says so.
     """
-    examples = materialize(_examples(docs, labels, settings))
-    terms, evidence = _telling_terms(examples, settings)
-    idf = _inverse_frequencies(docs, terms)
-    table, counts = _collect_counts(examples, terms)
+    examples = _examples(docs, labels, settings)
+    table, terms, counts = _collect_counts(examples)
+    plain_idf = _inverse_frequencies(docs, terms)
     toxic, fold = table["toxic"].to_numpy(), table["fold"].to_numpy()
 
-    def vectors(without_fold: int) -> SparseVectors:
-        chosen = evidence[:, without_fold] >= settings.min_evidence
-        return counts.where(chosen[counts.terms]).tf_idf(idf)
+    def term_weights(known: np.ndarray) -> np.ndarray:
+        evidence = toxic_evidence(counts.take(np.flatnonzero(known)), toxic[known], len(plain_idf))
+        odds = (evidence / settings.half_evidence) ** 3
+        return plain_idf * (1 + settings.emphasis * odds / (1 + odds))
 
     votes = np.zeros(len(table))
     for held_out in range(FOLDS):
-        everyone = vectors(held_out)
-        index = BlockMaxIndex(everyone.where(fold[everyone.rows] != held_out), len(terms))
+        everyone = counts.tf_idf(term_weights(fold != held_out))
+        index = BlockMaxIndex(everyone.where(fold[everyone.rows] != held_out), len(plain_idf))
         own = np.flatnonzero(fold == held_out)
         for start in range(0, len(own), _QUERIES_AT_ONCE):
             some = own[start : start + _QUERIES_AT_ONCE]
             nearest, cosines, _ = index.nearest(everyone.take(some), settings.neighbours)
             votes[some] = vote(nearest, cosines, toxic)
-    ids, curve = table["doc_id"].to_numpy(), fit_curve(votes, toxic)
-    return ToxicityModel(terms, idf, vectors(FOLDS), ids, toxic, settings.neighbours, curve)
+    ids, curve, idf = table["doc_id"].to_numpy(), fit_curve(votes, toxic), term_weights(fold >= 0)
+    return ToxicityModel(terms, idf, counts.tf_idf(idf), ids, toxic, settings.neighbours, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the probability ``score``, the raw ``vote`` and the ``evidence``.
 
     The evidence lists the nearest examples, each with ``example_id``, ``similarity`` and ``toxic``;
-    ties go to the smaller id. A text that is null or has no word has none, and the score of a vote
-    of 0. A model without examples scores everything 0. Each row is judged by its text alone, so
-    repeated rows and rows without an id are answered like any other.
+    ties go to the smaller id. An example that shares no term with a text is no evidence for it. A
+    text without any, such as a null or empty one, has the score of a vote of 0. A model without
+    examples scores everything 0. Each row is judged by its text alone, so repeated rows and rows
+    without an id are answered like any other.
     """
     # Tasks get the index in place of the examples, so they must not refer to the model itself.
-    index = BlockMaxIndex(model.examples, len(model.terms))
-    terms, idf, ids, labels = model.terms, model.idf, model.example_ids, model.labels
+    parts = model.terms, model.idf, model.example_ids, model.labels
+    fetch = ship(docs.sparkSession, (BlockMaxIndex(model.examples, len(model.idf)), *parts))
     neighbours, (intercept, slope) = model.neighbours, model.curve
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 24, _QUERIES_AT_ONCE):
+        index, terms, idf, ids, labels = fetch()
+        for batch in text_slices(batches, 1 << 21, _QUERIES_AT_ONCE):
             queries = term_counts(batch["text"], terms).tf_idf(idf)
             nearest, cosines, _ = index.nearest(queries, neighbours)
             votes, found = vote(nearest, cosines, labels), nearest >= 0
@@ -160,9 +168,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def vote(nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The toxic share of the neighbours, each weighted by its squared cosine.
 
-    One further vote of full weight is always clean, so a few distant neighbours decide nothing.
+    One further neighbour, no nearer than chance would bring it, is always clean. So a few stray
+    words decide nothing, while the small cosines of a very long text still do.
     """
-    weights = cosines**2
+    weights = (cosines / CHANCE_COSINE) ** 2
     return (weights * np.append(labels, 0)[nearest]).sum(axis=1) / (1 + weights.sum(axis=1))
 
 
@@ -181,28 +190,53 @@ def fit_curve(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return curve
 
 
+def toxic_evidence(counts: SparseVectors, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Dunning's G² of each term that toxic examples have more often than clean ones, else 0."""
+
+    def log_likelihood(hits: np.ndarray, total: int) -> np.ndarray:
+        return sum(n * np.log(np.maximum(n, 1) / max(total, 1)) for n in (hits, total - hits))
+
+    toxic = np.bincount(counts.terms, labels[counts.rows], n_terms), labels.sum()
+    everyone = np.bincount(counts.terms, None, n_terms), len(labels)
+    clean = everyone[0] - toxic[0], everyone[1] - toxic[1]
+    ratio = 2 * (log_likelihood(*toxic) + log_likelihood(*clean) - log_likelihood(*everyone))
+    return np.where(toxic[0] * clean[1] > clean[0] * toxic[1], ratio.clip(0), 0)
+
+
 def term_counts(texts: pa.Array, terms: np.ndarray) -> SparseVectors:
-    """How often each text holds each of the sorted ``terms``."""
-    # A look at the leading bits rules out most words before the binary search.
-    shift = np.uint64(64 - _FILTER_BITS)
-    possible = np.zeros(1 << _FILTER_BITS, bool)
-    possible[terms >> shift] = True
-    cells = []
+    """How often each text holds each of its terms, named by their place in the sorted ``terms``.
+
+    Each term that is not among them has an entry of its own, with the place after the last.
+    """
+    hashed = hashed_counts(texts)
+    distinct, entry = np.unique(hashed.terms, return_inverse=True)
+    places = np.full(len(distinct), len(terms))
+    known, places[known] = find(terms, distinct)
+    return SparseVectors(len(texts), hashed.rows, places[entry], hashed.weights)
+
+
+def hashed_counts(texts: pa.Array) -> SparseVectors:
+    """``term_counts`` with the terms' hashes. A long text is counted piece by piece."""
+    parts = []
     for first, piece in text_pieces(texts):
-        hashes = text_terms(piece)
-        likely = np.flatnonzero(possible.take((hashes.values >> shift).view(np.int64)))
-        found, term = find(terms, hashes.values[likely])
-        text = first + np.searchsorted(hashes.offsets, likely[found], "right") - 1
-        cells.append(text * len(terms) + term)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseVectors(len(texts), *np.divmod(cells, len(terms)), counts)
+        hashes = text_terms(piece).sorted()
+        starts = np.flatnonzero(changes(hashes.values) | changes(hashes.rows))
+        counts = np.diff(starts, append=len(hashes.values))
+        parts.append((first + hashes.rows[starts], hashes.values[starts], counts))
+    rows, hashes, counts = map(np.concatenate, zip(*parts))
+    if np.any(~changes(rows)[1:] & (hashes[1:] <= hashes[:-1])):
+        order = np.lexsort((hashes, rows))
+        starts = np.flatnonzero(changes(hashes[order]) | changes(rows))
+        rows, hashes = rows[starts], hashes[order[starts]]
+        counts = np.add.reduceat(counts[order], starts)
+    return SparseVectors(len(texts), rows, hashes, counts)
 
 
 def text_terms(texts: pa.Array) -> Ragged:
     """The hashes of all words of each text, and of the stems of its longer words."""
     words = Words.without_punctuation(texts)
-    hashes = np.column_stack([words.hashes(length).values for length in (None, *STEM_BYTES)])
-    exists = words.lengths[:, None] > np.array([0, *STEM_BYTES])
+    hashes = np.column_stack([words.hashes().values, words.hashes(STEM_BYTES).values])
+    exists = words.lengths[:, None] > np.array([0, STEM_BYTES])
     offsets = np.cumulative_sum(exists.ravel(), include_initial=True)
     return Ragged(hashes[exists], offsets[words.offsets * hashes.shape[1]])
 
@@ -224,90 +258,44 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
     )
 
 
-def _telling_terms(
-    examples: DataFrame, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms, and the evidence for each without each fold and, last, with all of them."""
-
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 17):
-            terms = text_terms(batch["text"]).distinct().to_arrow()
-            yield batch.select(["toxic", "fold"]).append_column("terms", terms)
-
-    cells = [(label, fold) for label in (0, 1) for fold in range(FOLDS + 1)]
-    tallies = [
-        F.count_if((F.col("toxic") == label) & (F.col("fold") != fold)).alias(f"n_{label}_{fold}")
-        for label, fold in cells
-    ]
-    totals = examples.agg(*tallies).first()
-    ratios = [
-        _likelihood_ratio([(F.col(name), totals[name]) for name in (f"n_0_{fold}", f"n_1_{fold}")])
-        for fold in range(FOLDS + 1)
-    ]
-    best = (
-        examples.mapInArrow(list_terms, "toxic int, fold int, terms array<bigint>")
-        .withColumn("term", F.explode("terms"))
-        .where("term != 0")
-        .groupBy("term")
-        .agg(F.count("*").alias("postings"), *tallies)
-        .select("term", "postings", F.array(*ratios).alias("evidence"))
-        .where(F.array_max("evidence") >= settings.min_evidence)
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .limit(settings.max_terms)
-        .toArrow()
-    )
-    evidence = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, FOLDS + 1)
-    fitting = np.cumsum(best["postings"].to_numpy()) <= settings.max_postings
-    terms = best["term"].to_numpy().view(np.uint64)
-    chosen = np.argsort(terms[fitting])
-    return np.insert(terms[chosen], 0, 0), np.insert(evidence[chosen], 0, np.inf, axis=0)
-
-
-def _likelihood_ratio(classes: list[tuple[Column, int]]) -> Column:
-    """Dunning's G², given for each class its examples with the term and all its examples."""
-
-    def x_log_x(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    def log_likelihood(hits: Column, total: int) -> Column:
-        return x_log_x(hits) + x_log_x(total - hits) - x_log_x(F.lit(total))
-
-    pooled = log_likelihood(*map(sum, zip(*classes)))
-    return 2 * (sum(log_likelihood(*counts) for counts in classes) - pooled)
-
-
 def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """The IDF of each term in all documents and, last, that of a term in just one."""
+    fetch = ship(docs.sparkSession, terms)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last place counts the documents themselves.
-        documents = np.zeros(len(terms) + 1, np.int64)
-        for batch in text_slices(batches):
-            documents += np.bincount(term_counts(batch["text"], terms).terms, None, len(documents))
+        known, documents = fetch(), np.zeros(len(fetch()) + 1)
+        for batch in text_slices(batches, 1 << 21):
+            places = term_counts(batch["text"], known).terms
+            documents[:-1] += np.bincount(places, None, len(documents))[:-1]
             documents[-1] += len(batch)
-        yield pa.record_batch({"place": np.arange(len(documents)), "documents": documents})
+        (seen,) = np.nonzero(documents)
+        yield from pa.table({"place": seen, "n": documents[seen]}).to_batches(1 << 14)
 
-    partial = docs.select("text").mapInArrow(count, "place bigint, documents bigint")
-    documents = np.zeros(len(terms) + 1)
-    for place, total in partial.groupBy("place").sum("documents").collect():
-        documents[place] = total
-    return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))
+    partial = docs.select("text").mapInArrow(count, "place bigint, n double")
+    totals = partial.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    documents = np.bincount(totals["place"], totals["n"], len(terms) + 1)
+    return 1 + np.log((1 + max(documents[-1], 1)) / (1 + np.append(documents[:-1], 1)))
 
 
-def _collect_counts(examples: DataFrame, terms: np.ndarray) -> tuple[pa.Table, SparseVectors]:
-    """The examples in order of their ids, and their term counts, which the settings bound."""
+def _collect_counts(examples: DataFrame) -> tuple[pa.Table, np.ndarray, SparseVectors]:
+    """The bounded sample of examples in order of their ids, their sorted terms, and the counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = term_counts(batch["text"], terms)
+        for batch in text_slices(batches, 1 << 17):
+            found = hashed_counts(batch["text"])
             sizes = np.bincount(found.rows, minlength=len(batch))
-            counted = batch.select(["doc_id", "toxic", "fold"])
-            counted = counted.append_column("terms", Ragged.of(found.terms, sizes).to_arrow())
-            yield counted.append_column("counts", Ragged.of(found.weights, sizes).to_arrow())
+            lists = {"terms": found.terms, "counts": found.weights.astype(np.int32)}
+            own = {name: batch[name] for name in ("doc_id", "toxic", "fold")}
+            own |= {name: Ragged.of(values, sizes).to_arrow() for name, values in lists.items()}
+            yield pa.record_batch(own)
 
-    schema = "doc_id bigint, toxic int, fold int, terms array<bigint>, counts array<bigint>"
+    schema = "doc_id bigint, toxic int, fold int, terms array<bigint>, counts array<int>"
     table = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
-    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    return table, SparseVectors(len(table), rows, *entries)
+    hashes, counts = Ragged.from_arrow(table["terms"]), pc.list_flatten(table["counts"]).to_numpy()
+    terms, places = np.unique(hashes.values, return_inverse=True)
+    facts = table.drop_columns(["terms", "counts"])
+    return facts, terms, SparseVectors(len(table), hashes.rows, places, counts)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

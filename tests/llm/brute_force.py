@@ -1,10 +1,12 @@
 """Plain Python versions of the corpus operators, written without any concern for speed."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cache
 from itertools import pairwise
 
 SPACE = " \t\n\v\f\r"
@@ -111,3 +113,62 @@ def _one_edit(first: str, second: str) -> bool:
         return False
     same = next((at for at, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
     return short[same + (len(short) == len(long)) :] == long[same + 1 :]
+
+
+def tf_idf_vectors(texts: dict, labels: dict, emphasis: float) -> dict:
+    """Each text's unit vector over its words and their stems; ``labels`` name the examples."""
+
+    def terms(text: str) -> Counter:
+        words = re.findall(f"[^{re.escape(SPACE + string.punctuation)}]+", text.lower())
+        spelt = [word.encode() for word in words]
+        return Counter(spelt + [word[:5] for word in spelt if len(word) > 5])
+
+    counts = {doc_id: terms(text) for doc_id, text in texts.items()}
+    documents = Counter(term for own in counts.values() for term in own)
+    examples = Counter((term, label) for n, label in labels.items() for term in counts[n])
+    sizes = Counter(labels.values())
+
+    @cache
+    def weight(term: bytes) -> float:
+        share = (examples[term, 0] + examples[term, 1]) / len(labels)
+        idf = 1 + math.log((1 + len(texts)) / (1 + (documents[term] if share else 1)))
+        if examples[term, 1] <= share * sizes[1]:
+            return idf
+        cells = [(examples[term, n], share * sizes[n]) for n in sizes]
+        cells += [(sizes[n] - examples[term, n], (1 - share) * sizes[n]) for n in sizes]
+        ratio = 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+        return idf * (1 + emphasis * ratio**3 / (ratio**3 + 20**3))
+
+    def vector(own: Counter) -> dict:
+        raw = {term: (1 + math.log(count)) * weight(term) for term, count in own.items()}
+        length = math.hypot(*raw.values())
+        return {term: value / length for term, value in raw.items()}
+
+    return {doc_id: vector(own) for doc_id, own in counts.items()}
+
+
+def quality_measures(text: str | None) -> dict:
+    words = re.findall(f"[^{SPACE}]+", text or "")
+    lines = [line for line in (text or "").split("\n") if line.strip(SPACE)]
+    windows = list(zip(words, words[1:], words[2:]))
+    copies = Counter(windows)
+    covered = {at + n for at, window in enumerate(windows) if copies[window] > 1 for n in range(3)}
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(covered),
+        "base_failed": len(words) < 50 or 100 * len(covered) > 50 * len(words),
+    }
+
+
+def without_frequent_lines(texts: dict) -> dict:
+    """Each document's lines, and those whose key fewer than ten documents hold."""
+
+    def key(line: str) -> str:
+        return line.strip(SPACE).translate(ASCII_LOWER)
+
+    lines = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
+    held = Counter(found for own in lines.values() for found in set(map(key, own)) - {""})
+    return {n: (own, [line for line in own if held[key(line)] < 10]) for n, own in lines.items()}

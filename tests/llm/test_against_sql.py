@@ -1,12 +1,15 @@
-"""The jobs that SQL can state return what it states."""
+"""The jobs that SQL can state return what it states, and what plain Python gives."""
+
+import hashlib
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from idlewatch.llm import jobs, sql
 from tests.compare import assert_same_rows
-from tests.llm import corpus
+from tests.llm import brute_force, corpus
 
 STATED = ("quality_rules", "line_deduplication", "deduplicated_archives", "near_duplicate_groups")
 
@@ -44,3 +47,14 @@ def test_job_equals_its_statement(spark, request, name, tables):
     result = getattr(jobs, name)(spark, source)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+def test_the_jobs_on_lines_equal_plain_python(spark, odd_corpus):
+    docs = pq.read_table(f"{odd_corpus}/documents.parquet").to_pydict()
+    texts = dict(zip(docs["doc_id"], docs["text"]))
+    measures = [{"doc_id": n} | brute_force.quality_measures(text) for n, text in texts.items()]
+    assert_same_rows(jobs.quality_rules(spark, odd_corpus).select(*measures[0]), measures)
+    assert set(map(tuple, jobs.line_deduplication(spark, odd_corpus).collect())) == {
+        (n, len(own), len(own) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+        for n, (own, kept) in brute_force.without_frequent_lines(texts).items()
+    }

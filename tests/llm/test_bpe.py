@@ -21,9 +21,12 @@ from tests.llm import corpus
 
 # Made-up fragments around which normalising, splitting or cutting could go wrong.
 TRICKY = [
-    *" \n\t\r\v\x1c\x85\xa0  　᠎﻿\x00",
-    *("a", "The", "'s", "'LL", "'", ".", "<", "=", "7", "²", "Σ", "İ", "ẞ", "Å", "😀", "한", "ᄒ"),
-    *("́", "̸", "ᅡ", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
+    *" \n\t\r\v\x1c\x85\xa0\x00\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
+    *"\N{MONGOLIAN VOWEL SEPARATOR}\N{BYTE ORDER MARK}\N{ANGSTROM SIGN}",
+    *"\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}",
+    *"\N{HANGUL CHOSEONG HIEUH}\N{HANGUL JUNGSEONG A}",
+    *("a", "The", "'s", "'LL", "'", ".", "<", "=", "7", "²", "Σ", "İ", "ẞ", "😀", "한"),
+    *("</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
 ]
 
 

@@ -1,6 +1,9 @@
 """Toxicity by nearest examples. The insults here are made-up words."""
 
+import zlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from idlewatch.llm import jobs
@@ -13,7 +16,7 @@ from idlewatch.llm.toxicity import (
     fit_toxicity,
     score_toxicity,
 )
-from tests.llm import corpus
+from tests.llm import brute_force, corpus
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -43,6 +46,40 @@ def test_the_pruned_search_equals_brute_force_ties_included(k, rate, share_read)
     assert visits < share_read * 300 * 4000 / 16
 
 
+@pytest.mark.parametrize("emphasis", [0, 8])
+def test_real_texts_get_the_neighbours_of_plain_python(spark, small_tables, emphasis):
+    tables = (read_table(spark, small_tables, name).toPandas() for name in ("documents", "labels"))
+    known = next(tables).drop_duplicates("text").merge(next(tables), "left").set_index("doc_id")
+    labels = known.toxic.dropna().astype(int).to_dict()
+    strangers = {-1: "qqqq zzzz", -2: "", -3: " ".join(known.text[:60]) * 6}
+    texts = known.text.to_dict() | strangers
+    docs = corpus.documents(spark, texts.values(), texts)
+    settings = ToxicitySettings(neighbours=5, emphasis=emphasis)
+    model = fit_toxicity(docs, spark.createDataFrame(list(labels.items()), LABELS), settings)
+
+    vectors = brute_force.tf_idf_vectors(texts, labels, emphasis)
+    for doc_id, row in corpus.by_id(score_toxicity(docs, model)).items():
+        own = vectors[doc_id]
+        cosines = {n: sum(w * own.get(term, 0) for term, w in vectors[n].items()) for n in labels}
+        nearest = sorted(filter(cosines.get, labels), key=lambda n: (-cosines[n], n))[:5]
+        assert row["evidence"] == [
+            {"example_id": n, "similarity": pytest.approx(cosines[n], abs=1e-8), "toxic": labels[n]}
+            for n in nearest
+        ]
+        weights = np.array([(cosines[n] / 0.03) ** 2 for n in nearest])
+        vote = weights @ [labels[n] for n in nearest] / (1 + weights.sum())
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-model.curve @ [1, vote])), abs=1e-6)
+        assert doc_id not in (-1, -2) or not row["evidence"]
+
+
+def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
+    docs, labels = (read_table(spark, small_tables, n).toPandas() for n in ("documents", "labels"))
+    labels["toxic"] ^= np.int32([zlib.crc32(str(n).encode()) % 5 == 0 for n in labels.doc_id])
+    flipped = corpus.write_tables(tmp_path, documents=pa.table(docs), labels=pa.table(labels))
+    scores = [corpus.by_id(jobs.toxicity_scores(spark, each)) for each in (small_tables, flipped)]
+    assert scores[0] == scores[1]
+
+
 def test_the_curve_recovers_known_probabilities():
     random = np.random.default_rng(3)
     votes = random.random(20_000)
@@ -64,7 +101,10 @@ def test_unseen_inflections_are_caught_at_the_end_of_long_texts(spark):
     assert len(model.example_ids) == 200
     for n in range(300, 400):
         assert rows[n]["score"] > 0.8 if n % 5 == 0 else rows[n]["score"] < 0.1
-        assert len(rows[n]["evidence"]) == 15
+        if n % 5 == 0:
+            assert [near["toxic"] for near in rows[n]["evidence"]] == [1] * 15
+        else:
+            assert all(near["similarity"] < 0.05 for near in rows[n]["evidence"])
         assert all(near["toxic"] == (near["example_id"] % 5 == 0) for near in rows[n]["evidence"])
     assert corpus.by_id(score_toxicity(docs.repartition(7), model)) == rows
 
