@@ -6,6 +6,8 @@ texts, and a text belongs to the language at the smallest angle. Letter vectors
 code point, so no alphabet or n-gram table is stored, and a model is one vector per language.
 """
 
+import itertools
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.llm.kernels import GOLDEN, changes, mix, text_pieces, text_slices
+from idlewatch.llm.kernels import GOLDEN, changes, mix, text_slices
 from idlewatch.llm.saved_arrays import load_arrays, save_arrays
 
 UNDETERMINED = "und"
@@ -129,11 +131,15 @@ def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
 
     Each distinct trigram is bound once. It weighs by the rounded root of its count in a text, which
     keeps repetition from drowning the rest, and keeps all sums whole numbers. A very long text is
-    the sum of its pieces.
+    counted in pieces, which changes nothing in its vector.
     """
-    sums = np.zeros((groups.max() + 1, dimensions))
-    for first, piece in text_pieces(texts, _SLICE_BYTES):
-        _add_trigrams(sums, piece, groups[first : first + len(piece)])
+    sums, first = np.zeros((groups.max() + 1, dimensions)), 0
+    for batch in text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
+        some = batch["text"]
+        is_long = len(some) == 1 and some.nbytes > _SLICE_BYTES
+        counted = _count_in_pieces(some[0].as_py() or "") if is_long else _count_trigrams(some)
+        _add_trigrams(sums, groups[first:], *counted)
+        first += len(some)
     return sums
 
 
@@ -144,13 +150,39 @@ def letter_bits(code_points: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(random.astype("<u8").view(np.uint8), axis=1)
 
 
-def _add_trigrams(sums: np.ndarray, texts: pa.Array, groups: np.ndarray) -> None:
+def _count_trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The alphabet, and each trigram of its places with a text and its count there, by trigram."""
     alphabet, letters, text_of = _letters(texts)
     # Two texts share the space between them, but no trigram reaches across it.
     usable = text_of[1:-1] == text_of[2:]
-    trigrams = (letters[:-2] * len(alphabet) + letters[1:-1]) * len(alphabet) + letters[2:]
+    trigrams = _trigrams(letters, len(alphabet))
     pairs, counts = np.unique((trigrams * len(texts) + text_of[2:])[usable], return_counts=True)
-    trigram, text = np.divmod(pairs, len(texts))
+    return alphabet, *np.divmod(pairs, len(texts)), counts
+
+
+def _count_in_pieces(text: str) -> tuple[np.ndarray, ...]:
+    """``_count_trigrams`` of one text. Each piece takes over the last letters of the one before."""
+    space, shape = ord(" "), (sys.maxunicode + 1,) * _ORDER
+    pieces = (text[at : at + _SLICE_BYTES] for at in range(0, len(text), _SLICE_BYTES))
+    points, trigrams, counts = np.array([space]), np.empty(0, np.int64), np.empty(0)
+    for piece in itertools.chain(pieces, " "):
+        alphabet, letters = _places(pc.utf8_lower(piece).as_py())
+        points = np.concatenate([points[1 - _ORDER :], alphabet[letters]])
+        points = points[(points != space) | changes(points)]
+        more, more_counts = np.unique(_trigrams(points, shape[0]), return_counts=True)
+        trigrams, place = np.unique(np.concatenate([trigrams, more]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, more_counts]))
+    alphabet, places = np.unique(np.unravel_index(trigrams, shape), return_inverse=True)
+    spelt = _trigrams(places.reshape(_ORDER, -1), len(alphabet))[0]
+    return alphabet, spelt, np.zeros_like(spelt), counts
+
+
+def _trigrams(letters: np.ndarray, base: int) -> np.ndarray:
+    return (letters[:-2] * base + letters[1:-1]) * base + letters[2:]
+
+
+def _add_trigrams(sums: np.ndarray, groups: np.ndarray, *counted: np.ndarray) -> None:
+    alphabet, trigram, text, counts = counted
     is_new = changes(trigram)
     distinct, column, weights = trigram[is_new], np.cumsum(is_new) - 1, np.sqrt(counts).round()
 
@@ -174,12 +206,17 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends of a text.
     """
     lowered = [f"{text or ''} " for text in pc.utf8_lower(texts).to_pylist()]
-    code_points = np.frombuffer("".join([" ", *lowered]).encode("utf-32-le"), "<u4")
     text_of = np.repeat(np.arange(-1, len(texts), dtype=np.int32), [1, *map(len, lowered)])
+    alphabet, letters = _places("".join([" ", *lowered]))
+    kept = (letters > 0) | changes(letters)
+    return alphabet, letters[kept], text_of[kept]
+
+
+def _places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     present = np.flatnonzero(np.bincount(code_points))
     alphabet = np.array([ord(" "), *(point for point in present if chr(point).isalpha())])
     places = np.zeros(present[-1] + 1, np.int64)
-    places[alphabet] = np.arange(len(alphabet))
-    letters = places[code_points]
-    kept = (letters > 0) | changes(letters)
-    return alphabet, letters[kept], text_of[kept]
+    letters = np.flatnonzero(alphabet != ord(" "))
+    places[alphabet[letters]] = letters
+    return alphabet, places[code_points]

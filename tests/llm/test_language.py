@@ -2,9 +2,11 @@
 
 import collections
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from idlewatch.llm import jobs
 from idlewatch.llm.language import bundle, fit_profiles, identify_languages, letter_bits
@@ -32,6 +34,30 @@ def test_bundles_equal_their_definition():
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 100])
+def test_a_vector_is_the_same_for_any_size_of_pieces(monkeypatch, piece_bytes):
+    texts = pa.array([" Ab,, ab  AB!? Größe 漢 a b " * 9, corpus.prose(1, 90, "ab"), "12", None])
+    whole = bundle(texts, np.arange(len(texts)), 128)
+    monkeypatch.setattr("idlewatch.llm.language._SLICE_BYTES", piece_bytes)
+    np.testing.assert_array_equal(bundle(texts, np.arange(len(texts)), 128), whole)
+
+
+def test_the_job_equals_plain_python_and_learns_nothing_held_out(spark, tmp_path):
+    alphabets = {"first": "abcdeo", "second": "cdefgo", "third": "αβγδεο"}
+    langs = [*alphabets] * 8
+    texts = [corpus.prose(n, 12, alphabets[lang]) for n, lang in enumerate(langs)]
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(len(texts))]
+    told = np.where(held_out, "misleading", langs)
+    source = corpus.write_tables(tmp_path, documents=corpus.table(texts, lang=told.tolist()))
+    vectors = np.array([plain_vector(text, 2048) for text in texts])
+    prototypes = np.array([vectors[told == lang].sum(axis=0) for lang in alphabets])
+    lengths = np.outer(*(np.linalg.norm(rows, axis=1) for rows in (vectors, prototypes)))
+    rows = corpus.by_id(jobs.document_languages(spark, source))
+    for n, cosines in enumerate(vectors @ prototypes.T / lengths):
+        assert rows[n]["lang_pred"] == [*alphabets][cosines.argmax()]
+        assert rows[n]["score"] == pytest.approx(cosines.max())
+
+
 def test_whole_texts_decide_and_ties_go_by_name(spark):
     alphabets = {"latin": "abcdeo", "greek": "αβγδεο", "twin": "αβγδεο"}
     texts = [corpus.prose(1, 300, letters) for letters in alphabets.values()]
