@@ -5,23 +5,25 @@ a Hamming radius of an item's is a candidate, and its exact similarity to the it
 
 Item sizes are rounded down by at most a fifth, to a ladder that keeps the number of window sizes
 logarithmic, and the head, middle and tail of each item are fingerprinted at that size. A verbatim
-copy is therefore always found, and an edited one has three chances. The benchmark goes to the
-documents in blocks of bounded size, and each row gets its matches where it is read. The corpus is
-thus never shuffled or joined, however much of it is contaminated.
+copy is therefore always found, and an edited one has three chances. Each text is fingerprinted once
+per window size, where it is read, and each worker builds the benchmark's indexes once. The corpus
+is thus not shuffled, however much of it is contaminated.
 """
 
-import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.llm.documents import document_key, with_findings
 from idlewatch.llm.kernels import Ragged, Words, changes, expand, find, text_slices, window_hashes
+from idlewatch.llm.shipping import ship
 from idlewatch.llm.simhash import HammingIndex, SlidingSimHash
 from idlewatch.llm.text import lines
 from idlewatch.operators.joins import sized_join
@@ -31,6 +33,8 @@ _MATCHES = (
     "array<struct<item_id: bigint, whole: boolean, similarity: double,"
     " first_word: bigint, n_words: bigint>>"
 )
+# About what a word of an item takes in a block, and what the item's fingerprints take in an index.
+_WORD_BYTES, _INDEX_BYTES = 24, 6600
 _WINDOWS_AT_ONCE = 8192
 _SHINGLES_AT_ONCE = 1 << 20
 
@@ -56,8 +60,7 @@ def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
-    block_words: int = 100_000,
-    blocks_per_scan: int = 32,
+    block_bytes: int = 1 << 27,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches`` to every row, given rows of ``item_id`` and ``text``.
 
@@ -65,19 +68,23 @@ def flag_contaminated(
     the ``whole`` item or its longest line found, ``similarity``, ``first_word`` from 0 and
     ``n_words``.
 
-    A task holds ``blocks_per_scan`` blocks of the benchmark, at 24 bytes a word, and the index of
-    one block of ``block_words`` at a time. A larger benchmark takes several scans, between which
-    the corpus is checkpointed.
+    A worker holds about ``block_bytes`` of the benchmark and its indexes: by default, some 15,000
+    items. A larger benchmark takes one scan per block, and their matches are joined to the corpus.
 
-    Null and empty texts are clean, and an item shorter than a shingle matches nothing. A repeated
-    item counts once, and one without an id still matches. Repeated documents and those without an
-    id are answered like any other.
+    An item shorter than a shingle is one shingle, so it matches wherever all its words stand in a
+    row, even if it has just one. Only an item without a word matches nothing. Null and empty texts
+    are clean. A repeated item counts once, and one without an id still matches. Repeated documents
+    and those without an id are answered like any other.
     """
-    flagged = docs.drop("matches").withColumn("matches", F.array().cast(_MATCHES))
-    scans = itertools.batched(_item_blocks(benchmark, rule, block_words), blocks_per_scan)
-    for scan, blocks in enumerate(scans):
-        so_far = materialize(flagged) if scan else flagged
-        flagged = so_far.withColumn("matches", F.sort_array(F.concat("matches", _search(blocks))))
+    count, blocks = _item_blocks(benchmark, rule, block_bytes)
+    docs, searches = docs.drop("matches"), (_search(docs.sparkSession, block) for block in blocks)
+    if count > 1:
+        scans = (docs.select(document_key(), search.alias("found")) for search in searches)
+        found = [materialize(scan.select("document", F.inline("found"))) for scan in scans]
+        flagged = with_findings(docs, "matches", reduce(DataFrame.union, found))
+    else:
+        matches = next(searches) if count else F.array().cast(_MATCHES)
+        flagged = docs.withColumn("matches", F.sort_array(matches))
     return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -85,8 +92,9 @@ def window_size(item_words: int) -> int:
     """The largest rung of the ladder that an item fills.
 
     Rungs are even, so that a window has an odd number of word pairs and their vote has no ties.
+    A window of a single word has no pair, and that word's hash as its fingerprint.
     """
-    size = 2
+    size = min(item_words, 2)
     while (larger := max(size + 2, size * 5 // 8 * 2)) <= item_words:
         size = larger
     return size
@@ -110,21 +118,22 @@ class ItemBlock:
         self._shares = (weight / np.bincount(shingles.rows, weight)[shingles.rows])[by_key]
 
     def matches(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        """The best window of each text, named by its ``row``, for each item that it matches.
+        """The best window of each text, named by its ``row``, for each item that it matches."""
+        for batch in text_slices([pa.record_batch({"row": np.arange(len(texts)), "text": texts})]):
+            yield self._best_windows(batch)
 
-        The indexes are many times the size of the block, so they last only as long as this call.
-        """
+    @cached_property
+    def _rungs(self) -> list[tuple]:
+        """The indexes are many times the size of the block, so each worker builds its own."""
         sizes = np.array([window_size(length) for length in self._lengths.tolist()])
-        rungs = [self._rung(np.flatnonzero(sizes == size), size) for size in set(sizes.tolist())]
-        for batch in text_slices([pa.record_batch({"row": np.arange(len(texts)), "text": texts})]):
-            yield self._best_windows(batch, rungs)
+        return [self._rung(np.flatnonzero(sizes == size), size) for size in set(sizes.tolist())]
 
-    def _best_windows(self, batch: pa.RecordBatch, rungs: list[tuple]) -> pa.RecordBatch:
+    def _best_windows(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.without_punctuation(batch["text"]).hashes()
         shingles = window_hashes(words.values, self._rule.shingle_words)
         found, scores = [np.empty((4, 0), np.int64)], [np.empty(0)]
-        for candidates in self._candidates(words, rungs):
-            similarity = self._similarity(shingles, *candidates[1:]).round(9)
+        for candidates in self._candidates(words):
+            similarity = self._similarity(words.values, shingles, candidates[1:]).round(9)
             passed = similarity >= self._rule.min_similarity
             found.append(candidates[:, passed])
             scores.append(similarity[passed])
@@ -148,21 +157,23 @@ class ItemBlock:
         fingerprints, places = [], []
         for item in items:
             pairs = window_hashes(self._words[item], 2)[:-1]
-            windows = SlidingSimHash(pairs, size).windows(size - 1)
+            sliding = SlidingSimHash(pairs, size)
+            windows = sliding.windows(size - 1) if size > 1 else self._words[item]
             for offset in {0, len(windows) // 2, len(windows) - 1}:
                 fingerprints.append(windows[offset])
                 places.append((item, offset))
         return size, HammingIndex.of(np.array(fingerprints), self._rule.radius), np.array(places).T
 
-    def _candidates(self, words: Ragged, rungs: list[tuple]) -> Iterator[np.ndarray]:
+    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
         """Columns of text, item, and where among the words the item would start and stop."""
         pairs = window_hashes(words.values, 2)
-        widest = max((size for size, _, _ in rungs), default=0)
+        widest = max((size for size, _, _ in self._rungs), default=0)
         step = max(_WINDOWS_AT_ONCE, widest)
         for base in range(0, len(pairs), step):
             sliding = SlidingSimHash(pairs[base : base + step + widest], widest)
-            for size, index, places in rungs:
-                window, entry = index.search(sliding.windows(size - 1)[:step])
+            for size, index, places in self._rungs:
+                windows = sliding.windows(size - 1) if size > 1 else words.values[base:]
+                window, entry = index.search(windows[:step])
                 if not len(window):
                     continue
                 (item, offset), position = places[:, entry], base + window
@@ -174,37 +185,52 @@ class ItemBlock:
                 parts = math.ceil(len(window) * size / _SHINGLES_AT_ONCE)
                 yield from np.array_split(within_text, parts, axis=1)
 
-    def _similarity(
-        self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray
-    ) -> np.ndarray:
+    def _similarity(self, words: np.ndarray, shingles: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        item, start, stop = spans
         counts = np.maximum(stop - start - self._rule.shingle_words + 1, 0)
         candidate, position = expand(start, counts)
         hit, key = find(self._keys, shingles[position] + item[candidate].astype(np.uint64))
         distinct = np.unique(candidate[hit] * len(self._keys) + key)
         candidate, key = np.divmod(distinct, len(self._keys))
-        return np.bincount(candidate, self._shares[key], len(item))
+        similarity = np.bincount(candidate, self._shares[key], len(item)).astype(float)
+
+        sizes = self._lengths[item]
+        short = np.flatnonzero((sizes < self._rule.shingle_words) & (stop - start == sizes))
+        candidate, position = expand(start[short], sizes[short])
+        _, own = expand(self._words.offsets[item[short]], sizes[short])
+        differing = np.bincount(candidate, words[position] != self._words.values[own], len(short))
+        similarity[short] = differing == 0
+        return similarity
 
 
-def _item_blocks(benchmark: DataFrame, rule: MatchRule, block_words: int) -> Iterator[ItemBlock]:
+def _item_blocks(
+    benchmark: DataFrame, rule: MatchRule, block_bytes: int
+) -> tuple[int, Iterator[ItemBlock]]:
+    """How many blocks the benchmark makes, and these, each fetched when its turn comes."""
     items = materialize(_hashed_items(benchmark, rule))
-    n_items, n_words = items.agg(F.count_if("whole"), F.sum(F.size("words"))).first()
-    blocks = math.ceil((n_words or 0) / block_words)
+    size = F.sum(F.size("words").cast("long") * _WORD_BYTES + _INDEX_BYTES)
+    n_items, total_bytes = items.agg(F.count_if("whole"), size).first()
+    blocks = math.ceil((total_bytes or 0) / block_bytes)
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id"), max(blocks, 1)))
     uses = dealt.select("block", "whole", F.explode("shingles").alias("shingle"))
     weight = F.log1p(n_items / F.greatest(F.count_if("whole"), F.lit(1))).alias("weight")
     weights = materialize(uses.groupBy("shingle").agg(weight))
     weighted = sized_join(uses.drop("whole").distinct(), weights, ["shingle"], F.col("block"))
-    for (number,) in dealt.select("block").distinct().collect():
+    numbers = [number for (number,) in dealt.select("block").distinct().collect()]
+
+    def block(number: int) -> ItemBlock:
         own = F.col("block") == number
-        yield ItemBlock(dealt.where(own).toArrow(), weighted.where(own).toArrow(), rule)
+        return ItemBlock(dealt.where(own).toArrow(), weighted.where(own).toArrow(), rule)
+
+    return len(numbers), map(block, numbers)
 
 
-def _search(blocks: Sequence[ItemBlock]) -> Column:
-    """The matches of ``text`` with the items of some blocks."""
+def _search(spark: SparkSession, block: ItemBlock) -> Column:
+    """The matches of ``text`` with the items of a block."""
+    fetch = ship(spark, block)
 
     def search(texts: pa.Array) -> pa.Array:
-        parts = [part for block in blocks for part in block.matches(texts)]
-        found = pa.concat_batches(parts).sort_by("row")
+        found = pa.concat_batches(list(fetch().matches(texts))).sort_by("row")
         offsets = np.searchsorted(found["row"].to_numpy(), np.arange(len(texts) + 1))
         matches = found.drop_columns("row").to_struct_array()
         return pa.ListArray.from_arrays(offsets.astype(np.int32), matches)
@@ -234,5 +260,5 @@ def _hashed_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     )
     schema = "item_id bigint, whole boolean, words array<bigint>, shingles array<bigint>"
     least = F.when(~F.col("whole"), rule.min_line_words)
-    long_enough = F.size("words") >= F.greatest(least, F.lit(max(rule.shingle_words, 2)))
+    long_enough = F.size("words") >= F.greatest(least, F.lit(1))
     return passages.mapInArrow(hash_items, schema).where(long_enough)

@@ -42,7 +42,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 
 def test_copies_of_every_size_are_found_wherever_they_stand(spark):
-    items = [corpus.prose(("item", size), size) for size in (*range(5, 70), 300, 9000)]
+    items = [corpus.prose(("item", size), size) for size in (*range(1, 70), 300, 9000)]
     before = [8170 + 3 * n if n % 8 == 0 else n % 3 * 10 for n in range(len(items))]
     copies = [item.upper().replace(" ", ",  ") for item in items]
     texts = [
@@ -50,7 +50,7 @@ def test_copies_of_every_size_are_found_wherever_they_stand(spark):
         for n, (copy, lead) in enumerate(zip(copies, before))
     ]
     docs = corpus.documents(spark, texts + corpus.odd_texts())
-    rows = corpus.by_id(flag_contaminated(docs, benchmark_of(spark, items), block_words=4000))
+    rows = corpus.by_id(flag_contaminated(docs, benchmark_of(spark, items), block_bytes=1 << 18))
     for n, (item, lead) in enumerate(zip(items, before)):
         match = {"item_id": n, "similarity": 1, "first_word": lead, "n_words": len(item.split())}
         assert rows[n]["matches"] == [match | {"whole": True}]
@@ -84,6 +84,14 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
         assert (match["item_id"], match["similarity"]) == (n, pytest.approx(similarity))
 
 
+def test_a_short_item_needs_all_its_words_even_in_a_very_long_text(spark):
+    texts = ["So, who wrote Hamlet first?", "Who wrote Macbeth first?", "Who wrote Hamlet", "first"]
+    docs = corpus.documents(spark, [*texts, f"{corpus.prose(1, 80_000)} {texts[0]}"])
+    docs = corpus.with_clashing_columns(docs.sort("doc_id").coalesce(1), ["contaminated"])
+    flagged = flag_contaminated(docs, benchmark_of(spark, ["Who wrote Hamlet first?", "?!"]))
+    assert [row.doc_id for row in flagged.where("contaminated").collect()] == [0, 4]
+
+
 def test_a_long_line_of_an_item_counts_unless_other_items_share_it(spark):
     instruction, question, answer = corpus.prose(1, 12), corpus.prose(2, 9), corpus.prose(3, 6)
     items = [f"{instruction}\n{question}\n{answer}", f"{instruction}\n{corpus.prose(4, 9)}"]
@@ -112,7 +120,7 @@ def test_a_benchmark_of_several_scans_gives_the_matches_of_one(spark):
     items = [corpus.prose(("item", n), 20) for n in range(12)]
     docs = corpus.documents(spark, [" ".join(items), items[3], corpus.prose(1, 50), None])
     benchmark = benchmark_of(spark, items)
-    rows = corpus.by_id(flag_contaminated(docs, benchmark, block_words=80, blocks_per_scan=1))
+    rows = corpus.by_id(flag_contaminated(docs, benchmark, block_bytes=30_000))
     assert rows == corpus.by_id(flag_contaminated(docs, benchmark))
     assert [match["item_id"] for match in rows[0]["matches"]] == list(range(12))
 
@@ -139,9 +147,10 @@ def test_job_flags_the_documents_that_hold_an_item(spark, medium_tables):
 
 def test_awkward_rows_and_columns(spark):
     docs = corpus.awkward_documents(spark)
+    stale = corpus.with_clashing_columns(docs, ["matches"])
     rows = [(1, corpus.prose(3, 20))] * 2 + [(None, corpus.prose(4, 20)), (2, None), (3, "a")]
     benchmark = corpus.with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["benchmark"]))
-    flagged = flag_contaminated(docs, benchmark)
+    flagged = flag_contaminated(stale, benchmark)
 
     assert flagged.columns == [*docs.columns, "matches", "contaminated"] and flagged.count() == 7
     assert {row.text for row in flagged.where("contaminated").collect()} == {
