@@ -21,13 +21,17 @@ from idlewatch.llm import (
     warc,
 )
 from idlewatch.llm.tables import read_table
-from idlewatch.llm.text import lines, or_empty, words
+from idlewatch.llm.text import lines, or_empty
 from idlewatch.session import output_folder
-from idlewatch.sources.sinks import write_tables
+from idlewatch.sources.sinks import new_version, write_tables
 
 # The tokenizers that jobs use by default, in the folder that the variable TOKENIZER_DIR names.
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
+# So much text is packed together. A byte-level tokenizer makes at most one token of a byte.
+PACKING_GROUP_BYTES = 1 << 23
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -54,8 +58,12 @@ def token_counts(
 
 
 def deduplicated_archives(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Archive the pages in ``output`` with each payload once, and list what the archives hold."""
-    archives = warc.write_archives(read_table(spark, source, "pages"), output_folder(spark, output))
+    """Archive the pages with each payload once, and list what the archives hold.
+
+    Writes them as a new version of ``archives``.
+    """
+    with new_version(spark, output_folder(spark, output), "archives") as folder:
+        archives = warc.write_archives(read_table(spark, source, "pages"), folder)
     records = warc.resolve_revisits(warc.read_archives(archives))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -107,7 +115,7 @@ def toxicity_scores(
 def line_deduplication(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Remove the lines that ten documents share, and give a digest of what each one keeps.
 
-    The index of line hashes is built in ``output``.
+    The index of line hashes is built in ``output``. A run that was stopped goes on from there.
     """
     docs = read_table(spark, source, "documents")
     counted = docs.select("doc_id", "text", F.size(lines("text")).cast("long").alias("n_lines"))
@@ -122,9 +130,12 @@ def line_deduplication(spark: SparkSession, source: str, output: str | None = No
 def document_shards(
     spark: SparkSession, source: str, output: str | None = None, max_bytes: int = 16 << 20
 ) -> DataFrame:
-    """Write the documents to ``output`` in shards of up to ``max_bytes``; list where each went."""
-    docs = read_table(spark, source, "documents")
-    stored = sharding.write_shards(docs, output_folder(spark, output), max_bytes)
+    """Cut the documents into shards of up to ``max_bytes``, and list where each went.
+
+    Writes them as a new version of ``shards``.
+    """
+    with new_version(spark, output_folder(spark, output), "shards") as folder:
+        stored = sharding.write_shards(read_table(spark, source, "documents"), folder, max_bytes)
     return stored.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
 
 
@@ -148,12 +159,21 @@ def document_languages(
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
-def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack the documents into sequences of 512 to 8,192 tokens; without a tokenizer, of words."""
-    docs = read_table(spark, source, "documents")
-    if tokenizer:
-        return packing.pack_sequences(tokens.count_tokens(docs, tokenizer))
-    return packing.pack_sequences(docs.select("doc_id", F.size(words("text")).alias("n_tokens")))
+def packed_sequences(
+    spark: SparkSession, source: str, tokenizer: str | None = None, end_of_text: str = END_OF_TEXT
+) -> DataFrame:
+    """Encode the documents and pack their ids into training sequences of 512 to 8,192 tokens."""
+    return encode_and_pack(read_table(spark, source, "documents"), tokenizer, end_of_text)
+
+
+def encode_and_pack(
+    docs: DataFrame, tokenizer: str | None = None, end_of_text: str = END_OF_TEXT
+) -> DataFrame:
+    """``pack_tokens`` of each text followed by ``end_of_text``, so even a null one has a token."""
+    ended = docs.select("doc_id", F.concat(or_empty("text"), F.lit(end_of_text)).alias("text"))
+    total_bytes = ended.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    encoded = bpe.encode_texts(ended, tokenizer or installed_tokenizer(TRAINING_TOKENIZER))
+    return packing.pack_tokens(encoded, groups=total_bytes // PACKING_GROUP_BYTES + 1)
 
 
 def repaired_conversations(

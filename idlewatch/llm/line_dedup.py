@@ -47,21 +47,29 @@ class Manifest:
 
 
 def remove_frequent_lines(
-    docs: DataFrame, rule: LineRule = LineRule(), folder: str | None = None, batches: int = 5
+    docs: DataFrame,
+    rule: LineRule = LineRule(),
+    folder: str | None = None,
+    batches: int = 5,
+    spare_first: bool = False,
 ) -> DataFrame:
     """Load a whole corpus into a new index, batch by batch, and clean all of it against that.
 
-    Frequent keys thus lose all their lines, in every document. The index stays in ``folder`` for
-    later batches. See ``LineIndex.remove_frequent`` for the result.
+    Frequent keys thus lose all their lines, in every document or, with ``spare_first``, in all but
+    the first that has them. See ``LineIndex.remove_frequent`` for the result.
+
+    The index stays in ``folder`` for later batches. Its own are named after the corpus, so a run
+    that was stopped, or is repeated, skips those that are done.
     """
     index = LineIndex(docs.sparkSession, output_folder(docs.sparkSession, folder), rule)
-    if index.manifest().batches:
-        raise ValueError(f"{index.folder} already holds an index; add to it with LineIndex")
     hashed = index.hash_lines(docs)
-    batch = F.pmod(F.xxhash64("document"), batches)
-    for number in range(batches):
-        index.add_lines(hashed.where(batch == number), f"initial-{number}")
-    return remove_lines(docs, index.frequent_lines(hashed))
+    checksum = hashed.agg(F.sum(F.hash("document", "position").cast("decimal(38, 0)"))).first()[0]
+    names = [f"corpus {checksum}, {number + 1} of {batches}" for number in range(batches)]
+    if not set(index.manifest().batches) <= set(names):
+        raise ValueError(f"{index.folder} already holds other lines; add to it with LineIndex")
+    for number, name in enumerate(names):
+        index.add_lines(hashed.where(F.pmod(F.xxhash64("document"), batches) == number), name)
+    return remove_lines(docs, index.frequent_lines(hashed, spare_first))
 
 
 @dataclass(frozen=True)
@@ -130,7 +138,7 @@ class LineIndex:
         paths.write_text(self.spark, draft, json.dumps(asdict(state)))
         paths.publish(self.spark, draft, self._manifest_path(len(state.batches)))
 
-    def frequent_lines(self, hashed: DataFrame) -> DataFrame:
+    def frequent_lines(self, hashed: DataFrame, spare_first: bool = False) -> DataFrame:
         """``document`` and ``position`` of those hashed lines whose key is frequent."""
         runs = self.runs(self.manifest())
         if not runs:
@@ -138,7 +146,12 @@ class LineIndex:
         frequent = _merge(runs).where(F.col("documents") >= self.rule.min_documents)
         asked = hashed.select("line_hash").distinct()
         found = materialize(asked.join(frequent.hint("merge"), "line_hash", "left_semi"))
-        return sized_join(hashed, found, ["line_hash"], F.col("document")).drop("line_hash")
+        lines = sized_join(hashed, found, ["line_hash"], F.col("document"))
+        if spare_first:
+            firsts = materialize(lines.groupBy("line_hash").agg(F.min("document").alias("first")))
+            lines = sized_join(lines, firsts, ["line_hash"], F.col("document"))
+            lines = lines.where("document > first")
+        return lines.select("document", "position")
 
     def manifest(self, before: str | None = None) -> Manifest:
         """The current state, or the one that the named batch met if it has been added."""

@@ -1,7 +1,8 @@
 """Pack documents into training sequences of several permitted lengths, by best fit decreasing.
 
 Documents are dealt by hash into groups of bounded size, each a fair sample of the lengths, and
-every group is packed by one task. Only ids and lengths are shuffled.
+every group is packed by one task. ``pack_tokens`` delivers the sequences in that one shuffle;
+``pack_sequences`` only plans them, from ids and lengths.
 """
 
 import bisect
@@ -11,9 +12,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.llm.kernels import Ragged, expand
 from idlewatch.session import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -21,6 +24,11 @@ _PLACEMENTS = (
     "doc_id bigint, piece bigint, doc_offset bigint, n_tokens bigint,"
     " sequence_id bigint, sequence_offset bigint, sequence_tokens bigint, capacity bigint"
 )
+_SEQUENCES = (
+    "sequence_id bigint, capacity bigint, n_tokens bigint, token_ids array<int>,"
+    " doc_ids array<bigint>, doc_offsets array<bigint>, offsets array<bigint>"
+)
+_SEQUENCES_AT_ONCE = 16
 
 
 def training_costs(
@@ -46,9 +54,7 @@ def pack_sequences(
     id are packed once, at their greatest length, and rows without one, which no sequence could
     refer to, not at all. Pieces of equal length are placed in order of their ids.
     """
-    costs = training_costs() if costs is None else dict(costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("sequence lengths must be positive")
+    costs = _checked(costs)
     longest = max(costs)
     total = F.greatest(F.max("n_tokens").cast("long"), F.lit(0))
     documents = (
@@ -88,33 +94,44 @@ def pack_sequences(
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
-def assemble_sequences(pieces: DataFrame, tokens: DataFrame, padding: int = 0) -> DataFrame:
-    """Fill the sequences of ``pack_sequences`` from one row of ``token_ids`` per ``doc_id``.
+def pack_tokens(
+    encoded: DataFrame, groups: int, costs: Mapping[int, float] | None = None, padding: int = 0
+) -> DataFrame:
+    """Pack rows of ``doc_id`` and ``token_ids`` into sequences; ``costs`` prices each length.
+
+    A sequence has ``n_tokens`` of its ``token_ids`` filled and is padded to its ``capacity``. For
+    each of its pieces it lists the document in ``doc_ids``, where in that the piece starts in
+    ``doc_offsets``, and where in the sequence in ``offsets``, from which a trainer masks attention.
 
-    Gives each ``sequence_id`` its ``token_ids``, padded to capacity, and the ``doc_ids`` and
-    ``offsets`` of its pieces, from which a trainer masks attention between documents.
+    The ids are computed once and shuffled once, so the number of ``groups`` must be chosen ahead,
+    such that a task can hold one. A document beyond the greatest length is cut, and its pieces go
+    to different groups. Every row is packed, also a repeated one and one without an id. A row whose
+    ids are null or empty is in no sequence. Equally long pieces are placed in order of their ids.
     """
-    places = pieces.where("sequence_id IS NOT NULL").groupBy("doc_id")
-    own = F.collect_list(F.struct(*pieces.drop("doc_id").columns)).alias("places")
-    cut = F.expr(
-        "transform(places, p -> struct(p.sequence_id, p.capacity, p.sequence_offset AS offset,"
-        " doc_id, slice(token_ids, p.doc_offset + 1, p.n_tokens) AS ids))"
-    )
-    content = F.flatten("parts.ids")
-    room = (F.col("capacity") - F.size(content)).cast("int")
-    return (
-        tokens.select("doc_id", "token_ids")
-        .join(places.agg(own), "doc_id")
-        .select(F.inline(cut))
-        .groupBy("sequence_id", "capacity")
-        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
-        .select(
-            "sequence_id",
-            F.concat(content, F.array_repeat(F.lit(padding), room)).alias("token_ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
+    costs = _checked(costs)
+
+    def pack(group: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("doc_id", "doc_offset", "lot")]
+        group = group.sort_by([("n_tokens", "descending"), *order])
+        bins, offsets, loads = map(np.array, best_fit(group["n_tokens"].to_pylist(), costs))
+        placed = group.append_column("bin", [bins]).append_column("offset", [offsets])
+        by_bin = np.argsort(bins, kind="stable")
+        cuts = np.searchsorted(bins[by_bin], range(0, len(loads), _SEQUENCES_AT_ONCE))
+        parts = (placed.take(some) for some in np.split(by_bin, cuts[1:]))
+        return pa.Table.from_batches([_fill(part, costs, padding) for part in parts])
+
+    longest = max(costs)
+    pieces = (
+        encoded.where("size(token_ids) > 0")
+        .selectExpr(
+            "bigint(doc_id) AS doc_id",
+            f"inline(transform(sequence(0L, size(token_ids) - 1, {longest}), at ->"
+            f" struct(at AS doc_offset, slice(token_ids, int(at) + 1, {longest}) AS ids)))",
         )
+        .withColumns({"n_tokens": F.size("ids"), "lot": F.xxhash64("doc_id", "doc_offset", "ids")})
     )
+    dealt = pieces.withColumn("group", F.pmod("lot", groups)).repartition(groups, "group")
+    return dealt.groupBy("group").applyInArrow(pack, _SEQUENCES)
 
 
 def best_fit(
@@ -154,3 +171,31 @@ def best_fit(
 def cheapest_length(load: int, costs: Mapping[int, float]) -> int:
     """The length that a finished bin is downsized to: the cheapest that holds its contents."""
     return min((cost, length) for length, cost in costs.items() if length >= load)[1]
+
+
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = training_costs() if costs is None else dict(costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("sequence lengths must be positive")
+    return costs
+
+
+def _fill(pieces: pa.Table, costs: Mapping[int, float], padding: int) -> pa.RecordBatch:
+    """The sequences that some pieces make up, given in order of ``bin`` and ``offset``."""
+    sizes, offsets = (pieces[name].to_numpy() for name in ("n_tokens", "offset"))
+    bins, firsts, owner = np.unique(pieces["bin"], return_index=True, return_inverse=True)
+    loads = np.add.reduceat(sizes, firsts, dtype=np.int64)
+    capacities = np.array([cheapest_length(load, costs) for load in loads], np.int64)
+    filled = Ragged.of(np.full(capacities.sum(), padding, np.int32), capacities)
+    _, places = expand(filled.offsets[owner] + offsets, sizes)
+    filled.values[places] = pc.list_flatten(pieces["ids"]).fill_null(padding)
+    bounds = np.append(firsts, len(pieces)).astype(np.int32)
+    columns = {
+        "sequence_id": (pieces["group"][0].as_py() << 32) + bins,
+        "capacity": capacities,
+        "n_tokens": loads,
+        "token_ids": filled.to_arrow(),
+    }
+    for name in ("doc_id", "doc_offset", "offset"):
+        columns[f"{name}s"] = pa.ListArray.from_arrays(bounds, pieces[name].combine_chunks())
+    return pa.record_batch(columns)

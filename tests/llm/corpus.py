@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from idlewatch.llm import jobs
 
 DOCUMENTS = pa.schema(
     {
@@ -98,3 +102,18 @@ def write_tables(folder: Path, **tables: pa.Table) -> str:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.toArrow().to_pylist()}
+
+
+def unpacked(sequences: pa.Table) -> dict[int, str]:
+    """The texts in packed sequences, as the tokenizers library decodes them."""
+    pieces, ids = [], defaultdict(list)
+    for row in sequences.to_pandas().itertuples():
+        assert row.n_tokens <= row.capacity == len(row.token_ids)
+        spans = map(slice, row.offsets, [*row.offsets[1:], row.n_tokens])
+        pieces += zip(row.doc_ids, row.doc_offsets, (row.token_ids[s].tolist() for s in spans))
+    for doc_id, offset, tokens in sorted(pieces):
+        assert offset == len(ids[doc_id])
+        ids[doc_id] += tokens
+    library = Tokenizer.from_file(jobs.installed_tokenizer(jobs.TRAINING_TOKENIZER))
+    assert all(tokens[-1] == library.token_to_id(jobs.END_OF_TEXT) for tokens in ids.values())
+    return {doc_id: library.decode(tokens[:-1], False) for doc_id, tokens in ids.items()}

@@ -5,13 +5,15 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from idlewatch.llm import jobs
 from idlewatch.llm.packing import (
-    assemble_sequences,
     best_fit,
     cheapest_length,
     pack_sequences,
+    pack_tokens,
     training_costs,
 )
+from idlewatch.llm.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm import corpus
 
@@ -60,14 +62,28 @@ def test_every_token_is_packed_once_and_nearly_nothing_is_wasted(spark):
 
 
 def test_sequences_are_assembled_from_the_tokens(spark):
-    rows = [(1, 7, [11, 12, 13, 14, 15, 16, 17]), (2, 3, [21, 22, 23]), (3, 0, []), (4, 1, [41])]
-    tokens = spark.createDataFrame(rows, f"{LENGTHS}, token_ids array<int>")
-    sequences = assemble_sequences(pack_sequences(tokens, {2: 3, 5: 5}), tokens, padding=-1)
+    rows = [(1, [11, 12, 13, 14, 15, 16, 17]), (2, [21, 22, 23]), (3, []), (None, [41]), (5, None)]
+    tokens = spark.createDataFrame(rows, "doc_id bigint, token_ids array<int>")
+    tokens = corpus.with_clashing_columns(tokens, ["ids", "group", "lot", "n_tokens"])
+    sequences = pack_tokens(tokens, 1, {2: 3, 5: 5}, padding=-1)
     assert [tuple(row[1:]) for row in sequences.sort("sequence_id").collect()] == [
-        ([11, 12, 13, 14, 15], [1], [0]),
-        ([21, 22, 23, 16, 17], [2, 1], [0, 3]),
-        ([41, -1], [4], [0]),
+        (5, 5, [11, 12, 13, 14, 15], [1], [0], [0]),
+        (5, 5, [21, 22, 23, 16, 17], [2, 1], [0, 5], [0, 3]),
+        (2, 1, [41, -1], [None], [0], [0]),
     ]
+    assert pack_tokens(tokens.union(tokens), 3).groupBy().sum("n_tokens").first()[0] == 22
+    assert not pack_tokens(tokens.limit(0), 2).collect()
+
+
+def test_the_job_holds_every_text_at_nearly_the_least_cost(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(jobs, "PACKING_GROUP_BYTES", 1 << 20)
+    sequences = jobs.packed_sequences(spark, medium_tables).toArrow()
+    docs = read_table(spark, medium_tables, "documents").select("doc_id", "text")
+    assert corpus.unpacked(sequences) == dict(docs.collect())
+    # No packing can pay less than the best price per token for every token.
+    costs, tokens = training_costs(), sum(sequences["n_tokens"].to_pylist())
+    least = tokens * min(cost / length for length, cost in costs.items())
+    assert least < sum(map(costs.get, sequences["capacity"].to_pylist())) < 1.03 * least
 
 
 def test_awkward_rows_and_columns(spark):

@@ -2,8 +2,10 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from idlewatch.session import materialize
 from tests.compare import stored_table
 from tests.llm import corpus
 
@@ -32,32 +34,57 @@ def source(tmp_path_factory) -> str:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, source, tmp_path):
-    packed = corpus_pipeline.run(spark, source, str(tmp_path)).toPandas()
+    packed = corpus_pipeline.run(spark, source, str(tmp_path)).toArrow()
 
-    remaining, dropped = set(range(29)), [{12, 13, 14}, range(18, 28), {15, 16}, {17}]
+    remaining, dropped = set(range(29)), [{12, 13, 14}, (), {15, 16, *range(19, 28)}, {17}]
     for (name, _), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stored_table(tmp_path / name)
         remaining -= set(gone)
         assert sorted(docs.doc_id) == sorted(remaining), name
         assert list(docs.columns) == corpus.DOCUMENTS.names
         assert docs.n_chars.tolist() == docs.text.str.len().tolist()
-    assert packed.groupby("doc_id").n_tokens.sum().tolist() == [100] * 12 + [20_000]
+    assert corpus.unpacked(packed) == dict(zip(docs.doc_id, docs.text))
+    assert docs.text.str.contains("A notice").sum() == 1
+    assert corpus.prose("mirrored", 80) in set(docs.text)
 
     # The new source has no documents, so only the stored stages can supply them.
     item = corpus.prose(("clean", 5), 20)
     revised = corpus.write_tables(tmp_path, benchmark=pa.table({"item_id": [2], "text": [item]}))
     again = corpus_pipeline.run(spark, revised, str(tmp_path), "benchmark_decontamination")
-    assert set(again.toPandas().doc_id) == remaining - {5} | {17}
+    assert set(corpus.unpacked(again.toArrow())) == remaining - {5} | {17}
     with pytest.raises(FileNotFoundError):
         corpus_pipeline.run(spark, source, first_stage="line_dedup")
 
 
-@pytest.mark.parametrize(("stage", "kept"), [*zip(corpus_pipeline.STAGES, [5, 7, 3, 7, 3])])
+def test_each_group_of_copies_leaves_one_whole_document(spark, source):
+    def page(name: str) -> str:
+        return "\n".join(corpus.prose((name, line), 15) for line in range(40))
+
+    groups = [
+        [page("exact")] * 10,
+        [f"{page('appended')}\n{corpus.prose(n, 3)}" for n in range(10)],
+        [corpus.edited(page("edited"), 1, n) for n in range(10)],
+        [page("one host")] * 5,
+    ]
+    hosts = [*(f"host {n}" for n in range(30)), *["small host"] * 6]
+    docs = corpus.documents(spark, [*sum(groups, []), ""], source=hosts).drop("n_chars")
+    twin = docs.where("doc_id = 0").withColumn("lang", F.lit("twin"))
+    docs = docs.union(twin)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, source))
+    kept = docs.orderBy("doc_id").collect()
+    assert all(row.text in group for row, group in zip(kept, groups, strict=True))
+    assert kept[0].lang is None
+
+
+@pytest.mark.parametrize(("stage", "kept"), [*zip(corpus_pipeline.STAGES, [5, 7, 3, 7, 7])])
 def test_awkward_rows_and_columns(spark, source, stage, kept):
     results = ["kept", "n_words", "removed_lines", "matches", "contaminated", "n_tokens", "n_rows"]
     docs = corpus.with_clashing_columns(corpus.awkward_documents(spark), results)
     result = stage[1](spark, docs, source)
-    assert result.count() == kept
-    if stage is not corpus_pipeline.STAGES[-1]:
+    if stage is corpus_pipeline.STAGES[-1]:
+        assert result.select(F.explode("doc_ids")).count() == kept
+    else:
+        assert result.count() == kept
         assert result.dtypes == docs.dtypes and result.exceptAll(docs).isEmpty()
     assert stage[1](spark, docs.limit(0), source).count() == 0
