@@ -2,10 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return documents with the columns they were given. Extra columns pass through
-unchanged, whatever their names, and ``n_chars`` follows the text where a stage shortens it.
+unchanged, whatever their names, and any ``n_chars`` follows the text where a stage shortens it.
 
 Nulls, empty and long texts, ties and empty tables are treated as each operator states. Repeated
 rows stay repeated until the near-duplicate stage, which keeps one row per id and none without.
+
+A mirrored document is no boilerplate, and one copy of it must reach the end. So the first two
+stages count a line once per distinct text, and the second leaves each line in one of them.
 """
 
 from collections.abc import Callable
@@ -14,37 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch import cli
-from idlewatch.llm import decontamination, line_dedup, near_duplicates, packing, quality
+from idlewatch.llm import decontamination, jobs, line_dedup, near_duplicates, quality
 from idlewatch.llm.tables import read_table
-from idlewatch.llm.text import has_word, words
 from idlewatch.operators.joins import broadcast_if_small
 from idlewatch.session import output_folder
 from idlewatch.sources.sinks import dataset_path, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# A text that line deduplication leaves less of than this share was a copy, and the rest is scraps.
+MIN_SHARE_LEFT = quality.QualityLimits.min_share_left
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut each host's boilerplate, and drop the documents that the quality rules reject."""
-    judged = quality.apply_quality_rules(_shielded(docs), host="original.source")
+    judged = quality.apply_quality_rules(_by_text(docs), host="original.source")
     return _shortened(judged.where("kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut the lines that ten documents share, and drop the documents that this leaves blank."""
-    cleaned = line_dedup.remove_frequent_lines(_shielded(docs))
-    return _shortened(cleaned.where((F.size("removed_lines") == 0) | has_word("text")))
+    """Cut the lines that ten texts share from all but one, and drop what is left of copies."""
+    sized = _by_text(docs).withColumn("length", F.length("text"))
+    cleaned = line_dedup.remove_frequent_lines(sized, spare_first=True)
+    is_scraps = F.length("text") < MIN_SHARE_LEFT * F.col("length")
+    return _shortened(cleaned.where(~is_scraps.eqNullSafe(True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that with the smallest id."""
+    """Keep one row of each group of copies and near copies: that with the smallest id.
+
+    Of rows that share this id, that with the greatest text stays, then the greatest as JSON.
+    """
     groups = near_duplicates.group_near_duplicates(docs)
     special = broadcast_if_small(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     identified = _shielded(docs).where(F.col("doc_id").isNotNull())
     rows = identified.join(special, "doc_id", "left_anti")
     if not special.where("kept").isEmpty():
         repeated = identified.join(special.where("kept"), "doc_id").groupBy("doc_id")
-        one_row = F.max_by(F.struct("text", "original"), F.struct("text")).alias("row")
+        order = F.struct("text", F.to_json("original"))
+        one_row = F.max_by(F.struct("text", "original"), order).alias("row")
         rows = rows.unionByName(repeated.agg(one_row).select("doc_id", "row.*"))
     return _restored(rows)
 
@@ -57,8 +68,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Place the documents, by their number of words, in sequences of 512 to 8,192."""
-    return packing.pack_sequences(docs.select("doc_id", F.size(words("text")).alias("n_tokens")))
+    """Encode the documents, and pack their token ids into sequences of 512 to 8,192."""
+    return jobs.encode_and_pack(docs)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -96,12 +107,19 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest.alias("original"))
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``_shielded`` without ids, so that operators take the copies of a text for one document."""
+    return _shielded(docs).withColumn("doc_id", F.lit(None).cast("long"))
+
+
 def _restored(rows: DataFrame) -> DataFrame:
     whole = F.col("original").withField("text", F.col("text"))
     return rows.select(whole.alias("row")).select("row.*")
 
 
 def _shortened(cleaned: DataFrame) -> DataFrame:
+    if "n_chars" not in cleaned.schema["original"].dataType.names:
+        return _restored(cleaned)
     n_chars = F.when(F.size("removed_lines") > 0, F.length("text"))
     recounted = F.col("original").withField("n_chars", n_chars.otherwise(F.col("original.n_chars")))
     return _restored(cleaned.withColumn("original", recounted))
