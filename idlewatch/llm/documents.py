@@ -1,11 +1,20 @@
 """Name documents by a key, and bring facts gathered under it back to their rows."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.operators.joins import broadcast_if_small
+from idlewatch.operators.joins import broadcast_if_small, fits_broadcast
+from idlewatch.session import materialize
+
+# A Bloom filter of so many 64-bit words is broadcast. It is of little use beyond 16 keys a word.
+_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 16
+_BITS_PER_KEY = 3
+
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
 def document_key() -> Column:
@@ -17,7 +26,35 @@ def document_key() -> Column:
     return F.struct(*parts).alias("document")
 
 
-def with_findings(docs: DataFrame, name: str, findings: DataFrame) -> DataFrame:
+def left_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+    """A left join on keys of which none is hot, as a broadcast if ``lookup`` proves small."""
+    return rows.join(broadcast_if_small(lookup), key, "left")
+
+
+def screened_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+    """``left_join`` for large rows that are cheap to read twice, and of which few have a partner.
+
+    If ``lookup`` is too large to broadcast, a Bloom filter of its first key column is broadcast
+    instead. The rows that this rules out pass by the shuffle.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    if lookup.count() > _KEYS_PER_WORD * _FILTER_WORDS:
+        return rows.join(lookup, key, "left")
+    word, bits = (f"{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
+    place = F.pmod(F.xxhash64(key[0]), _FILTER_WORDS).alias(word)
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({n}, `{key[0]}`))" for n in range(_BITS_PER_KEY)))
+    words = materialize(lookup.groupBy(place).agg(F.bit_or(mask).alias(bits)))
+    screened = rows.select("*", place).join(F.broadcast(words), word, "left")
+    may_match = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    joined = screened.where(may_match).drop(word, bits).join(lookup, key, "left")
+    return joined.unionByName(screened.where(~may_match).drop(word, bits), allowMissingColumns=True)
+
+
+def with_findings(
+    docs: DataFrame, name: str, findings: DataFrame, join: Join = screened_join
+) -> DataFrame:
     """Add the column ``name``: the sorted distinct rows of ``findings`` about each ``document``.
 
     The texts are shuffled only if the findings are too many to broadcast and a later step needs
@@ -28,5 +65,5 @@ def with_findings(docs: DataFrame, name: str, findings: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(finding)).alias(name)
     )
     keyed = docs.drop(name).withColumn(key, document_key())
-    joined = keyed.join(broadcast_if_small(lists), key, "left").drop(key)
+    joined = join(keyed, lists, [key]).drop(key)
     return joined.withColumn(name, F.coalesce(name, F.array()))

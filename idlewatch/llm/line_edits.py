@@ -7,7 +7,7 @@ those decisions in one join, and are never exploded into a shuffle or put togeth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.documents import document_key, with_findings
+from idlewatch.llm.documents import Join, document_key, screened_join, with_findings
 from idlewatch.llm.text import let, lines
 
 
@@ -17,7 +17,7 @@ def line_rows(docs: DataFrame, **columns: Column) -> DataFrame:
     return keyed.select("document", *columns, F.posexplode(lines("text")).alias("position", "line"))
 
 
-def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
+def remove_lines(docs: DataFrame, removed: DataFrame, join: Join = screened_join) -> DataFrame:
     """Cut the rows of ``removed``, named by ``document`` and ``position``, out of ``text``.
 
     Adds ``removed_lines``, which lists them in order with their other columns. The remaining lines
@@ -31,4 +31,4 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
         return F.array_join(F.transform(kept, lambda position: all_lines[position]), "\n")
 
     text = F.when(F.size(cuts) == 0, F.col("text")).otherwise(let(lines("text"), rest))
-    return with_findings(docs, "removed_lines", placed).withColumn("text", text)
+    return with_findings(docs, "removed_lines", placed, join).withColumn("text", text)

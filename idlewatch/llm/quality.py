@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.llm.documents import left_join
 from idlewatch.llm.line_edits import line_rows, remove_lines
 from idlewatch.llm.text import has_word, let, lines, or_empty, words
 from idlewatch.operators.joins import sized_join
@@ -47,7 +48,7 @@ def apply_quality_rules(
     Documents without a host form one host. A repeated row counts once and is answered each time,
     and a row without an id is judged like any other. A null or empty text has too few words.
     """
-    cleaned = remove_lines(with_measures(docs), boilerplate_lines(docs, limits, host))
+    cleaned = remove_lines(with_measures(docs), boilerplate_lines(docs, limits, host), left_join)
     n_words = F.col("n_words")
     lost = F.aggregate("removed_lines.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     too_little = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * n_words)

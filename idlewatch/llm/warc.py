@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from idlewatch.llm import warc_records
+from idlewatch.llm.documents import screened_join
 from idlewatch.llm.text import or_empty
-from idlewatch.operators.joins import broadcast_if_small, sized_join
+from idlewatch.operators.joins import sized_join
 from idlewatch.session import materialize, shuffle_width
 from idlewatch.sources import paths
 
@@ -75,8 +76,8 @@ def write_archives(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
     )
     digested = captures.withColumn("digest", F.unhex(F.sha1("payload")))
-    revisits = broadcast_if_small(_revisits(digested, min_bytes))
-    planned = digested.join(revisits, ["page_id", "digest"], "left").drop("digest")
+    revisits = _revisits(digested, min_bytes)
+    planned = screened_join(digested, revisits, ["page_id", "digest"]).drop("digest")
     manifest = planned.mapInArrow(write, "name string, records bigint, bytes bigint")
     manifest.write.parquet(f"{folder}/manifest")
     return list_archives(spark, folder)
