@@ -13,6 +13,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A record is one value in a row. Spark's values end at 2 GB, and splitting one takes several times
 # its size.
 MAX_RECORD_BYTES = 1 << 28
+EXCERPT_CHARS = 80
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
@@ -70,6 +71,12 @@ def is_well_formed(record: Column, width: Column) -> Column:
     return F.regexp_instr(record, F.format_string(rf"\A{_RECORD}\z", width - 1)) == 1
 
 
+def flaw(defect: Column, record_no: Column, record: Column) -> Column:
+    """A defect with the record that shows it, and the start of that. The least is the first."""
+    excerpt = F.regexp_extract(record, rf"\A[^\r\n]{{0,{EXCERPT_CHARS}}}", 0).alias("excerpt")
+    return F.struct(defect.alias("defect"), record_no.cast("long").alias("record_no"), excerpt)
+
+
 def fit_width(fields: Column, width: Column) -> Column:
     """``fields`` cut, or padded with nulls, to ``width`` entries."""
     padding = F.array_repeat(F.lit(None).cast("string"), width - F.size(fields))

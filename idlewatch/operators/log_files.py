@@ -1,9 +1,9 @@
 """From delivered CSV files to typed logs.
 
-A delivery is a row with ``file_id``, ``path``, ``received_at`` and ``content``. A large file may
-come as several such rows, numbered from 0 in a column ``piece`` and cut at line feeds. The task
-that holds a row only finds its record boundaries; the records are then spread over all tasks for
-the far dearer work of splitting and cleaning cells. No content makes any of this fail.
+A delivery is a row with ``file_id``, ``path``, ``received_at`` and ``content``. A large file comes
+as several such rows, numbered from 0 in a column ``piece`` and cut at line feeds, or is cut so
+first. The task that holds a row only finds its record boundaries; the records are then spread over
+all tasks for the far dearer work of splitting and cleaning cells. No content makes this fail.
 """
 
 from dataclasses import dataclass
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from idlewatch import limits
 from idlewatch.functions import clock, csv_text, signs
 from idlewatch.functions.grid import Grid
-from idlewatch.operators import blocks, quality
+from idlewatch.operators import blocks, log_pieces, quality
 from idlewatch.operators.feed import typed_sensors
 from idlewatch.operators.fleet import Fleet
 from idlewatch.operators.joins import broadcast_if_small, join_logs, sized_join
-from idlewatch.operators.log_pieces import split_pieces
 from idlewatch.operators.ranking import top_k
 from idlewatch.sensors import HEADERS, MANDATORY_SENSORS, SENSORS
 from idlewatch.session import materialize, shuffle_width
@@ -120,14 +119,18 @@ def spread_out(deliveries: DataFrame) -> DataFrame:
 def split_files(deliveries: DataFrame) -> DataFrame:
     """Each file's ``encoding`` and ``header`` fields, and its ``records`` from ``first_no`` on.
 
-    The header is record 0, and only a file in pieces has further rows than that which holds it. A
+    The header is record 0, and only a large file has further rows than that which holds it. A
     file that is ``unreadable``, ``malformed`` or ``empty`` has one row with that ``defect``, and
-    neither header nor records.
+    neither header nor records. If some record is to blame, ``flaw`` names the first.
     """
-    if "piece" not in deliveries.columns or deliveries.where("piece IS NOT NULL").isEmpty():
-        return _split_whole(deliveries)
-    whole = _split_whole(deliveries.where("piece IS NULL"))
-    return whole.unionByName(split_pieces(deliveries.where("piece IS NOT NULL")))
+    if "piece" in deliveries.columns:
+        whole, pieces = deliveries.where("piece IS NULL"), deliveries.where("piece IS NOT NULL")
+    else:
+        is_large = signs.holds(f"length(content) > {log_pieces.WHOLE_FILE_BYTES}")
+        whole = deliveries.where(~is_large)
+        pieces = materialize(spread_out(log_pieces.cut_at_lines(deliveries.where(is_large))))
+    files = _split_whole(whole)
+    return files if pieces.isEmpty() else files.unionByName(log_pieces.split_pieces(pieces))
 
 
 def text_records(deliveries: DataFrame) -> DataFrame:
@@ -227,17 +230,20 @@ def _split_whole(deliveries: DataFrame) -> DataFrame:
     defect = F.when(is_malformed, "malformed").when(header.isNull(), "empty")
     if "unreadable" in deliveries.columns:
         defect = F.when(F.col("unreadable"), "unreadable").otherwise(defect)
+    flaw = csv_text.flaw(F.col("defect"), F.size("records") - 1, last_record)
     return (
         deliveries.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8(content)))
         .withColumn("text", csv_text.decode(content, F.col("encoding")))
         .withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
         .withColumn("records", csv_text.split_records(text, width))
         .withColumn("defect", defect)
+        .withColumn("flaw", F.when(F.col("defect") == "malformed", flaw))
         .selectExpr(
             "file_id",
             "path",
             "encoding",
             "defect",
+            "flaw",
             "if(defect IS NULL, header, null) AS header",
             "0L AS first_no",
             "if(defect IS NULL, records, null) AS records",

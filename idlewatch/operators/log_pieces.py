@@ -17,12 +17,29 @@ from idlewatch.operators import blocks
 from idlewatch.operators.joins import broadcast_if_small, sized_join
 from idlewatch.session import materialize
 
+# A larger file is handled in pieces. That changes no result.
+WHOLE_FILE_BYTES = 1 << 24
+PIECE_BYTES = 1 << 22
+
 # Until the header is known, a record may have any number of fields.
 _ANY_WIDTH = 2**30
 # A piece starts outside quotes or within them.
 _READINGS = (0, 1)
 
 
+def cut_at_lines(files: DataFrame) -> DataFrame:
+    """Cut the ``content`` of whole files after the first line feed in each range of bytes."""
+    latin = f"decode(substr(whole, at + 1, {PIECE_BYTES}), 'ISO-8859-1')"
+    ranges = f"sequence(0, length(whole), {PIECE_BYTES})"
+    feeds = rf"array_compact(transform({ranges}, at -> at + nullif(instr({latin}, '\n'), 0)))"
+    cuts = f"array_distinct(concat(array(0), {feeds}, array(length(whole))))"
+    part = "substr(whole, cuts[n] + 1, stop - cuts[n])"
+    parts = f"transform(slice(cuts, 2, size(cuts)), (stop, n) -> {part})"
+    # Bound to a lambda's variable, the content is not copied out of its row for every range.
+    pieces = f"transform(array(content), whole -> transform(array({cuts}), cuts -> {parts})[0])[0]"
+    return files.selectExpr("file_id", "path", f"posexplode({pieces}) AS (piece, content)")
+
+
 def split_pieces(pieces: DataFrame) -> DataFrame:
     """From rows of ``file_id``, ``path``, ``piece`` and ``content``, those of ``split_files``."""
     files = materialize(
@@ -43,14 +60,20 @@ def split_pieces(pieces: DataFrame) -> DataFrame:
 
     header = csv_text.split_fields(F.get("records", 0)).alias("header")
     headers = materialize(runs.where("first_no = 0").select("file_id", header))
-    fit = F.forall("records", lambda record: csv_text.is_well_formed(record, F.size("header")))
-    too_wide = _with_file(runs, headers).where(~fit).selectExpr("file_id", "'malformed' AS defect")
-    defects = flaws.union(too_wide).groupBy("file_id").agg(F.min("defect").alias("defect"))
+    fits = F.transform("records", lambda record: csv_text.is_well_formed(record, F.size("header")))
+    misfit = F.lit("malformed"), F.expr("first_no + at"), F.expr("records[at]")
+    too_wide = (
+        _with_file(runs, headers)
+        .withColumn("at", F.array_position(fits, False) - 1)
+        .where("at >= 0")
+        .select("file_id", csv_text.flaw(*misfit).alias("flaw"))
+    )
+    first_flaws = flaws.union(too_wide).groupBy("file_id").agg(F.min("flaw").alias("flaw"))
     described = materialize(
         files.join(headers, "file_id", "left")
-        .join(defects, "file_id", "left")
-        .withColumn("defect", F.expr("coalesce(defect, if(header IS NULL, 'empty', null))"))
-        .select("file_id", "path", "encoding", "defect", "header")
+        .join(first_flaws, "file_id", "left")
+        .withColumn("defect", F.expr("coalesce(flaw.defect, if(header IS NULL, 'empty', null))"))
+        .select("file_id", "path", "encoding", "defect", "flaw", "header")
     )
     sound = _with_file(runs, described.where("defect IS NULL")).drop("piece")
     defective = described.where("defect IS NOT NULL").withColumn("first_no", F.lit(0))
@@ -97,7 +120,7 @@ def _parts(starts_quoted: Column) -> Column:
 
 
 def _join_fragments(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that span pieces, and the ``defect`` of files in which one cannot be joined.
+    """The records that span pieces, and the ``flaw`` of each that cannot be joined.
 
     They are measured first, since a quote that never closes makes a record of all that follows it.
     """
@@ -118,17 +141,18 @@ def _join_fragments(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     fragments = materialize(continued.union(opened))
     too_long = F.sum(F.octet_length("text")) > csv_text.MAX_RECORD_BYTES
-    defect = F.when(~F.bool_or("closes"), "malformed").when(too_long, "unreadable").alias("defect")
-    flaws = fragments.groupBy(*key).agg(defect).dropna().drop("first_no")
-    flaws = materialize(flaws.groupBy("file_id").agg(F.min("defect").alias("defect")))
+    defect = F.when(~F.bool_or("closes"), "malformed").when(too_long, "unreadable")
+    opening = F.min_by(F.left("text", F.lit(csv_text.EXCERPT_CHARS)), "piece")
+    flaw = csv_text.flaw(defect, F.col("first_no"), opening).alias("flaw")
+    flaws = materialize(fragments.groupBy(*key).agg(flaw).where("flaw.defect IS NOT NULL"))
     record = "array_join(sort_array(collect_list(struct(piece, text))).text, '')"
     joined = (
-        _with_file(fragments, flaws, "left_anti")
+        sized_join(fragments, flaws, key, F.col("piece"), "left_anti")
         .groupBy(*key)
         .agg(F.min("piece").alias("piece"), F.expr(f"array({record}) AS records"))
     )
-    return materialize(joined), flaws
+    return materialize(joined), flaws.drop("first_no")
 
 
-def _with_file(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
-    return sized_join(rows, files, ["file_id"], F.col("piece"), how)
+def _with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return sized_join(rows, files, ["file_id"], F.col("piece"))

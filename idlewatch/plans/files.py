@@ -38,6 +38,16 @@ def header_schema_report(spark: SparkSession, source: str) -> DataFrame:
     return log_files.header_usage(read_current_files(spark, source))
 
 
+def locate_file_defects(spark: SparkSession, source: str) -> DataFrame:
+    """Point to the first bad record of each defective file, so that a long log can be mended.
+
+    That record has a quote that never closes or a field too many. ``record_no`` counts from the
+    header and ``excerpt`` is its start; both are null for a file that is empty or cannot be opened.
+    """
+    defective = log_files.split_files(read_current_files(spark, source)).where("defect IS NOT NULL")
+    return defective.select("path", "defect", "flaw.record_no", "flaw.excerpt")
+
+
 def validate_log_files(
     spark: SparkSession,
     source: str,

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions import clock, csv_text
+from idlewatch.operators import log_pieces
 from idlewatch.operators.joins import broadcast_if_small, sized_join
 from idlewatch.operators.log_files import EXTENSION
 from idlewatch.operators.ranking import running_totals
@@ -27,9 +28,6 @@ from idlewatch.session import materialize, shuffle_width
 from idlewatch.sources import paths
 from idlewatch.sources.listing import Listing
 
-# A larger file is read in pieces. That changes no result.
-WHOLE_FILE_BYTES = 1 << 24
-
 # A piece has at most 2**_PIECE_BITS lines, all from one byte range.
 _PIECE_BITS = 14
 _AWKWARD_NAME = r"(^|/)[_.]|:|\._COPYING_"
@@ -73,13 +71,13 @@ def read_files(spark: SparkSession, listing: Listing, has_all_logs: bool = False
     named = _with_names(listing)
     files = spark.createDataFrame(named).drop("is_aliased")
     places = list(_places(listing.root, named, has_all_logs))
-    is_large = F.col("size") > WHOLE_FILE_BYTES
+    is_large = F.col("size") > log_pieces.WHOLE_FILE_BYTES
     rows = files.selectExpr("*", "bigint(null) AS piece", "binary(null) AS content")
     if places:
         whole = _scan(spark, places, "binaryFile").where(~is_large).select("name", "content")
         spread = whole.repartition(shuffle_width(spark), "name")
         rows = rows.drop("content").hint("shuffle_hash").join(spread, "name", "left")
-    if places and pc.max(named["size"]).as_py() > WHOLE_FILE_BYTES:
+    if places and pc.max(named["size"]).as_py() > log_pieces.WHOLE_FILE_BYTES:
         pieces = _pieces(_scan(spark, places, "text").where(is_large))
         pieces = sized_join(pieces, files.where(is_large), ["name"], F.col("piece"))
         in_pieces = broadcast_if_small(pieces.where("piece = 0").select("name"))

@@ -1,4 +1,4 @@
-"""Small questions to whichever file system Spark itself would use for a path."""
+"""Questions, small files and renames on whichever file system Spark would use for a path."""
 
 import posixpath
 import uuid

@@ -105,6 +105,21 @@ class LogFile:
         }
 
 
+def first_bad_record(file: LogFile) -> tuple[int, str] | None:
+    """The number and the start of the record that makes a file malformed."""
+    if file.status != "malformed":
+        return None
+    text = file.content.decode(file.encoding.replace("utf-8", "utf-8-sig"))
+    records, pending = [], ""
+    for line in re.findall(r".*\n|.+", text):
+        pending += line
+        if (found := split_csv(pending)) is not None:
+            if records and found and any(found[0][len(records[0]) :]):
+                break
+            records, pending = records + found, ""
+    return len(records), re.match(r"[^\r\n]{0,80}", pending)[0]
+
+
 def all_files(source: str) -> list[LogFile]:
     return [LogFile(**row) for row in pq.read_table(f"{source}/scan_files.parquet").to_pylist()]
 

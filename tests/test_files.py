@@ -60,6 +60,12 @@ def test_header_report_counts_files_per_field(spark, source, current):
     assert_same_rows(files.header_schema_report(spark, source), expected)
 
 
+def test_defects_are_traced_to_their_first_record(spark, source, current):
+    places = ((file, brute_force.first_bad_record(file)) for file in current if not file.records)
+    expected = {(file.path, file.status, *(place or (None, None))) for file, place in places}
+    assert set(map(tuple, files.locate_file_defects(spark, source).collect())) == expected
+
+
 def test_validation_explains_and_quarantines_rejects(spark, source, current, tmp_path):
     expected = [
         {
@@ -246,7 +252,7 @@ def test_every_file_in_a_folder_gets_a_status(spark, tmp_path, monkeypatch):
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    monkeypatch.setattr("idlewatch.sources.folders.WHOLE_FILE_BYTES", len(sound))
+    monkeypatch.setattr("idlewatch.operators.log_pieces.WHOLE_FILE_BYTES", len(sound))
     statuses = files.validate_log_files(spark, str(tmp_path)).select("path", "status").collect()
     expected = dict.fromkeys(contents, "ok") | {"damaged.csv": "unreadable"}
     assert sorted(statuses) == sorted(expected.items())

@@ -6,6 +6,7 @@ The broken CSV texts here are made up for the tests.
 import os
 import random
 import re
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from idlewatch.operators import log_files
+from idlewatch.operators import log_files, log_pieces
 from idlewatch.plans import files, replays
 from idlewatch.session import materialize
 from idlewatch.sources import folders, named_files, paths
@@ -48,9 +49,10 @@ def assert_split_like_whole_files(deliveries, contents: dict[str, bytes]) -> Non
         for number, fields in enumerate(file.records)
     ]
     assert_same_rows(log_files.text_records(deliveries), expected)
-    defects = log_files.split_files(deliveries).where("first_no = 0").select("path", "defect")
-    statuses = ((file.path, None if file.records else file.status) for file in whole)
-    assert sorted(defects.collect()) == sorted(statuses)
+    described = log_files.split_files(deliveries).where("first_no = 0").orderBy("path").collect()
+    for row, file in zip(described, sorted(whole, key=lambda file: file.path), strict=True):
+        assert (row.path, row.defect) == (file.path, None if file.records else file.status)
+        assert (row.flaw and row.flaw[1:]) == brute_force.first_bad_record(file)
 
 
 @pytest.fixture
@@ -58,7 +60,7 @@ def byte_ranges(spark, monkeypatch):
     """Read every file in byte ranges of a given size."""
 
     def use(size: int) -> None:
-        monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(log_pieces, "WHOLE_FILE_BYTES", 0)
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
     yield use
@@ -74,6 +76,16 @@ def test_a_file_cut_at_every_byte_gives_the_same_records(spark, tmp_path, byte_r
     assert_split_like_whole_files(deliveries, contents)
 
 
+def test_the_large_files_of_a_table_are_cut_as_well(spark, monkeypatch):
+    monkeypatch.setattr(log_pieces, "WHOLE_FILE_BYTES", 6)
+    monkeypatch.setattr(log_pieces, "PIECE_BYTES", 5)
+    contents = {f"{number}.csv": content for number, content in enumerate([*TRICKY, None, b""])}
+    rows = [(number, *file) for number, file in enumerate(contents.items())]
+    deliveries = spark.createDataFrame(rows, "file_id bigint, path string, content binary")
+    assert log_pieces.cut_at_lines(deliveries).count() > 2 * len(TRICKY)
+    assert_split_like_whole_files(deliveries, contents)
+
+
 def test_random_texts_in_random_pieces(spark, monkeypatch):
     monkeypatch.setattr("idlewatch.operators.blocks.FAN_BITS", 2)
     draw, contents, rows = random.Random(1), {}, []
@@ -163,10 +175,15 @@ def test_tasks_write_only_where_hadoop_sees_their_mark(spark, tmp_path, monkeypa
 
 def test_only_the_listed_files_are_opened(spark, tmp_path):
     names = [f"{number}.csv" for number in range(40)]
-    listing = Listing.of(spark, store(tmp_path, dict.fromkeys(names, b"a\n1\n")))
+    content, hadoop = b"a\n" * 50_000, spark._jvm.org.apache.hadoop.fs.FileSystem
+    assert files.validate_log_files(spark, str(tmp_path)).isEmpty()
+    listing = Listing.of(spark, store(tmp_path, dict.fromkeys(names, content)))
     assert sorted(listing.files["path"].to_pylist()) == sorted(names)
+    bytes_read = partial(hadoop.getGlobalStorageStatistics().get("file").getLong, "bytesRead")
+    before = bytes_read()
     chosen = folders.read_files(spark, listing.where(pa.array([True] * 3 + [False] * 37)))
-    assert [row.content for row in chosen.collect()] == [b"a\n1\n"] * 3
+    assert [row.content for row in chosen.collect()] == [content] * 3
+    assert 3 * len(content) <= bytes_read() - before < 10 * len(content)
     os.utime(tmp_path / "0.csv", (0, 0))
     is_new, may_be_new = Offset.after(listing).compare(later := Listing.of(spark, str(tmp_path)))
     assert not is_new.any() and later.where(may_be_new).files["path"].to_pylist() == ["0.csv"]
