@@ -120,8 +120,11 @@ class Meeting:
         is_here = np.append(homes == self._visitors["cell"][0].as_py(), True)
         ballots = np.full((len(home_of), self._count), len(homes), np.int32)
         ballots[:, ::2] = home_of[:, None]
-        _, neighbours, _ = self._found
-        voters = np.unique(neighbours[is_here[home_of[neighbours]]])
+        _, neighbours, distances = (part.reshape(-1, self._count) for part in self._found)
+        # A visitor that coincides with a host, as in a fit, has just found that host's neighbours.
+        twins = neighbours[(distances[:, 0] == 0) & is_here[home_of[neighbours[:, 0]]]]
+        ballots[twins[:, 0]] = home_of[twins]
+        voters = np.setdiff1d(neighbours[is_here[home_of[neighbours]]], twins[:, 0])
         if len(voters):
             unbounded = np.full(len(voters), np.inf)
             _, theirs, _ = _nearest(self._points[voters], self._points, unbounded, self._count)

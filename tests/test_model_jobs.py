@@ -9,10 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from idlewatch.models import attribution, voting
+from idlewatch.models.catalog import load_detectors
+from idlewatch.models.matrix import ModelInput
 from idlewatch.operators.sampling import assign_folds
 from idlewatch.plans import dashboard, deployed, detectors, evaluation, explanations, matrices
 from idlewatch.plans import training as training_jobs
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES, NUMERIC_SENSORS
+from idlewatch.sources.logs import read_fleet
 from tests import brute_force, samples
 from tests.compare import as_frame, assert_same_rows, json_records, run_sql, stored_table
 
@@ -140,6 +144,14 @@ def test_default_reach_finds_nearly_the_true_neighbours(spark, medium_tables, sc
     assert set(stored_table(tmp_path / "neighbours").neighbours.map(len)) == {20}
 
 
+def test_the_audit_finds_no_fault_with_an_exact_search(spark, small_tables):
+    audit = by_frame(training_jobs.audit_neighbour_search(spark, small_tables, reach=1, every=7))
+    others = run_sql(small_tables, "scaled_features").query("not is_training")
+    assert_same_rows(audit[KEY], others[others.frame_idx % 7 == 0][KEY])
+    assert audit.recall.eq(1).all() and audit.excess.eq(0).all()
+    assert audit.candidates.equals(audit.exact_candidates)
+
+
 def test_ensemble_is_the_weighted_vote_of_its_members(
     spark, small_tables, models, member_scores, tmp_path
 ):
@@ -195,6 +207,14 @@ def test_missing_and_failing_members_do_not_vote(spark, small_tables, models, tm
     assert json_records(tmp_path / "decisions")[0]["left_out"] == ["forest", "lof"]
 
 
+def test_z_scores_stand_in_for_a_forest_that_cannot_explain(spark, small_tables, models):
+    (forest,) = load_detectors(spark, models, [voting.MEMBERS["forest"]])
+    prepared = ModelInput.of(read_fleet(spark, small_tables))
+    lacking = prepared.all_frames().drop("voltage")
+    weighed = voting.top_features([forest], lambda _: lacking, prepared.features)
+    assert_same_rows(weighed, attribution.zscore_importance(prepared.features))
+
+
 def test_weights_are_those_of_the_models_that_scored_a_log(spark, odd_tables):
     votes = as_frame(detectors.ensemble_with_missing_model(spark, odd_tables)).set_index("log_id")
     forest = run_sql(odd_tables, "hybrid_verdicts").set_index("log_id").loc[votes.index]
