@@ -3,6 +3,7 @@
 from dataclasses import asdict
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,7 +46,12 @@ def answer_folder(spark: SparkSession, inbox: str, folder: str) -> DataStreamWri
     """
 
     def look(*_: object) -> None:
-        answer_new_files(Store(spark, folder), inbox)
+        try:
+            answer_new_files(Store(spark, folder), inbox)
+        except AnalysisException as error:
+            # A file went away between the listing and the read. The next trigger lists anew.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
 
     return checkpointed(ticks(spark), folder).foreachBatch(look)
 

@@ -3,6 +3,7 @@
 import logging
 import math
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -69,7 +70,8 @@ def into_store(
         if timer:
             rows, now = rows.where("tick IS NULL").drop("tick"), rows.agg(F.max("tick")).first()[0]
         if store.is_new or not rows.isEmpty():
-            store.commit(changes(rows, store), batch=batch_id, due=now and now + timer.seconds)
+            due = timer and time.time() + timer.seconds
+            store.commit(changes(rows, store), batch=batch_id, due=due)
         elif now and now >= (store.notes.get("due") or math.inf):
             store.commit(timer.changes(store), batch=batch_id, due=None)
 
@@ -131,9 +133,10 @@ def replay(
 
     A job that needs its rows ``in_order`` cannot take new ones that date from before the last
     delivery, and no job can take rows of which ``upsets`` finds that they contradict what it has
-    stored. It then starts over in ``<folder>/restated``. Returns the store that is up to date.
+    stored. It then starts over in ``<folder>/restated``. Returns the ``current_store``.
     """
     spark = table.sparkSession
+    folder = current_store(spark, folder).root
     inbox, staging = f"{folder}/inbox", f"{folder}/_staging/{run_stamp()}"
     delivered = paths.count_children(spark, inbox)
     pending = table
@@ -163,6 +166,12 @@ def replay(
     return Store(spark, folder)
 
 
+def current_store(spark: SparkSession, folder: str) -> Store:
+    """The tables that a ``replay`` into ``folder`` keeps up to date, even if it started over."""
+    restated = Store(spark, f"{folder}/restated")
+    return Store(spark, folder) if restated.is_new else current_store(spark, restated.root)
+
+
 def _undelivered(table: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows received after the last delivery, and those before it that it did not hold.
 
