@@ -26,6 +26,11 @@ def document_key() -> Column:
     return F.struct(*parts).alias("document")
 
 
+def identity(copies_count_once: bool) -> Column:
+    """The part of a ``document`` key by which documents are told apart when they are counted."""
+    return F.col("document.text" if copies_count_once else "document")
+
+
 def left_join(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
     """A left join on keys of which none is hot, as a broadcast if ``lookup`` proves small."""
     return rows.join(broadcast_if_small(lookup), key, "left")

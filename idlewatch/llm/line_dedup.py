@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.llm.documents import identity
 from idlewatch.llm.line_edits import line_rows, remove_lines
 from idlewatch.llm.text import WHITESPACE
 from idlewatch.operators.joins import sized_join
@@ -34,6 +35,8 @@ class LineRule:
     min_documents: int = 10
     # Lines whose key has fewer code points are never counted and never removed.
     min_chars: int = 1
+    # Whether the documents of a batch that have the same text count as one.
+    copies_count_once: bool = False
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,9 @@ def remove_frequent_lines(
     names = [f"corpus {checksum}, {number + 1} of {batches}" for number in range(batches)]
     if not set(index.manifest().batches) <= set(names):
         raise ValueError(f"{index.folder} already holds other lines; add to it with LineIndex")
+    batch = F.pmod(F.xxhash64(identity(rule.copies_count_once)), batches)
     for number, name in enumerate(names):
-        index.add_lines(hashed.where(F.pmod(F.xxhash64("document"), batches) == number), name)
+        index.add_lines(hashed.where(batch == number), name)
     return remove_lines(docs, index.frequent_lines(hashed, spare_first))
 
 
@@ -128,7 +132,8 @@ class LineIndex:
         state = self.manifest()
         if batch in state.batches:
             return
-        counts = hashed.groupBy("line_hash").agg(F.count_distinct("document").alias("documents"))
+        documents = F.count_distinct(identity(self.rule.copies_count_once))
+        counts = hashed.groupBy("line_hash").agg(documents.alias("documents"))
         for run in self.runs(state):
             settled = run.where(F.col("documents") >= self.rule.min_documents)
             counts = counts.join(settled.hint("merge"), "line_hash", "left_anti")
@@ -148,15 +153,16 @@ class LineIndex:
         found = materialize(asked.join(frequent.hint("merge"), "line_hash", "left_semi"))
         lines = sized_join(hashed, found, ["line_hash"], F.col("document"))
         if spare_first:
-            firsts = materialize(lines.groupBy("line_hash").agg(F.min("document").alias("first")))
+            holder = identity(self.rule.copies_count_once)
+            firsts = materialize(lines.groupBy("line_hash").agg(F.min(holder).alias("first")))
             lines = sized_join(lines, firsts, ["line_hash"], F.col("document"))
-            lines = lines.where("document > first")
+            lines = lines.where(holder > F.col("first"))
         return lines.select("document", "position")
 
     def manifest(self, before: str | None = None) -> Manifest:
         """The current state, or the one that the named batch met if it has been added."""
         state = self._read_manifest(paths.count_children(self.spark, f"{self.folder}/manifests"))
-        if state.rule != asdict(self.rule):
+        if LineRule(**state.rule) != self.rule:
             raise ValueError(f"the index in {self.folder} was built with {state.rule}")
         if before in state.batches:
             return self._read_manifest(state.batches.index(before))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.documents import left_join
+from idlewatch.llm.documents import identity, left_join
 from idlewatch.llm.line_edits import line_rows, remove_lines
 from idlewatch.llm.text import has_word, let, lines, or_empty, words
 from idlewatch.operators.joins import sized_join
@@ -30,6 +30,7 @@ class QualityLimits:
     # A line is boilerplate if the documents of a host that hold it exceed both limits.
     max_line_documents: int = 4
     max_line_share: float = 0.005
+    copies_count_once: bool = False
     # A document is depleted if boilerplate leaves it fewer words, or a smaller share of them.
     min_words_left: int = 25
     min_share_left: float = 0.3
@@ -78,7 +79,7 @@ def boilerplate_lines(docs: DataFrame, limits: QualityLimits, host: Column | str
             F.size("words").alias("n_words"),
         )
     )
-    documents = F.count_distinct("document")
+    documents = F.count_distinct(identity(limits.copies_count_once))
     hosts = hashed.groupBy("host").agg(documents.alias("on_host"))
     repeated = hashed.groupBy("host", "line_hash").agg(documents.alias("with_line"))
     frequent = sized_join(
