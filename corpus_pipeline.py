@@ -25,21 +25,21 @@ from idlewatch.sources.sinks import dataset_path, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# A text that line deduplication leaves less of than this share was a copy, and the rest is scraps.
-MIN_SHARE_LEFT = quality.QualityLimits.min_share_left
+QUALITY_LIMITS = quality.QualityLimits(copies_count_once=True)
+LINE_RULE = line_dedup.LineRule(copies_count_once=True)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut each host's boilerplate, and drop the documents that the quality rules reject."""
-    judged = quality.apply_quality_rules(_by_text(docs), host="original.source")
+    judged = quality.apply_quality_rules(_shielded(docs), QUALITY_LIMITS, host="original.source")
     return _shortened(judged.where("kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut the lines that ten texts share from all but one, and drop what is left of copies."""
-    sized = _by_text(docs).withColumn("length", F.length("text"))
-    cleaned = line_dedup.remove_frequent_lines(sized, spare_first=True)
-    is_scraps = F.length("text") < MIN_SHARE_LEFT * F.col("length")
+    sized = _shielded(docs).withColumn("length", F.length("text"))
+    cleaned = line_dedup.remove_frequent_lines(sized, LINE_RULE, spare_first=True)
+    is_scraps = F.length("text") < QUALITY_LIMITS.min_share_left * F.col("length")
     return _shortened(cleaned.where(~is_scraps.eqNullSafe(True)))
 
 
@@ -107,11 +107,6 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest.alias("original"))
 
 
-def _by_text(docs: DataFrame) -> DataFrame:
-    """``_shielded`` without ids, so that operators take the copies of a text for one document."""
-    return _shielded(docs).withColumn("doc_id", F.lit(None).cast("long"))
-
-
 def _restored(rows: DataFrame) -> DataFrame:
     whole = F.col("original").withField("text", F.col("text"))
     return rows.select(whole.alias("row")).select("row.*")
