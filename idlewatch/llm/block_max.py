@@ -11,7 +11,7 @@ from idlewatch.llm.kernels import changes, expand
 # Sorting hits thus ranks by cosine and then by example, free of rounding noise.
 _STEPS = 2.0**30
 _NO_EXAMPLE = (1 << 32) - 1
-_COMMON_SHARE = 1 / 24
+_DENSE_SHARE = 1 / 22
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,13 @@ class BlockMaxIndex:
     Memory is in proportion to the postings, however many terms there are.
     """
 
-    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 128):
-        is_common = np.bincount(examples.terms, minlength=n_terms) > examples.count * _COMMON_SHARE
-        self._column = np.where(is_common, np.cumsum(is_common) - 1, -1)
-        # Examples with the same heaviest common term lie together, which makes the bounds tight.
-        heft = examples.weights + is_common[examples.terms]
-        by_heft = np.lexsort((-heft, examples.rows))
-        heaviest = by_heft[changes(examples.rows[by_heft])]
-        indexed = examples.rows[heaviest[np.lexsort((-heft[heaviest], examples.terms[heaviest]))]]
+    def __init__(self, examples: SparseVectors, n_terms: int, block_size: int = 256):
+        # Alike examples lie together, which makes the bounds tight. They go first by the term that
+        # adds most to their cosines with all others, as a language's does, then by their heaviest.
+        pull = examples.weights * np.bincount(examples.terms, examples.weights)[examples.terms]
+        leading, heaviest = (_greatest(examples.rows, sizes) for sizes in (pull, examples.weights))
+        kinds = -examples.weights[heaviest], examples.terms[heaviest], examples.terms[leading]
+        indexed = examples.rows[heaviest[np.lexsort(kinds)]]
         blocks = len(indexed) // block_size + 1
         self._examples = np.full((blocks, block_size), _NO_EXAMPLE)
         self._examples.flat[: len(indexed)] = indexed
@@ -63,23 +62,33 @@ class BlockMaxIndex:
         place[indexed] = np.arange(len(indexed))
         block, slot = np.divmod(place[examples.rows], block_size)
 
-        # A block has a weight in every slot for the common terms in it, to suit matrix products.
-        self._common_maxima, self._dense = np.zeros((is_common.sum(), blocks)), []
-        for part in _by_block(np.flatnonzero(is_common[examples.terms]), block, blocks):
+        # A term has a list of postings for each block that it occurs in.
+        order = np.argsort(examples.terms.astype(np.int64) * blocks + block)
+        firsts = np.flatnonzero(changes(examples.terms[order]) | changes(block[order]))
+        lengths = np.diff(firsts, append=len(order))
+        is_common = np.bincount(examples.terms) > examples.count * _DENSE_SHARE / 2
+        is_long = (lengths > block_size * _DENSE_SHARE) & is_common[examples.terms[order[firsts]]]
+        in_long_list = np.repeat(is_long, lengths)
+
+        # The long lists of common terms have a weight in every slot, which suits matrix products.
+        common = np.unique(examples.terms[order[firsts[is_long]]])
+        self._column = np.full(n_terms, -1, np.int32)
+        self._column[common] = np.arange(len(common))
+        self._common_maxima, self._dense = np.zeros((len(common), blocks)), []
+        for part in _by_block(order[in_long_list], block, blocks):
             columns, row = np.unique(self._column[examples.terms[part]], return_inverse=True)
             weights = np.zeros((len(columns), block_size))
             weights[row, slot[part]] = examples.weights[part]
             self._common_maxima[columns, len(self._dense)] = weights.max(axis=1)
             self._dense.append((columns, weights))
 
-        # Each other term has a list of postings for each block that it occurs in.
-        rare = np.flatnonzero(~is_common[examples.terms])
-        rare = rare[np.argsort(examples.terms[rare].astype(np.int64) * blocks + block[rare])]
-        firsts = np.flatnonzero(changes(examples.terms[rare]) | changes(block[rare]))
-        self._slots, self._weights = slot[rare], examples.weights[rare]
-        self._list_offsets, self._list_blocks = np.append(firsts, len(rare)), block[rare[firsts]]
-        self._list_maxima = np.maximum.reduceat(self._weights, firsts)
-        self._term_offsets = np.searchsorted(examples.terms[rare[firsts]], np.arange(n_terms + 1))
+        sparse, heads = order[~in_long_list], order[firsts[~is_long]]
+        self._slots, self._weights = _narrow(slot[sparse]), examples.weights[sparse]
+        self._list_offsets = np.append(0, lengths[~is_long]).cumsum(dtype=np.int32)
+        self._list_blocks = _narrow(block[heads])
+        maxima = np.maximum.reduceat(self._weights, self._list_offsets[:-1])
+        self._list_maxima = np.nextafter(maxima.astype(np.float32), np.float32(2))
+        self._term_offsets = np.searchsorted(examples.terms[heads], np.arange(n_terms + 1))
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Per query, its ``k`` nearest examples and their cosines; and how many blocks were read.
@@ -108,7 +117,7 @@ class BlockMaxIndex:
             products = weight[wanted].take(own) * self._weights.take(posting)
             rare = np.bincount(cells, products, len(active) * block_size).reshape(-1, block_size)
             columns, weights = self._dense[block]
-            return common.take(active, axis=1)[columns].T @ weights + rare
+            return common[np.ix_(columns, active)].T @ weights + rare
 
         best, visits = np.zeros((queries.count, k), np.int64), 0
         # Each query's most promising block comes first, which gives it a bar to skip others by.
@@ -126,12 +135,24 @@ class BlockMaxIndex:
         return examples, (best >> 32) / _STEPS, visits
 
 
+def _greatest(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For entries in order of their row, the place of each row's first greatest one."""
+    opens = changes(rows)
+    maxima = np.maximum.reduceat(sizes, np.flatnonzero(opens))
+    places = np.flatnonzero(sizes == maxima[np.cumsum(opens) - 1])
+    return places[changes(rows[places])]
+
+
 def _members(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return expand(offsets[chosen], offsets[chosen + 1] - offsets[chosen])
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _by_block(numbers: np.ndarray, block: np.ndarray, blocks: int) -> list[np.ndarray]:
-    own = block[numbers].astype(np.min_scalar_type(blocks))
+    own = _narrow(block[numbers])
     ends = np.cumsum(np.bincount(own, minlength=blocks))
     return np.split(numbers[np.argsort(own, kind="stable")], ends[:-1])
 

@@ -1,5 +1,6 @@
 """Send a model or an index to the executors once, instead of with every task."""
 
+import zlib
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -12,12 +13,12 @@ def ship[T](spark: SparkSession, value: T) -> Callable[[], T]:
     A Python worker unpacks the object once and keeps it, with whatever it caches, for its next
     tasks. Its classes travel with it, which those of a plain broadcast would not.
     """
-    shipped = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    shipped = spark.sparkContext.broadcast({"packed": zlib.compress(cloudpickle.dumps(value), 1)})
 
     def fetch() -> T:
         held = shipped.value
         if "unpacked" not in held:
-            held["unpacked"] = cloudpickle.loads(held.pop("packed"))
+            held["unpacked"] = cloudpickle.loads(zlib.decompress(held.pop("packed")))
         return held["unpacked"]
 
     return fetch

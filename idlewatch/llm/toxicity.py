@@ -294,8 +294,8 @@ def _collect_counts(examples: DataFrame) -> tuple[pa.Table, np.ndarray, SparseVe
     table = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
     hashes, counts = Ragged.from_arrow(table["terms"]), pc.list_flatten(table["counts"]).to_numpy()
     terms, places = np.unique(hashes.values, return_inverse=True)
-    facts = table.drop_columns(["terms", "counts"])
-    return facts, terms, SparseVectors(len(table), hashes.rows, places, counts)
+    vectors = SparseVectors(len(table), np.int32(hashes.rows), np.int32(places), counts)
+    return table.drop_columns(["terms", "counts"]), terms, vectors
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
