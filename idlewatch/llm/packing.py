@@ -130,8 +130,8 @@ def pack_tokens(
         )
         .withColumns({"n_tokens": F.size("ids"), "lot": F.xxhash64("doc_id", "doc_offset", "ids")})
     )
-    dealt = pieces.withColumn("group", F.pmod("lot", groups)).repartition(groups, "group")
-    return dealt.groupBy("group").applyInArrow(pack, _SEQUENCES)
+    dealt = pieces.withColumn("group", F.pmod("lot", groups).cast("int"))
+    return dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack, _SEQUENCES)
 
 
 def best_fit(
