@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from idlewatch.functions import clock
 from idlewatch.operators.joins import broadcast_if_small
 from idlewatch.sources.store import Store, Table
+from idlewatch.streaming.repeats import thin_repeats
 from idlewatch.streaming.runner import Changes, into_store
 
 DAY = "arrival_day"
@@ -36,6 +37,7 @@ def into_store_once(
     ledger: Table,
     key: Sequence[str],
     horizon: str | None = None,
+    chosen_from: DataFrame | None = None,
 ) -> DataStreamWriter:
     """``into_store``, where ``changes`` gets only the rows whose key no batch has had before.
 
@@ -43,6 +45,9 @@ def into_store_once(
 
     With a ``horizon`` such as ``"7 days"``, filters are dropped once their day is that far behind
     the stream, which bounds the state. Rows of such days still count: they are all looked up.
+
+    The filters read ``rows`` a second time. If these are costly to compute, name the stream that
+    they were ``chosen_from``, and the filters take its keys instead.
     """
     hashed = F.xxhash64(*key)
 
@@ -56,10 +61,12 @@ def into_store_once(
             fresh = fresh.join(repeats.select(*key), list(key), "left_anti")
         return changes(fresh, store)
 
-    dated = rows.withColumn(DAY, F.unix_date(F.col("received_at").cast("date")))
-    shard = F.pmod(F.hash(hashed), Store(rows.sparkSession, folder).buckets)
-    sightings = dated.select(DAY, "received_at", shard.alias("shard"), hashed.alias("suspect"))
-    both = dated.unionByName(_suspects(sightings, horizon), allowMissingColumns=True)
+    day = F.unix_date(F.col("received_at").cast("date")).alias(DAY)
+    shard = F.pmod(F.hash("suspect"), Store(rows.sparkSession, folder).buckets)
+    hashes = (chosen_from or rows).select(day, "received_at", hashed.alias("suspect"))
+    sightings = thin_repeats(hashes, [DAY, "suspect"]).withColumn("shard", shard)
+    suspects = _suspects(sightings, horizon)
+    both = rows.select("*", day).unionByName(suspects, allowMissingColumns=True)
     return into_store(both, folder, advance)
 
 

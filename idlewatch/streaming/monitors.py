@@ -1,7 +1,7 @@
 """Streams that keep a verdict current: per log, per frame and per running detector.
 
 Frames and calls can be weeks late and still count, so by default these jobs set no watermark. See
-``once_per_id`` and ``into_store_once`` for the ``horizon`` that bounds their state.
+``into_store_once`` for the ``horizon`` that bounds their state.
 """
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,14 @@ from idlewatch.sensors import FRAME_KEY, MANDATORY_SENSORS, NUMERIC_SENSORS, RUL
 from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
 from idlewatch.streaming.ledger import DAY, into_store_once
-from idlewatch.streaming.repeats import first_sightings, once_per_id
+from idlewatch.streaming.repeats import first_sightings
 from idlewatch.streaming.runner import Changes, into_store
 
 DECISIONS = Table("decisions", key=("log_id",))
 ANOMALIES = Table("anomalies")
 SKIPPED = Table("skipped")
 HOURS = Table("hours", key=("hour_start", "instance_id"), bucketed=True)
+_COUNTED_FRAMES = Table("counted_frames")
 _COUNTED_CALLS = Table("counted_calls")
 
 
@@ -40,8 +41,8 @@ def flag_anomalies(
 ) -> DataStreamWriter:
     """Append the frames that the deployed forest finds anomalous, and count incomplete ones.
 
-    Each frame is judged alone, so nothing is filled in. Repeats are dropped after scoring, which
-    keeps the ordinary frames out of the stream's state.
+    Each frame is judged alone, so nothing is filled in. Repeats are dropped after scoring, so the
+    readings are never shuffled. A frame counts once however late, also beyond the ``horizon``.
     """
     complete = " AND ".join(f"{sensor} IS NOT NULL" for sensor in NUMERIC_SENSORS)
     readings = finite_readings(frames)
@@ -53,12 +54,19 @@ def flag_anomalies(
     )
     skipped = readings.where(f"NOT ({complete})").select(*FRAME_KEY, "received_at")
 
-    def split(batch: DataFrame, _: Store) -> Changes:
-        count = batch.selectExpr("count_if(score IS NULL) AS frames", "max(received_at) AS until")
-        return {ANOMALIES: batch.where("score IS NOT NULL"), SKIPPED: count}
+    def split(fresh: DataFrame, _: Store) -> Changes:
+        fresh = materialize(fresh)
+        count = fresh.selectExpr("count_if(score IS NULL) AS frames", "max(received_at) AS until")
+        return {
+            ANOMALIES: fresh.where("score IS NOT NULL").drop(DAY),
+            SKIPPED: count,
+            _COUNTED_FRAMES: fresh.select(*FRAME_KEY, DAY),
+        }
 
     noteworthy = anomalous.unionByName(skipped, allowMissingColumns=True)
-    return into_store(once_per_id(noteworthy, FRAME_KEY, horizon), folder, split)
+    return into_store_once(
+        noteworthy, folder, split, _COUNTED_FRAMES, FRAME_KEY, horizon, chosen_from=frames
+    )
 
 
 def track_health(calls: DataFrame, folder: str, horizon: str | None = None) -> DataStreamWriter:

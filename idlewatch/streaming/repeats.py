@@ -4,26 +4,34 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from idlewatch.functions import clock
+from idlewatch.sensors import FRAME_KEY
 
 _BLOCK_BITS = 12
 
 
-def once_per_id(rows: DataFrame, key: Sequence[str], horizon: str | None) -> DataFrame:
-    """Each row of a stream the first time that its key is seen.
+def thin_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the narrow rows whose key their task has met in the same Arrow batch or the one before.
 
-    Keys are remembered for ever, unless a ``horizon`` such as ``"60 days"`` bounds that memory.
-    A row whose ``received_at`` is further than that behind the stream is then dropped.
+    A stateful step has no combiner, so all copies of a row would meet in one task. After this, a
+    row that makes up much of the stream leaves each reading task once. No key is lost.
     """
-    if horizon is None:
-        return rows.dropDuplicates(list(key))
-    timed = rows.withColumn("arrival", F.timestamp_micros(clock.to_micros(F.col("received_at"))))
-    watermarked = timed.withWatermark("arrival", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("arrival")
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, recent = list(key), None
+        for batch in batches:
+            keys = pa.table(batch.select(names).append_column("row", np.arange(len(batch))))
+            fresh = firsts = keys.group_by(names, use_threads=False).aggregate([("row", "min")])
+            if recent is not None:
+                fresh = firsts.join(recent, names, join_type="left anti", use_threads=False)
+            recent = firsts.select(names)
+            yield batch.take(fresh["row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def first_sightings(frames: DataFrame) -> DataFrame:
@@ -42,7 +50,8 @@ def first_sightings(frames: DataFrame) -> DataFrame:
             seen[slots] = 1
         state.update((np.packbits(seen).tobytes(),))
 
-    blocked = frames.withColumn("block", F.shiftright("frame_idx", _BLOCK_BITS))
+    block = F.shiftright("frame_idx", _BLOCK_BITS)
+    blocked = thin_repeats(frames, FRAME_KEY).withColumn("block", block)
     return (
         blocked.groupBy("log_id", "block")
         .applyInPandasWithState(

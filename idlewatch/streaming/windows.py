@@ -1,4 +1,9 @@
-"""The rule on sliding windows of scanner time, and alerts once the fault persists."""
+"""The rule on sliding windows of scanner time, and alerts once the fault persists.
+
+A window is aggregated in parts of 64 frame indices, in which each frame sets a bit. Copies of a
+frame thus vanish in the task that reads them, no frame has a row of state, and a crowded window is
+spread over many tasks.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from idlewatch.functions import clock, signs
 from idlewatch.operators.fleet import finite_readings
 from idlewatch.operators.ranking import top_k
-from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
 from idlewatch.streaming.runner import Changes, Timer, into_store
@@ -20,26 +24,32 @@ WINDOWS_FOR_ALERT = 2
 # So long after the latest frame came, no window that has a frame can get another.
 QUIET_SECONDS = WINDOW_SECONDS + MAX_DELAY_SECONDS
 
+_WATERMARK_SECONDS = MAX_DELAY_SECONDS + 1
+
 _WINDOW_KEY = ("log_id", "window_start")
+_TOTALS_KEY = (*_WINDOW_KEY, "window_end", "fate")
 WINDOWS = Table("windows", key=_WINDOW_KEY)
 LEFT_OUT = Table("left_out", key=(*_WINDOW_KEY, "fate"))
 ALERTS = Table("alerts", key=("log_id",), bucketed=True)
 _SUSPECTS = Table("suspects", replaces=True)
+OPEN_PARTS = Table("open_parts", replaces=True)
 
 
 def judge_windows(frames: DataFrame, folder: str) -> DataStreamWriter:
     """Upsert each window's verdict as its frames arrive, and count the frames that are left out."""
 
-    def split(updates: DataFrame, _: Store) -> Changes:
+    def split(parts: DataFrame, store: Store) -> Changes:
+        updates, open_parts = _add_up(parts, store)
         # Every frame lies in several windows, but in just one of those that tile the clock.
         tiling = F.second("window_start") % WINDOW_SECONDS == 0
         left_out = updates.where(tiling & (F.col("fate") != "counted"))
         return {
             WINDOWS: _verdicts(updates),
             LEFT_OUT: left_out.select(*LEFT_OUT.key, "frames"),
+            OPEN_PARTS: open_parts,
         }
 
-    return into_store(_window_updates(frames), folder, split)
+    return into_store(window_parts(frames), folder, split)
 
 
 def raise_alerts(
@@ -51,17 +61,19 @@ def raise_alerts(
     windows instead. Between batches only the faulty windows of logs without an alert are kept.
     """
 
-    def advance(updates: DataFrame, store: Store) -> Changes:
-        verdicts = _verdicts(updates)
+    def advance(parts: DataFrame, store: Store) -> Changes:
+        updates, open_parts = _add_up(parts, store)
+        verdicts = materialize(_verdicts(updates))
         suspects = verdicts.where("fault_detected")
         if not store.is_new:
             unchanged = store.read(_SUSPECTS).join(verdicts, list(_WINDOW_KEY), "left_anti")
             suspects = suspects.unionByName(unchanged)
-        now = updates.agg(F.max("latest_micros")).first()[0]
+        now = parts.agg(F.max("latest_micros")).first()[0]
         closed = clock.to_micros(F.col("window_end")) + MAX_DELAY_SECONDS * clock.MICROS_PER_SECOND
-        return _alert_changes(store, suspects, is_closed=closed <= F.lit(now))
+        alerts = _alert_changes(store, suspects, is_closed=closed <= F.lit(now))
+        return {**alerts, OPEN_PARTS: open_parts}
 
-    return into_store(_window_updates(frames), folder, advance, Timer(quiet_seconds, _closing))
+    return into_store(window_parts(frames), folder, advance, Timer(quiet_seconds, _closing))
 
 
 def close_feed(store: Store) -> None:
@@ -78,8 +90,8 @@ def upsets_alerts(store: Store, frames: DataFrame) -> bool:
     return not store.read(ALERTS, among=materialize(firsts)).where(in_time).isEmpty()
 
 
-def _window_updates(frames: DataFrame) -> DataFrame:
-    """Running totals per log, window and ``fate``: ``counted``, ``late`` or ``no_clock``.
+def window_parts(frames: DataFrame) -> DataFrame:
+    """The frames seen per log, window, ``part`` and ``fate``: counted, late or without a clock.
 
     Frames that are left out are placed by their time of arrival. No event time is then more than
     the allowed delay behind the stream, so the watermark frees state but never drops a frame.
@@ -96,24 +108,60 @@ def _window_updates(frames: DataFrame) -> DataFrame:
         f"window_{edge}": clock.from_micros(F.unix_micros(f"window.{edge}"))
         for edge in ("start", "end")
     }
+    bit = F.expr("shiftleft(1L, int(frame_idx & 63))")
     return (
         finite_readings(frames)
-        .withColumns({"fate": fate, "rich": signs.is_rich()})
-        .select(*FRAME_KEY, "fate", "rich", "voltage", event_time.alias("event_time"))
-        .withWatermark("event_time", f"{MAX_DELAY_SECONDS + 1} seconds")
-        .dropDuplicates([*FRAME_KEY, "event_time"])
-        .groupBy("log_id", "fate", window)
-        .agg(
-            F.expr("count(*) AS frames"),
-            F.expr("count_if(rich) / count(*) AS rich_ratio"),
-            F.expr("min(voltage) AS voltage_min"),
-            F.expr("max(unix_micros(event_time)) AS latest_micros"),
+        .withColumn("fate", fate)
+        .select(
+            "log_id",
+            "fate",
+            event_time.alias("event_time"),
+            F.shiftright("frame_idx", 6).alias("part"),
+            bit.alias("seen"),
+            F.when(signs.is_rich(), bit).otherwise(0).alias("rich"),
+            F.col("voltage").alias("voltage_min"),
+            F.unix_micros(event_time).alias("latest_micros"),
         )
+        .withWatermark("event_time", f"{_WATERMARK_SECONDS} seconds")
+        .groupBy("log_id", "fate", "part", window)
+        .agg(*_merged())
         .withColumns(edges)
         .drop("window")
     )
 
 
+def _merged() -> list[Column]:
+    """The aggregates of a part. Merging a frame or a part in twice changes none of them."""
+    merges = {"seen": F.bit_or, "rich": F.bit_or, "voltage_min": F.min, "latest_micros": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
+def _add_up(changed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The totals of each window that has a ``changed`` part, and the parts to keep for later.
+
+    A batch brings only the parts that it changed, so the store keeps their siblings. It frees them
+    when the stream does: once the watermark of the earlier batches has passed their window.
+    """
+    parts, is_open = changed.withColumn("changed", F.lit(True)), F.lit(True)
+    stored = None if store.is_new else store.read(OPEN_PARTS)
+    latest = stored and stored.agg(F.max("latest_micros")).first()[0]
+    if latest is not None:
+        watermark = latest - _WATERMARK_SECONDS * clock.MICROS_PER_SECOND
+        is_open = clock.to_micros(F.col("window_end")) > watermark
+        parts = (
+            parts.unionByName(stored.withColumn("changed", F.lit(False)))
+            .groupBy(*_TOTALS_KEY, "part")
+            .agg(*_merged(), F.max("changed").alias("changed"))
+        )
+    totals = parts.groupBy(*_TOTALS_KEY).agg(
+        F.expr("sum(bit_count(seen)) AS frames"),
+        F.expr("sum(bit_count(rich)) / sum(bit_count(seen)) AS rich_ratio"),
+        F.expr("min(voltage_min) AS voltage_min"),
+        F.expr("max(changed) AS changed"),
+    )
+    return totals.where("changed"), parts.where(is_open).drop("changed")
+
+
 def _verdicts(updates: DataFrame) -> DataFrame:
     return updates.where("fate = 'counted'").select(
         *_WINDOW_KEY, "window_end", "frames", "rich_ratio", "voltage_min", *signs.window_verdict()
