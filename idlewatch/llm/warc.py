@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from idlewatch.llm import warc_records
 from idlewatch.llm.documents import screened_join
+from idlewatch.llm.repeats import number_repeats
 from idlewatch.llm.text import or_empty
 from idlewatch.operators.joins import sized_join
 from idlewatch.session import materialize, shuffle_width
@@ -50,8 +51,8 @@ def write_archives(
     the manifest is committed only when all are there.
 
     A null html is an empty payload, and a null or empty url becomes ``urn:page:<id>``. A repeated
-    row is written again as the same record. Rows without an id, which nothing could refer to, are
-    left out.
+    row is written again under a record id of its own, and revisits name the first. Rows without an
+    id, which nothing could refer to, are left out.
     """
     spark = pages.sparkSession
     location = paths.task_uri(spark, folder)
@@ -76,8 +77,11 @@ def write_archives(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
     )
     digested = captures.withColumn("digest", F.unhex(F.sha1("payload")))
-    revisits = _revisits(digested, min_bytes)
-    planned = screened_join(digested, revisits, ["page_id", "digest"]).drop("digest")
+    is_eligible = (F.octet_length("payload") >= min_bytes).alias("is_eligible")
+    headers = materialize(digested.select("digest", "page_id", "url", is_eligible))
+    revisits = _revisits(headers.where("is_eligible").drop("is_eligible"))
+    numbered = _with_numbers(digested, headers)
+    planned = screened_join(numbered, revisits, ["page_id", "digest"]).drop("digest")
     manifest = planned.mapInArrow(write, "name string, records bigint, bytes bigint")
     manifest.write.parquet(f"{folder}/manifest")
     return list_archives(spark, folder)
@@ -138,10 +142,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _revisits(digested: DataFrame, min_bytes: int) -> DataFrame:
+def _with_numbers(digested: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the ``number`` that keeps the record ids of a repeated row distinct."""
+    address = F.xxhash64("url").alias("address")
+    counts = headers.groupBy("page_id", "digest", address).count()
+    repeated = materialize(counts.where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return digested.withColumn("number", F.lit(None).cast("long"))
+    return number_repeats(digested.select("*", address), repeated).drop("address")
+
+
+def _revisits(headers: DataFrame) -> DataFrame:
     """``page_id``, ``digest`` and ``original`` of the pages whose payload another one stores."""
-    eligible = digested.where(F.octet_length("payload") >= min_bytes)
-    headers = materialize(eligible.select("digest", "page_id", "url"))
     originals = (
         headers.groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.min("page_id").alias("lowest"))

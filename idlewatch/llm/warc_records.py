@@ -53,12 +53,17 @@ def info_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(
-    page_id: int, url: str | None, payload: bytes, original: dict | None, date: str
+    page_id: int,
+    url: str | None,
+    payload: bytes,
+    original: dict | None,
+    date: str,
+    number: int | None = None,
 ) -> bytes:
     """A response, or a revisit of the ``original`` page, which keeps only the HTTP header.
 
-    Record ids follow from page, payload and date, so a revisit can name its original's id without
-    waiting for the task that writes it.
+    Record ids follow from page, address, payload, date and the ``number`` of a repeated row. A
+    revisit can thus name its original's id without waiting for the task that writes it.
     """
     payload_digest = digest(payload)
     http_header = (
@@ -67,7 +72,7 @@ def page_record(
     ).encode()
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page_id, payload_digest, date),
+        "WARC-Record-ID": _record_id(page_id, url, payload_digest, date, number or 1),
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(page_id, url),
         "WARC-Payload-Digest": f"sha1:{payload_digest}",
@@ -78,7 +83,7 @@ def page_record(
         return _member(fields, http_header + payload)
     fields |= {
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(original["page_id"], payload_digest, date),
+        "WARC-Refers-To": _record_id(original["page_id"], original["url"], payload_digest, date, 1),
         "WARC-Refers-To-Target-URI": _target_uri(**original),
         "WARC-Refers-To-Date": date,
     }
@@ -113,7 +118,7 @@ def _member(fields: dict, block: bytes) -> bytes:
 
 
 def _record_id(*parts: object) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, parts)))}>"
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii(parts))}>"
 
 
 def _target_uri(page_id: int, url: str | None) -> str:

@@ -91,3 +91,19 @@ def test_awkward_rows_and_columns(spark, tmp_path):
 
     assert stored(pages, "all") == [(1, 2), (1, 2), (2, None), (2, None)]
     assert stored(pages.limit(0), "none") == []
+
+
+def test_repeated_rows_get_unique_ids_and_revisits_name_a_stored_record(spark, tmp_path):
+    rows = [(1, None, "a")] * 30 + [(2, url, "a") for url in (None, "", "None", "http://z/") * 3]
+    warc.write_archives(spark.createDataFrame([*rows, (3, None, "b")], PAGES), str(tmp_path))
+    streams = (io.BytesIO(gzip.decompress(file.read_bytes())) for file in tmp_path.glob("*.gz"))
+    records = [record for stream in streams for record in warc_records.read_records(stream)]
+    by_id = {record.field("WARC-Record-ID"): record for record in records}
+    revisits = [record for record in records if record.field("WARC-Type") == "revisit"]
+
+    assert len(by_id) == len(records) and len(revisits) == 30
+    assert sum(record.field("WARC-Type") == "response" for record in records) == 13
+    for revisit in revisits:
+        original = by_id[revisit.field("WARC-Refers-To")]
+        assert original.payload == b"a"
+        assert original.field("WARC-Target-URI") == revisit.field("WARC-Refers-To-Target-URI")
