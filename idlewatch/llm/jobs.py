@@ -132,11 +132,10 @@ def document_shards(
 ) -> DataFrame:
     """Cut the documents into shards of up to ``max_bytes``, and list where each went.
 
-    Writes them as a new version of ``shards``.
+    Writes them, with their manifest, as a new version of ``shards``.
     """
     with new_version(spark, output_folder(spark, output), "shards") as folder:
-        stored = sharding.write_shards(read_table(spark, source, "documents"), folder, max_bytes)
-    return stored.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
+        return sharding.write_shards(read_table(spark, source, "documents"), folder, max_bytes)
 
 
 def document_languages(

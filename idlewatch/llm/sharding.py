@@ -6,14 +6,15 @@ its shard unless that very shard overflows.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.llm.repeats import number_repeats
 from idlewatch.llm.text import or_empty
 from idlewatch.operators.joins import sized_join
-from idlewatch.operators.ranking import running_totals
 from idlewatch.session import materialize
 
 SHARD = ("shard_id", "shard_depth", "shard_bytes")
@@ -45,32 +46,37 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     A null text has no bytes. Repeated rows are all kept and all counted. They share a shard, unless
     they alone would overflow it; then they are numbered, and the hash covers that number too.
     """
-    if max_bytes < 1:
-        raise ValueError("max_bytes must be positive")
-    hashed = docs.drop("n_bytes", *SHARD).select(
-        F.struct("*").alias("document"),
-        _hash("doc_id", "text"),
-        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
-    )
-    sizes = materialize(hashed.drop("document"))
-    overflowing = _overflowing_repeats(sizes, max_bytes)
-    if not overflowing.isEmpty():
-        hashed = _tell_apart(hashed, overflowing)
-        sizes = materialize(hashed.drop("document"))
-    placed = hashed.withColumn("shard", F.lit(None))
-    for page in build_directory(sizes, max_bytes):
-        slotted = placed.withColumn("slot", _prefix("hash", page.bits))
-        found = sized_join(slotted, page.slots, ["slot"], F.col("hash"), "left")
-        on_page = F.when(F.col("shard_id").isNotNull(), F.struct(*SHARD))
-        placed = found.withColumn("shard", F.coalesce("shard", on_page)).drop(*SHARD)
-    return placed.select("document.*", "n_bytes", "shard.*")
+    hashed, sizes = _hashed(docs, max_bytes)
+    return _placed(hashed, build_directory(sizes, max_bytes))
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
-    """Write ``assign_shards`` to a new folder, a Parquet partition per shard, and read it back."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.hint("rebalance", "shard_id").write.partitionBy("shard_id").parquet(folder)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
+    """Write ``assign_shards`` to a new folder, and return each row's id, size and shard.
+
+    The folder gets ``documents``, a Parquet partition per shard, ``placements``, which is the
+    result, and a ``manifest``. No reader thus needs to list the shards, which may be millions.
+    """
+    hashed, sizes = _hashed(docs, max_bytes)
+    directory = build_directory(sizes, max_bytes)
+    assigned = _placed(hashed, directory).hint("rebalance", "shard_id")
+    assigned.write.partitionBy("shard_id").parquet(f"{folder}/documents")
+    _placed(sizes, directory).write.parquet(f"{folder}/placements")
+    placements = docs.sparkSession.read.parquet(f"{folder}/placements")
+    placements.groupBy(*SHARD).agg(F.count("*").alias("n_rows")).write.parquet(f"{folder}/manifest")
+    return placements
+
+
+def list_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest that ``write_shards`` left: each shard's id, depth, bytes and ``n_rows``."""
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def read_shards(spark: SparkSession, folder: str, shard_ids: Iterable[int]) -> DataFrame:
+    """The documents of one or more shards of the manifest. No other shard is listed or opened."""
+    base = f"{folder}/documents"
+    folders = [f"{base}/shard_id={shard}" for shard in shard_ids]
+    stored = spark.read.option("basePath", base).parquet(*folders)
+    return stored.withColumn("shard_id", F.col("shard_id").cast("long"))
 
 
 def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
@@ -80,7 +86,7 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
     too large go on to the next.
     """
     largest = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    pending, pages, depth = sizes, [], 0
+    pending, pages, depth = sizes.select("hash", "n_bytes"), [], 0
     while True:
         needed = math.ceil(math.log2(max(largest / max_bytes, 1)))
         bits = min(depth + needed + _SPARE_BITS * 2 ** len(pages), HASH_BITS)
@@ -101,22 +107,39 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> list[DirectoryPage]:
         pending, depth = materialize(rest.drop("slot")), bits
 
 
+def _hashed(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` with ``hash`` and ``n_bytes``, and a stored copy with only its id."""
+    if max_bytes < 1:
+        raise ValueError("max_bytes must be positive")
+    hashed = docs.drop("n_bytes", *SHARD).select(
+        F.struct("*").alias("document"),
+        _hash("doc_id", "text"),
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+    )
+    only_id = F.struct("document.doc_id")
+    sizes = materialize(hashed.withColumn("document", only_id))
+    overflowing = _overflowing_repeats(sizes, max_bytes)
+    if overflowing.isEmpty():
+        return hashed, sizes
+    anew = F.when(F.col("number").isNotNull(), _hash("hash", "number")).otherwise(F.col("hash"))
+    hashed = number_repeats(hashed, overflowing).withColumn("hash", anew).drop("number")
+    return hashed, materialize(hashed.withColumn("document", only_id))
+
+
 def _overflowing_repeats(sizes: DataFrame, max_bytes: int) -> DataFrame:
     """The ``hash`` of each row whose repeats exceed the limit, which no further bit would mend."""
     totals = sizes.groupBy("hash").agg(F.count("*").alias("rows"), F.sum("n_bytes").alias("bytes"))
     return materialize(totals.where("rows > 1").where(F.col("bytes") > max_bytes).select("hash"))
 
 
-def _tell_apart(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Number the rows of each ``repeated`` hash, in many tasks, and hash them anew with that."""
-    dealt = hashed.withColumn("share", F.spark_partition_id())
-    repeats, others = (
-        sized_join(dealt, repeated, ["hash"], F.col("share"), how).drop("share")
-        for how in ("left_semi", "left_anti")
-    )
-    repeats = materialize(repeats.withColumn("place", F.monotonically_increasing_id()))
-    numbered = running_totals(repeats, ["hash"], ["place"], number=F.lit(1))
-    return others.unionByName(numbered.select("document", _hash("hash", "number"), "n_bytes"))
+def _placed(hashed: DataFrame, directory: list[DirectoryPage]) -> DataFrame:
+    placed = hashed.withColumn("shard", F.lit(None))
+    for page in directory:
+        slotted = placed.withColumn("slot", _prefix("hash", page.bits))
+        found = sized_join(slotted, page.slots, ["slot"], F.col("hash"), "left")
+        on_page = F.when(F.col("shard_id").isNotNull(), F.struct(*SHARD))
+        placed = found.withColumn("shard", F.coalesce("shard", on_page)).drop(*SHARD)
+    return placed.select("document.*", "n_bytes", "shard.*")
 
 
 def _page(slots: DataFrame, from_depth: int, bits: int, max_bytes: int) -> DirectoryPage:

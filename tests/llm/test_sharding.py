@@ -4,7 +4,14 @@ import collections
 
 from pyspark.sql import functions as F
 
-from idlewatch.llm.sharding import HASH_BITS, SHARD, assign_shards, write_shards
+from idlewatch.llm.sharding import (
+    HASH_BITS,
+    SHARD,
+    assign_shards,
+    list_shards,
+    read_shards,
+    write_shards,
+)
 from idlewatch.operators import joins
 from tests.llm import corpus
 
@@ -56,11 +63,16 @@ def test_repeats_of_one_row_fit_the_limit_however_they_arrive(spark, monkeypatch
 
 def test_awkward_rows_and_columns_are_written_without_python(spark, tmp_path):
     docs = corpus.awkward_documents(spark)
-    stored = write_shards(corpus.with_clashing_columns(docs, ["shard_id"]), f"{tmp_path}/a", 600)
+    placed = write_shards(corpus.with_clashing_columns(docs, ["shard_id"]), f"{tmp_path}/a", 600)
+    manifest = list_shards(spark, f"{tmp_path}/a").collect()
+    stored = read_shards(spark, f"{tmp_path}/a", [shard.shard_id for shard in manifest])
+    assert sorted(manifest) == sorted(stored.groupBy(*SHARD).count().collect())
+    assert placed.count() == 7 and placed.exceptAll(stored.select(placed.columns)).isEmpty()
+    assert not any("shard_id=" in file for file in placed.inputFiles())
     assert stored.count() == 7
     assert stored.drop("n_bytes", *SHARD).exceptAll(docs).isEmpty()
     assert stored.where("shard_bytes > 600").isEmpty()
-    assert len(list(tmp_path.glob("a/shard_id=*"))) == stored.select("shard_id").distinct().count()
+    assert len(list(tmp_path.glob("a/documents/shard_id=*"))) == len(manifest)
 
     plan = assign_shards(docs, 10_000)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "InArrow" not in plan
