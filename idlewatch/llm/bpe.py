@@ -10,13 +10,13 @@ import json
 import re
 import string
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.llm.bpe_prefixes import Merges, PrefixEncoder
@@ -41,12 +41,15 @@ _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 
 _ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _BYTES_AT_ONCE = 1 << 22
 _CHUNKS_AT_ONCE = 1 << 20
 _REMEMBERED_BYTES = 1 << 23
 # Large batches that go back to Spark while it still sends input can stall a worker's socket.
 _TOKENS_PER_REPLY = 1 << 15
 
+_BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Per row: ``doc_id`` and the ``token_ids`` of its whole text.
@@ -57,15 +60,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     A null or empty text has no ids. Repeated rows and rows without an id are answered like any
     other. A word of any length costs time and memory in proportion.
     """
-    fetch = ship(docs.sparkSession, Encoder(_read_settings(tokenizer)))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _BYTES_AT_ONCE, sys.maxsize):
-            ids = fetch().encode(batch["text"]).to_arrow()
-            yield from _replies(pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids}))
-
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(encode, _ENCODED)
+    return _texts(docs).mapInArrow(_encoding(docs.sparkSession, tokenizer), _ENCODED)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -75,15 +70,14 @@ def decode_tokens(encoded: DataFrame, tokenizer: str) -> DataFrame:
     without a decoder gives the tokens as they are spelt, between single spaces. Special tokens
     stay, null and unknown ids are skipped, and a null or empty list gives an empty text.
     """
-    fetch = ship(encoded.sparkSession, Decoder(_read_settings(tokenizer)))
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+    return rows.mapInArrow(_decoding(encoded.sparkSession, tokenizer), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _replies(batch):
-                yield part.append_column("text", fetch().decode(part["token_ids"]))
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return rows.mapInArrow(decode, f"{_ENCODED}, text string")
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, with one Python worker per task instead of two."""
+    encode, decode = (step(docs.sparkSession, tokenizer) for step in (_encoding, _decoding))
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), _DECODED)
 
 
 class Encoder:
@@ -214,6 +208,32 @@ class _Cutter:
         return chunks, np.searchsorted(cuts, bounds)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+
+
+def _encoding(spark: SparkSession, tokenizer: str) -> _BatchMap:
+    fetch = ship(spark, Encoder(_read_settings(tokenizer)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _BYTES_AT_ONCE, sys.maxsize):
+            ids = fetch().encode(batch["text"]).to_arrow()
+            yield from _replies(pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids}))
+
+    return encode
+
+
+def _decoding(spark: SparkSession, tokenizer: str) -> _BatchMap:
+    fetch = ship(spark, Decoder(_read_settings(tokenizer)))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _replies(batch):
+                yield part.append_column("text", fetch().decode(part["token_ids"]))
+
+    return decode
+
+
 def _read_settings(tokenizer: str) -> dict:
     settings = json.loads(Path(tokenizer).read_bytes())
     model, splitters = settings["model"], _steps(settings["pre_tokenizer"])

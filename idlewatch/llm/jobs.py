@@ -196,8 +196,7 @@ def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and give digests of its ids and of that text."""
     tokenizer = tokenizer or installed_tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, source, "documents"), tokenizer)
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, source, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
