@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from idlewatch.models import neighbours
+from idlewatch.models.lof import LocalOutlierFactor
 from idlewatch.models.neighbours import CellSizes, NeighbourIndex
 from idlewatch.models.training_set import TrainingSet
 from idlewatch.session import shared_folder
@@ -61,3 +62,14 @@ def test_a_spool_takes_its_own_folder_with_it_and_leaves_the_session_as_it_was(s
     with Spool(spark.range(100).repartition(3)) as rows:
         assert rows.count() == 100 and len(spools(spark) - before[0]) == 1
     assert (spools(spark), spark.conf.get(setting)) == before
+
+
+def test_outlier_factors_shuffle_no_row_per_neighbour(
+    spark, training, frames, monkeypatch, no_automatic_broadcasts
+):
+    model = LocalOutlierFactor.fit(training)
+    monkeypatch.setattr("idlewatch.operators.joins.BROADCAST_VALUES", 1000)
+    with measured(spark) as costs:
+        scores = as_frame(model.score(frames).select("score")).score
+    assert len(scores) == len(POINTS) and scores.between(0.5, 2).all()
+    assert costs.shuffled_rows < len(POINTS) * neighbours.NEIGHBOURS
