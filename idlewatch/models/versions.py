@@ -21,11 +21,13 @@ from idlewatch.operators import evaluation
 from idlewatch.operators.joins import join_logs, sized_join
 from idlewatch.sensors import FRAME_KEY, MODEL_FEATURES
 from idlewatch.session import materialize, run_together
+from idlewatch.sources.scratch import spooled
 
 # The versions that a week's logs test, newest first.
 ROLES = ("latest", "previous")
 
 _FITS_AT_ONCE = 8
+_FRAMES_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,16 @@ class Version:
 
 
 def with_weeks(features: DataFrame, received: DataFrame) -> DataFrame:
-    """Add ``week``, the Monday of the week in which the last frame of a log was received."""
+    """Add ``week``, the Monday of the week in which the last frame of a log was received.
+
+    The frames are stored in order of week, so that a filter on it skips the files of the others.
+    """
     week = F.expr("trunc(date(max(received_at)), 'week') AS week")
     weeks = materialize(received.groupBy("log_id").agg(week))
-    return materialize(join_logs(features, weeks, sized_join))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    files = max(features.count() // _FRAMES_PER_FILE, cores)
+    dated = join_logs(features, weeks, sized_join)
+    return spooled(dated.repartitionByRange(files, "week", *FRAME_KEY))
 
 
 def update_versions(features: DataFrame, folder: str, recipe: Recipe) -> list[Version]:
