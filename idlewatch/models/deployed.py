@@ -15,7 +15,7 @@ from idlewatch.models import matrix
 from idlewatch.models.forest import Forest
 from idlewatch.operators.fleet import distinct_frames
 from idlewatch.sensors import FRAME_KEY, NUMERIC_SENSORS
-from idlewatch.session import materialize
+from idlewatch.sources.scratch import spooled
 from idlewatch.sources.tables import has_table, read_table
 
 # The settings by which logs are judged and by which single frames raise an alert.
@@ -98,7 +98,7 @@ class Deployment:
 
 def numeric_frames(received: DataFrame) -> DataFrame:
     """Each frame once with the forest's sensors, materialised because filling reads them twice."""
-    return materialize(distinct_frames(received).selectExpr(*FRAME_KEY, *NUMERIC_SENSORS))
+    return spooled(distinct_frames(received).selectExpr(*FRAME_KEY, *NUMERIC_SENSORS))
 
 
 def scorable_frames(frames: DataFrame, among: DataFrame | None = None) -> DataFrame:
