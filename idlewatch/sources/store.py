@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from idlewatch.operators.joins import salted_join
+from idlewatch.operators.joins import fits_broadcast, salted_join
 from idlewatch.operators.ranking import top_k
-from idlewatch.session import run_together, shuffle_width
+from idlewatch.session import materialize, run_together, shuffle_width
 from idlewatch.sources import paths
 
 # So many parts of a bucket are merged into one, so many of those again, and so on. Both the parts
@@ -35,6 +35,8 @@ class Table:
 
     Only a ``bucketed`` table can be read by key without a scan, at the price of a shuffle per run.
     ``prune`` may drop rows that nobody will ask for again from those that are being compacted.
+    ``stretch`` is SQL over the key that is equal for rows which tend to be written together. A read
+    then shuffles only the stretches that several runs wrote to.
     """
 
     name: str
@@ -42,6 +44,7 @@ class Table:
     bucketed: bool = False
     replaces: bool = False
     prune: Callable[["Store", DataFrame], DataFrame] | None = None
+    stretch: str | None = None
 
 
 class Store:
@@ -174,4 +177,18 @@ def _matching(rows: DataFrame, among: DataFrame, table: Table) -> DataFrame:
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    return top_k(rows, table.key, [F.desc("_run")], 1).drop("place") if table.key else rows
+    def newest(part: DataFrame) -> DataFrame:
+        return top_k(part, table.key, [F.desc("_run")], 1).drop("place") if table.key else part
+
+    if table.stretch is None:
+        return newest(rows)
+    marked = rows.withColumn("_stretch", F.expr(table.stretch))
+    runs = marked.groupBy("_stretch").agg(F.expr("min(_run) < max(_run) AS is_layered"))
+    layered = materialize(runs.where("is_layered").select("_stretch"))
+    if not fits_broadcast(layered):
+        return newest(rows)
+    settled, contested = (
+        marked.join(F.broadcast(layered), "_stretch", how).select(rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return settled.unionByName(newest(contested))

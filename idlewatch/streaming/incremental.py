@@ -17,7 +17,12 @@ from idlewatch.sources.store import Store, Table
 CORRECTED_FRAMES = Table("frames", key=tuple(feed.SESSION_FRAME), bucketed=True)
 FILE_STATUS = Table("status", key=("path",), bucketed=True)
 DONE_DELIVERIES = Table("deliveries", key=("file_id",), bucketed=True)
-FEATURE_ROWS = Table("features", key=FRAME_KEY, bucketed=True)
+FEATURE_ROWS = Table(
+    "features",
+    key=FRAME_KEY,
+    bucketed=True,
+    stretch=f"xxhash64(log_id, shiftright(frame_idx, {blocks.BLOCK_BITS}))",
+)
 _FILE_FRAMES = Table(
     "frames", prune=lambda store, rows: _of_current_files(store, rows).drop("path")
 )
