@@ -73,3 +73,15 @@ def test_outlier_factors_shuffle_no_row_per_neighbour(
         scores = as_frame(model.score(frames).select("score")).score
     assert len(scores) == len(POINTS) and scores.between(0.5, 2).all()
     assert costs.shuffled_rows < len(POINTS) * neighbours.NEIGHBOURS
+
+
+def test_the_edges_of_a_fit_are_never_shuffled(spark, training):
+    tables, count = spark.catalog.listTables(), 150
+    with measured(spark) as costs:
+        model = LocalOutlierFactor.fit(training, count, sizes=CellSizes(typical=len(KNOWN)))
+    radii = as_frame(model.profile).sort_values("frame_idx").radius
+    scaled = training.scaler.apply(KNOWN)
+    _, true = brute_force.nearest(scaled[:50], scaled, count + 1)
+    np.testing.assert_allclose(radii[:50], true[:, -1])
+    assert costs.shuffled_bytes < len(KNOWN) * count * 4
+    assert spark.catalog.listTables() == tables

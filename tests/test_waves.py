@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from idlewatch.models import neighbours
+from idlewatch.models.lof import LocalOutlierFactor
 from idlewatch.models.neighbours import NeighbourIndex
 from idlewatch.models.training_set import TrainingSet
 from idlewatch.session import shared_folder
@@ -23,3 +24,10 @@ def test_waves_and_shifts_change_no_result_and_leave_only_the_result(spark, monk
     assert sorted(found.collect()) == at_once
     waves = {Path(file).parents[1].name for file in found.inputFiles()}
     assert len(waves) > 1 and {new.name for new in set(scratch.glob("spool-*")) - before} == waves
+
+
+def test_a_fit_in_waves_gives_the_same_outlier_factors(spark, monkeypatch):
+    training = TrainingSet.of(to_rows(spark, cloud(600, seed=3)), FEATURES)
+    at_once = sorted(LocalOutlierFactor.fit(training, sizes=TINY_CELLS).profile.collect())
+    monkeypatch.setattr(neighbours, "FRAMES_PER_WAVE", 300)
+    assert sorted(LocalOutlierFactor.fit(training, sizes=TINY_CELLS).profile.collect()) == at_once
