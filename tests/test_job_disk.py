@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from idlewatch.plans import training
+from idlewatch.plans import detectors, training
 from tests.test_scratch_space import spools
 
 
@@ -15,3 +15,10 @@ def test_neighbours_are_stored_only_in_their_dataset(spark, small_tables, tmp_pa
     found = training.nearest_training_frames(spark, small_tables, str(tmp_path))
     assert found.count() > 0 and all(str(tmp_path) in file for file in found.inputFiles())
     assert "neighbours" not in spooled_columns(spark, spools(spark) - before)
+
+
+def test_the_ensemble_keeps_no_second_copy_of_its_saved_models(spark, small_tables):
+    before = spools(spark)
+    decisions = detectors.detect_ensemble(spark, small_tables).collect()
+    assert decisions and all(row.lof_ratio is not None for row in decisions)
+    assert not {"borders", "density"} & spooled_columns(spark, spools(spark) - before)
