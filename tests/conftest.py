@@ -35,6 +35,20 @@ def no_automatic_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """Every table that is stored as a checkpoint, row by row and uncompressed, during the test."""
+    kind, tables = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def recorded(rows):
+        tables.append(stored := checkpoint(rows))
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    return tables
+
+
 @pytest.fixture
 def mounted(spark, tmp_path) -> str:
     """The test's folder under a name that only Hadoop's connectors can open."""

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from idlewatch.operators.percentiles import exact_quantiles
 from idlewatch.plans import detectors, training
 from tests.test_scratch_space import spools
 
@@ -22,3 +23,9 @@ def test_the_ensemble_keeps_no_second_copy_of_its_saved_models(spark, small_tabl
     decisions = detectors.detect_ensemble(spark, small_tables).collect()
     assert decisions and all(row.lof_ratio is not None for row in decisions)
     assert not {"borders", "density"} & spooled_columns(spark, spools(spark) - before)
+
+
+def test_a_threshold_leaves_no_copy_of_the_scores(spark, checkpointed):
+    before, scores = spools(spark), spark.range(10_001).selectExpr("double(id) AS score")
+    assert exact_quantiles(scores, "score", [0.5, 0.75]) == [5000, 7500]
+    assert not checkpointed and spools(spark) == before
