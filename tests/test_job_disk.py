@@ -29,3 +29,9 @@ def test_a_threshold_leaves_no_copy_of_the_scores(spark, checkpointed):
     before, scores = spools(spark), spark.range(10_001).selectExpr("double(id) AS score")
     assert exact_quantiles(scores, "score", [0.5, 0.75]) == [5000, 7500]
     assert not checkpointed and spools(spark) == before
+
+
+def test_the_training_job_keeps_its_models_only_where_they_are_saved(spark, small_tables):
+    before = spools(spark)
+    assert training.train_model_grid(spark, small_tables, contamination_percents=(5,)).count() == 4
+    assert not {"borders", "density"} & spooled_columns(spark, spools(spark) - before)
