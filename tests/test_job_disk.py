@@ -2,8 +2,9 @@
 
 from pathlib import Path
 
+from idlewatch.models.detectors import FOREST, Recipe
 from idlewatch.operators.percentiles import exact_quantiles
-from idlewatch.plans import detectors, training
+from idlewatch.plans import detectors, evaluation, training
 from tests.test_scratch_space import spools
 
 
@@ -35,3 +36,10 @@ def test_the_training_job_keeps_its_models_only_where_they_are_saved(spark, smal
     before = spools(spark)
     assert training.train_model_grid(spark, small_tables, contamination_percents=(5,)).count() == 4
     assert not {"borders", "density"} & spooled_columns(spark, spools(spark) - before)
+
+
+def test_ranking_models_stores_counts_and_no_scores(spark, small_tables, checkpointed, monkeypatch):
+    monkeypatch.setattr(evaluation, "model_grid", lambda: [Recipe(FOREST, 1), Recipe(FOREST, 5)])
+    ranking = evaluation.select_best_model(spark, small_tables).collect()
+    assert [row.place for row in ranking] == [1, 2]
+    assert not any("score" in table.columns for table in checkpointed)
