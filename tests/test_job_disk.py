@@ -43,3 +43,10 @@ def test_ranking_models_stores_counts_and_no_scores(spark, small_tables, checkpo
     ranking = evaluation.select_best_model(spark, small_tables).collect()
     assert [row.place for row in ranking] == [1, 2]
     assert not any("score" in table.columns for table in checkpointed)
+
+
+def test_scores_and_curves_are_stored_compressed(spark, small_tables, checkpointed, monkeypatch):
+    monkeypatch.setattr(evaluation, "_ON_FRAME_LABELS", {"IsolationForest": Recipe(FOREST)})
+    (report,) = evaluation.evaluate_on_frame_labels(spark, small_tables).collect()
+    assert report.positives > 0 and 0 < report.roc_auc <= 1
+    assert not any({"score", "threshold"} & {*table.columns} for table in checkpointed)
