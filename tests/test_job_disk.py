@@ -3,8 +3,10 @@
 from pathlib import Path
 
 from idlewatch.models.detectors import FOREST, Recipe
+from idlewatch.operators import joins
 from idlewatch.operators.percentiles import exact_quantiles
 from idlewatch.plans import detectors, evaluation, training
+from tests.costs import measured
 from tests.test_scratch_space import spools
 
 
@@ -50,3 +52,11 @@ def test_scores_and_curves_are_stored_compressed(spark, small_tables, checkpoint
     (report,) = evaluation.evaluate_on_frame_labels(spark, small_tables).collect()
     assert report.positives > 0 and 0 < report.roc_auc <= 1
     assert not any({"score", "threshold"} & {*table.columns} for table in checkpointed)
+
+
+def test_a_sample_is_picked_without_shuffling_the_frames(spark, no_automatic_broadcasts):
+    frames = spark.range(20_000).selectExpr("id % 2 log_id", "id DIV 2 - 100 frame_idx", "id")
+    with measured(spark) as costs:
+        picked = joins.among_frames(frames, frames.where("id % 3 = 0")).collect()
+    assert sorted(row.id for row in picked) == list(range(0, 20_000, 3))
+    assert costs.shuffled_rows < 1000
