@@ -101,12 +101,14 @@ def numeric_frames(received: DataFrame) -> DataFrame:
     return spooled(distinct_frames(received).selectExpr(*FRAME_KEY, *NUMERIC_SENSORS))
 
 
-def scorable_frames(frames: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def scorable_frames(
+    frames: DataFrame, among: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The frames with gaps filled by their log's means, for the logs that have every sensor."""
     means = matrix.log_means(frames, NUMERIC_SENSORS).dropna()
     if among is not None:
         means = means.join(among.hint("shuffle_hash"), "log_id", "left_semi")
-    return matrix.fill_gaps(frames, means, NUMERIC_SENSORS)
+    return matrix.fill_gaps(frames, means, NUMERIC_SENSORS, *keep)
 
 
 def unscorable_logs(frames: DataFrame) -> DataFrame:

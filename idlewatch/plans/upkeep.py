@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.functions import signs
 from idlewatch.functions.metrics import rounded
-from idlewatch.models import forest, matrix, versions
+from idlewatch.models import forest, versions
 from idlewatch.models.calibration import Calibration
 from idlewatch.models.deployed import Deployment, numeric_frames, scorable_frames
 from idlewatch.models.detectors import FOREST, Recipe
 from idlewatch.models.matrix import ModelInput
 from idlewatch.operators import quality
+from idlewatch.operators.blocks import block_number
 from idlewatch.operators.evaluation import SCORE_DECIMALS
+from idlewatch.operators.joins import sized_join
 from idlewatch.sensors import FRAME_KEY
 from idlewatch.session import materialize, output_folder
 from idlewatch.sources.logs import read_fleet
+from idlewatch.sources.scratch import spooled
 from idlewatch.sources.sinks import write_table
 
 
@@ -54,10 +58,14 @@ def calibrate_fault_probability(
     the ``output`` of such a run instead, the job uses the saved one and needs no labelled frame.
     """
     fleet, deployment = read_fleet(spark, source), Deployment.load(spark, models or source)
-    scored = deployment.score(scorable_frames(numeric_frames(fleet.received)))
-    scores = scored.select(*FRAME_KEY, rounded(F.col("score"), SCORE_DECIMALS).alias("score"))
-    labels = matrix.labelled_readings(fleet).select(*FRAME_KEY, "label")
-    rows = materialize(scores.join(labels.hint("merge"), list(FRAME_KEY), "left"))
+    signed = numeric_frames(fleet.received).withColumn("label", signs.frame_label())
+    scored = deployment.score(scorable_frames(signed, keep=["label"]))
+    score = rounded(F.col("score"), SCORE_DECIMALS).alias("score")
+    scores = spooled(scored.select(*FRAME_KEY, "label", score))
+    logs = quality.assess(fleet).where(quality.is_evaluation_log())
+    labelled = materialize(logs.selectExpr("log_id", "true AS is_labelled"))
+    rows = sized_join(scores, labelled, ["log_id"], block_number(), "left")
+    rows = rows.withColumn("label", F.expr("if(is_labelled, label, null)"))
     if calibration is None:
         calibration = output_folder(spark, output)
         Calibration.fit(rows).save(calibration)

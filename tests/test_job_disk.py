@@ -5,7 +5,8 @@ from pathlib import Path
 from idlewatch.models.detectors import FOREST, Recipe
 from idlewatch.operators import joins
 from idlewatch.operators.percentiles import exact_quantiles
-from idlewatch.plans import detectors, evaluation, training
+from idlewatch.plans import detectors, evaluation, training, upkeep
+from idlewatch.sources.tables import read_table
 from tests.costs import measured
 from tests.test_scratch_space import spools
 
@@ -60,3 +61,11 @@ def test_a_sample_is_picked_without_shuffling_the_frames(spark, no_automatic_bro
         picked = joins.among_frames(frames, frames.where("id % 3 = 0")).collect()
     assert sorted(row.id for row in picked) == list(range(0, 20_000, 3))
     assert costs.shuffled_rows < 1000
+
+
+def test_a_label_travels_with_its_frame_to_the_calibration(spark, medium_tables, tmp_path):
+    fitted = upkeep.calibrate_fault_probability(spark, medium_tables, str(tmp_path)).collect()
+    with measured(spark) as costs:
+        again = upkeep.calibrate_fault_probability(spark, medium_tables, calibration=str(tmp_path))
+        assert sorted(again.collect()) == sorted(fitted)
+    assert costs.shuffled_rows < 1.5 * read_table(spark, medium_tables, "sensor_frames").count()
