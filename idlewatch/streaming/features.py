@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from idlewatch.operators import blocks, features
 from idlewatch.operators.features import SOURCE_SENSORS, FeatureSettings
-from idlewatch.operators.fleet import finite_readings
+from idlewatch.operators.fleet import dealt_by_block, finite_readings
 from idlewatch.sensors import FEATURES, FRAME_KEY
 from idlewatch.session import materialize
 from idlewatch.sources.store import Store, Table
@@ -64,7 +64,8 @@ def _mark_late(batch: DataFrame, logs: DataFrame, span: int) -> DataFrame:
     )
     so_far = blocks.block_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overtaken = F.least("before", F.min("received_at").over(so_far)) < F.col("received_at")
-    packed = blocks.pack(batch.withColumn("frame_idx", mirror), ["received_at", *SOURCE_SENSORS])
+    mirrored = dealt_by_block(batch.withColumn("frame_idx", mirror), batch.columns)
+    packed = blocks.pack(mirrored, ["received_at", *SOURCE_SENSORS])
     return (
         blocks.carry(packed, earliest, span, logs)
         .select(*blocks.BLOCK_KEY, "before", "reached", F.inline("rows"))

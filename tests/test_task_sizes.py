@@ -1,5 +1,8 @@
 """Tasks are sized by the rows that they hold in memory, and not by the session."""
 
+from pyspark.sql import functions as F
+
+from idlewatch.operators import fleet
 from idlewatch.plans import replays, rules
 from idlewatch.sources.tables import read_table
 from idlewatch.streaming import runner
@@ -14,3 +17,11 @@ def test_a_backfill_divides_its_state_by_its_largest_batch(
     expected = rules.rule_detection(spark, small_tables).join(frames, "log_id", "left_semi")
     assert sorted(live.collect()) == sorted(expected.select(live.columns).collect())
     assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) >= 20
+
+
+def test_a_batch_is_put_in_order_in_bounded_tasks(spark, medium_tables, checkpointed, monkeypatch):
+    monkeypatch.setattr(fleet, "FRAMES_PER_TASK", 1000)
+    replays.stream_frame_features(spark, medium_tables, batches=1)
+    (marked,) = (table for table in checkpointed if "is_late" in table.columns)
+    sizes = dict(marked.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) / len(sizes) <= 1100
