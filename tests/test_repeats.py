@@ -19,3 +19,19 @@ def test_the_copies_of_one_frame_are_combined_before_the_shuffle(spark):
         kept = fleet.distinct_frames(frames).collect()
     assert sorted(kept) == [(1, frame) for frame in range(3001)]
     assert costs.shuffled_rows < 5000
+
+
+def test_a_split_is_not_buffered_on_its_way_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fleet, "FRAMES_PER_TASK", 100)
+    frames = spark.range(0, 40_000, 1, 1).selectExpr("id DIV 10 log_id", "id % 10 frame_idx")
+    dealt = fleet.dealt_by_block(frames)
+    with measured(spark) as costs:
+        arrived = dealt.collect()
+    assert sorted(arrived) == [divmod(number, 10) for number in range(40_000)]
+    assert costs.memory_bytes == 0
+
+
+def test_tasks_do_not_grow_without_end(spark, monkeypatch):
+    monkeypatch.setattr(fleet, "FRAMES_PER_TASK", 10)
+    frames = spark.range(0, 40_000, 1, 1).selectExpr("id DIV 10 log_id", "id % 10 frame_idx")
+    assert fleet.dealt_by_block(frames).rdd.getNumPartitions() == 4000
