@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from idlewatch.operators import fleet
+from idlewatch.sensors import NUMERIC_SENSORS
 from tests.costs import measured
 
 
@@ -35,3 +36,20 @@ def test_tasks_do_not_grow_without_end(spark, monkeypatch):
     monkeypatch.setattr(fleet, "FRAMES_PER_TASK", 10)
     frames = spark.range(0, 40_000, 1, 1).selectExpr("id DIV 10 log_id", "id % 10 frame_idx")
     assert fleet.dealt_by_block(frames).rdd.getNumPartitions() == 4000
+
+
+def test_a_task_holds_each_frame_only_once(spark):
+    size, readings = 1_600_000, [f"double(id) AS {sensor}" for sensor in NUMERIC_SENSORS]
+    frames = spark.range(size).selectExpr("id DIV 100 log_id", "id % 100 frame_idx", *readings)
+    distinct = fleet.distinct_frames(frames)
+    with measured(spark) as costs:
+        distinct.write.format("noop").mode("overwrite").save()
+    assert 0 < costs.memory_bytes < 3 * size * 8 * len(frames.columns)
+
+
+def test_frames_with_odd_keys_are_kept_once(spark):
+    keys = [(1, None), (None, None), (None, 0), (1, -1), (1, 0), (1, 1023), (1, 1024), (2, 0)]
+    rows = [(*key, None if number % 2 else 12.0) for number, key in enumerate(keys)]
+    frames = spark.createDataFrame(rows * 3, "log_id bigint, frame_idx bigint, voltage double")
+    kept = fleet.distinct_frames(frames).collect()
+    assert len(kept) == len(rows) and set(kept) == set(rows)
