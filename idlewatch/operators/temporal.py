@@ -45,8 +45,13 @@ def sampling_rates(frames: DataFrame) -> DataFrame:
     from it, because a rate in floating point can fall short of a whole frame.
     """
     micros = frames.withColumn("micros", clock.to_micros(F.col("ts")))
-    step = F.col("micros") - F.lag("micros").over(blocks.block_window())
-    steps = blocks.with_history(micros, ["micros"], 1, {"step": step})
+    packed = blocks.pack(micros, ["micros"])
+    carried = blocks.carry(packed, blocks.last_rows(packed, 1), blocks.block_span(frames))
+    # A block's frames are in order already; a window would sort all frames of the task again.
+    previous = "if(i = 0, get(before, 0), get(rows, i - 1)).micros"
+    steps = carried.selectExpr(
+        "log_id", f"explode(transform(rows, (frame, i) -> frame.micros - {previous})) AS step"
+    )
     return (
         describe_columns(steps, "log_id", ["step"], {"median": 0.5}, sized_by=frames)
         .selectExpr("log_id", "entries AS frames", "median")
