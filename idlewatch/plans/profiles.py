@@ -63,8 +63,8 @@ def fleet_sensor_summary(spark: SparkSession, source: str) -> DataFrame:
     """Compare each sensor's distribution between collections, over their accepted logs pooled."""
     fleet = read_fleet(spark, source)
     accepted = quality.assess(fleet).where(quality.is_accepted())
-    readings = fleet.frames.selectExpr(*FRAME_KEY, *NUMERIC_SENSORS)
-    pooled = join_logs(readings, accepted.select("log_id", quality.collection_name()))
+    frames = fleet.frames_of(accepted.select("log_id", quality.collection_name()))
+    pooled = frames.selectExpr(*FRAME_KEY, *NUMERIC_SENSORS, "collection")
     return profiling.pooled_statistics(materialize(pooled), "collection")
 
 
