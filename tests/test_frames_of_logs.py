@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from idlewatch.models import matrix
 from idlewatch.operators import fleet
 from idlewatch.plans import profiles
 from idlewatch.sensors import NUMERIC_SENSORS, SENSORS
+from idlewatch.sources.logs import read_fleet
+from tests.costs import measured
 
 FRAMES = 40_000
 
@@ -45,3 +48,10 @@ def test_collections_are_pooled_in_bounded_tasks(spark, tables, checkpointed):
     assert summary == [(FRAMES, 2)] * len(NUMERIC_SENSORS)
     (pooled,) = (table for table in checkpointed if "frame_idx" in table.columns)
     assert max(task_sizes(pooled)) <= 2000
+
+
+def test_labelled_frames_are_shuffled_once_into_bounded_tasks(spark, tables):
+    with measured(spark) as costs:
+        sizes = task_sizes(matrix.labelled_readings(read_fleet(spark, tables)))
+    assert sum(sizes) == FRAMES and max(sizes) <= 2000
+    assert costs.shuffled_rows < 1.5 * FRAMES
